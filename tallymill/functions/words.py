@@ -22,7 +22,7 @@ Tokenizer = Callable[[ColumnOrName], Column]
 
 # The only characters that the two letter-based tokenizers treat differently: the apostrophe, and
 # the Kelvin sign and the dotted capital I, whose lower case holds an ASCII letter.
-DISPUTED_CHARACTERS = "'Kİ"
+DISPUTED_CHARACTERS = "'\N{KELVIN SIGN}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
 
 
 def letter_words(line: ColumnOrName) -> Column:

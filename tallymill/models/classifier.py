@@ -132,9 +132,11 @@ class TrainingSet:
         # n - squares / n instead of n - 1. Scaling the strength by their ratio undoes that.
         n_rows, squares = sum(size.n_rows for size in sizes), sum(size.squares for size in sizes)
         correction = (n_rows - squares / n_rows) / max(n_rows - 1, 1)
+        # Spark needs one slot at least, also where only the intercept is left to fit.
+        features = encoding.features() if encoding.slot_names else F.lit([0.0])
         examples = self.counted.where(F.col("fold") != without_fold).select(
             F.col(self.formula.label).alias("label"),
-            array_to_vector(encoding.features()).alias("features"),
+            array_to_vector(features).alias("features"),
             "_copies",
         )
         fitted = LogisticRegression(

@@ -19,11 +19,11 @@ TEXTS = [
     "",
     "   ",
     " leading  and trailing  ",
-    "Kelvin İstanbul café café it’s",
-    "﻿tabs\tand no-break spaces 123abc456",
+    "\N{KELVIN SIGN}elvin \u0130stanbul caf\u00e9 cafe\N{COMBINING ACUTE ACCENT} it\u2019s",
+    "\ufefftabs\tand\N{NO-BREAK SPACE}no-break spaces 123abc456",
     "''' a'b'c 'quoted'",
-    "line separator\u0085and\rreturn",
-    "ヌホ \U0001f600 �",
+    "line\N{LINE SEPARATOR}separator\u0085and\rreturn",
+    "\u30cc\u30db \U0001f600 \ufffd",
     "z" * 3000,
     "the The THE " * 500,
     "Don't stop, don't!",
@@ -49,7 +49,7 @@ RATING_LINES = [
     "1, 1,3,1",
     "+1,1,3,1",
     '"1",1,3,1',
-    "١,1,3,1",
+    "\u0661,1,3,1",
     "1,1,3,1\n",
     "1,1,3,1\r",
     ",,,",
@@ -91,8 +91,8 @@ TILL_LINES = [
     " t3 ,  Milk  ,  -0.01$  ",
     ", milk, 0",
     "t4, \tMilk, -0",
-    "t5, Crème brûlée, 999999999.99$",
-    "t5, Crème brûlée, 999999999.98$",
+    "t5, Cr\u00e8me br\u00fbl\u00e9e, 999999999.99$",
+    "t5, Cr\u00e8me br\u00fbl\u00e9e, 999999999.98$",
     "t6,  , 1$",
     "t7, Milk, 1234567890",
     "t8, Milk, 1.234",
@@ -156,11 +156,11 @@ def _transactions():
 def _tables():
     amounts = [None, nan, inf, -inf, 0.0, -0.0, -9999.0, 0.1, 0.2, 1e16]
     flags = [None, True, False]
-    names = [None, "", " padded ", 'a "quoted", name;', "back\\", "two\nlines\r\n", "#é\r"]
+    names = [None, "", " padded ", 'a "quoted", name;', "back\\", "two\nlines\r\n", "#\u00e9\r"]
     offsets = [0, 4.999999, 5, 5, 5.000001, 9, 10, 600, -1, -2e9 - 1]
     return {
         "text_lines": [
-            *_files(**{"a.txt": TEXTS, "A.txt": TEXTS[:5], "no words/%+ é": ["", "42"], "": ["b a"]}),
+            *_files(**{"a.txt": TEXTS, "A.txt": TEXTS[:5], "no words/%+ \u00e9": ["", "42"], "": ["b a"]}),
             ("late start", 7, "first"),
             ("late start", 9, "second"),
         ],
@@ -195,7 +195,7 @@ def _tables():
             [None, -1, 2, *[0, 1] * 6],
             [None, -1, 10, *[1, 2, 3] * 3],
             names,
-            [None, "", "male ", "�", "\U0001f600", *["male", "female"] * 4],
+            [None, "", "male ", "\ufffd", "\U0001f600", *["male", "female"] * 4],
             [None, 0.0, -0.0, -3.0, 0.42, 30.0, 1e-300],
             [None, -1, 8, *[0, 1] * 4],
             [None, 0],
@@ -221,7 +221,7 @@ def _tables():
         "account_holders": _columns(
             200,
             [None, "", "TES", "TESTER1", "test-1", "TMP_1", "TMPX1", "ZZ.1", "ZZA1", " TEST", "R-1"],
-            [None, "", "Ana", "ana", "Ana ", "René", "René"],
+            [None, "", "Ana", "ana", "Ana ", "Ren\u00e9", "Rene\N{COMBINING ACUTE ACCENT}"],
             [None, 0, -1, 1, 40, 2**31 - 1],
             [None, "", "F", "M", "f", "M "],
             [None, "", "R", "B", "P", "S", "b"],
