@@ -29,6 +29,7 @@ from tallymill.jobs import (
 )
 from tallymill.session import open_session
 from tallymill.streaming import commands as streams
+from tallymill.workspace import temporary_folders
 
 COMMANDS: dict[str, Callable[..., Any]] = {
     "count-words-sorted": word_count.run_sorted,
@@ -94,7 +95,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     name = options.pop("command")
     try:
-        COMMANDS[name](open_session(f"tallymill {name}"), **options)
+        spark = open_session(f"tallymill {name}")
+        with temporary_folders(spark):
+            COMMANDS[name](spark, **options)
     except (PySparkException, OSError, ValueError) as error:
         print(f"{name} failed: {error}", file=sys.stderr)
         return 1

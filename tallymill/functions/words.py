@@ -21,13 +21,17 @@ from tallymill.functions.columns import ColumnOrName, as_column
 Tokenizer = Callable[[ColumnOrName], Column]
 
 # The only characters that the two letter-based tokenizers treat differently: the apostrophe, and
-# the Kelvin sign and the dotted capital I, whose lower case holds an ASCII letter.
-DISPUTED_CHARACTERS = "'\N{KELVIN SIGN}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+# the two capitals beyond ASCII whose lower case holds an ASCII letter.
+FOREIGN_CAPITALS = "\N{KELVIN SIGN}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+DISPUTED_CHARACTERS = "'" + FOREIGN_CAPITALS
 
 
 def letter_words(line: ColumnOrName) -> Column:
     """The longest runs of ASCII letters, lower-cased. Everything else separates words."""
-    return F.transform(_matches(line, "[A-Za-z]+"), lambda word: F.lower(word))
+    # Lower-casing word by word would take a lambda, which Spark interprets instead of compiling.
+    for capital in FOREIGN_CAPITALS:
+        line = F.replace(line, F.lit(capital), F.lit(" "))
+    return _matches(F.lower(line), "[a-z]+")
 
 
 def contracted_words(line: ColumnOrName) -> Column:

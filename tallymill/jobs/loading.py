@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import records
 from tallymill.parallelism import map_concurrently, spread
+from tallymill.sources.folders import require_new_folder
 from tallymill.sources.tables import write_table
-from tallymill.sources.text import read_lines, require_new_folder
+from tallymill.sources.text import read_lines
 
 
 class Load(NamedTuple):

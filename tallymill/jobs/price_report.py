@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.sales import parse_till_lines, price_report
+from tallymill.sources.folders import require_new_folder
 from tallymill.sources.tables import write_table
-from tallymill.sources.text import read_lines, require_new_folder
+from tallymill.sources.text import read_lines
 from tallymill.workspace import cut_lineage
 
 

@@ -24,14 +24,12 @@ class WordTotals:
         self._table = KeyedTable(spark, path, schema, ["kind", "name"], F.sum)
 
     def add(self, lines: DataFrame) -> None:
-        """Count a delivery of whole files (``file_name``, ``line``), skipping files known by name."""
+        """Count a delivery of whole files (``file_name``, ``line``), except those known by name."""
         delivered = lines.select("file_name").distinct()
         new_files = measured(delivered.join(self.counted_files(), "file_name", "left_anti"))
         new_lines = join_lookups(lines, {"file_name": new_files}, "left_semi")
-        words = (
-            count_words(new_lines, letter_words, ["file_name"])
-            .groupBy(F.lit("word").alias("kind"), F.col("word").alias("name"))
-            .agg(F.sum("n").alias("n"), F.count("*").alias("n_files"))
+        words = count_words(new_lines, letter_words, ["file_name"]).select(
+            F.lit("word").alias("kind"), F.col("word").alias("name"), "n", F.lit(1).alias("n_files")
         )
         files = new_files.select(F.lit("file").alias("kind"), F.col("file_name").alias("name"))
         self._table.merge(words.unionByName(files, allowMissingColumns=True))

@@ -35,6 +35,7 @@ from tallymill.parallelism import map_concurrently
 from tallymill.workspace import new_folder, store
 
 START_NOISE = 0.1
+TASKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def fit_matrix(
 
 
 def search_settings(train: DataFrame, test: DataFrame, grid: Sequence[FactorSettings]) -> DataFrame:
-    """Fit all settings side by side on one prepared copy of ``train`` and evaluate them on ``test``.
+    """Fit all settings side by side on one prepared copy of ``train``; evaluate them on ``test``.
 
     ``is_best`` marks the lowest error; ties go to fewer factors, then to the greater penalty.
     """
@@ -137,17 +138,19 @@ def _iterate_with_broadcast(
     matrix: RatingMatrix, movies: DataFrame, settings: FactorSettings
 ) -> FactorModel:
     """One pass over the cached users. Neither ratings nor user vectors are shuffled: a task sends
-    one row of sums per movie. The user side is only computed for good if someone reads it.
+    one row of sums per movie, however many partitions it reads, so the shuffle does not grow with
+    the ratings. The user side is only computed for good if someone reads it.
     """
-    penalty = settings.penalty
+    context, penalty = matrix.spark.sparkContext, settings.penalty
     table = movies.select("entity_id", "factors").toArrow()
-    shared = matrix.spark.sparkContext.broadcast(
+    shared = context.broadcast(
         sorted_vectors(table["entity_id"], table["factors"], settings.n_factors)
     )
     users = matrix.histories().mapInArrow(
         lambda batches: fit_users(batches, shared.value, penalty), FITTED_SCHEMA
     )
-    moments = matrix.histories().mapInArrow(
+    shares = matrix.histories().coalesce(TASKS_PER_CORE * matrix.parallelism)
+    moments = shares.mapInArrow(
         lambda batches: movie_moments_after_fitting_users(batches, shared.value, penalty),
         MOMENTS_SCHEMA,
     )
@@ -157,7 +160,7 @@ def _iterate_with_broadcast(
 def _refit_with_join(
     matrix: RatingMatrix, key: str, partner_key: str, partners: DataFrame, settings: FactorSettings
 ) -> DataFrame:
-    """Refit one side when neither fits in memory. Hot keys are salted in the join and in the sums."""
+    """Refit one side when neither fits in memory. Hot keys are salted in the join and the sums."""
     vectors = partners.select(F.col("entity_id").alias(partner_key), "factors")
     pairs = matrix.hot_keys(partner_key).join(matrix.pairs(), vectors)
     moments = (

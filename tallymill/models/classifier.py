@@ -12,7 +12,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.models.formula import Encoding, Formula, category_index, fetch_index, weighted_sum
+from tallymill.models.formula import (
+    Encoding,
+    Formula,
+    count_categories,
+    fetch_in_slot_order,
+    weighted_sum,
+)
 from tallymill.models.imputation import Fill, apply_fills
 from tallymill.sources.stored import SnapshotTable
 from tallymill.workspace import cut_lineage
@@ -55,7 +61,8 @@ class Classifier:
         if row is None:
             raise FileNotFoundError(f"no classifier is stored at {path}")
         saved = json.loads(row.document)
-        encoding = Encoding(Formula(**saved["encoding"]["formula"]), saved["encoding"]["categories"])
+        formula = Formula(**saved["encoding"]["formula"])
+        encoding = Encoding(formula, saved["encoding"]["categories"])
         fills = [Fill(*fill) for fill in saved["fills"]]
         return cls(fills, encoding, saved["intercept"], saved["weights"])
 
@@ -154,10 +161,10 @@ class TrainingSet:
     def _learn_encodings(self, left_out_folds: range) -> dict[int, Encoding]:
         views = self.counted.withColumn("left_out", F.explode(F.lit(list(left_out_folds))))
         kept = views.where(F.col("fold") != F.col("left_out"))
-        index = category_index(kept, self.formula, ["left_out"], "_copies")
-        entries = fetch_index(index, len(left_out_folds))
+        counts = count_categories(kept, self.formula, ["left_out"], "_copies")
+        entries = fetch_in_slot_order(counts, len(left_out_folds))
         return {
-            fold: Encoding.from_index(self.formula, [e for e in entries if e.left_out == fold])
+            fold: Encoding.from_counts(self.formula, [e for e in entries if e.left_out == fold])
             for fold in left_out_folds
         }
 

@@ -7,14 +7,16 @@ rows, and on meeting an unknown category either fails, drops the row or changes
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import all_true, is_finite, total
 from tallymill.operators.joins import join_lookups, measured
+from tallymill.operators.running import with_running_totals
 
 # Every category widens every feature vector, so a dictionary must be small to be of use at all.
 MOST_CATEGORIES = 50_000
@@ -48,7 +50,8 @@ class Formula:
     def is_present(self, term: str) -> Column:
         """Whether a category is not empty or a number is finite. Never null."""
         value = self.value(term)
-        return F.coalesce(value != "" if term in self.categorical else is_finite(value), F.lit(False))
+        is_usable = value != "" if term in self.categorical else is_finite(value)
+        return F.coalesce(is_usable, F.lit(False))
 
     def training_rows(self, rows: DataFrame) -> DataFrame:
         """The rows with a label of 0 or 1 and all terms present."""
@@ -61,37 +64,48 @@ class Formula:
         return F.explode(mapping).alias("feature", "category")
 
 
-def category_index(
+def count_categories(
     rows: DataFrame, formula: Formula, group_by: Sequence[str] = (), copies: str | None = None
 ) -> DataFrame:
-    """Number each feature's categories from 0, by training rows descending and then by text.
+    """The ``n_rows`` of each ``feature`` and ``category``.
 
     ``copies`` names a column that says how many rows each row stands for.
     """
     weight = F.lit(1) if copies is None else F.col(copies)
-    counts = (
+    return (
         rows.select(*group_by, formula.categories(), weight.alias("n_rows"))
         .groupBy(*group_by, "feature", "category")
         .agg(F.sum("n_rows").alias("n_rows"))
     )
-    order = Window.partitionBy(*group_by, "feature").orderBy(F.desc("n_rows"), "category")
-    return counts.withColumns(
-        {
-            "category_index": F.row_number().over(order) - 1,
-            "has_slot": F.lead("category").over(order).isNotNull(),
-        }
+
+
+def category_index(rows: DataFrame, formula: Formula) -> DataFrame:
+    """Number each feature's categories from 0 in slot order, however many there are."""
+    counts = count_categories(rows, formula).withColumn("categories", F.lit(1))
+    numbered = with_running_totals(counts, ["categories"], _slot_order(), ["feature"])
+    return numbered.select(
+        "feature",
+        "category",
+        "n_rows",
+        (F.col("running_categories") - 1).cast("int").alias("category_index"),
+        (F.col("running_categories") < F.col("total_categories")).alias("has_slot"),
     )
 
 
-def fetch_index(index: DataFrame, n_groups: int = 1) -> list[Row]:
-    """The rows of a ``category_index``, after a check that they are few enough for a model."""
+def fetch_in_slot_order(counts: DataFrame, n_groups: int = 1) -> list[Row]:
+    """The rows of ``count_categories``. Fails if they are too many for a model."""
     most = MOST_CATEGORIES * n_groups
-    entries = index.limit(most + 1).collect()
+    entries = counts.orderBy(_slot_order()).limit(most + 1).collect()
     if len(entries) > most:
         raise ValueError(f"the categorical terms have over {MOST_CATEGORIES} categories together")
     return entries
 
 
+def _slot_order() -> Column:
+    """The commonest category first, and equally common ones in the order of their text."""
+    return F.struct((-F.col("n_rows")).alias("rarity"), "category")
+
+
 def scoring_problems(train: DataFrame, rows: DataFrame, formula: Formula, key: str) -> DataFrame:
     """Per row and ``feature`` that would prevent scoring: ``missing``, or ``unseen`` in ``train``."""
     checked = rows.select(key, *(formula.value(term).alias(term) for term in formula.terms))
@@ -130,12 +144,12 @@ class Encoding:
 
     @classmethod
     def learn(cls, train: DataFrame, formula: Formula) -> Encoding:
-        return cls.from_index(formula, fetch_index(category_index(train, formula)))
+        return cls.from_counts(formula, fetch_in_slot_order(count_categories(train, formula)))
 
     @classmethod
-    def from_index(cls, formula: Formula, entries: Iterable[Row]) -> Encoding:
+    def from_counts(cls, formula: Formula, in_slot_order: Iterable[Row]) -> Encoding:
         categories: dict[str, list[str]] = {term: [] for term in formula.categorical}
-        for entry in sorted(entries, key=lambda entry: entry.category_index):
+        for entry in in_slot_order:
             categories[entry.feature].append(entry.category)
         return cls(formula, categories)
 
@@ -154,18 +168,27 @@ class Encoding:
         """The row's feature vector as ``array<double>``. An unknown category sets no slot."""
         slots = []
         for term in self.formula.terms:
-            value = self.formula.value(term)
-            if term in self.categories:
-                slots += [(value == each).cast("double") for each in self.categories[term][:-1]]
-            else:
-                slots.append(value)
-        return F.array(*slots).cast("array<double>")
+            value, known = self.formula.value(term), self.categories.get(term)
+            slots.append(F.array(value) if known is None else _one_hot(value, known[:-1]))
+        return F.concat(*slots)
 
     def is_known(self) -> Column:
         """Whether all of the row's terms are present and all its categories occur in training."""
-        present = map(self.formula.is_present, self.formula.terms)
-        seen = [self.formula.value(term).isin(*known) for term, known in self.categories.items()]
-        return all_true([*present, *seen])
+        checks = [self.formula.is_present(term) for term in self.formula.terms]
+        for term, known in self.categories.items():
+            checks.append(F.array_contains(_literal_texts(known), self.formula.value(term)))
+        return all_true(checks)
+
+
+def _one_hot(value: Column, categories: Sequence[str]) -> Column:
+    """One slot per category, in an expression whose size does not depend on their number."""
+    position = F.array_position(_literal_texts(categories), value).cast("int")
+    others, zeros = (F.array_repeat(F.lit(0.0), len(categories) - n) for n in (1, 0))
+    return F.when(position > 0, F.array_insert(others, position, 1.0)).otherwise(zeros)
+
+
+def _literal_texts(texts: Sequence[str]) -> Column:
+    return F.from_json(F.lit(json.dumps(texts)), "array<string>")
 
 
 def weighted_sum(formula: Formula, weights: Column) -> Column:

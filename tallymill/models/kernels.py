@@ -19,16 +19,19 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MOMENTS_SCHEMA = "entity_id bigint, moments array<double>"
+# Moments travel as the bytes of their upper triangle, which a shuffle copies without unpacking.
+MOMENTS_SCHEMA = "entity_id bigint, moments binary"
 FITTED_SCHEMA = (
     "entity_id bigint, n_ratings bigint, factors array<double>, "
     "explained_squares double, squared_lengths double"
 )
 MATCHES_SCHEMA = "query_id bigint, place int, item_id bigint, score double"
 
-ROWS_PER_OUTPUT_BATCH = 4096
-# Scores are worked out this many at a time, which keeps them in the processor's cache.
-SCORES_AT_ONCE = 1 << 18
+ROWS_PER_OUTPUT_BATCH = 512
+# Pairs and scores are worked on this many at a time, which keeps them in the processor's cache.
+PAIRS_AT_ONCE = 1 << 12
+SCORES_AT_ONCE = 1 << 17
+STACK_HEIGHTS = np.unique((1.1 ** np.arange(-1, 250)).astype(np.int64))
 
 # Ascending ids, and their vectors as the rows of a matrix. A plain tuple, as it is broadcast.
 Vectors = tuple[np.ndarray, np.ndarray]
@@ -55,8 +58,13 @@ def fit_users(
     """Fit each user, given as one row with their ratings, against the ``movies``."""
     movie_ids, movie_factors = movies
     for batch in histories:
-        _, moments = _moments(_history_ratings(batch, movie_ids), movie_factors)
-        yield _fitted_batch(batch["user_id"].to_numpy(), moments, penalty)
+        ratings = _history_ratings(batch, movie_ids)
+        yield _fitted_batch(
+            batch["user_id"].to_numpy(),
+            np.bincount(ratings.owners, ratings.copies),
+            _user_vectors(ratings, movie_factors, penalty),
+            *[pa.nulls(len(batch), pa.float64())] * 2,
+        )
 
 
 def movie_moments_after_fitting_users(
@@ -68,23 +76,21 @@ def movie_moments_after_fitting_users(
     totals = np.zeros((len(movie_ids), len(upper)))
     for batch in histories:
         by_user = _history_ratings(batch, movie_ids)
-        users = _solve(_moments(by_user, movie_factors)[1], penalty)
         by_movie = by_user._replace(owners=by_user.partners, partners=by_user.owners)
-        rated, moments = _moments(by_movie, users)
-        totals[rated] += _packed(moments)
-    rated = np.flatnonzero(totals[:, -1])
-    for start in range(0, len(rated), ROWS_PER_OUTPUT_BATCH):
-        rows = rated[start : start + ROWS_PER_OUTPUT_BATCH]
-        yield pa.record_batch({"entity_id": movie_ids[rows], "moments": _lists(totals[rows])})
+        _add_moments(totals, by_movie, _user_vectors(by_user, movie_factors, penalty))
+    yield from _moment_batches(movie_ids, totals)
 
 
 def partial_moments(pairs: Iterable[pa.RecordBatch], n_factors: int) -> Iterator[pa.RecordBatch]:
     """Sum up, per batch and ``entity_id``, rated pairs that carry their partner's ``factors``."""
+    upper, _ = _triangle(n_factors)
     for batch in pairs:
-        owners, copies, values = (batch[name].to_numpy() for name in ("entity_id", "n", "rating"))
+        ids, owners = np.unique(batch["entity_id"].to_numpy(), return_inverse=True)
+        copies, values = batch["n"].to_numpy(), batch["rating"].to_numpy()
         ratings = _Ratings(owners, np.arange(len(batch)), copies, values)
-        ids, moments = _moments(ratings, _matrix(batch["factors"], n_factors))
-        yield pa.record_batch({"entity_id": ids, "moments": _lists(_packed(moments))})
+        totals = np.zeros((len(ids), len(upper)))
+        _add_moments(totals, ratings, _matrix(batch["factors"], n_factors))
+        yield from _moment_batches(ids, totals)
 
 
 def fit_from_moments(
@@ -98,13 +104,13 @@ def fit_from_moments(
     ids, sums = np.empty(0, np.int64), np.empty((0, len(upper)))
     for batch in partials:
         owners = np.concatenate([ids[-1:], batch["entity_id"].to_numpy()])
-        parts = np.concatenate([sums[-1:], _matrix(batch["moments"], len(upper))])
+        parts = np.frombuffer(b"".join([sums[-1:].tobytes(), *batch["moments"].to_pylist()]))
         ids, starts = np.unique(owners, return_index=True)
-        sums = np.add.reduceat(parts, starts)
+        sums = np.add.reduceat(parts.reshape(len(owners), len(upper)), starts)
         if len(ids) > 1:
-            yield _fitted_batch(ids[:-1], sums[:-1].take(mirrored, axis=1), penalty)
+            yield _fitted_with_cost(ids[:-1], sums[:-1].take(mirrored, axis=1), penalty)
     if len(ids):
-        yield _fitted_batch(ids[-1:], sums[-1:].take(mirrored, axis=1), penalty)
+        yield _fitted_with_cost(ids[-1:], sums[-1:].take(mirrored, axis=1), penalty)
 
 
 def best_matches(
@@ -153,56 +159,104 @@ def _take_highest(candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarra
 
 def _history_ratings(batch: pa.RecordBatch, movie_ids: np.ndarray) -> _Ratings:
     entries = batch["history"].flatten()
+    rated = entries.field("movie_id").dictionary_encode()
     return _Ratings(
         np.repeat(np.arange(len(batch)), batch["history"].value_lengths()),
-        np.searchsorted(movie_ids, entries.field("movie_id").to_numpy()),
+        np.searchsorted(movie_ids, rated.dictionary.to_numpy())[rated.indices.to_numpy()],
         entries.field("n").to_numpy(),
         entries.field("rating").to_numpy(),
     )
 
 
-def _moments(ratings: _Ratings, partners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct owners and their moments. Owners with equally many pairs share one product."""
-    order = np.argsort(ratings.owners, kind="stable")
-    owners, starts, sizes = np.unique(ratings.owners[order], return_index=True, return_counts=True)
-    extended = np.column_stack([partners, np.ones((len(partners), 2))])
-    moments = np.empty((len(owners), extended.shape[1], extended.shape[1]))
-    for size in np.unique(sizes):
-        alike = np.flatnonzero(sizes == size)
-        pairs = order[starts[alike, None] + np.arange(size)]
-        z = extended[ratings.partners[pairs]]
-        z[..., -2] = ratings.values[pairs]
-        moments[alike] = (z * ratings.copies[pairs, None]).transpose(0, 2, 1) @ z
-    return owners, moments
-
-
-def _solve(moments: np.ndarray, penalty: float) -> np.ndarray:
-    gram = moments[:, :-2, :-2].copy()
-    diagonal = np.arange(gram.shape[1])
-    gram[:, diagonal, diagonal] += penalty * moments[:, -1, -1:]
-    return np.linalg.solve(gram, moments[:, :-2, -2:-1])[..., 0]
-
+def _stacks(ratings: _Ratings, partners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some owners at a time, and their ``z[owner, pair]`` times the root of the pair's copies.
 
-def _fitted_batch(ids: np.ndarray, moments: np.ndarray, penalty: float) -> pa.RecordBatch:
+    Owners with about equally many pairs are padded with zeros to one height, so that a whole stack
+    of them is multiplied or solved in one call.
+    """
+    order = np.argsort(ratings.owners)
+    rows, values = ratings.partners[order], ratings.values[order]
+    roots = np.sqrt(ratings.copies[order])
+    sizes = np.bincount(ratings.owners)
+    starts = np.cumsum(sizes) - sizes
+    heights = STACK_HEIGHTS[np.searchsorted(STACK_HEIGHTS, sizes)]
+    extended = np.column_stack([partners, np.ones((len(partners), 2))])
+    for height in np.unique(heights[sizes > 0]):
+        alike, slots = np.flatnonzero(heights == height), np.arange(height)
+        step = max(1, PAIRS_AT_ONCE // height)
+        for start in range(0, len(alike), step):
+            owners = alike[start : start + step]
+            is_pair = slots < sizes[owners, None]
+            pairs = starts[owners, None] + slots * is_pair
+            z = extended.take(rows[pairs], axis=0)
+            z[..., -2] = values[pairs]
+            weights = roots[pairs] * is_pair
+            weighted = np.nonzero(weights != 1)
+            z[weighted] *= weights[weighted][:, None]
+            yield owners, z
+
+
+def _add_moments(totals: np.ndarray, ratings: _Ratings, partners: np.ndarray) -> None:
+    upper, _ = _triangle(partners.shape[1])
+    for owners, z in _stacks(ratings, partners):
+        totals[owners] += (_transposed(z) @ z).reshape(len(z), -1).take(upper, axis=1)
+
+
+def _user_vectors(ratings: _Ratings, movies: np.ndarray, penalty: float) -> np.ndarray:
+    """With fewer pairs than factors, the regression is solved in its smaller, dual form."""
+    ridges = penalty * np.bincount(ratings.owners, ratings.copies)
+    vectors = np.empty((len(ridges), movies.shape[1], 1))
+    for owners, z in _stacks(ratings, movies):
+        x, y = z[..., :-2], z[..., -2:-1]
+        if x.shape[1] < x.shape[2]:
+            vectors[owners] = _transposed(x) @ _solve(x @ _transposed(x), y, ridges[owners])
+        else:
+            products = _transposed(x) @ z
+            vectors[owners] = _solve(products[..., :-2], products[..., -2:-1], ridges[owners])
+    return vectors[..., 0]
+
+
+def _solve(grams: np.ndarray, targets: np.ndarray, ridges: np.ndarray) -> np.ndarray:
+    return np.linalg.solve(grams + ridges[:, None, None] * np.eye(grams.shape[1]), targets)
+
+
+def _fitted_with_cost(ids: np.ndarray, moments: np.ndarray, penalty: float) -> pa.RecordBatch:
     """The best vectors, with the entity's share of the cost: by how much its predictions lower the
     sum of squared ratings, and the squared lengths of both vectors summed over its ratings.
     """
-    factors = _solve(moments, penalty)
-    n_ratings = moments[:, -1, -1]
+    grams, targets, n_ratings = moments[:, :-2, :-2], moments[:, :-2, -2], moments[:, -1, -1]
+    factors = _solve(grams, targets[..., None], penalty * n_ratings)[..., 0]
     own_lengths = n_ratings * (factors**2).sum(axis=1)
+    explained = (factors * targets).sum(axis=1) + penalty * own_lengths
+    lengths = np.trace(grams, axis1=1, axis2=2) + own_lengths
+    return _fitted_batch(ids, n_ratings, factors, pa.array(explained), pa.array(lengths))
+
+
+def _fitted_batch(
+    ids: np.ndarray, n: np.ndarray, factors: np.ndarray, explained: pa.Array, lengths: pa.Array
+) -> pa.RecordBatch:
+    offsets = np.arange(len(ids) + 1, dtype=np.int32) * factors.shape[1]
     return pa.record_batch(
         {
             "entity_id": ids,
-            "n_ratings": n_ratings.astype(np.int64),
-            "factors": _lists(factors),
-            "explained_squares": (factors * moments[:, :-2, -2]).sum(axis=1) + penalty * own_lengths,
-            "squared_lengths": np.trace(moments[:, :-2, :-2], axis1=1, axis2=2) + own_lengths,
+            "n_ratings": np.rint(n).astype(np.int64),
+            "factors": pa.ListArray.from_arrays(offsets, factors.ravel()),
+            "explained_squares": explained,
+            "squared_lengths": lengths,
         }
     )
 
 
+def _moment_batches(ids: np.ndarray, totals: np.ndarray) -> Iterator[pa.RecordBatch]:
+    rated = np.flatnonzero(totals[:, -1])
+    for start in range(0, len(rated), ROWS_PER_OUTPUT_BATCH):
+        rows = rated[start : start + ROWS_PER_OUTPUT_BATCH]
+        moments = [totals[row].tobytes() for row in rows]
+        yield pa.record_batch({"entity_id": ids[rows], "moments": pa.array(moments, pa.binary())})
+
+
 def _triangle(n_factors: int) -> tuple[np.ndarray, np.ndarray]:
-    """Moments are symmetric: the indices that pick their upper half, and those that restore them."""
+    """Moments are symmetric: the indices that pick their upper half, and those that undo that."""
     size = n_factors + 2
     rows, columns = np.triu_indices(size)
     mirrored = np.empty((size, size), np.intp)
@@ -210,15 +264,9 @@ def _triangle(n_factors: int) -> tuple[np.ndarray, np.ndarray]:
     return rows * size + columns, mirrored
 
 
-def _packed(moments: np.ndarray) -> np.ndarray:
-    upper, _ = _triangle(moments.shape[1] - 2)
-    return moments.reshape(len(moments), -1).take(upper, axis=1)
+def _transposed(stack: np.ndarray) -> np.ndarray:
+    return stack.transpose(0, 2, 1)
 
 
 def _matrix(lists: pa.ListArray, length: int) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), length)
-
-
-def _lists(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -62,6 +62,12 @@ class RatingMatrix:
             if isinstance(layout, DataFrame):
                 layout.unpersist()
 
+    @property
+    def parallelism(self) -> int:
+        """The tasks that the cluster is set up to run, though it may not have grown to that yet."""
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(partitions, self.spark.sparkContext.defaultParallelism)
+
     @property
     def n_tasks(self) -> int:
         """Enough tasks to use the cluster and bound each one's work, but none nearly empty."""
@@ -74,7 +80,7 @@ class RatingMatrix:
         return self.n_movies * bytes_per_movie <= self._movie_memory
 
     def pairs(self) -> DataFrame:
-        """``user_id``, ``movie_id``, the number ``n`` of the pair's rows and their mean ``rating``."""
+        """Per ``user_id`` and ``movie_id``: the number ``n`` of rows and their mean ``rating``."""
         return self._cached("pairs", self._pairs)
 
     def pairs_by_user(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.sketches import frequent_values
 from tallymill.parallelism import will_broadcast
-from tallymill.workspace import cut_lineage, store
+from tallymill.workspace import store
 
 # A key is hot if it would fill half a shuffle partition, down to one row in this many.
 FINEST_SHARE = 20_000
@@ -33,7 +33,7 @@ class HotKeys:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         frequent = frequent_values(rows, key, min(2 * partitions, FINEST_SHARE))
         n_pieces = F.ceil(F.col("n") / F.col("n_total") * 4 * partitions).cast("int")
-        return cls(key, cut_lineage(frequent.select(key, n_pieces.alias("_n_pieces"))))
+        return cls(key, store(frequent.select(key, n_pieces.alias("_n_pieces")), "hot-keys"))
 
     def salt(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Add ``SALT``, the piece of its key that a row belongs to; 0 unless the key is hot.

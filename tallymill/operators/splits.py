@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.parallelism import spread
 from tallymill.workspace import store
 
 
@@ -25,6 +26,10 @@ class Split:
     def test(self) -> DataFrame:
         return self.rows.where(F.col("split_name") == "test").drop("split_name")
 
+    def stored(self) -> Split:
+        """Write the rows to the workspace, so that later passes need not work out their sides."""
+        return Split(store(self.rows, "split"))
+
     def sizes(self) -> DataFrame:
         """One row: ``n_train`` and ``n_test``."""
         return self.rows.agg(
@@ -33,7 +38,9 @@ class Split:
         )
 
 
-def random_split(rows: DataFrame, weights: tuple[float, float] = (0.8, 0.2), seed: int = 0) -> Split:
+def random_split(
+    rows: DataFrame, weights: tuple[float, float] = (0.8, 0.2), seed: int = 0
+) -> Split:
     """Draw a side for each row on its own, with chances in the ratio of the two ``weights``.
 
     The draw is stored before it is used. Drawn anew for each use, or after the loss of an
@@ -43,7 +50,7 @@ def random_split(rows: DataFrame, weights: tuple[float, float] = (0.8, 0.2), see
     if min(weights) < 0 or sum(weights) == 0:
         raise ValueError(f"weights must not be negative or all zero: {weights}")
     is_test = F.rand(seed) >= train_weight / (train_weight + test_weight)
-    return Split(store(_named(rows, is_test), "random-split"))
+    return Split(_named(rows, is_test)).stored()
 
 
 def keyed_split(rows: DataFrame, keys: Sequence[str], test_tenths: int = 2) -> Split:
@@ -55,7 +62,7 @@ def keyed_split(rows: DataFrame, keys: Sequence[str], test_tenths: int = 2) -> S
         raise ValueError(f"test_tenths must lie from 0 to 10, not {test_tenths}")
     digest = F.md5(F.concat_ws(":", *keys))
     tenth = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 10
-    return Split(_named(rows, tenth >= 10 - test_tenths))
+    return Split(_named(spread(rows), tenth >= 10 - test_tenths))
 
 
 def _named(rows: DataFrame, is_test: Column) -> DataFrame:

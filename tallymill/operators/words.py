@@ -22,7 +22,6 @@ from tallymill.functions.words import (
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.operators.sketches import distinct_sketch, estimate_union, frequent_values
 from tallymill.parallelism import spread
-from tallymill.workspace import cut_lineage
 
 
 def explode_words(lines: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ()) -> DataFrame:
@@ -47,8 +46,11 @@ def vocabulary_size(counts: DataFrame) -> DataFrame:
 
 
 def top_words_per_group(lines: DataFrame, group: str, k: int = 10) -> DataFrame:
-    """The ``k`` commonest words of each group, null being one, with their share of its words."""
-    counts = cut_lineage(count_words(lines, letter_words, [group]))
+    """The ``k`` commonest words of each group, null being one, with their share of its words.
+
+    Leaders and totals read the same shuffle of counts, so the text is scanned once.
+    """
+    counts = count_words(lines, letter_words, [group])
     leaders = top_k_per_group(counts, [group], [F.desc("n"), F.asc("word")], k)
     totals = counts.groupBy(F.col(group).alias("_group")).agg(F.sum("n").alias("n_words"))
     return leaders.join(totals, F.col(group).eqNullSafe(F.col("_group"))).select(
@@ -110,7 +112,7 @@ def estimate_vocabularies(lines: DataFrame) -> DataFrame:
 
     Only one sketch per file and task is shuffled, and the overall row merges the files' sketches.
     """
-    files = cut_lineage(
+    files = (
         spread(lines.select("file_name", "line"))
         .select("file_name", F.explode_outer(letter_words("line")).alias("word"))
         .groupBy("file_name")
@@ -127,5 +129,5 @@ def estimate_vocabularies(lines: DataFrame) -> DataFrame:
 
 
 def estimate_frequent_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The words that make up at least one in ``one_in`` of all words, without a vocabulary table."""
+    """The words that make up at least one in ``one_in`` of all words, in bounded memory."""
     return frequent_values(explode_words(lines, letter_words), "word", one_in)

@@ -23,7 +23,9 @@ SEARCH_GRID = tuple(
 
 
 def _split_by_pair(spark: SparkSession, data_dir: str) -> Split:
-    return keyed_split(usable(load_table(spark, data_dir, "ratings")), PAIR)
+    """The keyed split for queries that pass over it several times; each pair is hashed once."""
+    ratings = usable(load_table(spark, data_dir, "ratings")).select(*PAIR, "rating")
+    return keyed_split(ratings, PAIR).stored()
 
 
 def ratings_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def ratings_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable rating with the side that its (user, movie) pair hashes to."""
-    return _split_by_pair(spark, data_dir).rows
+    return keyed_split(usable(load_table(spark, data_dir, "ratings")), PAIR).rows
 
 
 KEYED_SPLIT_SQL = f"""

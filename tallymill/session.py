@@ -1,4 +1,4 @@
-"""The Spark session of the command line. Library functions work on whatever session they are given."""
+"""The Spark session of the command line. Library functions work on any session they are given."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 # Each applies only where spark-submit or the cluster's configuration says nothing else.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # A stream runs in a copy of the session, which shares compiled code only without isolation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The streams never expire their state, so it is kept on disk instead of in the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.schemas import Layout
+from tallymill.sources.folders import require_only_output
 
 QUOTE = '"'
 
@@ -39,11 +40,12 @@ def read_csv_by_header(spark: SparkSession, path: str, layout: Layout, sep: str
 def write_csv(
     rows: DataFrame, path: str, header: bool = True, sep: str = ",", single_file: bool = True
 ) -> None:
-    """Replace the folder ``path`` with ``rows`` as CSV, leaving no success marker beside the data.
+    """Write ``rows`` over earlier CSV output in the folder ``path``, without a success marker.
 
     A single file is written by one task, although ``rows`` is still computed in parallel. Pass
     ``single_file=False`` for a large table.
     """
+    require_only_output(rows.sparkSession, path, "csv")
     writer = (rows.repartition(1) if single_file else rows).write
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").csv(
         path,

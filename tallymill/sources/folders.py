@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -43,3 +45,20 @@ class Folder:
 
     def remove(self) -> None:
         self._files.delete(self._location, True)
+
+
+def require_new_folder(spark: SparkSession, path: str) -> None:
+    """Fail before any work is done if ``path`` is taken."""
+    if Folder(spark, path).exists():
+        raise FileExistsError(f"the output folder exists already: {path}")
+
+
+def require_only_output(spark: SparkSession, path: str, extension: str) -> None:
+    """Fail if ``path`` holds anything but what Spark leaves when it writes files of that kind.
+
+    Spark's overwrite mode empties whatever folder it is pointed at, a mistyped one too.
+    """
+    written_by_spark = re.compile(rf"\.?(part-.*\.{extension}|_SUCCESS|_temporary)(\.crc)?")
+    for name in Folder(spark, path).names():
+        if not written_by_spark.fullmatch(name):
+            raise FileExistsError(f"{path} is not replaced: {name} is no earlier output")

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.parallelism import MEBIBYTE
 from tallymill.sources.folders import Folder
@@ -57,7 +58,7 @@ class SnapshotTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._markers = self._folder / "_commits"
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
         self._keep = keep
         self._written: list[_Commit] = []
 
@@ -154,7 +155,8 @@ class KeyedTable(SnapshotTable):
         version = latest + 1 if version is None else version
         if version <= latest:
             return
-        new = changes.withColumn(VERSION, F.lit(version))
+        typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
+        new = changes.select(*typed, F.lit(version).alias(VERSION))
         if self._is_rewrite_due(current):
             merged = self._folded([*self._versioned(current), new])
             self._commit(self._without_removed(merged), version, "full")
@@ -171,13 +173,12 @@ class KeyedTable(SnapshotTable):
         return [self._scan([each]).withColumn(VERSION, F.lit(each.version)) for each in commits]
 
     def _folded(self, parts: Sequence[DataFrame]) -> DataFrame:
-        declared = self._scan([]).withColumn(VERSION, F.lit(0))
         values = [
             self._fold(field.name).cast(field.dataType).alias(field.name)
-            for field in declared.schema
-            if field.name not in (*self._keys, VERSION)
+            for field in self._schema
+            if field.name not in self._keys
         ]
-        return reduce(DataFrame.unionByName, parts, declared).groupBy(*self._keys).agg(*values)
+        return reduce(DataFrame.union, parts).groupBy(*self._keys).agg(*values)
 
     def _without_removed(self, rows: DataFrame) -> DataFrame:
         return rows if self._removal_flag is None else rows.where(~F.col(self._removal_flag))

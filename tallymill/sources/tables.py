@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.schemas import Layout
 from tallymill.sources.csv import read_csv_by_header
+from tallymill.sources.folders import require_only_output
 
 
 def is_parquet(path: str) -> bool:
@@ -35,6 +36,8 @@ def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Store ``rows`` as Parquet and return the stored table. An existing one is kept by default."""
+    if replace:
+        require_only_output(rows.sparkSession, path, "parquet")
     rows.write.parquet(path, mode="overwrite" if replace else "errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

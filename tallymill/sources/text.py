@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.sources.folders import Folder
+from tallymill.sources.folders import require_new_folder
 from tallymill.sources.tables import is_parquet
 from tallymill.workspace import cut_lineage
 
@@ -62,12 +62,6 @@ def read_numbered_lines(spark: SparkSession, path: str, across_files: bool = Fal
     )
 
 
-def require_new_folder(spark: SparkSession, path: str) -> None:
-    """Fail before any work is done if ``path`` is taken."""
-    if Folder(spark, path).exists():
-        raise FileExistsError(f"the output folder exists already: {path}")
-
-
 def write_delimited(rows: DataFrame, path: str, sep: str, sort_by: str | None = None) -> None:
     """Write one unquoted line per row to a folder that must not exist yet. Null is left empty.
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill.sources.stored import SnapshotTable
 from tallymill.sources.streams import stream_lines, stream_table
+from tallymill.workspace import temporary_folders
 
 BATCH_INTERVAL = "5 seconds"
 
@@ -78,7 +79,8 @@ class TableStreamJob(StreamJob):
 
     def _publish_once(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.version() <= batch_id:
-            self.publish(batch, batch_id + 1)
+            with temporary_folders(self.spark):
+                self.publish(batch, batch_id + 1)
         else:
             # Spark only brings its own state up to date if the batch is computed.
             batch.write.save(format="noop", mode="overwrite")

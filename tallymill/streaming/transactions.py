@@ -94,22 +94,20 @@ class OpenBalances(KeyedState):
     """
 
     input_schema = TRANSACTIONS_SCHEMA
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, rule: Rule = roll_balances) -> None:
         super().__init__(spark, folder, "user_id", BALANCES_SCHEMA, rule)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # dropDuplicates would keep any one delivery of a batch, not the earliest. The current
-        # timestamp is fixed per batch, so a transaction is new if it has met only one of them.
-        is_new = F.min("batch_time") == F.max("batch_time")
-        return (
-            stream.withColumn("batch_time", F.current_timestamp())
-            .groupBy("txn_id")
-            .agg(*earliest_values(stream), is_new.alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
+        # dropDuplicates would keep any one delivery of a batch, not the earliest. So it only says
+        # which ids are new, and Spark's state holds nothing but ids.
+        new_ids = stream.select("txn_id").dropDuplicates().withColumn("is_new", F.lit(True))
+        return stream.unionByName(new_ids, allowMissingColumns=True)
+
+    def publish(self, batch: DataFrame, version: int) -> None:
+        earliest = earliest_values(batch.drop("is_new"))
+        per_id = batch.groupBy("txn_id").agg(*earliest, F.bool_or("is_new").alias("is_new"))
+        super().publish(per_id.where("is_new").drop("is_new"), version)
 
 
 def _with_user(deliveries: DataFrame) -> DataFrame:

@@ -79,7 +79,8 @@ class IntervalWordCounts(TableStreamJob):
     def __init__(self, spark: SparkSession, folder: str, interval: str = BATCH_INTERVAL) -> None:
         super().__init__(spark, folder)
         schema = "interval_start timestamp, word string, n bigint"
-        self.table = KeyedTable(spark, f"{folder}/counts", schema, ["interval_start", "word"], F.sum)
+        keys = ["interval_start", "word"]
+        self.table = KeyedTable(spark, f"{folder}/counts", schema, keys, F.sum)
         self._interval = interval
 
     def publish(self, batch: DataFrame, version: int) -> None:
@@ -100,18 +101,20 @@ class WordHistory(TableStreamJob):
         schema = "interval_start timestamp, word string, running_n bigint"
         keys = ["interval_start", "word"]
         self.table = KeyedTable(spark, f"{folder}/history", schema, keys, F.max)
-        self._totals = KeyedTable(spark, f"{folder}/totals", "word string, n bigint", ["word"], F.sum)
+        totals_schema = "word string, n bigint"
+        self._totals = KeyedTable(spark, f"{folder}/totals", totals_schema, ["word"], F.sum)
         self._interval = interval
 
     def publish(self, batch: DataFrame, version: int) -> None:
-        carried = self._totals.read(as_of=version - 1).withColumnRenamed("n", "carried")
+        totals = self._totals.read(as_of=version - 1).withColumnRenamed("n", "carried")
         # The window sees one row per word and interval of the batch, however common the word is.
         so_far = F.sum("n").over(Window.partitionBy("word").orderBy("interval_start"))
         running_n = (so_far + F.coalesce("carried", F.lit(0))).alias("running_n")
         with cached(_count_per_interval(batch, self._interval)) as counts:
-            history = counts.join(carried, "word", "left").select("interval_start", "word", running_n)
+            # Only the batch's words are picked from the totals; the vocabulary is not shuffled.
+            history = counts.join(totals.join(counts, "word", "left_semi"), "word", "left")
             self._totals.merge(counts.select("word", "n"), version)
-            self.table.merge(history, version)
+            self.table.merge(history.select("interval_start", "word", running_n), version)
 
 
 def _count_per_interval(lines: DataFrame, interval: str) -> DataFrame:

@@ -9,9 +9,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.sources.folders import Folder
+
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the workspace folder, and make sure that ``checkpoint()`` can be used.
@@ -31,11 +36,29 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Return a path in the workspace that nothing has used yet."""
-    return f"{shared_root(spark)}/tallymill/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/tallymill/{label}-{uuid.uuid4().hex}"
+    _made_in_block.get([]).append(path)
+    return path
+
+
+@contextmanager
+def temporary_folders(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``new_folder`` and ``store`` made within the block when it ends.
+
+    For work that writes its results elsewhere, such as a whole job or one batch of a stream.
+    """
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for path in made:
+            Folder(spark, path).remove()
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, so that all later uses see the same rows."""
+    """Compute ``rows`` once into a reliable checkpoint, so that later uses see the same rows."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
 
@@ -54,10 +77,7 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` and cache them for a block. The lineage stays, so lost parts are rebuilt.
-
-    This leaves no files behind, which suits the batches of a stream that runs for months.
-    """
+    """Compute ``rows`` and cache them for a block. The lineage stays, so lost parts are rebuilt."""
     rows.persist()
     try:
         rows.count()
