@@ -20,6 +20,7 @@ from tallymill.jobs import (
     latest_ratings,
     loading,
     price_report,
+    query,
     rater_summaries,
     recommender,
     survival,
@@ -32,6 +33,7 @@ from tallymill.streaming import commands as streams
 from tallymill.workspace import temporary_folders
 
 COMMANDS: dict[str, Callable[..., Any]] = {
+    "query": query.run,
     "count-words-sorted": word_count.run_sorted,
     "count-words": word_count.run_delimited,
     "add-word-totals": word_totals.run,
@@ -46,7 +48,9 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "evaluate-recommender": recommender.run,
     "train-recommender": recommender.train,
     "train-recommender-stepwise": training_curve.run,
+    "add-recommender-users": recommender.add_users,
     "predict-ratings": recommender.score,
+    "evaluate-predictions": recommender.evaluate,
     "recommend": recommender.recommend,
     "predict-survival": survival.run,
     "train-survival": survival.train,
@@ -84,8 +88,10 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if default is parameter.empty:
         command.add_argument(parameter.name)
         return
-    is_switch = isinstance(default, bool)
-    reading = {"action": argparse.BooleanOptionalAction} if is_switch else {"type": type(default)}
+    if isinstance(default, bool):
+        reading = {"action": argparse.BooleanOptionalAction}
+    else:
+        reading = {"type": getattr(default, "from_json", type(default))}
     option = "--" + parameter.name.replace("_", "-")
     command.add_argument(option, default=default, help="default: %(default)s", **reading)
 

@@ -64,7 +64,7 @@ def passenger_fields(line: Column) -> list[Column]:
 
 
 def passenger_fault(line: Column) -> Column:
-    """Why a line is no passenger: ``header``, ``bad_shape`` (not twelve fields) or ``bad_value``."""
+    """Why a line is no passenger: ``header``, ``bad_shape`` (not 12 fields) or ``bad_value``."""
     return _fault(line, PASSENGERS, FIELD_PATTERN)
 
 
@@ -113,4 +113,6 @@ def _unquoted(field: Column) -> Column:
 
 
 def _typed(texts: list[Column], layout: Layout) -> list[Column]:
-    return [text.try_cast(field.type).alias(field.name) for text, field in zip(texts, layout.fields)]
+    return [
+        text.try_cast(field.type).alias(field.name) for text, field in zip(texts, layout.fields)
+    ]

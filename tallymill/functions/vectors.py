@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName
 
+# Beyond this many terms, the generated method gets too long for the JVM to compile.
+MOST_WRITTEN_OUT = 24
+
 
 def dot(left: str, right: str, length: int) -> Column:
-    """The dot product of two named columns, written out term by term so that Spark compiles it."""
-    return F.expr(" + ".join(f"`{left}`[{i}] * `{right}`[{i}]" for i in range(length)))
+    """The dot product of two named columns; a short one is written out, so Spark compiles it."""
+    if length > MOST_WRITTEN_OUT:
+        products = F.zip_with(left, right, lambda x, y: x * y)
+        return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+    return F.expr(" + ".join(f"get(`{left}`, {i}) * get(`{right}`, {i})" for i in range(length)))
 
 
 def norm(vector: ColumnOrName) -> Column:

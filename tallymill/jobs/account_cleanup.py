@@ -39,5 +39,8 @@ ACCOUNT_RULES = CleaningRules(
 def run(
     spark: SparkSession, input_path: str, output_path: str, rules: CleaningRules = ACCOUNT_RULES
 ) -> DataFrame:
-    """Apply the column rules to a Parquet extract and store the clean table over an earlier one."""
+    """Apply the column rules to a Parquet extract and store the clean table over an earlier one.
+
+    On the command line, other ``rules`` are given as JSON, such as ``{"positive": ["age"]}``.
+    """
     return write_table(clean(spark.read.parquet(input_path), rules), output_path, replace=True)

@@ -1,4 +1,4 @@
-"""Estimate each movie's distinct raters from small stored summaries, one set per load of ratings."""
+"""Estimate each movie's distinct raters from small summaries, stored per load of ratings."""
 
 from __future__ import annotations
 

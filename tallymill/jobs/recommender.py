@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.models.als import FactorSettings, fit_factors
+from tallymill.models.als import FactorSettings, fit_factors, fit_new_users
 from tallymill.models.factors import FactorModel
 from tallymill.operators import ratings as reports
-from tallymill.operators.evaluation import evaluate_scored, with_errors
+from tallymill.operators.evaluation import evaluate_predictions, evaluate_scored, with_errors
 from tallymill.operators.splits import random_split
 from tallymill.schemas import MOVIES, RATINGS
 from tallymill.sources.tables import is_parquet, read_table, register_views, write_table
@@ -85,12 +87,29 @@ def train(
     return fit_factors(read_ratings(spark, ratings_path), settings, model_path)
 
 
+def add_users(
+    spark: SparkSession, model_path: str, ratings_path: str, penalty: float = FactorSettings.penalty
+) -> FactorModel:
+    """Add the users whom a stored model does not know yet, fitted to its movies as they are."""
+    model = FactorModel.load(spark, model_path)
+    newcomers = fit_new_users(model, read_ratings(spark, ratings_path), penalty)
+    return replace(model, users=model.users.unionByName(newcomers)).save(model_path)
+
+
 def score(spark: SparkSession, model_path: str, pairs_path: str, output_path: str) -> DataFrame:
     """Predict ratings for (user, movie) pairs with a stored model; null for unknown ids."""
     pairs = read_table(spark, pairs_path, RATINGS.only("user_id", "movie_id"))
     return write_table(FactorModel.load(spark, model_path).predict(pairs), output_path)
 
 
+def evaluate(spark: SparkSession, test_path: str, predictions_path: str) -> DataFrame:
+    """Print how well any model's Parquet table of predictions matches held-out ratings."""
+    test = reports.usable(read_ratings(spark, test_path))
+    quality = cut_lineage(evaluate_predictions(test, spark.read.parquet(predictions_path)))
+    quality.show()
+    return quality
+
+
 def recommend(
     spark: SparkSession,
     model_path: str,

@@ -38,6 +38,8 @@ def run(
     with RatingMatrix(read_ratings(spark, ratings_path)) as matrix:
         if matrix.n_ratings == 0:
             return curve.read()
+        if model.version() > 0:
+            _require_same_training(stored_movies(), matrix, settings)
         for number in range(max(curve.version(), 0) + 1, n_iterations + 1):
             if model.version() < number:
                 movies = starting_movies(matrix, settings) if number == 1 else stored_movies()
@@ -46,3 +48,12 @@ def run(
             points = curve.read().unionByName(point.withColumn("round_no", F.lit(number)))
             curve.replace(points.coalesce(1), number)
     return curve.read()
+
+
+def _require_same_training(
+    movies: DataFrame, matrix: RatingMatrix, settings: FactorSettings
+) -> None:
+    stored = tuple(movies.agg(F.count("*"), F.sum("n_ratings"), F.max(F.size("factors"))).first())
+    given = (matrix.n_movies, matrix.n_ratings, settings.n_factors)
+    if stored != given:
+        raise ValueError(f"the stored model has (movies, ratings, factors) {stored}, not {given}")

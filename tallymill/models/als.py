@@ -29,8 +29,9 @@ from tallymill.models.kernels import (
 )
 from tallymill.models.matrix import RatingMatrix
 from tallymill.operators.evaluation import evaluate_scored
-from tallymill.operators.joins import SALT
+from tallymill.operators.joins import SALT, join_lookups
 from tallymill.operators.ranking import top_k
+from tallymill.operators.ratings import usable
 from tallymill.parallelism import map_concurrently
 from tallymill.workspace import new_folder, store
 
@@ -94,6 +95,21 @@ def search_settings(train: DataFrame, test: DataFrame, grid: Sequence[FactorSett
     return ranked.withColumn("is_best", F.col("place") == 1).drop("place")
 
 
+def fit_new_users(
+    model: FactorModel, ratings: DataFrame, penalty: float = FactorSettings.penalty
+) -> DataFrame:
+    """Vectors for the users of ``ratings`` whom ``model`` does not know, without training again.
+
+    Each is the best fit to the user's ratings of the movies that the model knows. The result has
+    the columns of ``model.users``.
+    """
+    known = model.users.select(F.col("entity_id").alias("user_id"))
+    newcomers = store(join_lookups(usable(ratings), {"user_id": known}, "left_anti"), "new-users")
+    settings = FactorSettings(model.n_factors, penalty)
+    with RatingMatrix(newcomers) as matrix:
+        return _refit_with_join(matrix, "user_id", "movie_id", model.movies, settings)
+
+
 def starting_movies(matrix: RatingMatrix, settings: FactorSettings) -> DataFrame:
     """Vectors to start from: a 1, which picks up each user's mean rating, and then small noise.
 

@@ -1,4 +1,4 @@
-"""The bias model: a rating is the overall mean plus an offset for the user and one for the movie."""
+"""The bias model: a rating is the overall mean plus one offset each for user and movie."""
 
 from __future__ import annotations
 

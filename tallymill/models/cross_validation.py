@@ -90,7 +90,7 @@ class CrossValidation:
         return self._training.fit(chosen.strength)
 
     def out_of_fold_scores(self, strength: float = DEFAULT_STRENGTH) -> DataFrame:
-        """Each training row's ``probability`` and ``prediction`` by the model of the other folds."""
+        """Each training row's ``probability`` and ``prediction`` by the other folds' model."""
         scored = self._with_margins(self._training.rows, self._fold_models([strength]))
         return scored.select(
             self._key,

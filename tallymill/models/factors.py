@@ -28,7 +28,7 @@ def both_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FactorModel:
-    """``users`` and ``movies`` hold ``entity_id`` (the original id), ``n_ratings`` and ``factors``."""
+    """Both sides hold ``entity_id`` (the original id), ``n_ratings`` and ``factors``."""
 
     users: DataFrame
     movies: DataFrame
@@ -47,8 +47,8 @@ class FactorModel:
     @classmethod
     def from_table(cls, rows: DataFrame, n_factors: int) -> FactorModel:
         """The inverse of ``as_table``."""
-        users, movies = (rows.where(F.col("side") == side).drop("side") for side in ("user", "movie"))
-        return cls(users, measured(movies), n_factors)
+        users, movies = (rows.where(F.col("side") == side) for side in ("user", "movie"))
+        return cls(users.drop("side"), measured(movies.drop("side")), n_factors)
 
     def as_table(self) -> DataFrame:
         """Users and movies in one table."""
@@ -68,7 +68,10 @@ class FactorModel:
             )
             for side, fitted in (("user", self.users), ("movie", self.movies))
         }
-        prediction = dot("user_factors", "movie_factors", self.n_factors).alias("prediction")
+        # Passing the product through a generator stops Spark from copying it into the join's
+        # condition when a caller filters on it, which is several times slower.
+        product = dot("user_factors", "movie_factors", self.n_factors)
+        prediction = F.explode(F.array(product)).alias("prediction")
         return join_lookups(rows, vectors, "left").select(*rows.columns, prediction)
 
     def recommend(self, catalogue: DataFrame, seen: DataFrame, k: int = 10) -> DataFrame:

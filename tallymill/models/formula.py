@@ -107,13 +107,12 @@ def _slot_order() -> Column:
 
 
 def scoring_problems(train: DataFrame, rows: DataFrame, formula: Formula, key: str) -> DataFrame:
-    """Per row and ``feature`` that would prevent scoring: ``missing``, or ``unseen`` in ``train``."""
+    """Per row and ``feature`` that prevents scoring: ``missing``, or ``unseen`` in ``train``."""
     checked = rows.select(key, *(formula.value(term).alias(term) for term in formula.terms))
+    counts = measured(count_categories(train, formula))
     known = {
-        term: measured(
-            train.select(formula.value(term).alias(term))
-            .distinct()
-            .withColumn(f"_knows_{term}", F.lit(True))
+        term: counts.where(F.col("feature") == term).select(
+            F.col("category").alias(term), F.lit(True).alias(f"_knows_{term}")
         )
         for term in formula.categorical
     }

@@ -21,6 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Moments travel as the bytes of their upper triangle, which a shuffle copies without unpacking.
 MOMENTS_SCHEMA = "entity_id bigint, moments binary"
+# The last two columns are the row's share of the model's cost, known where moments were summed.
 FITTED_SCHEMA = (
     "entity_id bigint, n_ratings bigint, factors array<double>, "
     "explained_squares double, squared_lengths double"
@@ -59,12 +60,10 @@ def fit_users(
     movie_ids, movie_factors = movies
     for batch in histories:
         ratings = _history_ratings(batch, movie_ids)
-        yield _fitted_batch(
-            batch["user_id"].to_numpy(),
-            np.bincount(ratings.owners, ratings.copies),
-            _user_vectors(ratings, movie_factors, penalty),
-            *[pa.nulls(len(batch), pa.float64())] * 2,
-        )
+        n_ratings = np.bincount(ratings.owners, ratings.copies)
+        factors = _user_vectors(ratings, movie_factors, penalty)
+        unknown = pa.nulls(len(batch), pa.float64())
+        yield _fitted_batch(batch["user_id"].to_numpy(), n_ratings, factors, unknown, unknown)
 
 
 def movie_moments_after_fitting_users(
@@ -160,6 +159,8 @@ def _take_highest(candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarra
 def _history_ratings(batch: pa.RecordBatch, movie_ids: np.ndarray) -> _Ratings:
     entries = batch["history"].flatten()
     rated = entries.field("movie_id").dictionary_encode()
+    if not np.isin(rated.dictionary, movie_ids, assume_unique=True).all():
+        raise ValueError("the ratings hold a movie that the fit has no vector for")
     return _Ratings(
         np.repeat(np.arange(len(batch)), batch["history"].value_lengths()),
         np.searchsorted(movie_ids, rated.dictionary.to_numpy())[rated.indices.to_numpy()],

@@ -1,4 +1,4 @@
-"""The classifier's set-up for passenger lists: who survives, given sex, class, siblings and port."""
+"""The classifier for passenger lists: who survives, given sex, class, siblings and port."""
 
 from __future__ import annotations
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -49,6 +50,11 @@ class CleaningRules:
     renames: Sequence[tuple[str, str]] = ()
     output: Sequence[str] = ()
 
+    @classmethod
+    def from_json(cls, text: str) -> CleaningRules:
+        """Read rules from a JSON object whose keys are the names of the attributes."""
+        return cls(**json.loads(text))
+
 
 def clean(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     """Apply ``rules`` row by row; nothing is shuffled."""

@@ -41,7 +41,7 @@ def error_totals(copies: Column | int = 1) -> list[Column]:
         "n_false_pos": is_false_positive().cast("int"),
         "total_error": absolute_error(),
     }
-    return [F.coalesce(F.sum(share * copies), F.lit(0)).alias(name) for name, share in shares.items()]
+    return [F.coalesce(F.sum(shares[name] * copies), F.lit(0)).alias(name) for name in shares]
 
 
 def with_error_rates(totals: DataFrame) -> DataFrame:
@@ -73,6 +73,17 @@ def evaluate_predictions(test: DataFrame, predictions: DataFrame) -> DataFrame:
     return with_error_rates(ratings.join(per_pair, PAIR, "left").agg(*error_totals(F.col("count"))))
 
 
+def errors_by_activity(scored: DataFrame, activity: DataFrame) -> DataFrame:
+    """``evaluate_scored`` per band of the users' ``n_ratings`` in ``activity``.
+
+    A band starts at ``min_ratings`` and ends where the next begins: 0, 1, 2, 4, 8 and so on.
+    """
+    band = F.expr("coalesce(shiftleft(1L, length(bin(n_ratings)) - 1), 0)").alias("min_ratings")
+    per_user = scored.groupBy("user_id").agg(*error_totals())
+    totals = [F.sum(name).alias(name) for name in per_user.drop("user_id").columns]
+    return with_error_rates(per_user.join(activity, "user_id", "left").groupBy(band).agg(*totals))
+
+
 def cold_start_report(train: DataFrame, test: DataFrame) -> DataFrame:
     """Test rows by whether training knows their user and their movie, which a model needs."""
     known = {

@@ -13,7 +13,7 @@ TOTAL_TYPE = "decimal(24,2)"
 
 
 def parse_till_lines(lines: DataFrame) -> DataFrame:
-    """``product`` and ``price`` for each line. A line that is no sale has no product and costs 0."""
+    """``product`` and ``price`` per line. A line that is no sale has no product and costs 0."""
     line = F.col("line")
     return (
         spread(lines.select("line"))
@@ -34,9 +34,7 @@ def parse_sales(lines: DataFrame) -> DataFrame:
 
 def price_totals(sales: DataFrame) -> DataFrame:
     """Per product: number of sales, exact total and average. ``sales`` may be a stream."""
-    totals = sales.groupBy("product").agg(
-        F.count("*").alias("n"), F.sum("price").alias("total")
-    )
+    totals = sales.groupBy("product").agg(F.count("*").alias("n"), F.sum("price").alias("total"))
     return totals.select(*_total_columns())
 
 

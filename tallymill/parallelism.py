@@ -31,13 +31,12 @@ def will_broadcast(rows: DataFrame) -> bool:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a modest input out to all cores before costly per-row work.
 
-    A Parquet row group is read by one task, so an input of a few row groups leaves most cores
-    idle. Larger inputs have enough splits of their own and are returned as they are.
+    A Parquet row group is read by one task, so an input of one or two row groups leaves most cores
+    idle. Larger inputs have splits of their own and are never shuffled for this.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not MEBIBYTE < estimated_bytes(rows) < cores * ROW_GROUP_BYTES // 4:
+    if rows.isStreaming or not MEBIBYTE < estimated_bytes(rows) < 2 * ROW_GROUP_BYTES:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def map_concurrently(

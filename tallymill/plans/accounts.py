@@ -23,7 +23,13 @@ POSITIVE_NAMES = {
 DATE_COLUMNS = ("birth_date", "opened_on", "last_login")
 PROFILE_COLUMNS = ("first_name", "age", "birth_date", "last_login", "income", "email_ok")
 # Segment codes and their names. R is listed twice, and its first name applies.
-SEGMENTS = (("R", "retail"), ("B", "business"), ("P", "private"), ("S", "student"), ("R", "reserve"))
+SEGMENTS = (
+    ("R", "retail"),
+    ("B", "business"),
+    ("P", "private"),
+    ("S", "student"),
+    ("R", "reserve"),
+)
 
 IS_CUSTOMER_SQL = """
     NOT (starts_with(account_ref, 'TEST') OR starts_with(account_ref, 'TMP_')
@@ -79,7 +85,8 @@ def plausible_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PLAUSIBLE_DATES_SQL = """
     SELECT user_id,
-           if(birth_date BETWEEN '1910-01-01' AND '2200-01-01', birth_date, NULL) AS birth_date_clean,
+           if(birth_date BETWEEN '1910-01-01' AND '2200-01-01', birth_date, NULL)
+               AS birth_date_clean,
            if(opened_on BETWEEN '1910-01-01' AND '2200-01-01', opened_on, NULL) AS opened_on_clean,
            if(last_login BETWEEN '1910-01-01 00:00:00+00' AND '2200-01-01 00:00:00+00',
               last_login, NULL) AS last_login_clean
@@ -118,7 +125,9 @@ CUSTOMER_ACCOUNTS_SQL = f"SELECT user_id, account_ref FROM account_holders WHERE
 def consent_all_any(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a holder may be contacted on all channels, and on any; null where that is open."""
     return _holders(spark, data_dir).select(
-        "user_id", rules.all_true(CONSENTS).alias("all_ok"), rules.any_true(CONSENTS).alias("any_ok")
+        "user_id",
+        rules.all_true(CONSENTS).alias("all_ok"),
+        rules.any_true(CONSENTS).alias("any_ok"),
     )
 
 

@@ -14,7 +14,7 @@ from tallymill.workspace import new_folder
 
 
 def rating_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the rating files, and account for every line from the typed table and the quarantine."""
+    """Load the rating files, and account for every line from typed table and quarantine."""
     folder = new_folder(spark, "rating-load")
     load = loading.load_ratings(
         spark, table_path(data_dir, "rating_csv"), f"{folder}/ratings", f"{folder}/quarantine"
@@ -68,7 +68,7 @@ RATING_FILE_TYPES_SQL = r"""
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each pair's latest rating, merge the delivered rating files in, and return the table."""
+    """Store each pair's latest rating, merge the delivered files in, and return the table."""
     table = new_folder(spark, "latest-ratings")
     latest_ratings.start(spark, table_path(data_dir, "ratings"), table)
     return latest_ratings.merge_files(spark, table_path(data_dir, "rating_csv"), table)
@@ -85,35 +85,58 @@ LATEST_RATINGS_SQL = f"""
 """
 
 
-def passenger_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the passenger lists, quarantine malformed lines, and return the typed table."""
+def _load_passengers(spark: SparkSession, data_dir: str) -> loading.Load:
     folder = new_folder(spark, "passenger-load")
     return loading.load_passengers(
         spark, table_path(data_dir, "passenger_csv"), f"{folder}/passengers", f"{folder}/quarantine"
-    ).table
+    )
+
 
+def passenger_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the passenger lists, quarantine malformed lines, and return the typed table."""
+    return _load_passengers(spark, data_dir).table
 
-LOADED_PASSENGERS_SQL = r"""
+
+CHECKED_PASSENGER_LINES_SQL = r"""
     WITH cut AS (
-        SELECT line, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS raw
+        SELECT *, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS raw
         FROM passenger_csv
     ), unquoted AS (
-        SELECT [nullif(if(starts_with(x, '"'), replace(x[2:-2], '""', '"'), x), '') FOR x IN raw] AS f
-        FROM cut WHERE len(raw) = 12 AND array_to_string(raw, ',') = line
+        SELECT *, [nullif(if(x[1] = '"', replace(x[2:-2], '""', '"'), x), '') FOR x IN raw] AS f
+        FROM cut
     )
+    SELECT file_name, line, f, CASE
+        WHEN line = 'PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,'
+                    || 'Ticket,Fare,Cabin,Embarked' THEN 'header'
+        WHEN len(raw) <> 12 OR array_to_string(raw, ',') <> line THEN 'bad_shape'
+        WHEN regexp_full_match(f[1], '\d{1,18}')
+             AND [x FOR x IN [f[2], f[3], f[7], f[8]] IF NOT regexp_full_match(x, '\d{1,9}')] = []
+             AND [x FOR x IN [f[6], f[10]] IF NOT regexp_full_match(x, '\d+(\.\d+)?')] = []
+             THEN 'ok'
+        ELSE 'bad_value' END AS status
+    FROM unquoted
+"""
+LOADED_PASSENGERS_SQL = f"""
     SELECT f[1]::BIGINT AS passenger_id, f[2]::INT AS survived, f[3]::INT AS pclass,
            f[4] AS full_name, f[5] AS sex, f[6]::DOUBLE AS age, f[7]::INT AS sibsp,
            f[8]::INT AS parch, f[9] AS ticket, f[10]::DOUBLE AS fare, f[11] AS cabin,
            f[12] AS embarked
-    FROM unquoted
-    WHERE regexp_full_match(f[1], '\d{1,18}')
-      AND [x FOR x IN [f[2], f[3], f[7], f[8]] IF NOT regexp_full_match(x, '\d{1,9}')] = []
-      AND [x FOR x IN [f[6], f[10]] IF NOT regexp_full_match(x, '\d+(\.\d+)?')] = []
+    FROM ({CHECKED_PASSENGER_LINES_SQL}) WHERE status = 'ok'
+"""
+
+
+def passenger_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the passenger load set aside, with file and reason, to return to senders."""
+    return _load_passengers(spark, data_dir).quarantine
+
+
+QUARANTINED_PASSENGER_LINES_SQL = f"""
+    SELECT file_name, line, status FROM ({CHECKED_PASSENGER_LINES_SQL}) WHERE status <> 'ok'
 """
 
 
 def passenger_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the training passengers as ``;``-separated files and return what they read back as."""
+    """Publish the training passengers as ``;``-separated files, and read them back."""
     passengers = table_path(data_dir, "passengers_train")
     output = new_folder(spark, "passenger-export")
     return export.run(spark, passengers, output, sep=";", single_file=False)

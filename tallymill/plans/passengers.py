@@ -10,6 +10,7 @@ from tallymill.models import survival
 from tallymill.models.formula import Encoding, category_index, scoring_problems
 from tallymill.models.imputation import apply_fills
 from tallymill.models.survival import FORMULA, KEY
+from tallymill.operators.calibration import calibration_table
 from tallymill.operators.cleaning import conform
 from tallymill.operators.roc import compare_scores, roc_curve
 from tallymill.sources.tables import load_table, table_path
@@ -195,7 +196,7 @@ def survival_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def survival_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The area under ROC of each of ten folds for two strengths, with the better strength marked."""
+    """The area under ROC of each of ten folds for two strengths, with the better one marked."""
     return survival.cross_validation(_train(spark, data_dir)).compare()
 
 
@@ -204,6 +205,11 @@ def survival_out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame
     return survival.cross_validation(_train(spark, data_dir)).out_of_fold_scores()
 
 
+def survival_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed survival for each tenth of the out-of-fold probabilities."""
+    return calibration_table(survival_out_of_fold_scores(spark, data_dir), FORMULA.label)
+
+
 def survival_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the classifier, then load it and score the test passengers."""
     folder = new_folder(spark, "survival-model")

@@ -60,7 +60,7 @@ RANKED_MOVIE_SUMMARY_SQL = f"""
 
 
 def movie_raters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store rater sketches for older and for recent ratings, and estimate raters from their union."""
+    """Store rater sketches for older and for recent ratings; estimate raters from their union."""
     ratings, movies = _ratings_and_movies(spark, data_dir)
     path = new_folder(spark, "rater-summaries")
     is_recent = F.col("unix_time") >= int(RECENT_SINCE.timestamp())

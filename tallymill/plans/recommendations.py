@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import recommender, training_curve
-from tallymill.models.als import FactorSettings, fit_factors, search_settings
+from tallymill.jobs.loading import good_ratings
+from tallymill.models.als import FactorSettings, fit_factors, fit_new_users, search_settings
 from tallymill.models.baseline import MeanBaseline
 from tallymill.models.bias import fit_biases
 from tallymill.models.factors import FactorModel
@@ -23,9 +24,12 @@ SEARCH_GRID = tuple(
 
 
 def _split_by_pair(spark: SparkSession, data_dir: str) -> Split:
-    """The keyed split for queries that pass over it several times; each pair is hashed once."""
-    ratings = usable(load_table(spark, data_dir, "ratings")).select(*PAIR, "rating")
-    return keyed_split(ratings, PAIR).stored()
+    return keyed_split(usable(load_table(spark, data_dir, "ratings")), PAIR)
+
+
+def _stored_split(spark: SparkSession, data_dir: str) -> Split:
+    """For queries that pass over the split several times: each pair is hashed only once."""
+    return Split(_split_by_pair(spark, data_dir).rows.drop("unix_time")).stored()
 
 
 def ratings_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +41,7 @@ def ratings_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable rating with the side that its (user, movie) pair hashes to."""
-    return keyed_split(usable(load_table(spark, data_dir, "ratings")), PAIR).rows
+    return _split_by_pair(spark, data_dir).rows
 
 
 KEYED_SPLIT_SQL = f"""
@@ -52,18 +56,18 @@ TRAIN_AND_TEST_SQL = f"""
 """
 BASELINE_PREDICTIONS_SQL = f"""
     {TRAIN_AND_TEST_SQL},
+    users AS (SELECT user_id, avg(rating) AS user_mean FROM train GROUP BY user_id),
+    rated AS (SELECT movie_id, avg(rating) AS movie_mean FROM train GROUP BY movie_id),
     scored AS (
         SELECT test.*, user_mean + movie_mean - (SELECT avg(rating) FROM train) AS prediction
-        FROM test
-        LEFT JOIN (SELECT user_id, avg(rating) AS user_mean FROM train GROUP BY 1) USING (user_id)
-        LEFT JOIN (SELECT movie_id, avg(rating) AS movie_mean FROM train GROUP BY 1) USING (movie_id)
+        FROM test LEFT JOIN users USING (user_id) LEFT JOIN rated USING (movie_id)
     )
 """
 
 
 def rating_prediction_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage, false positives and mean absolute error of the mean baseline on held-out pairs."""
-    split = _split_by_pair(spark, data_dir)
+    split = _stored_split(spark, data_dir)
     baseline = MeanBaseline.fit(split.train)
     predictions = baseline.predict(split.test.select(*PAIR).distinct())
     quality = evaluation.evaluate_predictions(split.test, predictions)
@@ -99,7 +103,7 @@ BASELINE_FALSE_POSITIVES_SQL = f"""
 
 def rating_cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many held-out ratings no model can score because their user or their movie is new."""
-    split = _split_by_pair(spark, data_dir)
+    split = _stored_split(spark, data_dir)
     return evaluation.cold_start_report(split.train, split.test)
 
 
@@ -113,7 +117,7 @@ COLD_START_SQL = f"""
     SELECT CASE WHEN old_user AND old_movie THEN 'scorable' WHEN old_movie THEN 'new_user'
                 WHEN old_user THEN 'new_movie' ELSE 'new_both' END AS status,
            count(*) AS n_rows, count(DISTINCT user_id) AS n_users,
-           count(DISTINCT movie_id) AS n_movies, count(*) / (SELECT count(*) FROM test) AS row_share
+           count(DISTINCT movie_id) AS n_movies, n_rows / (SELECT count(*) FROM test) AS row_share
     FROM known GROUP BY status
 """
 
@@ -126,7 +130,8 @@ def rating_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
 RATING_BIASES_SQL = (
     f"""
     WITH centred AS (
-        SELECT user_id, movie_id, rating - avg(rating) OVER () AS residual FROM ({USABLE_RATINGS_SQL})
+        SELECT user_id, movie_id, rating - avg(rating) OVER () AS residual
+        FROM ({USABLE_RATINGS_SQL})
     ), users_0 AS (SELECT DISTINCT user_id, 0 AS bias FROM centred)
     """
     + "".join(
@@ -147,12 +152,12 @@ RATING_BIASES_SQL = (
 
 
 def movie_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print the rating reports, train on a random 80% and return sizes and test error in one row."""
+    """Print the rating reports, train on a random 80% and return sizes and test error."""
     return recommender.run(spark, table_path(data_dir, "ratings"), table_path(data_dir, "movies"))
 
 
 def rating_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on all ratings, store the model, and return the factors as a later run would load them."""
+    """Train on all ratings, store the model, and return the factors as a later run loads them."""
     path = new_folder(spark, "factor-model")
     recommender.train(spark, table_path(data_dir, "ratings"), path)
     stored = FactorModel.load(spark, path).as_table()
@@ -166,19 +171,34 @@ def rating_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor model's prediction and error for each held-out rating that it can score."""
-    split = _split_by_pair(spark, data_dir)
+    split = _stored_split(spark, data_dir)
     return evaluation.with_errors(fit_factors(split.train).predict(split.test))
 
 
+def rating_error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The factor model's held-out error by how many training ratings the user has."""
+    split = _stored_split(spark, data_dir)
+    model = fit_factors(split.train)
+    activity = model.users.withColumnRenamed("entity_id", "user_id")
+    return evaluation.errors_by_activity(model.predict(split.test), activity)
+
+
+def new_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors for the users who first appear in the delivered rating files, without retraining."""
+    model = fit_factors(load_table(spark, data_dir, "ratings"))
+    users = fit_new_users(model, good_ratings(load_table(spark, data_dir, "rating_csv")))
+    return users.select(F.col("entity_id").alias("user_id"), "n_ratings", "factors")
+
+
 def rating_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out error of the factor model for two sizes and two penalties, with the best marked."""
-    split = _split_by_pair(spark, data_dir)
+    split = _stored_split(spark, data_dir)
     return search_settings(split.train, split.test, SEARCH_GRID)
 
 
 def recommend_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every training user, the ten best-scored catalogue movies that they have not rated."""
-    train = _split_by_pair(spark, data_dir).train
+    train = _stored_split(spark, data_dir).train
     return fit_factors(train).recommend(load_table(spark, data_dir, "movies"), seen=train)
 
 

@@ -170,7 +170,7 @@ def stream_passenger_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rating_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coverage, false positives and error of a trained factor model on each arriving rating file."""
+    """Coverage, false positives and error of a trained factor model per arriving rating file."""
     train = load_table(spark, data_dir, "ratings")
     job = ErrorMonitor(spark, new_folder(spark, "error-monitor"), train)
     return _replay_shuffled(job, data_dir, "rating_csv", "file_name")

@@ -20,7 +20,8 @@ CONTRACTED_WORDS_SQL = """
     FROM text_lines
 """
 RAW_TOKEN_SQL = """
-    unnest(CASE WHEN regexp_full_match(line, ' +') THEN [] ELSE string_split(rtrim(line, ' '), ' ') END)
+    unnest(CASE WHEN regexp_full_match(line, ' +') THEN []
+                ELSE string_split(rtrim(line, ' '), ' ') END)
 """
 
 
@@ -39,7 +40,7 @@ SORTED_WORD_COUNTS_SQL = f"""
 
 
 def word_count_delimited_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count words with apostrophes as separators, write ``word;count`` lines, and read them back."""
+    """Count words with apostrophes as separators, write ``word;count`` text, and read that back."""
     output = new_folder(spark, "delimited-word-counts")
     word_count.run_delimited(spark, table_path(data_dir, "text_lines"), output)
     return word_count.read_delimited(spark, output)

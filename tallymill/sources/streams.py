@@ -29,7 +29,7 @@ def stream_lines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """A stream with a declared schema, from CSV files with headers or from a ``*.parquet`` folder."""
+    """A stream with a declared schema, from CSV files with headers or a ``*.parquet`` folder."""
     reader = _arriving_files(spark).schema(schema)
     if is_parquet(folder):
         return reader.parquet(folder)

@@ -21,7 +21,7 @@ Rule = Callable[[DataFrame, DataFrame], DataFrame]
 
 Record = dict[str, Any]
 Update = Callable[[list[Record], Record | None], Record | None]
-"""(some new values of one key, its state or ``None``) -> its new state, or ``None`` to remove it."""
+"""(some new values of a key, its state or ``None``) -> its new state, or ``None`` to remove it."""
 
 
 class KeyedState(TableStreamJob):

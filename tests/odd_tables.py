@@ -156,17 +156,20 @@ def _transactions():
 def _tables():
     amounts = [None, nan, inf, -inf, 0.0, -0.0, -9999.0, 0.1, 0.2, 1e16]
     flags = [None, True, False]
+    languages = ["en", None, "", "EN"]
+    accounts = ["TES", "TESTER1", "test-1", "TMP_1", "TMPX1", "ZZ.1", "ZZA1", " TEST", "R-1"]
     names = [None, "", " padded ", 'a "quoted", name;', "back\\", "two\nlines\r\n", "#\u00e9\r"]
     offsets = [0, 4.999999, 5, 5, 5.000001, 9, 10, 600, -1, -2e9 - 1]
     return {
         "text_lines": [
-            *_files(**{"a.txt": TEXTS, "A.txt": TEXTS[:5], "no words/%+ \u00e9": ["", "42"], "": ["b a"]}),
+            *_files(**{"a.txt": TEXTS, "A.txt": TEXTS[:5]}),
+            *_files(**{"no words/%+ \u00e9": ["", "42"], "": ["b a"]}),
             ("late start", 7, "first"),
             ("late start", 9, "second"),
         ],
         "documents": [
             (number, text, lang, "web", None)
-            for number, (text, lang) in enumerate(zip([*TEXTS, None] * 2, cycle(["en", None, "", "EN"])))
+            for number, (text, lang) in enumerate(zip([*TEXTS, None] * 2, cycle(languages)))
         ],
         "stream_lines": [
             (number, START + timedelta(seconds=offset), text)
@@ -220,7 +223,7 @@ def _tables():
         ),
         "account_holders": _columns(
             200,
-            [None, "", "TES", "TESTER1", "test-1", "TMP_1", "TMPX1", "ZZ.1", "ZZA1", " TEST", "R-1"],
+            [None, "", *accounts],
             [None, "", "Ana", "ana", "Ana ", "Ren\u00e9", "Rene\N{COMBINING ACUTE ACCENT}"],
             [None, 0, -1, 1, 40, 2**31 - 1],
             [None, "", "F", "M", "f", "M "],
@@ -242,7 +245,7 @@ def _tables():
 
 
 def write_tables(folder: Path, schemas_from: str, empty: bool = False) -> str:
-    """Write every table to ``folder``, with the column types of the data folder ``schemas_from``."""
+    """Write every table to ``folder``, with the types of the data folder ``schemas_from``."""
     for name, rows in _tables().items():
         schema = pq.read_schema(f"{schemas_from}/{name}.parquet").remove_metadata()
         records = [] if empty else [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tallymill.jobs import survival as survival_job
 from tallymill.models import survival
 from tallymill.models.classifier import Classifier, TrainingSet
-from tallymill.models.formula import Encoding, Formula
+from tallymill.models.formula import Encoding, Formula, category_index
 from tallymill.models.imputation import apply_fills, mean_fill
+from tallymill.operators.calibration import calibration_table
 from tallymill.plans import passengers, streams
 from tallymill.schemas import PASSENGERS
 from tallymill.sources.csv import write_csv
@@ -57,7 +58,8 @@ class ExactModel:
 
     def cost(self, weights):
         margins = self.design.to_numpy() @ weights
-        return np.mean(np.logaddexp(0, margins) - self.labels * margins) + self.ridge @ weights**2 / 2
+        log_loss = np.mean(np.logaddexp(0, margins) - self.labels * margins)
+        return log_loss + self.ridge @ weights**2 / 2
 
     def probabilities(self, rows):
         return sigmoid(self.features(rows) @ self.weights)
@@ -118,6 +120,40 @@ def test_too_many_categories_fail_instead_of_being_cut(spark, monkeypatch):
         Encoding.learn(spark.range(6), Formula.of("y ~ id", ["id"]))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_thousand_categories_are_numbered_and_encoded_alike(spark):
+    rows = spark.range(1500).selectExpr("id % 1000 AS kind")
+    formula = Formula.of("y ~ kind", ["kind"])
+    ranked = sorted(map(str, range(500))) + sorted(map(str, range(500, 1000)))
+    assert_same_rows(
+        category_index(rows, formula).select("category", "category_index", "has_slot"),
+        [(category, place, place < 999) for place, category in enumerate(ranked)],
+    )
+    features = Encoding.learn(rows, formula).features()
+    kinds = [int(ranked[0]), int(ranked[998]), int(ranked[999]), -1, None]
+    assert_same_rows(
+        from_values(spark, kinds, "kind", "int").select("kind", features),
+        [(kind, [float(str(kind) == slot) for slot in ranked[:-1]]) for kind in kinds],
+    )
+
+
+def test_calibration_bands(spark):
+    rows = [(0.0, 0), (0.2, 1), (0.25, 0), (0.75, 1), (1.0, 1), (None, 1)]
+    scored = spark.createDataFrame(rows, "probability double, y int")
+    assert_same_rows(
+        calibration_table(scored, "y", n_bands=4),
+        [(0, 2, 0.1, 0.5), (1, 1, 0.25, 0.0), (3, 2, 0.875, 1.0)],
+    )
+
+
+def test_the_calibration_covers_every_training_row(spark, odd_dir):
+    bands = passengers.survival_calibration(spark, odd_dir).toPandas()
+    train = training_rows(odd_dir)
+    assert bands.n_rows.sum() == len(train)
+    assert bands.n_rows @ bands.observed_rate == pytest.approx(train.survived.sum())
+    assert (bands.predicted_rate // 0.1 == bands.band).all()
+
+
 def test_coefficients_reach_the_least_cost(spark, data_dir):
     exact = ExactModel(training_rows(data_dir), 0.01)
     fitted = dict(passengers.survival_model_coefficients(spark, data_dir).collect())

@@ -44,6 +44,22 @@ def test_the_exit_status_reports_success_and_failure(text_folder, tmp_path, caps
     assert cli.main(["count-words", str(tmp_path / "missing"), str(tmp_path / "other")]) == 1
 
 
+def test_a_ready_made_query_is_run_by_name(spark, small_dir, tmp_path, capsys):
+    output = str(tmp_path / "leaders")
+    assert cli.main(["query", "ratings.most_active_users", small_dir, output]) == 0
+    assert spark.read.parquet(output).count() == 10
+    assert cli.main(["query", "nowhere.nothing", small_dir, output]) == 1
+    assert "no query nowhere.nothing" in capsys.readouterr().err
+
+
+def test_cleaning_rules_are_given_as_json(spark, tmp_path):
+    table, output = str(tmp_path / "table"), str(tmp_path / "clean")
+    spark.createDataFrame([(0, "F"), (30, "x")], "age int, sex string").write.parquet(table)
+    rules = '{"positive": ["age"], "recodings": {"sex": ["sex", [["F", 0], ["M", 1]]]}}'
+    assert cli.main(["clean-accounts", table, output, "--rules", rules]) == 0
+    assert_same_rows(spark.read.parquet(output), [(None, 0), (30, None)])
+
+
 def test_a_stream_can_run_once_with_its_state_on_disk(spark, text_folder, tmp_path):
     folder = tmp_path / "job"
     assert cli.main(["stream-word-count", text_folder, str(folder), "--every", "once"]) == 0

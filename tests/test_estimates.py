@@ -48,7 +48,8 @@ def test_null_is_a_value_in_either_position(spark):
 
 def test_raters_per_movie(spark, data_dir):
     sql = f"SELECT movie_id, title, n_ratings, n_users FROM ({ratings.MOVIE_SUMMARY_SQL})"
-    assert_last_column_close(ratings.movie_raters_approx(spark, data_dir), exact_rows(sql, data_dir))
+    estimated = ratings.movie_raters_approx(spark, data_dir)
+    assert_last_column_close(estimated, exact_rows(sql, data_dir))
 
 
 def test_loads_may_share_users_and_be_stored_again(spark, tmp_path):

@@ -9,7 +9,7 @@ from tallymill.jobs import account_cleanup, latest_ratings, loading, price_repor
 from tallymill.operators.type_inference import infer_column_types
 from tallymill.schemas import PASSENGERS, RATINGS
 from tallymill.sources.csv import read_csv, read_csv_by_header, read_written_csv, write_csv
-from tallymill.sources.tables import from_values, register_views
+from tallymill.sources.tables import from_values, register_views, write_table
 from tallymill.sources.text import read_lines, read_numbered_lines, write_delimited
 from tests.comparison import assert_same_rows
 from tests.crashes import crash_before_commit
@@ -77,7 +77,8 @@ def test_files_with_different_column_orders_are_not_mixed_up(spark, tmp_path):
 
 @pytest.mark.parametrize(("header", "single_file"), [(True, True), (False, False)])
 def test_csv_reads_back_unchanged_and_replaces_earlier_output(spark, tmp_path, header, single_file):
-    texts = ["#x", "a\r\nb", "\r", " padded ", '"', '";"', "end\\", "007", "null", "\x00\u00e9", None]
+    texts = ["#x", "a\r\nb", "\r", " padded ", '"', '";"', "end\\"]
+    texts += ["007", "null", "\x00\u00e9", None]
     numbers = [nan, inf, -inf, 1e-300, 0.1, None] * 2
     rows = spark.createDataFrame(list(zip(texts, numbers)), "text string, number double")
     path = tmp_path / "out"
@@ -89,6 +90,15 @@ def test_csv_reads_back_unchanged_and_replaces_earlier_output(spark, tmp_path, h
     assert_same_rows(read_written_csv(spark, str(path), rows.schema, header, ";"), rows)
 
 
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
+    folder = folder_of(tmp_path, precious=["1"])
+    with pytest.raises(FileExistsError, match="precious.csv"):
+        write_csv(spark.range(1), folder)
+    with pytest.raises(FileExistsError, match="precious"):
+        write_table(spark.range(1), str(tmp_path), replace=True)
+    assert_same_rows(read_lines(spark, folder), [("precious.csv", "1")])
+
+
 def test_rating_files_are_split_into_table_and_quarantine(spark, tmp_path):
     folder = folder_of(tmp_path, jan=[RATINGS_HEADER, "1,2,3.5,4", "", "1,2,9,4"])
     load = loading.load_ratings(spark, folder, str(tmp_path / "good"), str(tmp_path / "bad"))

@@ -28,6 +28,7 @@ QUERIES = [
     (files.rating_csv_type_inference, files.RATING_FILE_TYPES_SQL),
     (files.ratings_upsert, files.LATEST_RATINGS_SQL),
     (files.passenger_csv_load, files.LOADED_PASSENGERS_SQL),
+    (files.passenger_csv_quarantine, files.QUARANTINED_PASSENGER_LINES_SQL),
     (files.passenger_csv_export, files.EXPORTED_PASSENGERS_SQL),
     (files.product_price_report_job, files.PRODUCT_PRICES_SQL),
     (ratings.ratings_profile, ratings.RATINGS_PROFILE_SQL),

@@ -1,4 +1,4 @@
-"""Splits, the factor model and its uses, against NumPy on whole matrices and on held-out ratings."""
+"""Splits, the factor model and its uses, against plain NumPy and on held-out ratings."""
 
 import math
 
@@ -7,11 +7,13 @@ import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
+from tallymill.functions.vectors import MOST_WRITTEN_OUT, dot
 from tallymill.jobs import recommender, training_curve
 from tallymill.models.als import (
     FactorSettings,
     fit_factors,
     fit_matrix,
+    iterate,
     search_settings,
     starting_movies,
 )
@@ -19,10 +21,12 @@ from tallymill.models.bias import fit_biases
 from tallymill.models.factors import FactorModel
 from tallymill.models.matching import top_matches
 from tallymill.models.matrix import MOVIE_MEMORY, RatingMatrix
-from tallymill.operators.evaluation import evaluate_predictions
+from tallymill.operators.evaluation import errors_by_activity, evaluate_predictions
 from tallymill.operators.ratings import PAIR, usable
 from tallymill.operators.splits import keyed_split, random_split
 from tallymill.plans import recommendations
+from tallymill.plans.files import CHECKED_RATING_LINES_SQL
+from tallymill.plans.ratings import USABLE_RATINGS_SQL
 from tallymill.schemas import MOVIES, RATINGS
 from tallymill.sources.csv import write_csv
 from tallymill.sources.tables import load_table, table_path
@@ -53,18 +57,25 @@ def refit(rows, key, partner_key, partners, penalty):
         own = [row for row in rows if row[key] == owner]
         design = np.array([partners[row[partner_key]] for row in own])
         ridge = penalty * len(own) * np.eye(design.shape[1])
-        fitted[owner] = np.linalg.solve(design.T @ design + ridge, design.T @ [r.rating for r in own])
+        target = design.T @ [row.rating for row in own]
+        fitted[owner] = np.linalg.solve(design.T @ design + ridge, target)
     return fitted
 
 
+def as_rows(vectors):
+    return [(key, vector.tolist()) for key, vector in vectors.items()]
+
+
 def assert_same_vectors(side, expected):
-    assert_same_rows(
-        side.select("entity_id", "factors"), [(key, v.tolist()) for key, v in expected.items()]
-    )
+    assert_same_rows(side.select("entity_id", "factors"), as_rows(expected))
 
 
-def best_by_score(scores, k):
-    return sorted(scores.items(), key=lambda entry: (-round(entry[1], 12), entry[0]))[:k]
+def best_by_brute_force(queries, items, excluded, k):
+    """Each query's best items as (query, place, item, score), from the scores of all pairs."""
+    for query, vector in queries.items():
+        scores = {key: float(vector @ items[key]) for key in items if (query, key) not in excluded}
+        ranked = sorted(scores, key=lambda key: (-round(scores[key], 12), key))
+        yield from ((query, place, key, scores[key]) for place, key in enumerate(ranked[:k], 1))
 
 
 def test_a_random_split_keeps_every_row_and_repeats_with_its_seed(odd_ratings):
@@ -97,8 +108,10 @@ def test_impossible_settings_are_rejected(odd_ratings, bad_call):
 
 
 def test_repeated_ratings_and_predictions_do_not_multiply(spark):
-    test = spark.createDataFrame([(1, 1, 1.0), (1, 1, 1.0), (1, 2, 4.0), (9, 9, 3.0)], [*PAIR, "rating"])
-    predictions = spark.createDataFrame([(1, 1, 4.0), (1, 1, 4.0), (1, 2, 4.0)], [*PAIR, "prediction"])
+    rated = [(1, 1, 1.0), (1, 1, 1.0), (1, 2, 4.0), (9, 9, 3.0)]
+    predicted = [(1, 1, 4.0), (1, 1, 4.0), (1, 2, 4.0)]
+    test = spark.createDataFrame(rated, [*PAIR, "rating"])
+    predictions = spark.createDataFrame(predicted, [*PAIR, "prediction"])
     assert evaluate_predictions(test, predictions).first().asDict() == {
         "n_test": 4,
         "n_scored": 3,
@@ -128,17 +141,84 @@ def test_the_fit_equals_plain_alternating_ridge_regressions(odd_ratings, monkeyp
     assert_same_vectors(model.users, users)
     assert_same_vectors(model.movies, movies)
     for side, key in [(model.users, "user_id"), (model.movies, "movie_id")]:
-        assert_same_rows(side.select("entity_id", "n_ratings"), usable(odd_ratings).groupBy(key).count())
+        counts = usable(odd_ratings).groupBy(key).count()
+        assert_same_rows(side.select("entity_id", "n_ratings"), counts)
+
+
+def test_the_fit_is_the_same_if_its_cached_blocks_are_lost(spark, odd_ratings, odd_model):
+    with RatingMatrix(odd_ratings) as matrix:
+        model = iterate(matrix, starting_movies(matrix, QUICK), QUICK)
+        lost = list(spark.sparkContext._jsc.getPersistentRDDs().values())
+        assert lost
+        for blocks in lost:
+            blocks.unpersist(True)
+        model = iterate(matrix, model.movies, QUICK)
+        assert_same_vectors(model.movies, vectors_of(odd_model.movies))
+
+
+def test_a_movie_without_a_vector_fails_the_iteration(odd_ratings, odd_model):
+    with RatingMatrix(odd_ratings) as matrix, pytest.raises(Exception, match="no vector"):
+        iterate(matrix, odd_model.movies.where("entity_id <> 1"), QUICK).movies.collect()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_new_users_are_fitted_to_the_stored_movies(spark, odd_model, tmp_path):
+    fitting = [(901, 1, 5.0), (901, 1, 4.0), (901, 2, 1.0), (2**62, 3, 2.0)]
+    ignored = [(4169, 1, 1.0), (901, 777, 1.0), (902, 777, 1.0), (903, 1, math.nan), (None, 1, 1.0)]
+    schema = RATINGS.only(*PAIR, "rating").schema
+    model, ratings = str(tmp_path / "model"), str(tmp_path / "new.parquet")
+    spark.createDataFrame(fitting + ignored, schema).write.parquet(ratings)
+    odd_model.save(model)
+    recommender.add_users(spark, model, ratings, QUICK.penalty)
+
+    movies, rows = vectors_of(odd_model.movies), spark.createDataFrame(fitting, schema).collect()
+    users = vectors_of(odd_model.users) | refit(rows, "user_id", "movie_id", movies, QUICK.penalty)
+    extended = FactorModel.load(spark, model)
+    assert_same_vectors(extended.users, users)
+    assert_same_vectors(extended.movies, movies)
+
+
+def test_every_new_user_with_a_known_movie_gets_a_vector(spark, odd_dir):
+    sql = f"""
+        WITH train AS ({USABLE_RATINGS_SQL})
+        SELECT user_id, count(*) AS n_ratings, 20 AS factors FROM ({CHECKED_RATING_LINES_SQL})
+        ANTI JOIN train USING (user_id) WHERE movie_id IN (SELECT movie_id FROM train) GROUP BY 1
+    """
+    users = recommendations.new_user_factors(spark, odd_dir)
+    assert_matches_sql(users.withColumn("factors", F.size("factors")), sql, odd_dir)
+
+
+def test_errors_are_reported_per_band_of_activity(spark):
+    counts = [(1, 1), (2, 4), (3, 7), (4, 8), (5, 2**40 + 1)]
+    activity = spark.createDataFrame(counts, ["user_id", "n_ratings"])
+    rows = [(1, 1.0, 4.0), (2, 3.0, 2.0), (3, 3.0, 3.0), (3, 3.0, None), (5, 1.0, 2.0)]
+    scored = spark.createDataFrame([*rows, (9, 2.0, None)], ["user_id", "rating", "prediction"])
+    assert_same_rows(
+        errors_by_activity(scored, activity).drop("false_pos_rate"),
+        [(0, 1, 0, 0, None), (1, 1, 1, 1, 3.0), (4, 3, 2, 0, 0.5), (2**40, 1, 1, 0, 1.0)],
+    )
+
+
+def test_the_bands_of_activity_cover_every_test_row(spark, odd_dir):
+    bands = recommendations.rating_error_by_activity(spark, odd_dir)
+    totals = bands.agg(F.sum("n_test").alias("n_test"), F.sum("n_scored").alias("n_scored"))
+    sql = f"SELECT n_test, n_scored FROM ({recommendations.BASELINE_EVALUATION_SQL})"
+    assert_matches_sql(totals, sql, odd_dir)
+
+
+@pytest.mark.parametrize("length", [1, MOST_WRITTEN_OUT, MOST_WRITTEN_OUT + 1])
+def test_dot_products_of_any_length(spark, length):
+    left, right = np.random.default_rng(0).normal(size=(2, length))
+    rows = spark.createDataFrame([(left.tolist(), right.tolist()), (None, right.tolist())])
+    assert_same_rows(rows.select(dot("_1", "_2", length)), [(float(left @ right),), (None,)])
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_predictions_are_dot_products_and_null_for_unknown_ids(odd_ratings, odd_model):
     users, movies = vectors_of(odd_model.users), vectors_of(odd_model.movies)
     pairs = odd_ratings.select(*PAIR)
-    expected = [
-        (user, movie, float(users[user] @ movies[movie]) if user in users and movie in movies else None)
-        for user, movie in pairs.collect()
-    ]
+    products = {(u, m): float(users[u] @ movies[m]) for u in users for m in movies}
+    expected = [(*pair, products.get(pair)) for pair in pairs.collect()]
     assert_same_rows(odd_model.predict(pairs), expected)
 
 
@@ -202,8 +282,19 @@ def test_training_goes_on_after_a_stop_and_reports_its_true_cost(
     rows = [(users[r.user_id], movies[r.movie_id], r.rating) for r in usable(odd_ratings).collect()]
     error = np.mean([(rating - user @ movie) ** 2 for user, movie, rating in rows])
     penalty = QUICK.penalty * np.mean([user @ user + movie @ movie for user, movie, _ in rows])
-    assert tuple(second) == pytest.approx((2, len(rows), math.sqrt(error), penalty, error + penalty))
+    expected = (2, len(rows), math.sqrt(error), penalty, error + penalty)
+    assert tuple(second) == pytest.approx(expected)
     assert second.mean_cost < first.mean_cost
+    with pytest.raises(ValueError, match="stored model"):
+        training_curve.run(spark, table_path(odd_dir, "ratings"), str(tmp_path), n_factors=4)
+
+
+def test_the_cost_falls_in_each_of_ten_iterations(spark, small_dir):
+    curve = recommendations.rating_training_curve(spark, small_dir).orderBy("round_no").toPandas()
+    spread = usable(load_table(spark, small_dir, "ratings")).agg(F.stddev("rating")).first()[0]
+    assert curve.round_no.tolist() == list(range(1, 11))
+    assert curve.mean_cost.is_monotonic_decreasing
+    assert curve.rmse.iloc[-1] < spread / 2
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -215,33 +306,33 @@ def test_top_matches_are_exact_with_ties_and_exclusions(spark, vector_memory):
     excluded = [(query, item) for query in queries for item in list(items)[: 2 * query]]
     strays = [(0, 12345), (99, 0), (None, 0), (1, None)]
     found = top_matches(
-        spark.createDataFrame([(k, v.tolist()) for k, v in queries.items()], ["query_id", "vector"]),
-        spark.createDataFrame([(k, v.tolist()) for k, v in items.items()], ["item_id", "vector"]),
+        spark.createDataFrame(as_rows(queries), ["query_id", "vector"]),
+        spark.createDataFrame(as_rows(items), ["item_id", "vector"]),
         spark.createDataFrame(excluded * 2 + strays, "query_id bigint, item_id bigint"),
         length=2,
         k=5,
         vector_memory=vector_memory,
     )
-    expected = []
-    for query, vector in queries.items():
-        scores = {item: float(vector @ v) for item, v in items.items() if (query, item) not in excluded}
-        expected += [(query, place, *best) for place, best in enumerate(best_by_score(scores, 5), 1)]
-    assert_same_rows(found, expected)
+    assert_same_rows(found, best_by_brute_force(queries, items, excluded, 5))
 
 
-def test_recommendations_are_the_best_unseen_catalogue_movies(spark, odd_dir, odd_ratings, odd_model):
+def test_recommendations_are_the_best_unseen_movies(spark, odd_dir, odd_ratings, odd_model):
     catalogue = load_table(spark, odd_dir, "movies")
     titles = {row.movie_id: row.title for row in catalogue.collect()}
     seen = {(row.user_id, row.movie_id) for row in usable(odd_ratings).collect()}
     movies = {key: v for key, v in vectors_of(odd_model.movies).items() if key in titles}
-    expected = []
-    for user, vector in vectors_of(odd_model.users).items():
-        scores = {movie: float(vector @ v) for movie, v in movies.items() if (user, movie) not in seen}
-        for place, (movie, score) in enumerate(best_by_score(scores, 10), 1):
-            expected.append((user, place, movie, titles[movie], score))
+    best = best_by_brute_force(vectors_of(odd_model.users), movies, seen, 10)
+    expected = [(user, place, movie, titles[movie], score) for user, place, movie, score in best]
     assert_same_rows(odd_model.recommend(catalogue, usable(odd_ratings)), expected)
 
 
+def test_users_like_the_held_out_movies_that_were_recommended_to_them(spark, typical_dir):
+    test = keyed_split(usable(load_table(spark, typical_dir, "ratings")), PAIR).test
+    hits = test.join(recommendations.recommend_top_movies(spark, typical_dir), PAIR)
+    overall, recommended = (rows.agg(F.avg("rating")).first()[0] for rows in (test, hits))
+    assert recommended > overall + 0.5
+
+
 def test_similar_movies_by_cosine(spark):
     vectors = {1: [3.0, 4.0], 2: [6.0, 8.0], 3: [0.0, 0.0], 4: [-1.0, 0.0]}
     movies = spark.createDataFrame(
@@ -263,7 +354,8 @@ def test_similar_movies_by_cosine(spark):
 def test_the_recommender_job_on_csv_files(spark, small_dir, tmp_path, capsys):
     ratings = load_table(spark, small_dir, "ratings")
     write_csv(ratings.toDF(*RATINGS.headers), str(tmp_path / "ratings"))
-    write_csv(load_table(spark, small_dir, "movies").toDF(*MOVIES.headers), str(tmp_path / "movies"))
+    movies = load_table(spark, small_dir, "movies")
+    write_csv(movies.toDF(*MOVIES.headers), str(tmp_path / "movies"))
     [result] = recommender.run(spark, str(tmp_path / "ratings"), str(tmp_path / "movies")).collect()
 
     assert result.n_ratings == spark.table("ratings").count() == ratings.count()
@@ -282,5 +374,7 @@ def test_a_stored_model_scores_and_recommends_in_a_later_run(spark, odd_dir, odd
     odd_model.save(model)
     scores = recommender.score(spark, model, ratings, str(tmp_path / "scores"))
     assert_same_rows(scores, odd_model.predict(spark.read.parquet(ratings).select(*PAIR)))
+    quality = recommender.evaluate(spark, ratings, str(tmp_path / "scores")).first()
+    assert quality.n_scored == quality.n_test == usable(spark.read.parquet(ratings)).count()
     best = recommender.recommend(spark, model, ratings, movies, str(tmp_path / "best"), k=1)
     assert {row.place for row in best.collect()} == {1}

@@ -5,8 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.parallelism import map_concurrently
+from tallymill.sources.folders import Folder
 from tallymill.sources.stored import KeyedTable, SnapshotTable, newest
-from tallymill.workspace import new_folder, shared_root
+from tallymill.workspace import new_folder, shared_root, store, temporary_folders
 from tests.comparison import assert_same_rows
 from tests.crashes import crash_before_commit
 
@@ -76,6 +78,15 @@ def test_new_folders_lie_in_the_workspace(spark):
     assert first.startswith(shared_root(spark))
 
 
+def test_a_block_removes_the_tables_that_it_stored_and_no_others(spark):
+    earlier = store(spark.range(3), "earlier")
+    with temporary_folders(spark):
+        made = map_concurrently(spark, lambda n: store(spark.range(n), "within"), [1, 2])
+        files = [path for table in made for path in table.inputFiles()]
+    assert files and not any(Folder(spark, path).exists() for path in files)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,6 +8,7 @@ import pytest
 from tallymill.plans import streams
 from tallymill.plans.files import CHECKED_RATING_LINES_SQL
 from tallymill.plans.ratings import USABLE_RATINGS_SQL
+from tallymill.sources.folders import Folder
 from tallymill.sources.streams import stream_lines
 from tallymill.sources.tables import from_values, load_table
 from tallymill.streaming import transactions, words
@@ -15,6 +16,7 @@ from tallymill.streaming.passengers import PassengerScoring
 from tallymill.streaming.ratings import ErrorMonitor, MovieSummaries
 from tallymill.streaming.replay import in_time_order, replay
 from tallymill.streaming.state import KeyedState, rule_per_key
+from tallymill.workspace import shared_root
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.crashes import crash_after_commit, crash_before_commit
 
@@ -115,7 +117,7 @@ def test_history_survives_a_crash_between_its_two_tables(spark, inbox, folder):
 def test_balances_ignore_replays_and_end_with_the_account(spark, inbox, folder, crash):
     def feed(*deliveries):
         # The transactions are made up for the test: id, user, second of arrival, kind, cents.
-        lines = [f"{txn},{user},,{at(t)},{kind},{cents}" for txn, user, t, kind, cents in deliveries]
+        lines = [f"{txn},{user},,{at(t)},{kind},{n}" for txn, user, t, kind, n in deliveries]
         header = "txn_id,user_id,txn_time,received_at,kind,amount_cents"
         balances = inbox.feed(transactions.OpenBalances(spark, folder), header, *lines)
         return balances.selectExpr("* EXCEPT (open_since)", "second(open_since)")
@@ -127,6 +129,16 @@ def test_balances_ignore_replays_and_end_with_the_account(spark, inbox, folder,
     assert_same_rows(balances, [(2, 2, 8, 1), (3, 1, 2, 8)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_batches_leave_nothing_in_the_workspace(spark, inbox, folder):
+    workspace = Folder(spark, shared_root(spark))
+    before = workspace.size()
+    # The transaction is made up for the test.
+    lines = ["txn_id,user_id,txn_time,received_at,kind,amount_cents", f"1,1,,{at(0)},card,5"]
+    assert inbox.feed(transactions.OpenBalances(spark, folder), *lines).count() == 1
+    assert workspace.size() == before
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_python_rule_gives_the_same_balances_as_the_table_rule(spark, odd_dir, folder):
     def book(values, state):
@@ -152,7 +164,8 @@ def test_any_rule_can_keep_and_remove_state(spark, inbox, folder):
         n = len(values) + (state["n"] if state else 0)
         return {"n": n} if n < 3 else None
 
-    job = KeyedState(spark, folder, "line", "line string, n int", rule_per_key(count_to_three, "line"))
+    rule = rule_per_key(count_to_three, "line")
+    job = KeyedState(spark, folder, "line", "line string, n int", rule)
     assert_same_rows(inbox.feed(job, "a", "a", "b"), [("a", 2), ("b", 1)])
     assert_same_rows(inbox.feed(job, "a"), [("b", 1)])
     assert_same_rows(inbox.feed(job, "a"), [("a", 1), ("b", 1)])

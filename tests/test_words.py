@@ -19,11 +19,8 @@ from tallymill.sources.tables import from_values
 from tests.comparison import assert_same_rows
 from tests.crashes import crash_before_commit
 
-lists_of_lines = st.lists(
-    st.text("aAkKiI'\u2019 \t-1\u00e9\N{KELVIN SIGN}\u0130\u0131\u017f\u03a3\U0001f600", max_size=12),
-    min_size=40,
-    max_size=80,
-)
+TRICKY_CHARACTERS = "aAkKiI'\u2019 \t-1\u00e9\N{KELVIN SIGN}\u0130\u0131\u017f\u03a3\U0001f600"
+lists_of_lines = st.lists(st.text(TRICKY_CHARACTERS, max_size=12), min_size=40, max_size=80)
 few_examples = settings(max_examples=4, deadline=None, derandomize=True, database=None)
 
 
@@ -104,7 +101,8 @@ def all_text(folder):
 
 
 def written_lines(folder):
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
 @pytest.mark.usefixtures("as_if_large")
