@@ -17,6 +17,7 @@ from pyspark.errors import PySparkException
 from tallymill.jobs import (
     account_cleanup,
     export,
+    inspection,
     latest_ratings,
     loading,
     price_report,
@@ -37,6 +38,8 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "count-words-sorted": word_count.run_sorted,
     "count-words": word_count.run_delimited,
     "add-word-totals": word_totals.run,
+    "profile-text": inspection.profile_text,
+    "infer-csv-types": inspection.infer_types,
     "clean-accounts": account_cleanup.run,
     "report-prices": price_report.run,
     "load-ratings": loading.load_ratings,
@@ -45,6 +48,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "start-latest-ratings": latest_ratings.start,
     "merge-latest-ratings": latest_ratings.merge_files,
     "summarise-raters": rater_summaries.run,
+    "estimate-raters": rater_summaries.report,
     "evaluate-recommender": recommender.run,
     "train-recommender": recommender.train,
     "train-recommender-stepwise": training_curve.run,

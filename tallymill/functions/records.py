@@ -20,6 +20,8 @@ NUMBER_PATTERNS = {"int": "[0-9]{1,9}", "bigint": "[0-9]{1,18}", "double": r"[0-
 PRICE_PATTERN = r"-?[0-9]{1,9}(?:\.[0-9]{1,2})?"
 # Any CSV field: wholly in quotes with inner quotes doubled, or free of quotes and commas.
 FIELD_PATTERN = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# Such a field and its comma. The group is the field without its outer quotes.
+FIELD_CONTENT_PATTERN = '"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?,'
 # The types that CSV values are told apart by, from the narrowest to the widest.
 VALUE_TYPES = ("int", "bigint", "double", "string")
 
@@ -27,7 +29,7 @@ VALUE_TYPES = ("int", "bigint", "double", "string")
 def is_rating(line: Column) -> Column:
     """Whether the line is four unquoted, unsigned numbers with a rating on the scale."""
     well_formed = _is_whole(line, ",".join(NUMBER_PATTERNS[field.type] for field in RATINGS.fields))
-    rating = F.split_part(line, F.lit(","), F.lit(RATINGS.names.index("rating") + 1))
+    rating = _unquoted_field(line, RATINGS.names.index("rating"))
     return well_formed & rating.try_cast("double").between(LOWEST_RATING, HIGHEST_RATING)
 
 
@@ -58,9 +60,12 @@ def is_passenger(line: Column) -> Column:
 
 def passenger_fields(line: Column) -> list[Column]:
     """The typed columns of a good passenger line: unquoted, untrimmed, and null where empty."""
-    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD_PATTERN}),"), 1)
-    texts = F.transform(pieces, lambda piece: F.nullif(_unquoted(piece), F.lit("")))
-    return _typed([F.get(texts, i) for i in range(len(PASSENGERS.fields))], PASSENGERS)
+    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_CONTENT_PATTERN), 1)
+    texts = [
+        F.nullif(F.replace(F.get(pieces, i), F.lit('""'), F.lit('"')), F.lit(""))
+        for i in range(len(PASSENGERS.fields))
+    ]
+    return _typed(texts, PASSENGERS)
 
 
 def passenger_fault(line: Column) -> Column:
@@ -75,7 +80,7 @@ def is_sale(line: Column) -> Column:
 
 def sale_product(line: Column) -> Column:
     """The product of a sale line, without outer spaces."""
-    return F.trim(F.split_part(line, F.lit(","), F.lit(2)))
+    return F.trim(_unquoted_field(line, 1))
 
 
 def sale_price(line: Column) -> Column:
@@ -107,9 +112,9 @@ def _fault(line: Column, layout: Layout, field_pattern: str) -> Column:
     )
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _unquoted_field(line: Column, position: int) -> Column:
+    """One field of a line that is known to have it, without cutting up the rest."""
+    return F.substring_index(F.substring_index(line, ",", position + 1), ",", -1)
 
 
 def _typed(texts: list[Column], layout: Layout) -> list[Column]:

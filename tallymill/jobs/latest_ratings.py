@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.jobs.loading import good_ratings
-from tallymill.operators.ratings import PAIR, usable
+from tallymill.operators.ratings import PAIR, good_ratings, usable
 from tallymill.schemas import RATINGS
 from tallymill.sources.stored import KeyedTable, greatest_row
 from tallymill.sources.tables import read_table

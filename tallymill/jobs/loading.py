@@ -1,68 +1,68 @@
-"""Load delivered CSV files into typed tables, and set bad lines aside instead of losing them."""
+"""Load delivered CSV files into typed tables, and set bad lines aside instead of losing them.
+
+A load reads its files once and commits two Parquet tables together, in a folder that must not
+exist yet: the good rows in ``outcome=loaded`` and all other lines in ``outcome=quarantined``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions import records
-from tallymill.parallelism import map_concurrently, spread
-from tallymill.sources.folders import require_new_folder
-from tallymill.sources.tables import write_table
+from tallymill.parallelism import spread
 from tallymill.sources.text import read_lines
 
 
 class Load(NamedTuple):
-    """The stored good rows, and every other line with its ``file_name`` and ``status``."""
+    """The stored good rows, and every other line with the ``status`` that says what is wrong.
+
+    Both keep ``file_name`` and ``line``, so that any row can be traced to its delivery.
+    """
 
     table: DataFrame
     quarantine: DataFrame
 
 
-def good_ratings(lines: DataFrame) -> DataFrame:
-    """The typed ratings among ``lines``, each with its ``file_name``. ``lines`` may be a stream."""
-    line = F.col("line")
-    return lines.where(records.is_rating(line)).select("file_name", *records.rating_fields(line))
-
-
-def load_ratings(
-    spark: SparkSession, input_path: str, table_path: str, quarantine_path: str
-) -> Load:
-    """Load rating files into a new typed table, in which each row keeps its file name and line."""
-    line = F.col("line")
-    return _load(
-        read_lines(spark, input_path),
-        records.is_rating(line),
-        [F.col("file_name"), line, *records.rating_fields(line)],
-        records.rating_fault(line),
-        (table_path, quarantine_path),
-    )
+def load_ratings(spark: SparkSession, input_path: str, output_path: str) -> Load:
+    """Load rating files into a new typed table, and bad lines into a quarantine beside it."""
+    lines = read_lines(spark, input_path)
+    return _load(lines, output_path, records.is_rating, records.rating_fields, records.rating_fault)
 
 
-def load_passengers(
-    spark: SparkSession, input_path: str, table_path: str, quarantine_path: str
-) -> Load:
-    """Load passenger lists with quoted fields into a new typed table."""
-    line = F.col("line")
+def load_passengers(spark: SparkSession, input_path: str, output_path: str) -> Load:
+    """Load passenger lists into a new typed table, and bad lines into a quarantine beside it."""
+    lines = read_lines(spark, input_path)
     return _load(
-        read_lines(spark, input_path),
-        records.is_passenger(line),
-        records.passenger_fields(line),
-        records.passenger_fault(line),
-        (table_path, quarantine_path),
+        lines, output_path, records.is_passenger, records.passenger_fields, records.passenger_fault
     )
 
 
 def _load(
-    lines: DataFrame, is_good: Column, fields: Sequence[Column], fault: Column, paths: Sequence[str]
+    lines: DataFrame,
+    path: str,
+    is_good: Callable[[Column], Column],
+    fields: Callable[[Column], list[Column]],
+    fault: Callable[[Column], Column],
 ) -> Load:
-    spark = lines.sparkSession
-    for path in paths:
-        require_new_folder(spark, path)
-    lines = spread(lines)
-    good = lines.where(is_good).select(*fields)
-    bad = lines.where(~is_good).select("file_name", "line", fault.alias("status"))
-    return Load(*map_concurrently(spark, lambda each: write_table(*each), zip((good, bad), paths)))
+    line, good = F.col("line"), F.col("is_good")
+    rows = (
+        spread(lines)
+        .withColumn("is_good", is_good(line))
+        .select(
+            "file_name",
+            "line",
+            F.when(~good, fault(line)).alias("status"),
+            *fields(F.when(good, line)),
+            F.when(good, "loaded").otherwise("quarantined").alias("outcome"),
+        )
+    )
+    rows.write.parquet(path, partitionBy="outcome")
+    stored = lines.sparkSession.read.schema(rows.schema).parquet(path)
+    return Load(
+        stored.where(F.col("outcome") == "loaded").drop("status", "outcome"),
+        stored.where(F.col("outcome") == "quarantined").select("file_name", "line", "status"),
+    )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.sketches import distinct_sketch, estimate_union
-from tallymill.schemas import RATINGS
-from tallymill.sources.tables import read_table
+from tallymill.schemas import MOVIES, RATINGS
+from tallymill.sources.tables import read_table, write_table
 
 SUMMARY_SCHEMA = "movie_id bigint, n_ratings bigint, raters binary, load string"
 
@@ -42,3 +42,11 @@ def run(spark: SparkSession, ratings_path: str, summaries_path: str, load: str)
     """Store mergeable summaries of the raters in one named load of ratings."""
     ratings = read_table(spark, ratings_path, RATINGS.only("user_id", "movie_id"))
     add_load(ratings, summaries_path, load)
+
+
+def report(
+    spark: SparkSession, summaries_path: str, movies_path: str, report_path: str
+) -> DataFrame:
+    """Store each movie's estimated raters over all summarised loads."""
+    movies = read_table(spark, movies_path, MOVIES.only("movie_id", "title"))
+    return write_table(estimate_raters(spark, summaries_path, movies), report_path)

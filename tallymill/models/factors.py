@@ -16,7 +16,7 @@ from tallymill.sources.stored import SnapshotTable
 
 def model_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The stored form of a model. Both sides are replaced together, so they always match."""
-    return SnapshotTable(spark, path, f"side string, {FITTED_SCHEMA}", keep=2)
+    return SnapshotTable(spark, path, f"side string, {FITTED_SCHEMA}", keep=1)
 
 
 def both_sides(users: DataFrame, movies: DataFrame) -> DataFrame:

@@ -157,15 +157,14 @@ def _take_highest(candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _history_ratings(batch: pa.RecordBatch, movie_ids: np.ndarray) -> _Ratings:
-    entries = batch["history"].flatten()
-    rated = entries.field("movie_id").dictionary_encode()
+    rated = batch["movie_id"].flatten().dictionary_encode()
     if not np.isin(rated.dictionary, movie_ids, assume_unique=True).all():
         raise ValueError("the ratings hold a movie that the fit has no vector for")
     return _Ratings(
-        np.repeat(np.arange(len(batch)), batch["history"].value_lengths()),
+        np.repeat(np.arange(len(batch)), batch["movie_id"].value_lengths()),
         np.searchsorted(movie_ids, rated.dictionary.to_numpy())[rated.indices.to_numpy()],
-        entries.field("n").to_numpy(),
-        entries.field("rating").to_numpy(),
+        batch["n"].flatten().to_numpy(),
+        batch["rating"].flatten().to_numpy(),
     )
 
 

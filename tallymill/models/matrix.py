@@ -88,13 +88,10 @@ class RatingMatrix:
         return self._cached("pairs_by_user", self._pairs_by_user)
 
     def histories(self) -> DataFrame:
-        """Per user, the ``history`` of their pairs. Only for use once ``movies_fit`` has passed,
-        which bounds its length: a history has at most one entry per movie.
+        """Per user, the other columns of their ``pairs`` as arrays. Only for use once
+        ``movies_fit`` has passed, which bounds the arrays: they have at most one entry per movie.
         """
-        history = F.collect_list(F.struct("movie_id", "n", "rating")).alias("history")
-        return self._cached(
-            "histories", lambda: self._pairs_by_user().groupBy("user_id").agg(history)
-        )
+        return self._cached("histories", self._histories)
 
     def hot_keys(self, key: str) -> HotKeys:
         """The users or movies that have too many ``pairs`` for one task."""
@@ -108,6 +105,11 @@ class RatingMatrix:
     def _pairs_by_user(self) -> DataFrame:
         return self._pairs().repartition(self.n_tasks, "user_id")
 
+    def _histories(self) -> DataFrame:
+        history = F.collect_list(F.struct("movie_id", "n", "rating")).alias("history")
+        per_user = self._pairs_by_user().groupBy("user_id").agg(history)
+        return per_user.select("user_id", "history.movie_id", "history.n", "history.rating")
+
     def _cached(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         def filled_cache() -> DataFrame:
             layout = build().persist(StorageLevel.MEMORY_AND_DISK_DESER)

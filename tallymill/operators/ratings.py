@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import is_finite
+from tallymill.functions.records import is_rating, rating_fields
 from tallymill.operators.joins import join_lookups
 from tallymill.operators.ranking import top_k, top_k_per_group, with_place_by_count
 from tallymill.operators.running import describe_values
@@ -20,6 +21,12 @@ from tallymill.operators.sketches import estimate_combinations
 PAIR = ["user_id", "movie_id"]
 
 
+def good_ratings(lines: DataFrame) -> DataFrame:
+    """The typed ratings among ``lines``, each with its ``file_name``. ``lines`` may be a stream."""
+    line = F.col("line")
+    return lines.where(is_rating(line)).select("file_name", *rating_fields(line))
+
+
 def usable(ratings: DataFrame) -> DataFrame:
     """The rows that a model can learn from: those with both ids and a finite rating."""
     return ratings.where(F.isnotnull("user_id") & F.isnotnull("movie_id") & is_finite("rating"))

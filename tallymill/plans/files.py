@@ -16,9 +16,7 @@ from tallymill.workspace import new_folder
 def rating_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rating files, and account for every line from typed table and quarantine."""
     folder = new_folder(spark, "rating-load")
-    load = loading.load_ratings(
-        spark, table_path(data_dir, "rating_csv"), f"{folder}/ratings", f"{folder}/quarantine"
-    )
+    load = loading.load_ratings(spark, table_path(data_dir, "rating_csv"), folder)
     accepted = load.table.withColumn("status", F.lit("ok"))
     return load.quarantine.unionByName(accepted, allowMissingColumns=True)
 
@@ -87,14 +85,12 @@ LATEST_RATINGS_SQL = f"""
 
 def _load_passengers(spark: SparkSession, data_dir: str) -> loading.Load:
     folder = new_folder(spark, "passenger-load")
-    return loading.load_passengers(
-        spark, table_path(data_dir, "passenger_csv"), f"{folder}/passengers", f"{folder}/quarantine"
-    )
+    return loading.load_passengers(spark, table_path(data_dir, "passenger_csv"), folder)
 
 
 def passenger_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the passenger lists, quarantine malformed lines, and return the typed table."""
-    return _load_passengers(spark, data_dir).table
+    return _load_passengers(spark, data_dir).table.drop("file_name", "line")
 
 
 CHECKED_PASSENGER_LINES_SQL = r"""

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import recommender, training_curve
-from tallymill.jobs.loading import good_ratings
 from tallymill.models.als import FactorSettings, fit_factors, fit_new_users, search_settings
 from tallymill.models.baseline import MeanBaseline
 from tallymill.models.bias import fit_biases
 from tallymill.models.factors import FactorModel
 from tallymill.operators import evaluation
-from tallymill.operators.ratings import PAIR, usable, with_titles
+from tallymill.operators.ratings import PAIR, good_ratings, usable, with_titles
 from tallymill.operators.splits import Split, keyed_split, random_split
 from tallymill.plans.ratings import USABLE_RATINGS_SQL
 from tallymill.sources.tables import load_table, table_path

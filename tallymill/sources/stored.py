@@ -34,41 +34,54 @@ def greatest_row(*columns: str) -> Fold:
     return lambda column: F.max(F.struct(*columns))[column]
 
 
-class _Commit(NamedTuple):
-    version: int
-    is_full: bool
+class _Part(NamedTuple):
+    """A committed folder, which holds the outcome of the versions ``first`` to ``last``."""
+
+    first: int
+    last: int
     name: str
 
     @classmethod
-    def named(cls, name: str) -> _Commit:
-        version, kind, _ = name.split("-")
-        return cls(int(version), kind == "full", name)
+    def named(cls, name: str) -> _Part:
+        first, last, _ = name.split("-")
+        return cls(int(first), int(last), name)
+
+
+def _in_force(parts: Sequence[_Part]) -> list[_Part]:
+    """Of parts in the order of their commits, those that no later one has replaced."""
+    kept: list[_Part] = []
+    for part in parts:
+        kept = [*(earlier for earlier in kept if earlier.last < part.first), part]
+    return kept
 
 
 class SnapshotTable:
     """A table that each version replaces as a whole.
 
-    Replaced versions that this object wrote are removed once ``keep`` newer full versions exist,
-    which gives running readers time to finish. What earlier runs wrote is never removed.
+    A folder that this object wrote is removed ``keep`` versions after it was replaced, which gives
+    running readers time to finish. What earlier runs wrote is never removed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 12) -> None:
-        if keep < 2:
-            raise ValueError("keep at least two versions: a repeated step reads the one before it")
+    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 60) -> None:
+        if keep < 1:
+            raise ValueError(f"replaced folders must be kept for at least one version, not {keep}")
         self._spark = spark
         self._folder = Folder(spark, path)
         self._markers = self._folder / "_commits"
         self._schema = StructType.fromDDL(schema)
         self._keep = keep
-        self._written: list[_Commit] = []
+        self._written: list[_Part] = []
 
     def version(self) -> int:
         """The number of the latest version; -1 before the first."""
-        return max((commit.version for commit in self._commits()), default=-1)
+        return max((part.last for part in self._parts()), default=-1)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows of the latest version, or of the latest one up to ``as_of``."""
-        return self._scan(self._current(as_of))
+    def read(self) -> DataFrame:
+        """The rows of the latest version."""
+        parts = self._parts()
+        if not parts:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._content(parts)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the table's content as ``version``, by default the next one.
@@ -78,34 +91,28 @@ class SnapshotTable:
         latest = self.version()
         version = latest + 1 if version is None else version
         if version > latest:
-            self._commit(rows, version, "full")
+            self._commit(rows, 0, version)
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit.named(name) for name in self._markers.names() if name[0].isdigit()]
+    def _parts(self) -> list[_Part]:
+        parts = [_Part.named(name) for name in self._markers.names() if name[0].isdigit()]
+        return _in_force(sorted(parts, key=lambda part: part.last))
 
-    def _current(self, as_of: int | None = None) -> list[_Commit]:
-        """The last full version, followed by the changes since."""
-        current: list[_Commit] = []
-        for commit in self._commits():
-            if as_of is None or commit.version <= as_of:
-                current = [commit] if commit.is_full else [*current, commit]
-        return current
+    def _content(self, parts: Sequence[_Part]) -> DataFrame:
+        return self._scan(parts[-1])
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        paths = [f"{self._folder.path}/{commit.name}" for commit in commits]
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        commit = _Commit.named(f"{version:012d}-{kind}-{uuid.uuid4().hex}")
-        rows.write.parquet(f"{self._folder.path}/{commit.name}")
-        self._markers.add_marker(commit.name)
-        self._written.append(commit)
-        while sum(later.is_full for later in self._written[1:]) >= self._keep:
-            outdated = self._written.pop(0)
+    def _scan(self, part: _Part) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(f"{self._folder.path}/{part.name}")
+
+    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
+        part = _Part.named(f"{first:09d}-{last:09d}-{uuid.uuid4().hex}")
+        rows.write.parquet(f"{self._folder.path}/{part.name}")
+        self._markers.add_marker(part.name)
+        self._written.append(part)
+        older = self._written[: -self._keep]
+        for outdated in sorted(set(older) - set(_in_force(older))):
             (self._markers / outdated.name).remove()
             (self._folder / outdated.name).remove()
+            self._written.remove(outdated)
 
 
 class KeyedTable(SnapshotTable):
@@ -115,9 +122,9 @@ class KeyedTable(SnapshotTable):
     totals, ``newest`` for an upsert. Where the boolean column ``removal_flag`` folds to true, the
     key is dropped.
 
-    A table below ``rewrite_below`` bytes is rewritten by every merge. A larger one only stores
-    the changes, which readers fold in, and is rewritten when they reach ``max_pending`` versions
-    or half of its size. Most merges into a large table thus cost no more than their changes.
+    A merge stores its changes beside the earlier folders, and readers fold them all together. It
+    rewrites an earlier folder only if that is below ``rewrite_below`` bytes or no larger than the
+    later ones together. So a table of any size has few folders, and a row is seldom written again.
     """
 
     def __init__(
@@ -128,57 +135,53 @@ class KeyedTable(SnapshotTable):
         keys: Sequence[str],
         fold: Fold,
         removal_flag: str | None = None,
-        rewrite_below: int = 64 * MEBIBYTE,
-        max_pending: int = 64,
-        keep: int = 12,
+        rewrite_below: int = 8 * MEBIBYTE,
+        keep: int = 60,
     ) -> None:
         super().__init__(spark, path, schema, keep)
         self._keys = list(keys)
         self._fold = fold
         self._removal_flag = removal_flag
         self._rewrite_below = rewrite_below
-        self._max_pending = max_pending
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        current = self._current(as_of)
-        if len(current) <= 1:
-            return self._scan(current)
-        return self._without_removed(self._folded(self._versioned(current)))
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Fold ``changes`` into the table as ``version``, by default the next one.
 
         ``changes`` may repeat keys. A version that the table has reached already is skipped.
         """
-        current = self._current()
-        latest = current[-1].version if current else -1
+        parts = self._parts()
+        latest = parts[-1].last if parts else -1
         version = latest + 1 if version is None else version
         if version <= latest:
             return
         typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        new = changes.select(*typed, F.lit(version).alias(VERSION))
-        if self._is_rewrite_due(current):
-            merged = self._folded([*self._versioned(current), new])
-            self._commit(self._without_removed(merged), version, "full")
+        rewritten = self._due_for_rewrite(parts)
+        merged = self._folded(rewritten, changes.select(*typed, F.lit(version).alias(VERSION)))
+        if rewritten == parts:
+            self._commit(self._without_removed(merged), 0, version)
         else:
-            self._commit(self._folded([new]), version, "changes")
-
-    def _is_rewrite_due(self, current: Sequence[_Commit]) -> bool:
-        if not current or len(current) > self._max_pending:
-            return True
-        base, *pending = [(self._folder / commit.name).size() for commit in current]
-        return base < self._rewrite_below or 2 * sum(pending) >= base
-
-    def _versioned(self, commits: Sequence[_Commit]) -> list[DataFrame]:
-        return [self._scan([each]).withColumn(VERSION, F.lit(each.version)) for each in commits]
-
-    def _folded(self, parts: Sequence[DataFrame]) -> DataFrame:
+            self._commit(merged, rewritten[0].first if rewritten else version, version)
+
+    def _content(self, parts: Sequence[_Part]) -> DataFrame:
+        if len(parts) == 1:
+            return super()._content(parts)
+        return self._without_removed(self._folded(parts))
+
+    def _due_for_rewrite(self, parts: list[_Part]) -> list[_Part]:
+        sizes = [(self._folder / part.name).size() for part in parts]
+        for position, size in enumerate(sizes):
+            if size < self._rewrite_below or size <= sum(sizes[position + 1 :]):
+                return parts[position:]
+        return []
+
+    def _folded(self, parts: Sequence[_Part], *changes: DataFrame) -> DataFrame:
+        stored = [self._scan(part).withColumn(VERSION, F.lit(part.last)) for part in parts]
         values = [
             self._fold(field.name).cast(field.dataType).alias(field.name)
             for field in self._schema
             if field.name not in self._keys
         ]
-        return reduce(DataFrame.union, parts).groupBy(*self._keys).agg(*values)
+        return reduce(DataFrame.union, [*stored, *changes]).groupBy(*self._keys).agg(*values)
 
     def _without_removed(self, rows: DataFrame) -> DataFrame:
         return rows if self._removal_flag is None else rows.where(~F.col(self._removal_flag))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.jobs.loading import good_ratings
 from tallymill.models.als import fit_factors
 from tallymill.models.factors import FactorModel
 from tallymill.operators.evaluation import error_totals, with_error_rates
+from tallymill.operators.ratings import good_ratings
 from tallymill.schemas import RATINGS
 from tallymill.sources.stored import KeyedTable, newest
 from tallymill.streaming.job import TableStreamJob

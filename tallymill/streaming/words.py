@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.words import letter_words, raw_tokens
 from tallymill.operators.ranking import top_k
-from tallymill.operators.words import count_words
+from tallymill.operators.words import count_words, explode_words
 from tallymill.schemas import FEED_LINES_SCHEMA
 from tallymill.sources.stored import KeyedTable, SnapshotTable
 from tallymill.streaming.job import BATCH_INTERVAL, TableStreamJob
-from tallymill.workspace import cached
 
 
 class RunningWordCount(TableStreamJob):
@@ -84,7 +83,8 @@ class IntervalWordCounts(TableStreamJob):
         self._interval = interval
 
     def publish(self, batch: DataFrame, version: int) -> None:
-        self.table.merge(_count_per_interval(batch, self._interval), version)
+        dated = _with_interval(batch, self._interval)
+        self.table.merge(count_words(dated, raw_tokens, ["interval_start"]), version)
 
 
 class WordHistory(TableStreamJob):
@@ -95,28 +95,35 @@ class WordHistory(TableStreamJob):
     """
 
     input_schema = FEED_LINES_SCHEMA
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, interval: str = BATCH_INTERVAL) -> None:
         super().__init__(spark, folder)
         schema = "interval_start timestamp, word string, running_n bigint"
         keys = ["interval_start", "word"]
         self.table = KeyedTable(spark, f"{folder}/history", schema, keys, F.max)
-        totals_schema = "word string, n bigint"
-        self._totals = KeyedTable(spark, f"{folder}/totals", totals_schema, ["word"], F.sum)
         self._interval = interval
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The batch's tokens and, from Spark's state, each one's total at the end of the batch."""
+        dated = _with_interval(stream, self._interval)
+        tokens = explode_words(dated, raw_tokens, ["interval_start"]).withColumn("n", F.lit(1))
+        return tokens.unionByName(count_words(dated, raw_tokens), allowMissingColumns=True)
+
     def publish(self, batch: DataFrame, version: int) -> None:
-        totals = self._totals.read(as_of=version - 1).withColumnRenamed("n", "carried")
-        # The window sees one row per word and interval of the batch, however common the word is.
-        so_far = F.sum("n").over(Window.partitionBy("word").orderBy("interval_start"))
-        running_n = (so_far + F.coalesce("carried", F.lit(0))).alias("running_n")
-        with cached(_count_per_interval(batch, self._interval)) as counts:
-            # Only the batch's words are picked from the totals; the vocabulary is not shuffled.
-            history = counts.join(totals.join(counts, "word", "left_semi"), "word", "left")
-            self._totals.merge(counts.select("word", "n"), version)
-            self.table.merge(history.select("interval_start", "word", running_n), version)
-
-
-def _count_per_interval(lines: DataFrame, interval: str) -> DataFrame:
-    dated = lines.withColumn("interval_start", F.window("received_at", interval)["start"])
-    return count_words(dated, raw_tokens, ["interval_start"])
+        # A running total is the total at the end minus the occurrences in later intervals. The
+        # window sees one row per word and interval of the batch, however common the word is.
+        is_total, n = F.isnull("interval_start"), F.col("n")
+        from_the_end = Window.partitionBy("word").orderBy(F.desc_nulls_first("interval_start"))
+        later = from_the_end.rowsBetween(Window.unboundedPreceding, -1)
+        history = (
+            batch.groupBy("interval_start", "word")
+            .agg(F.sum(F.when(is_total, n).otherwise(-n)).alias("step"))
+            .withColumn("running_n", F.sum("step").over(later))
+            .where(~is_total)
+        )
+        self.table.merge(history, version)
+
+
+def _with_interval(lines: DataFrame, interval: str) -> DataFrame:
+    return lines.withColumn("interval_start", F.window("received_at", interval)["start"])

@@ -245,6 +245,15 @@ def test_degenerate_training_sets_give_finite_models(spark, rows, chance, text):
     assert scored.probability == pytest.approx(chance)
 
 
+def test_the_survival_job_keeps_a_line_for_every_odd_passenger(spark, odd_dir):
+    predicted = by_passenger(passengers.passenger_survival_job(spark, odd_dir).toArrow()).survived
+    assert len(predicted) == load_table(spark, odd_dir, "passengers_test").count()
+    assert any(
+        agrees_where_clear(predicted.dropna(), exact_test_probabilities(odd_dir, strength))
+        for strength in (0.1, 0.01)
+    )
+
+
 def test_the_survival_job_on_csv_files(spark, small_dir, tmp_path):
     train, test, output = (str(tmp_path / name) for name in ("train", "test", "output"))
     for name, path in [("passengers_train", train), ("passengers_test", test)]:

@@ -9,7 +9,7 @@ from tallymill.jobs import rater_summaries
 from tallymill.operators.sales import estimate_median_prices, parse_sales
 from tallymill.operators.sketches import estimate_combinations, frequent_values
 from tallymill.plans import files, ratings, streams, words
-from tallymill.sources.tables import load_table
+from tallymill.sources.tables import load_table, table_path
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -61,6 +61,13 @@ def test_loads_may_share_users_and_be_stored_again(spark, tmp_path):
     assert_same_rows(rater_summaries.estimate_raters(spark, path, movies), [(1, "Only", 120, 100)])
 
 
+def test_raters_are_summarised_and_reported_from_paths(spark, odd_dir, tmp_path):
+    summaries, report = str(tmp_path / "summaries"), str(tmp_path / "report")
+    rater_summaries.run(spark, table_path(odd_dir, "ratings"), summaries, "all")
+    estimated = rater_summaries.report(spark, summaries, table_path(odd_dir, "movies"), report)
+    assert_same_rows(estimated, ratings.movie_raters_approx(spark, odd_dir))
+
+
 def test_vocabularies(spark, data_dir):
     sql = f"""
         SELECT file_name, count(word), count(DISTINCT word)

@@ -5,8 +5,7 @@ from math import inf, nan
 
 import pytest
 
-from tallymill.jobs import account_cleanup, latest_ratings, loading, price_report
-from tallymill.operators.type_inference import infer_column_types
+from tallymill.jobs import account_cleanup, inspection, latest_ratings, loading, price_report
 from tallymill.schemas import PASSENGERS, RATINGS
 from tallymill.sources.csv import read_csv, read_csv_by_header, read_written_csv, write_csv
 from tallymill.sources.tables import from_values, register_views, write_table
@@ -101,10 +100,10 @@ def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
 
 def test_rating_files_are_split_into_table_and_quarantine(spark, tmp_path):
     folder = folder_of(tmp_path, jan=[RATINGS_HEADER, "1,2,3.5,4", "", "1,2,9,4"])
-    load = loading.load_ratings(spark, folder, str(tmp_path / "good"), str(tmp_path / "bad"))
+    load = loading.load_ratings(spark, folder, str(tmp_path / "load"))
     assert_same_rows(load.table.drop("line"), [("jan.csv", 1, 2, 3.5, 4)])
     assert_same_rows(
-        spark.read.parquet(str(tmp_path / "bad")).drop("file_name"),
+        spark.read.parquet(str(tmp_path / "load" / "outcome=quarantined")).select("line", "status"),
         [(RATINGS_HEADER, "header"), ("", "bad_shape"), ("1,2,9,4", "bad_value")],
     )
 
@@ -117,9 +116,10 @@ def test_malformed_passenger_lines_are_quarantined_with_a_reason(spark, tmp_path
         '3,0,3,"Voru, Tam",male,old,1,1,t,1,c,S': "bad_value",
     }
     folder = folder_of(tmp_path, ship=[*lines, '1,,3,"Lin, ""Bo""",female,,0,0,007,7.5,,S'])
-    load = loading.load_passengers(spark, folder, str(tmp_path / "good"), str(tmp_path / "bad"))
+    load = loading.load_passengers(spark, folder, str(tmp_path / "load"))
     assert_same_rows(
-        load.table, [(1, None, 3, 'Lin, "Bo"', "female", None, 0, 0, "007", 7.5, None, "S")]
+        load.table.select(*PASSENGERS.names),
+        [(1, None, 3, 'Lin, "Bo"', "female", None, 0, 0, "007", 7.5, None, "S")],
     )
     assert_same_rows(load.quarantine, [("ship.csv", *entry) for entry in lines.items()])
 
@@ -127,11 +127,19 @@ def test_malformed_passenger_lines_are_quarantined_with_a_reason(spark, tmp_path
 def test_types_are_inferred_per_text_file(spark, tmp_path):
     folder = folder_of(tmp_path, whole=["rating", "4"], half=["rating", "4", "3.5", ""])
     assert_same_rows(
-        infer_column_types(read_numbered_lines(spark, folder)),
+        inspection.infer_types(spark, folder, str(tmp_path / "report")),
         [("whole.csv", 1, "rating", "int", 1, 0), ("half.csv", 1, "rating", "double", 2, 1)],
     )
 
 
+def test_text_files_are_profiled(spark, tmp_path):
+    folder = folder_of(tmp_path, poem=["To be,", "", "or not to be"], digits=["42"])
+    assert_same_rows(
+        inspection.profile_text(spark, folder, str(tmp_path / "report")),
+        [("poem.csv", "To be,", 3, 1, 6, 4, "be"), ("digits.csv", "42", 1, 1, 0, 0, None)],
+    )
+
+
 def test_the_price_report_counts_the_lines_it_leaves_out(spark, tmp_path):
     lines = ["transId, productid, price", "t1, Milk, 1$", "t2,Milk,2.01", "t3, Milk, free", ""]
     report = price_report.run(spark, folder_of(tmp_path, till=lines), str(tmp_path / "report"))

@@ -87,6 +87,14 @@ def test_a_random_split_keeps_every_row_and_repeats_with_its_seed(odd_ratings):
     assert n_test == pytest.approx((n_train + n_test) / 5, abs=2 * math.sqrt(n_train + n_test))
 
 
+def test_the_ready_made_random_split_is_fair_to_each_rating_value(spark, odd_dir, odd_ratings):
+    rows = recommendations.ratings_random_split(spark, odd_dir)
+    assert_same_rows(rows.drop("split_name"), odd_ratings)
+    sizes = rows.groupBy("rating").agg(F.count("*"), F.count_if(F.col("split_name") == "test"))
+    for _, n_rows, n_test in sizes.collect():
+        assert n_test == pytest.approx(n_rows / 5, abs=2 * math.sqrt(n_rows))
+
+
 def test_copies_are_drawn_one_by_one(spark):
     copies = spark.range(10_000).select(F.lit(1).alias("x"))
     assert random_split(copies, (3, 1), seed=5).test.count() == pytest.approx(2500, abs=200)
@@ -256,6 +264,8 @@ def test_without_ratings_the_search_prefers_the_simplest_setting(spark, empty_di
     [
         recommendations.rating_factor_model,
         recommendations.rating_training_curve,
+        recommendations.rating_holdout_predictions,
+        recommendations.new_user_factors,
         recommendations.recommend_top_movies,
         recommendations.similar_movies,
     ],
@@ -333,6 +343,47 @@ def test_users_like_the_held_out_movies_that_were_recommended_to_them(spark, typ
     assert recommended > overall + 0.5
 
 
+def test_the_stored_movie_factors_are_the_best_for_their_users(spark, odd_dir, odd_ratings):
+    model = recommendations.rating_factor_model(spark, odd_dir)
+    users, rows = vectors_of(model.where("side = 'user'")), usable(odd_ratings).collect()
+    assert {len(vector) for vector in users.values()} == {20}
+    movies = refit(rows, "movie_id", "user_id", users, 0.01)
+    assert_same_vectors(model.where("side = 'movie'"), movies)
+
+
+def test_each_scorable_held_out_row_is_predicted_once(spark, odd_dir):
+    predicted = recommendations.rating_holdout_predictions(spark, odd_dir)
+    sql = f"""
+        WITH {recommendations.BASELINE_PREDICTIONS_SQL}
+        SELECT user_id, movie_id, rating FROM scored WHERE prediction IS NOT NULL
+    """
+    assert_matches_sql(predicted.select(*PAIR, "rating"), sql, odd_dir)
+    assert all(row.abs_error == abs(row.rating - row.prediction) for row in predicted.collect())
+
+
+def test_similar_movies_have_the_highest_of_all_cosines(spark, odd_dir):
+    rows = recommendations.similar_movies(spark, odd_dir).collect()
+    directions = {row.movie_id: row.factors / np.linalg.norm(row.factors) for row in rows}
+    for row in rows:
+        own = directions[row.movie_id]
+        cosines = {key: own @ other for key, other in directions.items() if key != row.movie_id}
+        assert row.cosines == pytest.approx(sorted(cosines.values(), reverse=True)[:10])
+        assert row.cosines == pytest.approx([cosines[key] for key in row.similar_ids])
+
+
+def test_the_recommender_job_accounts_for_all_odd_rows(spark, odd_dir, odd_ratings):
+    [result] = recommendations.movie_recommender_job(spark, odd_dir).collect()
+    rows = odd_ratings.collect()
+    movies, users = {row.movie_id for row in rows}, {row.user_id for row in rows}
+    assert result[:4] == (len(rows), len(movies), len(users), usable(odd_ratings).count())
+    assert result.n_false_pos <= result.n_scored <= result.n_test < result.n_train
+    assert math.isfinite(result.mae)
+
+
+def test_the_recommender_job_gives_zeros_without_ratings(spark, empty_dir):
+    assert_same_rows(recommendations.movie_recommender_job(spark, empty_dir), [(*[0] * 8, None)])
+
+
 def test_similar_movies_by_cosine(spark):
     vectors = {1: [3.0, 4.0], 2: [6.0, 8.0], 3: [0.0, 0.0], 4: [-1.0, 0.0]}
     movies = spark.createDataFrame(

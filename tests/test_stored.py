@@ -1,5 +1,6 @@
 """Versioned tables and the workspace."""
 
+import math
 from types import SimpleNamespace
 
 import pytest
@@ -19,8 +20,10 @@ def rows_of(spark, *rows, schema=SCHEMA):
     return spark.createDataFrame(rows, schema).coalesce(1)
 
 
-def version_kinds(path):
-    return [folder.name.split("-")[1] for folder in sorted(path.glob("0*"))]
+def stored_spans(path):
+    """The first and last version of each folder, in the order of writing."""
+    spans = [tuple(map(int, folder.name.split("-")[:2])) for folder in path.glob("0*")]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def test_readers_see_only_committed_versions(spark, tmp_path):
@@ -29,10 +32,11 @@ def test_readers_see_only_committed_versions(spark, tmp_path):
     table.replace(rows_of(spark, ("a", 1)))
     with crash_before_commit():
         table.replace(rows_of(spark, ("lost", 2)))
-    assert_same_rows(table.read(), [("a", 1)])
+    running_reader = table.read()
+    assert_same_rows(running_reader, [("a", 1)])
     table.replace(rows_of(spark, ("b", 3)))
     assert_same_rows(table.read(), [("b", 3)])
-    assert_same_rows(table.read(as_of=0), [("a", 1)])
+    assert_same_rows(running_reader, [("a", 1)])
 
 
 def test_a_version_is_merged_once(spark, tmp_path):
@@ -42,8 +46,8 @@ def test_a_version_is_merged_once(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 4), (None, 10)])
 
 
-def test_a_large_table_stores_only_changes_until_they_pile_up(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.sum, rewrite_below=0, max_pending=2)
+def test_a_large_table_stores_small_changes_beside_itself(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.sum, rewrite_below=5000)
     key = F.nullif(F.col("id"), F.lit(0)).cast("string").alias("key")
     table.merge(spark.range(5000).select(key, F.col("id").alias("n")))
     for step in range(1, 4):
@@ -51,25 +55,39 @@ def test_a_large_table_stores_only_changes_until_they_pile_up(spark, tmp_path):
         expected = [("7", 7 - 7 * step), (None, -step), ("new", -step)]
         assert_same_rows(table.read().where("n <= 0"), expected)
         assert table.read().count() == 5001
-    assert version_kinds(tmp_path) == ["full", "changes", "changes", "full"]
+    assert stored_spans(tmp_path) == [(0, 0), (1, 1), (1, 2), (1, 3)]
 
 
-def test_a_removed_key_stays_away_until_it_returns(spark, tmp_path):
+def test_a_growing_table_keeps_few_folders_and_seldom_writes_a_row_again(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.sum, rewrite_below=0, keep=1)
+    n_merges, written = 16, 0
+    for step in range(n_merges):
+        ids = spark.range(1000 * step, 1000 * (step + 1), numPartitions=1)
+        table.merge(ids.selectExpr("if(id % 1000 = 0, 'shared', id::STRING) AS key", "1 AS n"))
+        first, last = stored_spans(tmp_path)[-1]
+        written += last - first + 1
+        assert len(table.read().inputFiles()) <= math.log2(n_merges) + 2
+    assert written <= n_merges * math.log2(n_merges)
+    assert_same_rows(table.read().groupBy("n").count(), [(1, 999 * n_merges), (n_merges, 1)])
+
+
+@pytest.mark.parametrize(("rewrite_below", "last_span"), [(0, (2, 2)), (5000, (1, 2))])
+def test_a_removed_key_stays_away_until_it_returns(spark, tmp_path, rewrite_below, last_span):
     schema = "key bigint, n bigint, gone boolean"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], newest, "gone", rewrite_below=0)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], newest, "gone", rewrite_below)
     table.merge(spark.range(5000).selectExpr("id AS key", "id AS n", "false AS gone"))
     table.merge(rows_of(spark, (0, None, True), (1, None, True), (-1, None, True), schema=schema))
     table.merge(rows_of(spark, (1, None, False), schema=schema))
-    assert version_kinds(tmp_path) == ["full", "changes", "changes"]
+    assert stored_spans(tmp_path) == [(0, 0), (1, 1), last_span]
     assert_same_rows(table.read().where("key < 3"), [(1, None, False), (2, 2, False)])
 
 
 def test_a_run_removes_only_old_versions_that_it_wrote(spark, tmp_path):
     SnapshotTable(spark, str(tmp_path), "id bigint").replace(spark.range(1))
-    later_run = SnapshotTable(spark, str(tmp_path), "id bigint", keep=2)
+    later_run = SnapshotTable(spark, str(tmp_path), "id bigint", keep=1)
     for _ in range(4):
         later_run.replace(spark.range(1))
-    assert [int(folder.name.split("-")[0]) for folder in sorted(tmp_path.glob("0*"))] == [0, 3, 4]
+    assert stored_spans(tmp_path) == [(0, 0), (0, 3), (0, 4)]
 
 
 def test_new_folders_lie_in_the_workspace(spark):

@@ -102,10 +102,11 @@ def test_a_word_that_enters_the_board_late_keeps_its_earlier_occurrences(spark,
     assert_same_rows(inbox.feed(job, "y y"), [(1, "y", 4)])
 
 
-def test_history_survives_a_crash_between_its_two_tables(spark, inbox, folder):
+@either_crash
+def test_the_history_survives_a_crash_within_an_interval(spark, inbox, folder, crash):
     header = "line_id,received_at,line"
     inbox.feed(words.WordHistory(spark, folder), header, f"1,{at(0)},a", f"2,{at(5)},a")
-    with crash_before_commit("history"):
+    with crash():
         inbox.feed(words.WordHistory(spark, folder), header, f"3,{at(10)},a", f"4,{at(9)},a a")
     history = inbox.feed(words.WordHistory(spark, folder))
     assert_same_rows(
