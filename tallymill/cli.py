@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 
 from tallymill.jobs import (
     account_cleanup,
@@ -29,7 +30,7 @@ from tallymill.jobs import (
     word_count,
     word_totals,
 )
-from tallymill.session import open_session
+from tallymill.session import COMMAND_LINE, default_settings
 from tallymill.streaming import commands as streams
 from tallymill.workspace import temporary_folders
 
@@ -105,8 +106,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     name = options.pop("command")
     try:
-        spark = open_session(f"tallymill {name}")
-        with temporary_folders(spark):
+        spark = SparkSession.builder.appName(f"tallymill {name}").getOrCreate()
+        with default_settings(spark, COMMAND_LINE), temporary_folders(spark):
             COMMANDS[name](spark, **options)
     except (PySparkException, OSError, ValueError) as error:
         print(f"{name} failed: {error}", file=sys.stderr)

@@ -29,9 +29,10 @@ FITTED_SCHEMA = (
 MATCHES_SCHEMA = "query_id bigint, place int, item_id bigint, score double"
 
 ROWS_PER_OUTPUT_BATCH = 512
-# Pairs and scores are worked on this many at a time, which keeps them in the processor's cache.
-PAIRS_AT_ONCE = 1 << 12
-SCORES_AT_ONCE = 1 << 17
+# So many are worked on at a time, which keeps the numbers in the processor's cache.
+PAIRS_AT_ONCE = 4096
+QUERIES_AT_ONCE = 64
+ITEMS_AT_ONCE = 4096
 STACK_HEIGHTS = np.unique((1.1 ** np.arange(-1, 250)).astype(np.int64))
 
 # Ascending ids, and their vectors as the rows of a matrix. A plain tuple, as it is broadcast.
@@ -117,18 +118,12 @@ def best_matches(
 ) -> Iterator[pa.RecordBatch]:
     """Each query's ``k`` items with the highest dot product, apart from its ``excluded`` ones."""
     item_ids, item_vectors = items
-    if not len(item_ids):
-        return
-    columns = np.ascontiguousarray(item_vectors.T)
-    step = max(1, SCORES_AT_ONCE // len(item_ids))
     for batch in queries:
-        best = np.empty((len(batch), k), np.int64)
-        scores = np.empty((len(batch), k))
-        for start in range(0, len(batch), step):
-            rows = slice(start, start + step)
-            candidates = _matrix(batch["vector"][rows], len(columns)) @ columns
-            _rule_out(candidates, batch["excluded"][rows], item_ids)
-            best[rows], scores[rows] = _take_highest(candidates, k)
+        vectors, excluded = _matrix(batch["vector"], item_vectors.shape[1]), batch["excluded"]
+        best, scores = np.empty((len(batch), k), np.int64), np.empty((len(batch), k))
+        for start in range(0, len(batch), QUERIES_AT_ONCE):
+            rows = slice(start, start + QUERIES_AT_ONCE)
+            best[rows], scores[rows] = _best_items(vectors[rows], excluded[rows], items, k)
         query, place = np.nonzero(scores > -np.inf)
         yield pa.record_batch(
             {
@@ -140,19 +135,38 @@ def best_matches(
         )
 
 
-def _rule_out(candidates: np.ndarray, excluded: pa.ListArray, item_ids: np.ndarray) -> None:
-    queries = np.repeat(np.arange(len(excluded)), excluded.value_lengths().fill_null(0))
-    candidates[queries, np.searchsorted(item_ids, excluded.flatten().to_numpy())] = -np.inf
-
-
-def _take_highest(candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions and values of each row's ``k`` highest cells; of equal ones, the first."""
-    rows = np.arange(len(candidates))
-    positions, values = np.empty((len(rows), k), np.int64), np.empty((len(rows), k))
+def _best_items(
+    queries: np.ndarray, excluded: pa.ListArray, items: Vectors, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Go through the items in the order of their ids, keeping each query's ``k`` best so far."""
+    item_ids, item_vectors = items
+    barred_for = np.repeat(np.arange(len(queries)), excluded.value_lengths().fill_null(0))
+    barred = np.searchsorted(item_ids, excluded.flatten().to_numpy())
+    best, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
+    for start in range(0, len(item_ids), ITEMS_AT_ONCE):
+        candidates = queries @ item_vectors[start : start + ITEMS_AT_ONCE].T
+        here = (start <= barred) & (barred < start + ITEMS_AT_ONCE)
+        candidates[barred_for[here], barred[here] - start] = -np.inf
+        positions, values = _take_highest(candidates, k, above=scores[:, -1])
+        best, scores = np.hstack([best, start + positions]), np.hstack([scores, values])
+        kept = np.argsort(-scores, kind="stable")[:, :k]
+        best, scores = np.take_along_axis(best, kept, 1), np.take_along_axis(scores, kept, 1)
+    return best, scores
+
+
+def _take_highest(cells: np.ndarray, k: int, above: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and values of each row's ``k`` highest cells; of equal ones, the first.
+
+    Stops early, leaving minus infinity, once no row has a cell ``above`` its bar any more.
+    """
+    rows = np.arange(len(cells))
+    positions, values = np.zeros((len(rows), k), np.int64), np.full((len(rows), k), -np.inf)
     for place in range(k):
-        positions[:, place] = highest = candidates.argmax(axis=1)
-        values[:, place] = candidates[rows, highest]
-        candidates[rows, highest] = -np.inf
+        positions[:, place] = highest = cells.argmax(axis=1)
+        values[:, place] = cells[rows, highest]
+        cells[rows, highest] = -np.inf
+        if (values[:, place] <= above).all():
+            break
     return positions, values
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,7 +19,7 @@ from tallymill.models.kernels import MATCHES_SCHEMA, best_matches, sorted_vector
 from tallymill.operators.joins import join_lookups
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.parallelism import MEBIBYTE
-from tallymill.workspace import cut_lineage
+from tallymill.workspace import store
 
 # What a task may hold in memory of either table's vectors.
 VECTOR_MEMORY = 32 * MEBIBYTE
@@ -45,16 +45,20 @@ def top_matches(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    items = cut_lineage(items)
-    n_items = items.count()
+    items = store(items, "items")
+    n_queries, n_items = queries.count(), items.count()
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, n_queries * n_items // SCORES_PER_TASK)
     vectors_per_task = max(1, vector_memory // (8 * (length + 1)))
     if n_items <= vectors_per_task:
-        return _match_broadcast(queries, items, excluded, n_items, length, k)
-    return _match_sharded(queries, items, excluded, n_items, length, k, vectors_per_task)
+        return _match_broadcast(queries, items, excluded, length, k, n_tasks)
+    n_shards = math.ceil(n_items / vectors_per_task)
+    n_blocks = math.ceil(max(n_queries / vectors_per_task, n_tasks / n_shards))
+    return _match_sharded(queries, items, excluded, length, k, n_blocks, n_shards)
 
 
 def _match_broadcast(
-    queries: DataFrame, items: DataFrame, excluded: DataFrame, n_items: int, length: int, k: int
+    queries: DataFrame, items: DataFrame, excluded: DataFrame, length: int, k: int, n_tasks: int
 ) -> DataFrame:
     context = queries.sparkSession.sparkContext
     table = items.toArrow()
@@ -65,7 +69,6 @@ def _match_broadcast(
         .groupBy("query_id")
         .agg(F.collect_set("item_id").alias("excluded"))
     )
-    n_tasks = max(context.defaultParallelism, queries.count() * n_items // SCORES_PER_TASK)
     return (
         queries.repartition(n_tasks, "query_id")
         .join(exclusions, "query_id", "left")
@@ -77,14 +80,12 @@ def _match_sharded(
     queries: DataFrame,
     items: DataFrame,
     excluded: DataFrame,
-    n_items: int,
     length: int,
     k: int,
-    vectors_per_task: int,
+    n_blocks: int,
+    n_shards: int,
 ) -> DataFrame:
     """Each task matches one block of queries with one shard of items, both cut by id hash."""
-    n_shards = math.ceil(n_items / vectors_per_task)
-    n_blocks = max(1, math.ceil(queries.count() / vectors_per_task))
     shard = F.pmod(F.hash("item_id"), F.lit(n_shards)).alias("shard")
     block = F.pmod(F.hash("query_id"), F.lit(n_blocks)).alias("block")
     exclusions = (
@@ -102,11 +103,13 @@ def _match_sharded(
         vectors = sorted_vectors(tile_items["item_id"], tile_items["vector"], length)
         return pa.Table.from_batches(best_matches(tile_queries.to_batches(), vectors, k), schema)
 
-    per_shard = (
-        query_tiles.groupBy("block", "shard")
-        .cogroup(item_tiles.groupBy("block", "shard"))
-        .applyInArrow(match_tile, MATCHES_SCHEMA)
-    )
+    def by_tile(rows: DataFrame) -> GroupedData:
+        tiled = rows.withColumn("tile", F.col("block") * n_shards + F.col("shard"))
+        # Tiles are small but costly, so Spark must not merge their partitions by size.
+        return tiled.repartition(2 * n_blocks * n_shards, "tile").groupBy("tile")
+
+    tiles = by_tile(query_tiles).cogroup(by_tile(item_tiles))
+    per_shard = tiles.applyInArrow(match_tile, MATCHES_SCHEMA)
     return top_k_per_group(per_shard, ["query_id"], [F.desc("score"), F.asc("item_id")], k)
 
 

@@ -21,7 +21,7 @@ Layout = TypeVar("Layout")
 # What a task may hold in memory about all movies together.
 MOVIE_MEMORY = 256 * MEBIBYTE
 FEWEST_RATINGS_PER_TASK = 50_000
-MOST_RATINGS_PER_TASK = 4_000_000
+MOST_RATINGS_PER_TASK = 10_000_000
 
 
 class RatingMatrix:
@@ -70,10 +70,13 @@ class RatingMatrix:
 
     @property
     def n_tasks(self) -> int:
-        """Enough tasks to use the cluster and bound each one's work, but none nearly empty."""
-        worthwhile = self.n_ratings // FEWEST_RATINGS_PER_TASK
+        """Whole waves of tasks that each have a bounded share of the ratings; fewer if the
+        ratings are too few to keep one wave busy.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
         needed = math.ceil(self.n_ratings / MOST_RATINGS_PER_TASK)
-        return max(1, needed, min(worthwhile, self.spark.sparkContext.defaultParallelism))
+        worthwhile = self.n_ratings // FEWEST_RATINGS_PER_TASK
+        return max(1, needed, min(worthwhile, math.ceil(needed / cores) * cores))
 
     def movies_fit(self, bytes_per_movie: int) -> bool:
         """The size check that must pass before anything per movie is broadcast."""
@@ -84,8 +87,10 @@ class RatingMatrix:
         return self._cached("pairs", self._pairs)
 
     def pairs_by_user(self) -> DataFrame:
-        """``pairs``, partitioned by user. Only for use once ``movies_fit`` has passed."""
-        return self._cached("pairs_by_user", self._pairs_by_user)
+        """``pairs``, partitioned and sorted by user. Only for use once ``movies_fit`` passed."""
+        return self._cached(
+            "pairs_by_user", lambda: self._pairs_by_user().sortWithinPartitions("user_id")
+        )
 
     def histories(self) -> DataFrame:
         """Per user, the other columns of their ``pairs`` as arrays. Only for use once

@@ -1,26 +1,35 @@
-"""The Spark session of the command line. Library functions work on any session they are given."""
+"""Session settings that apply only where the caller or the cluster has not chosen others."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
-# Each applies only where spark-submit or the cluster's configuration says nothing else.
-DEFAULTS = {
+COMMAND_LINE = {
     "spark.sql.session.timeZone": "UTC",
     # A stream runs in a copy of the session, which shares compiled code only without isolation.
     "spark.sql.artifact.isolation.enabled": "false",
-    # The streams never expire their state, so it is kept on disk instead of in the executors' heap.
+}
+
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def open_session(name: str) -> SparkSession:
-    """Start a session, or join the running one, and fill in ``DEFAULTS``."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
-    for key, value in DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for a block, those of ``settings`` that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from tallymill.parallelism import MEBIBYTE
 from tallymill.sources.folders import Folder
 
+MARKERS = "_commits"
 VERSION = "_version"
 Fold = Callable[[str], Column]
 
@@ -55,6 +56,18 @@ def _in_force(parts: Sequence[_Part]) -> list[_Part]:
     return kept
 
 
+def _committed(markers: Folder) -> list[_Part]:
+    parts = [_Part.named(name) for name in markers.names() if name[0].isdigit()]
+    return sorted(parts, key=lambda part: part.last)
+
+
+def replaced_paths(spark: SparkSession, path: str) -> list[str]:
+    """The markers and folders that the table at ``path`` no longer needs, for housekeeping."""
+    parts = _committed(Folder(spark, path) / MARKERS)
+    replaced = sorted(set(parts) - set(_in_force(parts)))
+    return [f"{parent}/{part.name}" for part in replaced for parent in (f"{path}/{MARKERS}", path)]
+
+
 class SnapshotTable:
     """A table that each version replaces as a whole.
 
@@ -67,7 +80,7 @@ class SnapshotTable:
             raise ValueError(f"replaced folders must be kept for at least one version, not {keep}")
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._markers = self._folder / "_commits"
+        self._markers = self._folder / MARKERS
         self._schema = StructType.fromDDL(schema)
         self._keep = keep
         self._written: list[_Part] = []
@@ -94,8 +107,7 @@ class SnapshotTable:
             self._commit(rows, 0, version)
 
     def _parts(self) -> list[_Part]:
-        parts = [_Part.named(name) for name in self._markers.names() if name[0].isdigit()]
-        return _in_force(sorted(parts, key=lambda part: part.last))
+        return _in_force(_committed(self._markers))
 
     def _content(self, parts: Sequence[_Part]) -> DataFrame:
         return self._scan(parts[-1])

@@ -1,4 +1,7 @@
-"""Streaming sources: folders that new files arrive in, and lines from a socket."""
+"""Streaming sources: folders that new files arrive in, and lines from a socket.
+
+A batch takes all files that are waiting, or as many as fit in ``batch_bytes`` if that is given.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,7 @@ from tallymill.sources.tables import is_parquet
 from tallymill.sources.text import named_lines
 
 
-def stream_lines(spark: SparkSession, source: str) -> DataFrame:
+def stream_lines(spark: SparkSession, source: str, batch_bytes: int | None = None) -> DataFrame:
     """A stream of ``file_name`` and ``line``.
 
     ``source`` is a folder of text files, a ``*.parquet`` folder of tables with these columns, or
@@ -24,17 +27,20 @@ def stream_lines(spark: SparkSession, source: str) -> DataFrame:
         lines = spark.readStream.load(format="socket", host=address.hostname, port=address.port)
         return lines.select(F.lit(source).alias("file_name"), F.col("value").alias("line"))
     if is_parquet(source):
-        return stream_table(spark, source, "file_name string, line string")
-    return named_lines(_arriving_files(spark).text(source))
+        return stream_table(spark, source, "file_name string, line string", batch_bytes)
+    return named_lines(_arriving_files(spark, batch_bytes).text(source))
 
 
-def stream_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, folder: str, schema: str, batch_bytes: int | None = None
+) -> DataFrame:
     """A stream with a declared schema, from CSV files with headers or a ``*.parquet`` folder."""
-    reader = _arriving_files(spark).schema(schema)
+    reader = _arriving_files(spark, batch_bytes).schema(schema)
     if is_parquet(folder):
         return reader.parquet(folder)
     return reader.csv(folder, header=True, escape=QUOTE)
 
 
-def _arriving_files(spark: SparkSession) -> DataStreamReader:
-    return spark.readStream.option("recursiveFileLookup", "true")
+def _arriving_files(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)

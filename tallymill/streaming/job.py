@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallymill.session import STATE_ON_DISK, default_settings
 from tallymill.sources.stored import SnapshotTable
 from tallymill.sources.streams import stream_lines, stream_table
 from tallymill.workspace import temporary_folders
@@ -17,11 +18,19 @@ BATCH_INTERVAL = "5 seconds"
 class StreamJob(ABC):
     """A stream's checkpoint and results live in one ``folder``. Started again on that folder, the
     job goes on where it stopped, with no row lost or counted twice.
+
+    State never expires, so it is kept in RocksDB unless the session names another state store.
     """
 
     input_schema: str | None = None
     """The declared columns of the input; ``None`` for lines of text."""
 
+    batch_bytes: int | None = 64 << 30
+    """A backlog is worked off in batches of this size, so that a crash repeats little of it.
+
+    ``None`` is for jobs that depend on the order of rows, which waiting files may mix.
+    """
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -29,16 +38,20 @@ class StreamJob(ABC):
     def open(self, source: str) -> DataFrame:
         """Open a folder of arriving files as the kind of stream that this job takes."""
         if self.input_schema is None:
-            return stream_lines(self.spark, source)
-        return stream_table(self.spark, source, self.input_schema)
+            return stream_lines(self.spark, source, self.batch_bytes)
+        return stream_table(self.spark, source, self.input_schema, self.batch_bytes)
 
     def start(self, stream: DataFrame, every: str = BATCH_INTERVAL) -> StreamingQuery:
         """Run a batch at each interval in the background, until the query is stopped."""
-        return self._checkpointed(stream).trigger(processingTime=every).start()
+        return self._started(self._writer(stream).trigger(processingTime=every))
+
+    def catch_up(self, stream: DataFrame, state_is_small: bool = False) -> None:
+        """Process all that has arrived so far, and stop.
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process all that has arrived so far, and stop."""
-        self._checkpointed(stream).trigger(availableNow=True).start().awaitTermination()
+        With ``state_is_small``, a first run keeps the state in memory, which is faster.
+        """
+        writer = self._writer(stream).trigger(availableNow=True)
+        self._started(writer, state_is_small).awaitTermination()
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -48,8 +61,9 @@ class StreamJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's query and sink."""
 
-    def _checkpointed(self, stream: DataFrame) -> DataStreamWriter:
-        return self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+    def _started(self, writer: DataStreamWriter, state_is_small: bool = False) -> StreamingQuery:
+        with default_settings(self.spark, {} if state_is_small else STATE_ON_DISK):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
 
 class TableStreamJob(StreamJob):

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.parallelism import cluster_memory, estimated_bytes
 from tallymill.sources.folders import Folder
 from tallymill.streaming.job import StreamJob
 from tallymill.workspace import new_folder
 
 N_DELIVERIES = 3
+# State in memory takes about 25 times the size of its keys in Parquet; this leaves room to spare.
+STATE_BYTES_PER_INPUT_BYTE = 50
 
 
 def replay(job: StreamJob, recording: DataFrame, delivery: Column) -> DataFrame:
@@ -23,10 +26,12 @@ def replay(job: StreamJob, recording: DataFrame, delivery: Column) -> DataFrame:
     recording.withColumn("delivery", delivery).write.parquet(waiting.path, partitionBy="delivery")
     inbox.create()
     stream = job.open(inbox.path)
+    state_bytes = estimated_bytes(recording) * STATE_BYTES_PER_INPUT_BYTE
+    state_is_small = state_bytes < cluster_memory(job.spark)
     names = [name for name in waiting.names() if name.startswith("delivery=")]
     for number in sorted(int(name.removeprefix("delivery=")) for name in names):
         (waiting / f"delivery={number}").move_to(inbox / str(number))
-        job.catch_up(stream)
+        job.catch_up(stream, state_is_small)
     return job.result()
 
 

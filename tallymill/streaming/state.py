@@ -31,6 +31,8 @@ class KeyedState(TableStreamJob):
     without new values keep their state. ``state_schema`` includes the key column.
     """
 
+    batch_bytes = None
+
     def __init__(
         self, spark: SparkSession, folder: str, key: str, state_schema: str, rule: Rule
     ) -> None:

@@ -96,6 +96,7 @@ class WordHistory(TableStreamJob):
 
     input_schema = FEED_LINES_SCHEMA
     output_mode = "update"
+    batch_bytes = None
 
     def __init__(self, spark: SparkSession, folder: str, interval: str = BATCH_INTERVAL) -> None:
         super().__init__(spark, folder)

@@ -3,10 +3,11 @@
 import pytest
 
 from tallymill import cli
-from tallymill.session import DEFAULTS
 from tallymill.streaming.words import RunningWordCount
 from tests.comparison import assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("spark")
+
 
 @pytest.fixture
 def text_folder(tmp_path):
@@ -16,13 +17,6 @@ def text_folder(tmp_path):
     return str(folder)
 
 
-@pytest.fixture(autouse=True)
-def restore_session_defaults(spark, configure):
-    configure(DEFAULTS)
-    for key in DEFAULTS:
-        spark.conf.unset(key)
-
-
 @pytest.mark.parametrize("command", [[], *([name] for name in cli.COMMANDS)])
 def test_every_command_has_help(command, capsys):
     with pytest.raises(SystemExit, match="0"):

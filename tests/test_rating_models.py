@@ -309,7 +309,9 @@ def test_the_cost_falls_in_each_of_ten_iterations(spark, small_dir):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("vector_memory", [1 << 20, 150], ids=["broadcast", "shards"])
-def test_top_matches_are_exact_with_ties_and_exclusions(spark, vector_memory):
+def test_top_matches_are_exact_with_ties_and_exclusions(spark, monkeypatch, vector_memory):
+    monkeypatch.setattr("tallymill.models.kernels.QUERIES_AT_ONCE", 2)
+    monkeypatch.setattr("tallymill.models.kernels.ITEMS_AT_ONCE", 3)
     draw = np.random.default_rng(0)
     queries = {key: draw.integers(-2, 3, 2).astype(float) for key in range(15)}
     items = {key * 2**40: draw.integers(-2, 3, 2).astype(float) for key in range(-10, 10)}

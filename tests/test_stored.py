@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.parallelism import map_concurrently
 from tallymill.sources.folders import Folder
-from tallymill.sources.stored import KeyedTable, SnapshotTable, newest
+from tallymill.sources.stored import KeyedTable, SnapshotTable, newest, replaced_paths
 from tallymill.workspace import new_folder, shared_root, store, temporary_folders
 from tests.comparison import assert_same_rows
 from tests.crashes import crash_before_commit
@@ -88,6 +88,8 @@ def test_a_run_removes_only_old_versions_that_it_wrote(spark, tmp_path):
     for _ in range(4):
         later_run.replace(spark.range(1))
     assert stored_spans(tmp_path) == [(0, 0), (0, 3), (0, 4)]
+    replaced = {str(path) for path in tmp_path.rglob("0*-00000000[03]-*")}
+    assert set(replaced_paths(spark, str(tmp_path))) == replaced
 
 
 def test_new_folders_lie_in_the_workspace(spark):

@@ -14,7 +14,7 @@ from tallymill.sources.tables import from_values, load_table
 from tallymill.streaming import transactions, words
 from tallymill.streaming.passengers import PassengerScoring
 from tallymill.streaming.ratings import ErrorMonitor, MovieSummaries
-from tallymill.streaming.replay import in_time_order, replay
+from tallymill.streaming.replay import in_any_order, in_time_order, replay
 from tallymill.streaming.state import KeyedState, rule_per_key
 from tallymill.workspace import shared_root
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
@@ -70,6 +70,28 @@ def test_a_running_job_emits_all_totals_after_each_batch(spark, inbox, folder, c
     assert "Totals after batch 2" in capsys.readouterr().out
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, inbox, folder):
+    job = words.RunningWordCount(spark, folder)
+    job.batch_bytes = 5
+    inbox.add("a b")
+    assert_same_rows(inbox.feed(job, "a c"), [("a", 2), ("b", 1), ("c", 1)])
+    assert job.table.version() == 2
+
+
+@pytest.mark.parametrize("fits", [True, False])
+def test_a_replay_keeps_its_state_in_memory_only_if_it_fits(
+    spark, odd_dir, tmp_path, monkeypatch, fits
+):
+    if not fits:
+        monkeypatch.setattr("tallymill.streaming.replay.cluster_memory", lambda _: 0)
+    job = words.RunningWordCount(spark, str(tmp_path))
+    feed = load_table(spark, odd_dir, "stream_lines")
+    totals = replay(job, feed, in_any_order("line_id", n_deliveries=2))
+    assert_matches_sql(totals, streams.FEED_WORD_COUNTS_SQL, odd_dir)
+    assert any(tmp_path.rglob("*.changelog")) != fits
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_socket_address_gives_a_stream_of_lines_without_connecting(spark):
     stream = stream_lines(spark, "socket://localhost:7890")
     assert (stream.isStreaming, stream.columns) == (True, ["file_name", "line"])
