@@ -71,7 +71,6 @@ PASSENGERS = Layout(
     )
 )
 
-FILE_LINES_SCHEMA = "file_name string, line_no bigint, line string"
 FEED_LINES_SCHEMA = "line_id bigint, received_at timestamp, line string"
 TRANSACTIONS_SCHEMA = (
     "txn_id bigint, user_id bigint, txn_time timestamp, received_at timestamp, "

@@ -48,7 +48,7 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame, state_is_small: bool = False) -> None:
         """Process all that has arrived so far, and stop.
 
-        With ``state_is_small``, a first run keeps the state in memory, which is faster.
+        With ``state_is_small``, a first run keeps the state in memory, in one partition per core.
         """
         writer = self._writer(stream).trigger(availableNow=True)
         self._started(writer, state_is_small).awaitTermination()
@@ -62,7 +62,8 @@ class StreamJob(ABC):
         """The job's query and sink."""
 
     def _started(self, writer: DataStreamWriter, state_is_small: bool = False) -> StreamingQuery:
-        with default_settings(self.spark, {} if state_is_small else STATE_ON_DISK):
+        per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with default_settings(self.spark, per_core if state_is_small else STATE_ON_DISK):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
 
