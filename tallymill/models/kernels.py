@@ -33,6 +33,7 @@ ROWS_PER_OUTPUT_BATCH = 512
 PAIRS_AT_ONCE = 4096
 QUERIES_AT_ONCE = 64
 ITEMS_AT_ONCE = 4096
+# From 0 upwards, each a tenth above the last, so that padding a stack wastes little.
 STACK_HEIGHTS = np.unique((1.1 ** np.arange(-1, 250)).astype(np.int64))
 
 # Ascending ids, and their vectors as the rows of a matrix. A plain tuple, as it is broadcast.

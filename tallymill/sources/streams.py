@@ -15,6 +15,9 @@ from tallymill.sources.csv import QUOTE
 from tallymill.sources.tables import is_parquet
 from tallymill.sources.text import named_lines
 
+# By default Spark skips a file that was written over a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def stream_lines(spark: SparkSession, source: str, batch_bytes: int | None = None) -> DataFrame:
     """A stream of ``file_name`` and ``line``.
@@ -42,5 +45,5 @@ def stream_table(
 
 
 def _arriving_files(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)

@@ -86,7 +86,7 @@ class TableStreamJob(StreamJob):
 
     @abstractmethod
     def publish(self, batch: DataFrame, version: int) -> None:
-        """Store one batch of ``transform``'s output; ``table`` must be written last."""
+        """Store one batch of ``transform``'s output in ``table``."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = self.transform(stream).writeStream.outputMode(self.output_mode)

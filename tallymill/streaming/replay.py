@@ -11,7 +11,7 @@ from tallymill.streaming.job import StreamJob
 from tallymill.workspace import new_folder
 
 N_DELIVERIES = 3
-# State in memory takes about 25 times the size of its keys in Parquet; this leaves room to spare.
+# A key that takes a few bytes in Parquet takes a few hundred as state in memory.
 STATE_BYTES_PER_INPUT_BYTE = 50
 
 

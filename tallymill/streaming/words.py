@@ -127,4 +127,6 @@ class WordHistory(TableStreamJob):
 
 
 def _with_interval(lines: DataFrame, interval: str) -> DataFrame:
-    return lines.withColumn("interval_start", F.window("received_at", interval)["start"])
+    # A feed of CSV files delivers an empty line as null.
+    filled = lines.fillna("", ["line"])
+    return filled.withColumn("interval_start", F.window("received_at", interval)["start"])

@@ -1,5 +1,7 @@
 """Streaming jobs batch by batch: what they publish, and what they do after a crash."""
 
+import os
+import time
 from datetime import UTC, datetime, timedelta
 from itertools import count
 
@@ -92,6 +94,21 @@ def test_a_replay_keeps_its_state_in_memory_only_if_it_fits(
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_file_that_was_written_long_before_it_arrives_counts(spark, inbox, folder):
+    job = words.RunningWordCount(spark, folder)
+    inbox.feed(job, "punctual")
+    inbox.add("late")
+    a_month_ago = time.time() - timedelta(days=30).total_seconds()
+    os.utime(inbox.path / "1.txt", (a_month_ago, a_month_ago))
+    assert_same_rows(inbox.feed(job), [("punctual", 1), ("late", 1)])
+
+
+def test_an_empty_line_in_a_csv_feed_is_one_empty_token(spark, inbox, folder):
+    lines = ["line_id,received_at,line", f"1,{at(0)},", f'2,{at(1)},""']
+    counts = inbox.feed(words.IntervalWordCounts(spark, folder), *lines)
+    assert_same_rows(counts.select("word", "n"), [("", 2)])
+
+
 def test_a_socket_address_gives_a_stream_of_lines_without_connecting(spark):
     stream = stream_lines(spark, "socket://localhost:7890")
     assert (stream.isStreaming, stream.columns) == (True, ["file_name", "line"])
