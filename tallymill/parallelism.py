@@ -38,11 +38,13 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal a modest input out to all cores before costly per-row work.
 
     A Parquet row group is read by one task, so an input of one or two row groups leaves most cores
-    idle. Larger inputs have splits of their own and are never shuffled for this.
+    idle. Larger inputs, and those with a file per core, have splits of their own and are never
+    shuffled for this.
     """
     if rows.isStreaming or not MEBIBYTE < estimated_bytes(rows) < 2 * ROW_GROUP_BYTES:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if len(rows.inputFiles()) >= n_cores else rows.repartition(n_cores)
 
 
 def map_concurrently(

@@ -13,6 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.session import EARLY_SHUFFLE_CLEANUP, default_settings
 from tallymill.sources.folders import Folder
 
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
@@ -63,15 +64,16 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
+def store(rows: DataFrame, label: str = "table") -> DataFrame:
     """Write ``rows`` to the workspace as Parquet and return the written table.
 
     Unlike a checkpoint, the result has a measured size and supports column pruning, so Spark can
-    tell whether it is small enough to broadcast.
+    tell whether it is small enough to broadcast. The shuffle files behind it are released.
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    with default_settings(spark, EARLY_SHUFFLE_CLEANUP):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
