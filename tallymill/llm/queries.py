@@ -7,11 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.llm.embedding_dedup import embedding_groups
+from tallymill.llm.license_templates import COMMON_NAMES, TEMPLATES
+from tallymill.llm.licenses import scan_licenses
 from tallymill.llm.mixing import cycled_weights, plan_mix
 from tallymill.llm.packing import pack_documents
+from tallymill.llm.pii import PersonalDataModel
 from tallymill.llm.repeats import remove_repeats
 from tallymill.llm.simhash import near_duplicate_groups
 from tallymill.llm.toxicity import ToxicityModel, fit_toxicity
+from tallymill.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from tallymill.llm.vector_search import PivotIndex
+from tallymill.llm.vectors import finite_or_null
 from tallymill.parallelism import spread
 from tallymill.sources.tables import load_table
 
@@ -24,6 +31,17 @@ END_ID = 1
 SEQUENCE_LENGTH = 2048
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
+MIN_COSINE = 0.95
+QUANTISATION = 256
+QUERY_EVERY = 50
+N_NEIGHBOURS = 5
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
 
 
 def standard_mix(docs: DataFrame) -> DataFrame:
@@ -94,3 +112,85 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_table(spark, data_dir, "documents")
     groups = near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its links at a cosine of 0.95, its group, and whether it is the group's first."""
+    return embedding_groups(load_table(spark, data_dir, "embeddings"), MIN_COSINE)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the spans that checks prove, and all spans found."""
+    docs = load_table(spark, data_dir, "documents")
+    model = PersonalDataModel.fit(docs)
+    certain = [kind.name for kind in model.kinds if kind.certain]
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*names))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(parts, ",")
+
+    found = spread(docs.select("doc_id", "text")).select("doc_id", model.spans().alias("spans"))
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in certain),
+        F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where it names the three commonest licences, and all licences that it states.
+
+    ``score`` is that of its best match, or 0 without one.
+    """
+    common = [TEMPLATES.index(template) for template in COMMON_NAMES]
+    named = F.filter("matches", lambda match: match["template"].isin(common))
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    return scan_licenses(load_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(named["start"]).alias("first_word"),
+        F.array_max(named["start"]).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: the rule that fits its URL, and whether that or a blocked alias keeps it out."""
+    return judge_urls(load_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th vector, the five others of highest inner product, on quantised components."""
+    quantised = F.transform(finite_or_null("embedding"), lambda x: F.floor(QUANTISATION * x))
+    vectors = load_table(spark, data_dir, "embeddings").withColumn("embedding", quantised)
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    found = PivotIndex.build(vectors).search(queries, N_NEIGHBOURS)
+    return found.withColumn("score", F.col("score").try_cast("long"))
+
+
+NEAREST_VECTORS_SQL = """
+WITH quantised AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM quantised q JOIN quantised c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id, score
+FROM scored
+QUALIFY rank <= 5
+"""
