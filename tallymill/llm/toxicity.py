@@ -61,8 +61,9 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 30_000,
     max_features: int = 4096,
-    min_chi_square: float = 20.0,
-    penalty: float = 10.0,
+    min_chi_square: float = 25.0,
+    penalty: float = 3.0,
+    toxic_weight: float = 2.0,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
@@ -71,7 +72,8 @@ def fit_toxicity(
 
     Spark counts the n-grams of these texts. The features are the ``max_features`` n-grams that
     depend most clearly on the label, if their chi-square statistic reaches ``min_chi_square``.
-    The regression, with an L2 ``penalty``, then needs one bit per example and feature.
+    The regression then needs one bit per example and feature. It has an L2 ``penalty``, and a
+    toxic example, of which there are usually few, counts ``toxic_weight`` times.
 
     Labels other than 0 and 1 and null ids are ignored. An id counts once, with its highest label
     and one of its texts. Without examples of both classes every text gets the same score, which
@@ -101,10 +103,9 @@ def fit_toxicity(
         bits = [np.packbits(held).tobytes() for held in _features(texts, buckets)]
         return pa.array(bits, pa.binary())
 
-    patterns = sorted(
-        examples.groupBy(feature_bits("text")).agg(F.count("*"), F.sum("label")).collect()
-    )
-    bits, counts, toxic_counts = zip(*patterns)
+    toxic = F.sum("label") * toxic_weight
+    patterns = examples.groupBy(feature_bits("text")).agg(F.sum(1 - F.col("label")) + toxic, toxic)
+    bits, counts, toxic_counts = zip(*sorted(patterns.collect()))
     held = [np.flatnonzero(np.unpackbits(np.frombuffer(row, np.uint8))) for row in bits]
     weights, intercept = fit_logistic(held, counts, toxic_counts, ratios, penalty)
     return ToxicityModel(buckets, weights, intercept)
