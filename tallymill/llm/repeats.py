@@ -185,8 +185,10 @@ def _fragments(data: bytes, window: int, reach: int) -> np.ndarray:
         firsts = np.flatnonzero(_changes(anchor_at))
         anchor_at = anchor_at[firsts].astype(np.int64) + offset
         anchors = _hashes(data, anchor_at, anchor_at + (window - reach + 1))
-        # In periodic text the anchor moves on at every period, but reads the same.
-        new = _changes(anchors) | _changes(firsts // window)
+        # In periodic text the anchor moves on at every period, but reads the same. Such a run is
+        # merged from its second member on, so that the anchor still counts as shared.
+        differs = _changes(anchors)
+        new = differs | _changes(differs) | _changes(firsts // window)
         starts = firsts[new] + offset
         ends = np.append(starts[1:], offset + count) + (window - 1)
         parts.append(np.array([starts, ends - starts, anchors[new], _hashes(data, starts, ends)]))
