@@ -13,8 +13,8 @@ import numpy as np
 from tallymill.llm.logistic import sigmoid
 
 ABSTAIN, NO, YES = 0, 1, 2
-# How a labeler is believed to vote (abstain, no, yes) on negative and on positive items.
-PRIOR_VOTES = np.array([[0.60, 0.39, 0.01], [0.60, 0.01, 0.39]])
+# A labeler is believed to abstain equally often on both classes, and to be right this often.
+PRIOR_ACCURACY = 0.97
 # Beliefs weigh as much as this many items, plus this share of the items that they compete with.
 # Without the share, a large corpus that lacks one class would have it filled by any correlation.
 PRIOR_ITEMS = 20.0
@@ -33,13 +33,16 @@ class LabelModel:
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, prevalence: float) -> LabelModel:
         """Fit on patterns of ``votes`` (one column per labeler), from a believed ``prevalence``."""
-        cast = votes[:, :, None] == np.arange(PRIOR_VOTES.shape[1])
-        model = cls(prevalence, np.repeat(PRIOR_VOTES[:, None], votes.shape[1], axis=1))
+        cast = votes[:, :, None] == [ABSTAIN, NO, YES]
+        activity = (counts @ (votes != ABSTAIN) + 1) / (counts.sum() + 2)
+        right, wrong = activity * PRIOR_ACCURACY, activity * (1 - PRIOR_ACCURACY)
+        believed = np.array([[1 - activity, right, wrong], [1 - activity, wrong, right]]).mT
+        model = cls(prevalence, believed)
         for _ in range(MAX_STEPS):
             positive = model.posterior(votes)
             mass = np.array([1 - positive, positive]) * counts
             belief = PRIOR_ITEMS + PRIOR_SHARE * mass.sum(axis=1)
-            seen = np.einsum("cp,plv->clv", mass, cast) + (belief[:, None] * PRIOR_VOTES)[:, None]
+            seen = np.einsum("cp,plv->clv", mass, cast) + belief[:, None, None] * believed
             share = (mass[1].sum() + belief.sum() * prevalence) / (mass.sum() + belief.sum())
             model = cls(share, seen / seen.sum(axis=2, keepdims=True))
             if np.allclose(model.posterior(votes), positive, rtol=0, atol=TOLERANCE):

@@ -27,8 +27,8 @@ from tallymill.parallelism import spread
 # Matches are fenced with one control character, which another stands in for where a text has it.
 FENCE, STAND_IN = "\x01", "\x02"
 N_VALUES = 3
-# The believed shares of personal data among the candidates of ambiguous and of other kinds.
-AMBIGUOUS_PREVALENCE, PREVALENCE = 0.05, 0.5
+# The believed share of personal data among candidates. Below one half, so a tied vote says no.
+PREVALENCE = 0.4
 PENALTY = 1.0
 
 
@@ -62,7 +62,7 @@ class PersonalDataModel:
         for kind in kinds:
             seen = sorted([*signals, n] for name, signals, n in counts if name == kind.name)
             table = np.array(seen, np.int64).reshape(-1, n_labelers + n_shapes + 1)
-            classifiers[kind.name] = _fit_kind(kind, table[:, :-1], table[:, -1], n_labelers)
+            classifiers[kind.name] = _fit_kind(table[:, :-1], table[:, -1], n_labelers)
         return cls(kinds, classifiers)
 
     def spans(self, text_column: str = "text") -> Column:
@@ -122,12 +122,10 @@ class PersonalDataModel:
         return let(F.sort_array(F.transform(self.spans(text_column), in_text_order)), with_spans)
 
 
-def _fit_kind(
-    kind: Kind, signals: np.ndarray, counts: np.ndarray, n_labelers: int
-) -> SpanClassifier:
+def _fit_kind(signals: np.ndarray, counts: np.ndarray, n_labelers: int) -> SpanClassifier:
     """The regression starts from the label model, which so decides what the corpus leaves open."""
     cast = signals[:, :n_labelers]
-    labelers = LabelModel.fit(cast, counts, AMBIGUOUS_PREVALENCE if kind.ambiguous else PREVALENCE)
+    labelers = LabelModel.fit(cast, counts, PREVALENCE)
     prior = np.zeros((signals.shape[1], N_VALUES))
     prior[:n_labelers] = labelers.evidence()
     prior[0] += labelers.prior_odds()

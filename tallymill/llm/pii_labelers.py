@@ -62,7 +62,7 @@ class Kind(NamedTuple):
     texts in which the cheaper ``hint`` occurs. ``check`` tests a candidate's format. A ``certain``
     kind is decided by that test alone; any other by the classifier. ``cue`` matches lower-cased
     words that announce the kind, and ``listed`` matches lower-cased values that a gazetteer knows.
-    An ``ambiguous`` pattern mostly matches harmless things.
+    An ``ambiguous`` pattern mostly matches harmless things, so a missing cue counts against it.
     """
 
     name: str
@@ -83,6 +83,10 @@ def _matching(pattern: str) -> Callable[[Column], Column]:
     return lambda value: value.rlike(pattern)
 
 
+def _is_among(word: Column, gazetteer: Sequence[str]) -> Column:
+    return word.rlike(f"^({'|'.join(gazetteer)})$")
+
+
 def _is_card_number(value: Column) -> Column:
     def term(digit: Column, place: Column) -> Column:
         doubled = F.translate(digit, "0123456789", "0246813579")
@@ -180,7 +184,8 @@ KINDS = (
     Kind(
         "secret",
         r"""(?<=[=:] ?["']?)[\w+/-]{16,}+=*|\b(?:AKIA[A-Z0-9]{16}|gh[pos]_\w{36})\b""",
-        hint="[=:_]|AKIA",
+        hint=DIGIT,
+        check=lambda value: F.when(value.rlike("^(AKIA[A-Z0-9]{16}|gh._.{36})$"), True),
         cue=r"\w*(token|secret|password|passwd|key)|bearer",
         listed="^(akia|gh[pos]_|sk[-_]|xox[bp]-)",
         ambiguous=True,
@@ -228,17 +233,20 @@ def votes(candidate: Column, kinds: Sequence[Kind]) -> dict[str, Column]:
         return kind.listed and lowered.rlike(kind.listed)
 
     def cue_test(kind: Kind) -> Column | None:
-        return kind.cue and before.rlike(rf"(?U)\b({kind.cue})\b[^\n]{{0,20}}$")
+        if kind.cue is None:
+            return None
+        is_cued = before.rlike(rf"(?U)\b({kind.cue})\b[^\n]{{0,20}}$")
+        return is_cued if kind.ambiguous else F.when(is_cued, True)
 
-    is_name = candidate["kind"] == "name"
+    first_word, last_word = (F.substring_index(lowered, " ", side) for side in (1, -1))
     is_glued = before.rlike(r"\d[.-]$|\w$") | candidate["after"].rlike(r"^([.-]\d|\w)")
     return {
         "regex_format": per_kind(candidate, kinds, format_test),
         "regex_placeholder": F.when(lowered.rlike(PLACEHOLDER), False),
         "regex_part_of_code": F.when(is_glued, False),
         "gazetteer_listed": F.when(per_kind(candidate, kinds, gazetteer_test), True),
-        "gazetteer_family_name": F.when(
-            is_name & F.substring_index(lowered, " ", -1).isin(FAMILY_NAMES), True
+        "gazetteer_full_name": F.when(
+            _is_among(first_word, GIVEN_NAMES) & _is_among(last_word, FAMILY_NAMES), True
         ),
         "gazetteer_public": F.when(lowered.rlike(rf"\b({'|'.join(PUBLIC_WORDS)})\b"), False),
         "context_cue": F.when(per_kind(candidate, kinds, cue_test), True),
