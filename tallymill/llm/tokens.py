@@ -48,6 +48,8 @@ class Encoder:
         if self._splits_at_spaces:
             spaces = np.flatnonzero(content[:-1] == ord(" "))
             is_cut[spaces] = STARTS_VISIBLE[content[spaces + 1]]
+        # What follows a text's last byte belongs to the next text and says nothing about it.
+        is_cut[borders - borders[0] - 1] = False
         is_cut[borders - borders[0]] = True
         cuts = np.flatnonzero(is_cut) + borders[0]
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
