@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import re
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# The listing rule of all readers of text and CSV, batch or stream: subfolders count.
+ALL_FILES = {"recursiveFileLookup": True}
+
 
 class Folder:
     """A path on any file system that the session is configured for."""
@@ -35,9 +40,31 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
-    def add_marker(self, name: str) -> None:
-        """Create an empty file in the folder. Fails if the name is taken."""
-        self._files.create((self / name)._location, False).close()
+    def add_marker(self, name: str, content: str) -> None:
+        """Create a small file in the folder, whole or not at all. Fails if the name is taken."""
+        draft, target = self / f"_{uuid.uuid4().hex}", self / name
+        stream = self._files.create(draft._location, False)
+        stream.write(content.encode())
+        stream.close()
+        # Unlike FileSystem.rename, this one refuses to replace a file on every file system.
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        no_options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+        try:
+            context.rename(draft._location, target._location, no_options)
+        except Py4JJavaError as error:
+            draft.remove()
+            if target.exists():
+                raise FileExistsError(f"{target.path} exists already") from error
+            raise
+
+    def read_marker(self, name: str) -> str:
+        """The content of a file that ``add_marker`` made."""
+        stream = self._files.open(self._location.suffix(f"/{name}"))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def move_to(self, target: Folder) -> None:
         if not self._files.rename(self._location, target._location):

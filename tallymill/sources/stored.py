@@ -2,8 +2,9 @@
 
 Jobs that run again and again (a merge per delivery, a write per micro-batch) need two things that
 a plain overwrite lacks: readers must never meet half a result, and a step that is repeated after a
-crash must not count twice. So each step writes a folder of its own and then an empty marker file
-that names it. Folders without a marker are ignored. A table has one writer at a time.
+crash must not count twice. So each step writes a folder of its own and then a marker file that is
+named by the version and names the folder. Folders without a marker are ignored. Of two writers that
+start from the same version, the second one fails and has to run again.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.parallelism import MEBIBYTE
+from tallymill.session import PRUNABLE_TIMESTAMPS, default_settings
 from tallymill.sources.folders import Folder
 
 MARKERS = "_commits"
@@ -35,6 +37,16 @@ def greatest_row(*columns: str) -> Fold:
     return lambda column: F.max(F.struct(*columns))[column]
 
 
+def in_order(columns: Sequence[str], combine: Callable[[Column, Column], Column]) -> Fold:
+    """The fold that combines a key's rows, as structs of ``columns``, from the oldest on.
+
+    A merge may bring one row per key only, so a key has no more rows than the table has folders.
+    """
+    versions = F.sort_array(F.collect_list(F.struct(VERSION, F.struct(*columns).alias("row"))))
+    rows = versions["row"]
+    return lambda column: F.aggregate(F.slice(rows, 2, F.size(rows)), rows[0], combine)[column]
+
+
 class _Part(NamedTuple):
     """A committed folder, which holds the outcome of the versions ``first`` to ``last``."""
 
@@ -47,6 +59,10 @@ class _Part(NamedTuple):
         first, last, _ = name.split("-")
         return cls(int(first), int(last), name)
 
+    @property
+    def marker(self) -> str:
+        return f"{self.last:09d}"
+
 
 def _in_force(parts: Sequence[_Part]) -> list[_Part]:
     """Of parts in the order of their commits, those that no later one has replaced."""
@@ -56,16 +72,16 @@ def _in_force(parts: Sequence[_Part]) -> list[_Part]:
     return kept
 
 
-def _committed(markers: Folder) -> list[_Part]:
-    parts = [_Part.named(name) for name in markers.names() if name[0].isdigit()]
-    return sorted(parts, key=lambda part: part.last)
+def _marker_names(markers: Folder) -> list[str]:
+    return [name for name in markers.names() if name.isdigit()]
 
 
 def replaced_paths(spark: SparkSession, path: str) -> list[str]:
     """The markers and folders that the table at ``path`` no longer needs, for housekeeping."""
-    parts = _committed(Folder(spark, path) / MARKERS)
+    markers = Folder(spark, path) / MARKERS
+    parts = [_Part.named(markers.read_marker(name)) for name in _marker_names(markers)]
     replaced = sorted(set(parts) - set(_in_force(parts)))
-    return [f"{parent}/{part.name}" for part in replaced for parent in (f"{path}/{MARKERS}", path)]
+    return [f"{path}/{at}" for part in replaced for at in (f"{MARKERS}/{part.marker}", part.name)]
 
 
 class SnapshotTable:
@@ -87,7 +103,7 @@ class SnapshotTable:
 
     def version(self) -> int:
         """The number of the latest version; -1 before the first."""
-        return max((part.last for part in self._parts()), default=-1)
+        return max(map(int, _marker_names(self._markers)), default=-1)
 
     def read(self) -> DataFrame:
         """The rows of the latest version."""
@@ -104,10 +120,15 @@ class SnapshotTable:
         latest = self.version()
         version = latest + 1 if version is None else version
         if version > latest:
-            self._commit(rows, 0, version)
+            self._commit(rows, 0, version, after=latest)
 
     def _parts(self) -> list[_Part]:
-        return _in_force(_committed(self._markers))
+        """The parts in force. Only their markers are read, however many others there are."""
+        parts: list[_Part] = []
+        for name in reversed(_marker_names(self._markers)):
+            if not parts or int(name) < parts[0].first:
+                parts.insert(0, _Part.named(self._markers.read_marker(name)))
+        return parts
 
     def _content(self, parts: Sequence[_Part]) -> DataFrame:
         return self._scan(parts[-1])
@@ -115,14 +136,21 @@ class SnapshotTable:
     def _scan(self, part: _Part) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(f"{self._folder.path}/{part.name}")
 
-    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
+    def _commit(self, rows: DataFrame, first: int, last: int, after: int) -> None:
         part = _Part.named(f"{first:09d}-{last:09d}-{uuid.uuid4().hex}")
-        rows.write.parquet(f"{self._folder.path}/{part.name}")
-        self._markers.add_marker(part.name)
+        with default_settings(rows.sparkSession, PRUNABLE_TIMESTAMPS):
+            rows.write.parquet(f"{self._folder.path}/{part.name}")
+        try:
+            if self.version() != after:
+                raise FileExistsError(f"another writer has changed {self._folder.path} meanwhile")
+            self._markers.add_marker(part.marker, part.name)
+        except FileExistsError:
+            (self._folder / part.name).remove()
+            raise
         self._written.append(part)
         older = self._written[: -self._keep]
         for outdated in sorted(set(older) - set(_in_force(older))):
-            (self._markers / outdated.name).remove()
+            (self._markers / outdated.marker).remove()
             (self._folder / outdated.name).remove()
             self._written.remove(outdated)
 
@@ -168,16 +196,22 @@ class KeyedTable(SnapshotTable):
             return
         typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
         rewritten = self._due_for_rewrite(parts)
-        merged = self._folded(rewritten, changes.select(*typed, F.lit(version).alias(VERSION)))
+        news = changes.select(*typed, F.lit(version).alias(VERSION))
+        merged = self._folded([*self._versioned(rewritten), news])
         if rewritten == parts:
-            self._commit(self._without_removed(merged), 0, version)
+            self._commit(self._without_removed(merged), 0, version, after=latest)
         else:
-            self._commit(merged, rewritten[0].first if rewritten else version, version)
+            self._commit(merged, rewritten[0].first if rewritten else version, version, latest)
+
+    def read_some(self, key_filter: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows whose keys pass a filter. It runs at the scans, so no other row is shuffled."""
+        scans = [key_filter(scan) for scan in self._versioned(self._parts())]
+        return self._without_removed(self._folded(scans)) if scans else self.read()
 
     def _content(self, parts: Sequence[_Part]) -> DataFrame:
         if len(parts) == 1:
             return super()._content(parts)
-        return self._without_removed(self._folded(parts))
+        return self._without_removed(self._folded(self._versioned(parts)))
 
     def _due_for_rewrite(self, parts: list[_Part]) -> list[_Part]:
         sizes = [(self._folder / part.name).size() for part in parts]
@@ -186,14 +220,16 @@ class KeyedTable(SnapshotTable):
                 return parts[position:]
         return []
 
-    def _folded(self, parts: Sequence[_Part], *changes: DataFrame) -> DataFrame:
-        stored = [self._scan(part).withColumn(VERSION, F.lit(part.last)) for part in parts]
+    def _versioned(self, parts: Sequence[_Part]) -> list[DataFrame]:
+        return [self._scan(part).withColumn(VERSION, F.lit(part.last)) for part in parts]
+
+    def _folded(self, versions: Sequence[DataFrame]) -> DataFrame:
         values = [
             self._fold(field.name).cast(field.dataType).alias(field.name)
             for field in self._schema
             if field.name not in self._keys
         ]
-        return reduce(DataFrame.union, [*stored, *changes]).groupBy(*self._keys).agg(*values)
+        return reduce(DataFrame.union, versions).groupBy(*self._keys).agg(*values)
 
     def _without_removed(self, rows: DataFrame) -> DataFrame:
         return rows if self._removal_flag is None else rows.where(~F.col(self._removal_flag))

@@ -44,7 +44,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def temporary_folders(spark: SparkSession) -> Iterator[None]:
-    """Remove the folders that ``new_folder`` and ``store`` made within the block when it ends.
+    """When the block ends, remove the folders, tables and checkpoints that it made here.
 
     For work that writes its results elsewhere, such as a whole job or one batch of a stream.
     """
@@ -61,7 +61,10 @@ def temporary_folders(spark: SparkSession) -> Iterator[None]:
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, so that later uses see the same rows."""
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    checkpointed = rows.checkpoint()
+    files = checkpointed._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    _made_in_block.get([]).append(files)
+    return checkpointed
 
 
 def store(rows: DataFrame, label: str = "table") -> DataFrame:

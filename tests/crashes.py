@@ -24,10 +24,10 @@ def crash_after_commit(table=""):
 def _crash(table, commits):
     add_marker = Folder.add_marker
 
-    def add_marker_or_crash(folder, name):
+    def add_marker_or_crash(folder, name, content):
         is_target = folder.path.endswith(f"{table}/_commits")
         if commits or not is_target:
-            add_marker(folder, name)
+            add_marker(folder, name, content)
         if is_target:
             raise RuntimeError(MESSAGE)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.parallelism import map_concurrently
 from tallymill.sources.folders import Folder
 from tallymill.sources.stored import KeyedTable, SnapshotTable, newest, replaced_paths
-from tallymill.workspace import new_folder, shared_root, store, temporary_folders
+from tallymill.workspace import cut_lineage, new_folder, shared_root, store, temporary_folders
 from tests.comparison import assert_same_rows
 from tests.crashes import crash_before_commit
 
@@ -88,8 +88,27 @@ def test_a_run_removes_only_old_versions_that_it_wrote(spark, tmp_path):
     for _ in range(4):
         later_run.replace(spark.range(1))
     assert stored_spans(tmp_path) == [(0, 0), (0, 3), (0, 4)]
-    replaced = {str(path) for path in tmp_path.rglob("0*-00000000[03]-*")}
-    assert set(replaced_paths(spark, str(tmp_path))) == replaced
+    replaced = [*tmp_path.glob("0*-00000000[03]-*"), *tmp_path.glob("_commits/00000000[03]")]
+    assert len(replaced) == 4
+    assert set(replaced_paths(spark, str(tmp_path))) == set(map(str, replaced))
+
+
+@pytest.mark.parametrize("step", ["version", "add_marker"])
+def test_of_two_overlapping_writers_the_second_fails(spark, tmp_path, monkeypatch, step):
+    ours, theirs = (KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.sum) for _ in range(2))
+    owner = {"version": SnapshotTable, "add_marker": Folder}[step]
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        theirs.merge(rows_of(spark, ("theirs", 1)))
+        return getattr(owner, step)(*arguments)
+
+    monkeypatch.setattr(owner, step, overtaken)
+    with pytest.raises(FileExistsError):
+        ours.merge(rows_of(spark, ("ours", 1)))
+    assert stored_spans(tmp_path) == [(0, 0)]
+    ours.merge(rows_of(spark, ("ours", 1)))
+    assert_same_rows(ours.read(), [("theirs", 1), ("ours", 1)])
 
 
 def test_new_folders_lie_in_the_workspace(spark):
@@ -100,11 +119,14 @@ def test_new_folders_lie_in_the_workspace(spark):
 
 def test_a_block_removes_the_tables_that_it_stored_and_no_others(spark):
     earlier = store(spark.range(3), "earlier")
+    workspace = Folder(spark, shared_root(spark))
+    before = workspace.size()
     with temporary_folders(spark):
+        cut_lineage(spark.range(3))
         made = map_concurrently(spark, lambda n: store(spark.range(n), "within"), [1, 2])
         files = [path for table in made for path in table.inputFiles()]
     assert files and not any(Folder(spark, path).exists() for path in files)
-    assert earlier.count() == 3
+    assert (earlier.count(), workspace.size()) == (3, before)
 
 
 def test_a_cluster_must_name_its_shared_folder():
