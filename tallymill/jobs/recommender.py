@@ -11,19 +11,20 @@ from tallymill.models.als import FactorSettings, fit_factors, fit_new_users
 from tallymill.models.factors import FactorModel
 from tallymill.operators import ratings as reports
 from tallymill.operators.evaluation import evaluate_predictions, evaluate_scored, with_errors
-from tallymill.operators.splits import random_split
-from tallymill.schemas import MOVIES, RATINGS
+from tallymill.operators.splits import keyed_split, random_split
+from tallymill.schemas import MOVIES, RATINGS, Layout
 from tallymill.sources.tables import is_parquet, read_table, register_views, write_table
 from tallymill.workspace import cut_lineage, store
 
 # The account whose favourites the report lists by default, and the rating they must exceed.
 FEATURED_USER = 4169
 HIGH_RATING = 4.0
+RATED_PAIRS = RATINGS.only("user_id", "movie_id", "rating")
 
 
-def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+def read_ratings(spark: SparkSession, path: str, layout: Layout = RATED_PAIRS) -> DataFrame:
     """Read ratings for many passes: CSV files are parsed once, into the workspace."""
-    ratings = read_table(spark, path, RATINGS.only("user_id", "movie_id", "rating"))
+    ratings = read_table(spark, path, layout)
     return ratings if is_parquet(path) else store(ratings, "ratings")
 
 
@@ -32,6 +33,30 @@ def read_movies(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, MOVIES.only("movie_id", "title"))
 
 
+def load_views(
+    spark: SparkSession, ratings_path: str, movies_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Read both tables whole, and register them for SQL as ``ratings`` and ``movies``."""
+    ratings = read_ratings(spark, ratings_path, RATINGS)
+    movies = read_table(spark, movies_path, MOVIES)
+    register_views(ratings=ratings, movies=movies)
+    return ratings, movies
+
+
+def answer_sql(
+    spark: SparkSession, ratings_path: str, movies_path: str, *queries: str
+) -> list[DataFrame]:
+    """Answer SQL over the tables ``ratings`` and ``movies``, and show each answer's first rows.
+
+    Their columns are user_id, movie_id, rating and unix_time, and movie_id, title and genres.
+    """
+    load_views(spark, ratings_path, movies_path)
+    answers = [spark.sql(query) for query in queries]
+    for query, answer in zip(queries, answers):
+        _show(query.strip(), answer)
+    return answers
+
+
 def run(
     spark: SparkSession,
     ratings_path: str,
@@ -44,8 +69,7 @@ def run(
     The inputs stay registered as the views ``ratings`` and ``movies`` for further SQL. Returns
     the printed figures as one row.
     """
-    ratings, movies = read_ratings(spark, ratings_path), read_movies(spark, movies_path)
-    register_views(ratings=ratings, movies=movies)
+    ratings, movies = load_views(spark, ratings_path, movies_path)
     _show("Ratings", ratings)
     _show("Movies", movies)
     profile = reports.profile(ratings).first()
@@ -56,10 +80,11 @@ def run(
     favourites = reports.high_ratings(ratings, movies, user_id, HIGH_RATING)
     _show(f"Rated above {HIGH_RATING:g} by user {user_id}", favourites)
 
-    split = random_split(reports.usable(ratings), seed=seed)
+    split = random_split(reports.usable(ratings).select(RATED_PAIRS.names), seed=seed)
     n_train, n_test = split.sizes().first()
     print(f"{n_train} ratings to train on, {n_test} held out")
-    scored = fit_factors(split.train, FactorSettings(seed=seed)).predict(split.test)
+    model = fit_factors(split.train, FactorSettings(seed=seed))
+    scored = store(model.predict(split.test), "predictions")
     _show("Some predictions", with_errors(scored), n_rows=10)
     quality = cut_lineage(evaluate_scored(scored))
     _show("False positives among all held-out ratings, and mean absolute error", quality)
@@ -81,18 +106,22 @@ def train(
     n_factors: int = FactorSettings.n_factors,
     penalty: float = FactorSettings.penalty,
     n_iterations: int = FactorSettings.n_iterations,
+    hold_out: bool = False,
 ) -> FactorModel:
-    """Fit the factor model on all ratings and store it for later scoring."""
-    settings = FactorSettings(n_factors, penalty, n_iterations)
-    return fit_factors(read_ratings(spark, ratings_path), settings, model_path)
+    """Fit the factor model and store it for later scoring.
 
+    With ``hold_out``, a fixed fifth of the pairs is left out, on which a refresh can judge it.
+    """
+    ratings = read_ratings(spark, ratings_path)
+    if hold_out:
+        ratings = keyed_split(ratings, reports.PAIR).train
+    return fit_factors(ratings, FactorSettings(n_factors, penalty, n_iterations), model_path)
 
-def add_users(
-    spark: SparkSession, model_path: str, ratings_path: str, penalty: float = FactorSettings.penalty
-) -> FactorModel:
+
+def add_users(spark: SparkSession, model_path: str, ratings_path: str) -> FactorModel:
     """Add the users whom a stored model does not know yet, fitted to its movies as they are."""
     model = FactorModel.load(spark, model_path)
-    newcomers = fit_new_users(model, read_ratings(spark, ratings_path), penalty)
+    newcomers = fit_new_users(model, read_ratings(spark, ratings_path))
     return replace(model, users=model.users.unionByName(newcomers)).save(model_path)
 
 

@@ -53,7 +53,10 @@ def run(
 def _require_same_training(
     movies: DataFrame, matrix: RatingMatrix, settings: FactorSettings
 ) -> None:
-    stored = tuple(movies.agg(F.count("*"), F.sum("n_ratings"), F.max(F.size("factors"))).first())
-    given = (matrix.n_movies, matrix.n_ratings, settings.n_factors)
+    figures = F.count("*"), F.sum("n_ratings"), F.max(F.size("factors")), F.max("penalty")
+    stored = tuple(movies.agg(*figures).first())
+    given = (matrix.n_movies, matrix.n_ratings, settings.n_factors, settings.penalty)
     if stored != given:
-        raise ValueError(f"the stored model has (movies, ratings, factors) {stored}, not {given}")
+        raise ValueError(
+            f"the stored model has (movies, ratings, factors, penalty) {stored}, not {given}"
+        )

@@ -17,7 +17,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.models.factors import FactorModel
+from tallymill.models.factors import DEFAULT_PENALTY, FactorModel
 from tallymill.models.kernels import (
     FITTED_SCHEMA,
     MOMENTS_SCHEMA,
@@ -44,7 +44,7 @@ class FactorSettings:
     """The size of the vectors, the ridge penalty per rating, and how long to fit."""
 
     n_factors: int = 20
-    penalty: float = 0.01
+    penalty: float = DEFAULT_PENALTY
     n_iterations: int = 10
     seed: int = 0
 
@@ -62,10 +62,19 @@ def fit_factors(
 
 
 def fit_matrix(
-    matrix: RatingMatrix, settings: FactorSettings, path: str | None = None
+    matrix: RatingMatrix,
+    settings: FactorSettings,
+    path: str | None = None,
+    start: FactorModel | None = None,
 ) -> FactorModel:
-    """``fit_factors`` on ratings that are prepared already."""
-    model = iterate(matrix, starting_movies(matrix, settings), settings)
+    """``fit_factors`` on prepared ratings. Movies that ``start`` knows go on from its vectors."""
+    movies = starting_movies(matrix, settings)
+    if start is not None:
+        learned = start.movies.select("entity_id", F.col("factors").alias("learned"))
+        movies = movies.join(learned, "entity_id", "left").select(
+            "entity_id", F.coalesce("learned", "factors").alias("factors")
+        )
+    model = iterate(matrix, movies, settings)
     for _ in range(1, settings.n_iterations):
         model = iterate(matrix, model.movies, settings)
     return model.save(path or new_folder(matrix.spark, "factor-model"))
@@ -95,9 +104,7 @@ def search_settings(train: DataFrame, test: DataFrame, grid: Sequence[FactorSett
     return ranked.withColumn("is_best", F.col("place") == 1).drop("place")
 
 
-def fit_new_users(
-    model: FactorModel, ratings: DataFrame, penalty: float = FactorSettings.penalty
-) -> DataFrame:
+def fit_new_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
     """Vectors for the users of ``ratings`` whom ``model`` does not know, without training again.
 
     Each is the best fit to the user's ratings of the movies that the model knows. The result has
@@ -105,7 +112,7 @@ def fit_new_users(
     """
     known = model.users.select(F.col("entity_id").alias("user_id"))
     newcomers = store(join_lookups(usable(ratings), {"user_id": known}, "left_anti"), "new-users")
-    settings = FactorSettings(model.n_factors, penalty)
+    settings = FactorSettings(model.n_factors, model.penalty)
     with RatingMatrix(newcomers) as matrix:
         return _refit_with_join(matrix, "user_id", "movie_id", model.movies, settings)
 
@@ -131,7 +138,7 @@ def iterate(matrix: RatingMatrix, movies: DataFrame, settings: FactorSettings) -
         return _iterate_with_broadcast(matrix, movies, settings)
     users = _refit_with_join(matrix, "user_id", "movie_id", movies, settings)
     movies = _refit_with_join(matrix, "movie_id", "user_id", users, settings)
-    return FactorModel(users, movies, settings.n_factors)
+    return FactorModel(users, movies, settings.n_factors, settings.penalty)
 
 
 def training_cost(matrix: RatingMatrix, movies: DataFrame, settings: FactorSettings) -> DataFrame:
@@ -157,9 +164,9 @@ def _iterate_with_broadcast(
     one row of sums per movie, however many partitions it reads, so the shuffle does not grow with
     the ratings. The user side is only computed for good if someone reads it.
     """
-    context, penalty = matrix.spark.sparkContext, settings.penalty
+    penalty = settings.penalty
     table = movies.select("entity_id", "factors").toArrow()
-    shared = context.broadcast(
+    shared = matrix.broadcast(
         sorted_vectors(table["entity_id"], table["factors"], settings.n_factors)
     )
     users = matrix.histories().mapInArrow(
@@ -170,7 +177,7 @@ def _iterate_with_broadcast(
         lambda batches: movie_moments_after_fitting_users(batches, shared.value, penalty),
         MOMENTS_SCHEMA,
     )
-    return FactorModel(users, _fit_from_moments(moments, settings), settings.n_factors)
+    return FactorModel(users, _fit_from_moments(moments, settings), settings.n_factors, penalty)
 
 
 def _refit_with_join(

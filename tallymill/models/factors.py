@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 from tallymill.functions.vectors import divided, dot, norm
 from tallymill.models.kernels import FITTED_SCHEMA
 from tallymill.models.matching import top_matches
-from tallymill.operators.joins import join_lookups, measured
+from tallymill.operators.joins import join_lookups, key_filter, measured
+from tallymill.operators.ratings import with_titles
+from tallymill.parallelism import will_broadcast
 from tallymill.sources.stored import SnapshotTable
+from tallymill.workspace import store
+
+DEFAULT_PENALTY = 0.01
 
 
 def model_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The stored form of a model. Both sides are replaced together, so they always match."""
-    return SnapshotTable(spark, path, f"side string, {FITTED_SCHEMA}", keep=1)
+    return SnapshotTable(spark, path, f"side string, {FITTED_SCHEMA}, penalty double", keep=1)
 
 
 def both_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
@@ -28,11 +33,15 @@ def both_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FactorModel:
-    """Both sides hold ``entity_id`` (the original id), ``n_ratings`` and ``factors``."""
+    """Both sides hold ``entity_id`` (the original id), ``n_ratings`` and ``factors``.
+
+    The ``penalty`` of the fit is stored with the model, so that later fits can match it.
+    """
 
     users: DataFrame
     movies: DataFrame
     n_factors: int
+    penalty: float = DEFAULT_PENALTY
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
@@ -41,24 +50,40 @@ class FactorModel:
         if table.version() < 0:
             raise FileNotFoundError(f"no factor model is stored at {path}")
         rows = table.read()
-        sample = rows.select(F.size("factors")).first()
-        return cls.from_table(rows, sample[0] if sample else 1)
+        settings = rows.select(F.size("factors"), "penalty").first() or (1, DEFAULT_PENALTY)
+        return cls.from_table(rows, *settings)
 
     @classmethod
-    def from_table(cls, rows: DataFrame, n_factors: int) -> FactorModel:
+    def from_table(cls, rows: DataFrame, n_factors: int, penalty: float) -> FactorModel:
         """The inverse of ``as_table``."""
-        users, movies = (rows.where(F.col("side") == side) for side in ("user", "movie"))
-        return cls(users.drop("side"), measured(movies.drop("side")), n_factors)
+        users, movies = (
+            rows.where(F.col("side") == side).drop("side", "penalty") for side in ("user", "movie")
+        )
+        return cls(users, measured(movies), n_factors, penalty)
 
     def as_table(self) -> DataFrame:
         """Users and movies in one table."""
-        return both_sides(self.users, self.movies)
+        return both_sides(self.users, self.movies).withColumn("penalty", F.lit(float(self.penalty)))
 
     def save(self, path: str) -> FactorModel:
         """Store the model as the next version at ``path`` and return the stored model."""
         table = model_table(self.users.sparkSession, path)
         table.replace(self.as_table())
-        return self.from_table(table.read(), self.n_factors)
+        return self.from_table(table.read(), self.n_factors, self.penalty)
+
+    def restricted_to(self, pairs: DataFrame) -> FactorModel:
+        """The model with only the vectors that a few ``pairs`` need, such as a batch of a stream.
+
+        A side that is too large to broadcast is then scanned, but not shuffled, to score them.
+        """
+
+        def needed(side: DataFrame, key: str) -> DataFrame:
+            if will_broadcast(side):
+                return side
+            return store(key_filter(pairs.select(F.col(key).alias("entity_id")))(side), "vectors")
+
+        users, movies = needed(self.users, "user_id"), needed(self.movies, "movie_id")
+        return replace(self, users=users, movies=movies)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the unclipped ``prediction``; null where the user or the movie is unknown."""
@@ -86,8 +111,10 @@ class FactorModel:
         best = top_matches(users, candidates, excluded, self.n_factors, k).withColumnsRenamed(
             {"query_id": "user_id", "item_id": "movie_id"}
         )
-        titled = best.join(catalogue.select("movie_id", "title"), "movie_id")
-        return titled.select("user_id", "place", "movie_id", "title", "score")
+        if not will_broadcast(catalogue.select("movie_id", "title")):
+            # A favourite of all users is a hot key, and finding those takes a pass of its own.
+            best = store(best, "matches")
+        return with_titles(best, catalogue).select("user_id", "place", "movie_id", "title", "score")
 
     def similar_movies(self, k: int = 10) -> DataFrame:
         """Each movie with the ids of the ``k`` others closest to it by cosine, and the cosines."""

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from threading import RLock
 from typing import Any, TypeVar
 
-from pyspark import StorageLevel
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +43,7 @@ class RatingMatrix:
         )
         self._movie_memory = movie_memory
         self._layouts: dict[str, Any] = {}
+        self._broadcasts: list[Broadcast] = []
         self._lock = RLock()
 
         rating = F.col("rating")
@@ -61,6 +62,8 @@ class RatingMatrix:
         for layout in self._layouts.values():
             if isinstance(layout, DataFrame):
                 layout.unpersist()
+        for shared in self._broadcasts:
+            shared.unpersist()
 
     @property
     def parallelism(self) -> int:
@@ -82,6 +85,11 @@ class RatingMatrix:
         """The size check that must pass before anything per movie is broadcast."""
         return self.n_movies * bytes_per_movie <= self._movie_memory
 
+    def broadcast(self, value: Any) -> Broadcast:
+        """Broadcast data about the movies, which the executors drop when the matrix is closed."""
+        self._broadcasts.append(shared := self.spark.sparkContext.broadcast(value))
+        return shared
+
     def pairs(self) -> DataFrame:
         """Per ``user_id`` and ``movie_id``: the number ``n`` of rows and their mean ``rating``."""
         return self._cached("pairs", self._pairs)

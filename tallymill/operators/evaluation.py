@@ -57,9 +57,9 @@ def with_error_rates(totals: DataFrame) -> DataFrame:
     ).drop("total_error")
 
 
-def evaluate_scored(scored: DataFrame) -> DataFrame:
+def evaluate_scored(scored: DataFrame, copies: Column | int = 1) -> DataFrame:
     """One row for test ratings that carry their prediction: coverage, false positives and MAE."""
-    return with_error_rates(scored.agg(*error_totals()))
+    return with_error_rates(scored.agg(*error_totals(copies)))
 
 
 def evaluate_predictions(test: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def evaluate_predictions(test: DataFrame, predictions: DataFrame) -> DataFrame:
     """
     ratings = test.groupBy(*PAIR, "rating").count()
     per_pair = predictions.groupBy(*PAIR).agg(F.max("prediction").alias("prediction"))
-    return with_error_rates(ratings.join(per_pair, PAIR, "left").agg(*error_totals(F.col("count"))))
+    return evaluate_scored(ratings.join(per_pair, PAIR, "left"), F.col("count"))
 
 
 def errors_by_activity(scored: DataFrame, activity: DataFrame) -> DataFrame:

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.sketches import frequent_values
-from tallymill.parallelism import will_broadcast
+from tallymill.parallelism import MEBIBYTE, estimated_bytes, will_broadcast
 from tallymill.workspace import store
 
 # A key is hot if it would fill half a shuffle partition, down to one row in this many.
 FINEST_SHARE = 20_000
+NULL_PIECES = 1 << 30
+# Keys that take this much in Parquet are still a modest hash table on every executor.
+KEY_FILTER_BYTES = 8 * MEBIBYTE
 SALT = "_salt"
 SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -38,10 +41,12 @@ class HotKeys:
     def salt(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Add ``SALT``, the piece of its key that a row belongs to; 0 unless the key is hot.
 
+        Null is always treated as hot, which costs nothing since it matches no row of a lookup.
         The salt hashes the columns ``by`` and the input partition, which spreads even identical
         rows. Row order plays no part, so a task that is run again sends each row the same way.
         """
-        piece = F.pmod(F.xxhash64(F.spark_partition_id(), *by), "_n_pieces").cast("int")
+        n_pieces = F.when(F.isnull(self.key), NULL_PIECES).otherwise(F.col("_n_pieces"))
+        piece = F.pmod(F.xxhash64(F.spark_partition_id(), *by), n_pieces).cast("int")
         return self._with_n_pieces(rows).select(*rows.columns, piece.alias(SALT))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -65,17 +70,29 @@ def measured(lookup: DataFrame) -> DataFrame:
     return lookup if will_broadcast(lookup) else store(lookup, "lookup")
 
 
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a table down to the rows that agree with a row of ``keys``.
+
+    Where the distinct keys are measured to be few, as in a batch of a stream, they are broadcast,
+    so that the table is not shuffled however large it is.
+    """
+    keys = store(keys.distinct(), "keys")
+    wanted = F.broadcast(keys) if estimated_bytes(keys) <= KEY_FILTER_BYTES else keys
+    return lambda table: table.join(wanted, keys.columns, "left_semi")
+
+
 def join_lookups(
     rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` with one lookup table per key column, whatever the skew of the keys.
 
     A lookup within the session's broadcast limit is left to Spark, which then shuffles nothing.
-    Any other is joined by a shuffle in which hot keys are salted.
+    Any other is joined by a shuffle in which hot keys are salted; those of a stream cannot be
+    known in advance, so it is joined as it is.
     """
     joined = rows
     for key, lookup in lookups.items():
-        if will_broadcast(lookup):
+        if rows.isStreaming or will_broadcast(lookup):
             joined = joined.join(lookup, key, how)
         else:
             joined = HotKeys.find(rows, key).join(joined, lookup, how)

@@ -8,6 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.models.factors import FactorModel
 from tallymill.operators.joins import SALT, SALTABLE_JOINS, HotKeys, join_lookups
 from tallymill.operators.ranking import top_k, with_place_by_count
 from tallymill.operators.roc import area_under_roc
@@ -39,6 +40,25 @@ def test_no_task_joins_all_copies_of_a_hot_row(spark, skewed):
     assert max(sizes) <= 700
 
 
+def largest_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_rows_without_a_key_are_spread_over_all_tasks(spark):
+    rows = spark.range(8000).selectExpr("if(id % 2 = 0, id, NULL) AS key", "id AS value")
+    assert largest_task(join_lookups(rows, {"key": spark.range(8000).toDF("key")}, "left")) < 1200
+
+
+def test_a_movie_recommended_to_everyone_gets_its_title_in_many_tasks(spark):
+    users = spark.range(4000).selectExpr("id AS entity_id", "array(1D) AS factors")
+    movies = spark.range(5).selectExpr("id AS entity_id", "array(double(id)) AS factors")
+    catalogue = spark.range(5).selectExpr("id AS movie_id", "string(id) AS title")
+    seen = spark.range(1).selectExpr("id AS user_id", "id AS movie_id")
+    best = FactorModel(users, movies, 1).recommend(catalogue, seen, k=1)
+    assert_same_rows(best.groupBy("title").count(), [("4", 4000)])
+    assert largest_task(best) < 1400
+
+
 def test_only_hot_keys_are_salted(skewed):
     salted = HotKeys.find(skewed, "key").salt(skewed, ["value"]).dropna()
     assert_same_rows(salted.where(F.col(SALT) != 0).select("key").distinct(), [(7,)])
