@@ -24,6 +24,8 @@ FIELD_PATTERN = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 FIELD_CONTENT_PATTERN = '"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?,'
 # The types that CSV values are told apart by, from the narrowest to the widest.
 VALUE_TYPES = ("int", "bigint", "double", "string")
+PLAIN_DOUBLE = f"-?{NUMBER_PATTERNS['double']}|NaN"
+ANY_DOUBLE = r"-?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|[+-]?Inf(?:inity)?"
 
 
 def is_rating(line: Column) -> Column:
@@ -88,13 +90,13 @@ def sale_price(line: Column) -> Column:
     return F.btrim(F.substring_index(line, ",", -1), F.lit(" $")).try_cast("decimal(14,2)")
 
 
-def value_type(text: Column) -> Column:
+def value_type(text: Column, double_pattern: str = PLAIN_DOUBLE) -> Column:
     """The narrowest type for a CSV value, as a position in ``VALUE_TYPES``; null if it is empty."""
     whole = F.when(_is_whole(text, "-?[0-9]+"), text.try_cast("bigint"))
     return (
         F.when(whole.between(-(2**31), 2**31 - 1), VALUE_TYPES.index("int"))
         .when(whole.isNotNull(), VALUE_TYPES.index("bigint"))
-        .when(_is_whole(text, f"-?{NUMBER_PATTERNS['double']}|NaN"), VALUE_TYPES.index("double"))
+        .when(_is_whole(text, double_pattern), VALUE_TYPES.index("double"))
         .when(text != "", VALUE_TYPES.index("string"))
     )
 

@@ -1,29 +1,46 @@
-"""Column types of delivered CSV files, inferred for each file on its own."""
+"""Column types of delivered CSV files, inferred for a whole table or for each file on its own."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.records import VALUE_TYPES, value_type
+from tallymill.functions.records import ANY_DOUBLE, VALUE_TYPES, value_type
+from tallymill.operators.joins import measured
 from tallymill.parallelism import spread
 
 
-def infer_column_types(lines: DataFrame) -> DataFrame:
-    """Per file and column of numbered, unquoted CSV lines: name, widest type and value counts.
+def infer_types(texts: DataFrame) -> DataFrame:
+    """Cast each text column to the narrowest type that fits all its values, found in one pass."""
+    numbered = texts.toDF(*(f"column_{number}" for number in range(len(texts.columns))))
+    columns = [F.col(name) for name in numbered.columns]
+    widest = numbered.agg(*(F.max(value_type(text, ANY_DOUBLE)) for text in columns)).first()
+    types = ["string" if place is None else VALUE_TYPES[place] for place in widest]
+    typed = (text.cast(name) for text, name in zip(columns, types))
+    return numbered.select(*typed).toDF(*texts.columns)
 
-    Line 1 names a file's columns, and lines with another number of fields are ignored. Values are
-    summed up per field count before they meet the header, so a huge file joins as a few rows.
+
+def infer_column_types(lines: DataFrame, first_lines: DataFrame) -> DataFrame:
+    """Per file and column of unquoted CSV lines: name, widest type and value counts.
+
+    A file's first line names its columns, and lines with another number of fields are ignored.
+    All lines are counted and the first ones are then taken off, so lines need no numbers. Values
+    are summed up per field count before they meet the header, so a huge file joins as a few rows.
     """
     position = ["file_name", "n_fields", "column_no"]
-    headers = _cells(lines.where(F.col("line_no") == 1))
+    headers = _cells(measured(first_lines))
+    n, kind = F.col("n"), F.col("kind")
     columns = (
-        _cells(spread(lines).where(F.col("line_no") != 1))
+        _cells(spread(lines))
+        .withColumn("n", F.lit(1))
+        .union(headers.withColumn("n", F.lit(-1)))
+        .groupBy(*position, value_type(F.col("text")).alias("kind"))
+        .agg(F.sum(n).alias("n"))
         .groupBy(*position)
         .agg(
-            F.max(value_type(F.col("text"))).alias("widest"),
-            F.count_if(F.col("text") != "").alias("n_values"),
-            F.count_if(F.col("text") == "").alias("n_nulls"),
+            F.max(F.when(n > 0, kind)).alias("widest"),
+            F.sum(F.when(kind.isNotNull(), n)).alias("n_values"),
+            F.sum(F.when(kind.isNull(), n)).alias("n_nulls"),
         )
     )
     inferred = F.coalesce(F.get(F.lit(list(VALUE_TYPES)), "widest"), F.lit("string"))

@@ -89,9 +89,9 @@ def _tally(word: Column, n_deleting: Column, n_splitting: Column) -> Column:
 
 
 def profile_files(lines: DataFrame) -> DataFrame:
-    """Per ``file_name`` of numbered lines: first line, sizes, vocabulary and commonest word."""
+    """Per ``file_name`` of ordered lines: first line, sizes, vocabulary and commonest word."""
     by_line = lines.groupBy("file_name").agg(
-        F.min_by("line", "line_no").alias("first_line"),
+        F.min_by("line", "position").alias("first_line"),
         F.count("*").alias("n_lines"),
         F.count_if(~has_letters("line")).alias("n_wordless_lines"),
     )

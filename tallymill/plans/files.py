@@ -9,7 +9,7 @@ from tallymill.jobs import export, latest_ratings, loading, price_report
 from tallymill.operators.sales import estimate_median_prices, parse_sales
 from tallymill.operators.type_inference import infer_column_types
 from tallymill.sources.tables import load_table, table_path
-from tallymill.sources.text import read_numbered_lines
+from tallymill.sources.text import read_first_lines, read_lines
 from tallymill.workspace import new_folder
 
 
@@ -40,7 +40,8 @@ CHECKED_RATING_LINES_SQL = r"""
 
 def rating_csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that each rating file would be given if it were read on its own."""
-    return infer_column_types(read_numbered_lines(spark, table_path(data_dir, "rating_csv")))
+    path = table_path(data_dir, "rating_csv")
+    return infer_column_types(read_lines(spark, path), read_first_lines(spark, path))
 
 
 RATING_FILE_TYPES_SQL = r"""

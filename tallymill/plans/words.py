@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.functions.words import letter_words, raw_tokens
+from tallymill.functions.words import letter_words
 from tallymill.jobs import word_count
 from tallymill.operators import words
 from tallymill.sources.tables import load_table, table_path
+from tallymill.sources.text import read_ordered_lines
 from tallymill.workspace import new_folder
 
 LETTER_WORDS_SQL = """
@@ -52,16 +53,6 @@ DELIMITED_WORD_COUNTS_SQL = f"""
 """
 
 
-def raw_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count uncleaned tokens in one batch, by the rule of the streaming count, to audit it."""
-    return words.count_words(load_table(spark, data_dir, "text_lines"), raw_tokens)
-
-
-RAW_WORD_COUNTS_SQL = f"""
-    SELECT word, count(*) AS n FROM (SELECT {RAW_TOKEN_SQL} AS word FROM text_lines) GROUP BY word
-"""
-
-
 def word_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words on which the sorted and the delimited word count disagree, and by how much."""
     return words.reconcile_tokenizers(load_table(spark, data_dir, "text_lines"))
@@ -91,7 +82,7 @@ VOCABULARY_SIZE_SQL = f"""
 
 def text_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: its first line, its size in lines and words, and its commonest word."""
-    return words.profile_files(load_table(spark, data_dir, "text_lines"))
+    return words.profile_files(read_ordered_lines(spark, table_path(data_dir, "text_lines")))
 
 
 FILE_PROFILES_SQL = f"""

@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 
 class Field(NamedTuple):
-    """A column: its name in tables, its SQL type and its header in CSV files."""
+    """A column: its name in tables, its SQL type and its header in CSV files.
+
+    A record of a feed is malformed if it lacks a ``required`` value.
+    """
 
     name: str
     type: str
     header: str
+    required: bool = False
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns of a table that is also delivered as CSV."""
+    """The columns of a table that is also delivered as CSV.
+
+    The files of a ``multi_line`` table have free text, in which quotes may enclose line breaks.
+    """
 
     fields: tuple[Field, ...]
+    multi_line: bool = False
 
     @property
     def names(self) -> list[str]:
@@ -34,7 +42,7 @@ class Layout:
 
     def only(self, *names: str) -> Layout:
         """The layout of the named columns alone."""
-        return Layout(tuple(field for field in self.fields if field.name in names))
+        return replace(self, fields=tuple(field for field in self.fields if field.name in names))
 
 
 RATINGS = Layout(
@@ -51,7 +59,8 @@ MOVIES = Layout(
         Field("movie_id", "bigint", "movieId"),
         Field("title", "string", "title"),
         Field("genres", "string", "genres"),
-    )
+    ),
+    multi_line=True,
 )
 
 PASSENGERS = Layout(
@@ -68,11 +77,25 @@ PASSENGERS = Layout(
         Field("fare", "double", "Fare"),
         Field("cabin", "string", "Cabin"),
         Field("embarked", "string", "Embarked"),
+    ),
+    multi_line=True,
+)
+
+FEED_LINES = Layout(
+    (
+        Field("line_id", "bigint", "line_id"),
+        Field("received_at", "timestamp", "received_at", required=True),
+        Field("line", "string", "line"),
     )
 )
 
-FEED_LINES_SCHEMA = "line_id bigint, received_at timestamp, line string"
-TRANSACTIONS_SCHEMA = (
-    "txn_id bigint, user_id bigint, txn_time timestamp, received_at timestamp, "
-    "kind string, amount_cents bigint"
+TRANSACTIONS = Layout(
+    (
+        Field("txn_id", "bigint", "txn_id", required=True),
+        Field("user_id", "bigint", "user_id"),
+        Field("txn_time", "timestamp", "txn_time"),
+        Field("received_at", "timestamp", "received_at", required=True),
+        Field("kind", "string", "kind"),
+        Field("amount_cents", "bigint", "amount_cents"),
+    )
 )

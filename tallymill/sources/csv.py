@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.schemas import Layout
-from tallymill.sources.folders import require_only_output
+from tallymill.sources.folders import ALL_FILES, require_only_output
 
 QUOTE = '"'
+# Headers are checked, and so is every record's number of fields, which pruning would hide.
+STRICT = {"escape": QUOTE, "enforceSchema": False, "columnPruning": False}
 
 
 def read_csv(
@@ -25,13 +27,25 @@ def read_csv(
     )
 
 
+def read_texts(
+    spark: SparkSession, path: str, header: bool = True, sep: str = ",", multi_line: bool = False
+) -> DataFrame:
+    """Read all fields of the CSV files at or below ``path`` as text; empty ones as null.
+
+    Files whose headers disagree, and records with too few or too many fields, fail the read rather
+    than mixing up columns. With ``multi_line``, quotes may enclose line breaks, at the price that
+    a file is read by one task.
+    """
+    reader = spark.read.options(**STRICT, **ALL_FILES)
+    return reader.csv(path, header=header, sep=sep, multiLine=multi_line, mode="FAILFAST")
+
+
 def read_csv_by_header(spark: SparkSession, path: str, layout: Layout, sep: str = ",") -> DataFrame:
     """Read the columns of ``layout`` wherever the header puts them, in one pass.
 
-    A value that does not fit its type becomes null. Files whose headers disagree fail the read
-    rather than mixing up columns.
+    Records are checked as by ``read_texts``. A value that does not fit its type becomes null.
     """
-    texts = spark.read.csv(path, header=True, sep=sep, escape=QUOTE, enforceSchema=False)
+    texts = read_texts(spark, path, sep=sep, multi_line=layout.multi_line)
     return texts.select(
         *(F.col(field.header).try_cast(field.type).alias(field.name) for field in layout.fields)
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.sources.folders import require_new_folder
+from tallymill.sources.folders import ALL_FILES, require_new_folder
 from tallymill.sources.tables import is_parquet
 from tallymill.workspace import cut_lineage
 
@@ -20,10 +20,10 @@ def source_file_name() -> Column:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text file, or every file of a folder, as ``file_name`` and ``line``."""
+    """Read a text file, or every file in and below a folder, as ``file_name`` and ``line``."""
     if is_parquet(path):
         return spark.read.parquet(path).select("file_name", "line")
-    return named_lines(spark.read.text(path))
+    return named_lines(spark.read.text(path, **ALL_FILES))
 
 
 def named_lines(text_source: DataFrame) -> DataFrame:
@@ -31,18 +31,39 @@ def named_lines(text_source: DataFrame) -> DataFrame:
     return text_source.select(source_file_name().alias("file_name"), F.col("value").alias("line"))
 
 
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_lines``, with a ``position`` that sorts each file's lines. It takes one scan."""
+    if is_parquet(path):
+        return read_numbered_lines(spark, path).withColumnRenamed("line_no", "position")
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    return spark.read.text(path, **ALL_FILES).select(
+        source_file_name().alias("file_name"),
+        position.alias("position"),
+        F.col("value").alias("line"),
+    )
+
+
+def read_first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` and ``line`` of each file's first line."""
+    lines = read_ordered_lines(spark, path)
+    if is_parquet(path):
+        return lines.where(F.col("position") == 1).drop("position")
+    return lines.groupBy("file_name").agg(F.min_by("line", "position").alias("line"))
+
+
 def read_numbered_lines(spark: SparkSession, path: str, across_files: bool = False) -> DataFrame:
     """Like ``read_lines``, with each line's position in its file as ``line_no``, from 1.
 
     With ``across_files`` the numbers run on through a folder's text files in name order.
 
     Lines are numbered within the split that a task reads, and then shifted by the line counts of
-    the earlier splits. The only window is over those counts, one row per split.
+    the earlier splits. The only window is over those counts, one row per split. The lines are
+    copied to the workspace for this, so prefer ``read_ordered_lines`` where their order is enough.
     """
     if is_parquet(path) and not across_files:
         return spark.read.parquet(path).select("file_name", "line_no", "line")
     lines = cut_lineage(
-        spark.read.text(path).select(
+        spark.read.text(path, **ALL_FILES).select(
             F.col("_metadata.file_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             source_file_name().alias("file_name"),

@@ -5,11 +5,20 @@ from math import inf, nan
 
 import pytest
 
-from tallymill.jobs import account_cleanup, inspection, latest_ratings, loading, price_report
+from tallymill.jobs import (
+    account_cleanup,
+    import_csv,
+    inspection,
+    latest_ratings,
+    loading,
+    price_report,
+)
 from tallymill.schemas import PASSENGERS, RATINGS
 from tallymill.sources.csv import read_csv, read_csv_by_header, read_written_csv, write_csv
+from tallymill.sources.folders import Folder
 from tallymill.sources.tables import from_values, register_views, write_table
 from tallymill.sources.text import read_lines, read_numbered_lines, write_delimited
+from tallymill.workspace import shared_root
 from tests.comparison import assert_same_rows
 from tests.crashes import crash_before_commit
 
@@ -167,3 +176,46 @@ def test_the_clean_table_replaces_an_earlier_one(spark, small_dir, empty_dir, tm
     output = str(tmp_path / "clean")
     assert account_cleanup.run(spark, f"{small_dir}/account_holders.parquet", output).count() > 0
     assert account_cleanup.run(spark, f"{empty_dir}/account_holders.parquet", output).count() == 0
+
+
+def test_files_in_subfolders_count_as_they_do_in_a_stream(spark, tmp_path):
+    (tmp_path / "top.txt").write_text("above")
+    folder_of(tmp_path, nested=["below"])
+    lines = read_lines(spark, str(tmp_path))
+    assert_same_rows(lines, [("top.txt", "above"), ("nested.csv", "below")])
+
+
+def test_a_file_of_many_splits_is_profiled_without_a_copy(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    workspace = Folder(spark, shared_root(spark))
+    before = workspace.size()
+    folder = folder_of(tmp_path, falling=range(300, 0, -1))
+    [report] = inspection.profile_text(spark, folder, str(tmp_path / "report")).collect()
+    assert (report.first_line, report.n_lines, workspace.size()) == ("300", 300, before)
+
+
+@pytest.mark.parametrize("record", ["1,2", "1,2,3.0,4,5", '1,2,"3\n",4'])
+def test_a_record_with_a_wrong_number_of_fields_is_reported(spark, tmp_path, record):
+    folder = folder_of(tmp_path, ratings=[RATINGS_HEADER, record])
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        read_csv_by_header(spark, folder, RATINGS.only("user_id")).collect()
+
+
+def test_an_import_finds_one_type_per_column_across_files(spark, tmp_path):
+    header = "a.b|large|real|code|note|none"
+    folder = folder_of(
+        tmp_path,
+        one=[header, '1|1|1|7|" two\nlines ""é""\\"|', '|||||""'],
+        two=[f"{header}\r", "-02|2147483648|-Infinity|+7|x|\r", "3|3|2.5e1|7|x|\r"],
+    )
+    assert_same_rows(
+        import_csv.run(spark, folder, str(tmp_path / "table"), sep="|"),
+        [
+            (1, "a.b", "int", 3, 1, -2.0, 3.0, None),
+            (2, "large", "bigint", 3, 1, 1.0, 2147483648.0, None),
+            (3, "real", "double", 3, 1, 1.0, 25.0, None),
+            (4, "code", "string", 3, 1, None, None, 4),
+            (5, "note", "string", 3, 1, None, None, 18),
+            (6, "none", "string", 0, 4, None, None, None),
+        ],
+    )
