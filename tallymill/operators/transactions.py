@@ -36,12 +36,12 @@ def activity_per_holder(holders: DataFrame, deliveries: DataFrame) -> DataFrame:
     return report.fillna(0, ["n_transactions", "net_cents"])
 
 
-def roll_balances(transactions: DataFrame, balances: DataFrame) -> DataFrame:
-    """Bring open balances up to date with new transactions, taken in the order of arrival.
+def balance_changes(transactions: DataFrame) -> DataFrame:
+    """Per user, the balance that new transactions give on their own, in the order of arrival.
 
-    A closing transaction ends a user's balance, and the next transaction opens a new one. Only
-    what follows the user's last closing matters, so the result is a sum and needs no sort, however
-    many transactions one user has. Users whose balance is closed are left out.
+    A closing transaction ends a user's balance (``_restarted``), and the next transaction opens a
+    new one; without one, the balance is ``_removed``. Only what follows the last closing matters,
+    so the result is a sum and needs no sort, however many transactions one user has.
     """
     arrival = F.struct("received_at", "txn_id")
     closings = measured(
@@ -49,23 +49,26 @@ def roll_balances(transactions: DataFrame, balances: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.max(arrival).alias("last_closing"))
     )
-    since_closing = (
-        join_lookups(transactions, {"user_id": closings}, "left")
-        .where(F.col("last_closing").isNull() | (arrival > F.col("last_closing")))
-        .select(
-            "user_id",
-            F.lit(1).alias("n_transactions"),
-            F.coalesce("amount_cents", F.lit(0)).alias("balance_cents"),
-            F.col("received_at").alias("open_since"),
-        )
-    )
+    counts = F.col("last_closing").isNull() | (arrival > F.col("last_closing"))
     return (
-        balances.join(closings, "user_id", "left_anti")
-        .unionByName(since_closing)
+        join_lookups(transactions, {"user_id": closings}, "left")
         .groupBy("user_id")
         .agg(
-            F.sum("n_transactions").alias("n_transactions"),
-            F.sum("balance_cents").alias("balance_cents"),
-            F.min("open_since").alias("open_since"),
+            F.count_if(counts).alias("n_transactions"),
+            F.nvl(F.sum(F.when(counts, F.col("amount_cents"))), F.lit(0)).alias("balance_cents"),
+            F.min(F.when(counts, F.col("received_at"))).alias("open_since"),
+            F.every(~counts).alias("_removed"),
+            F.some(F.isnotnull("last_closing")).alias("_restarted"),
         )
     )
+
+
+def combine_balances(earlier: Column, later: Column) -> Column:
+    """One row of ``balance_changes`` for two that follow each other, all as structs."""
+    continued = (
+        later.withField("n_transactions", earlier["n_transactions"] + later["n_transactions"])
+        .withField("balance_cents", earlier["balance_cents"] + later["balance_cents"])
+        .withField("open_since", F.least(earlier["open_since"], later["open_since"]))
+        .withField("_restarted", earlier["_restarted"])
+    )
+    return F.when(later["_restarted"], later).otherwise(continued)

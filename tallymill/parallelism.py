@@ -28,12 +28,6 @@ def will_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def cluster_memory(spark: SparkSession) -> int:
-    """The bytes that the running executors together have for caching, about 60% of their heaps."""
-    executors = spark._jsc.sc().getExecutorMemoryStatus().values().toVector()
-    return sum(executors.apply(i)._1() for i in range(executors.size()))
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a modest input out to all cores before costly per-row work.
 

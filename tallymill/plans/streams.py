@@ -8,7 +8,10 @@ batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallymill.functions.words import raw_tokens
+from tallymill.operators.words import count_words
 from tallymill.plans.accounts import FIRST_DELIVERIES_SQL
 from tallymill.plans.files import PRODUCT_PRICES_SQL
 from tallymill.plans.words import RAW_TOKEN_SQL
@@ -42,6 +45,20 @@ FEED_WORD_COUNTS_SQL = f"""
 """
 
 
+def raw_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the running count: each raw token's streamed total beside a recount in one batch."""
+    recounted = count_words(load_table(spark, data_dir, "stream_lines"), raw_tokens)
+    streamed = stream_word_count_job(spark, data_dir).toDF("word", "n_streamed")
+    both = recounted.toDF("word", "n_batch").join(streamed, "word", "full").fillna(0)
+    return both.withColumn("difference", F.col("n_streamed") - F.col("n_batch"))
+
+
+WORD_COUNT_AUDIT_SQL = f"""
+    SELECT word, n AS n_batch, n AS n_streamed, 0::BIGINT AS difference
+    FROM ({FEED_WORD_COUNTS_SQL})
+"""
+
+
 def stream_batch_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw tokens of each five seconds of the line feed, counted on their own."""
     job = words.IntervalWordCounts(spark, new_folder(spark, "interval-word-counts"))

@@ -7,13 +7,15 @@ from __future__ import annotations
 
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallymill.sources.csv import QUOTE
+from tallymill.schemas import Layout
+from tallymill.sources.csv import QUOTE, STRICT
+from tallymill.sources.folders import ALL_FILES
 from tallymill.sources.tables import is_parquet
-from tallymill.sources.text import named_lines
+from tallymill.sources.text import named_lines, source_file_name
 
 # By default Spark skips a file that was written over a week before the newest one it has seen.
 ANY_FILE_AGE = "36500d"
@@ -29,21 +31,68 @@ def stream_lines(spark: SparkSession, source: str, batch_bytes: int | None = Non
     if address.scheme == "socket":
         lines = spark.readStream.load(format="socket", host=address.hostname, port=address.port)
         return lines.select(F.lit(source).alias("file_name"), F.col("value").alias("line"))
+    reader = _arriving_files(spark, batch_bytes)
     if is_parquet(source):
-        return stream_table(spark, source, "file_name string, line string", batch_bytes)
-    return named_lines(_arriving_files(spark, batch_bytes).text(source))
+        return reader.schema("file_name string, line string").parquet(source)
+    return named_lines(reader.text(source))
 
 
 def stream_table(
-    spark: SparkSession, folder: str, schema: str, batch_bytes: int | None = None
+    spark: SparkSession,
+    folder: str,
+    layout: Layout,
+    batch_bytes: int | None = None,
+    skip_malformed: bool = False,
 ) -> DataFrame:
-    """A stream with a declared schema, from CSV files with headers or a ``*.parquet`` folder."""
-    reader = _arriving_files(spark, batch_bytes).schema(schema)
+    """A stream with a declared layout, from CSV files or a ``*.parquet`` folder.
+
+    A CSV file that does not start with the layout's header stops the stream. So does a malformed
+    record, unless ``skip_malformed`` says that ``stream_malformed`` takes care of those.
+    """
     if is_parquet(folder):
-        return reader.parquet(folder)
-    return reader.csv(folder, header=True, escape=QUOTE)
+        return _arriving_files(spark, batch_bytes).schema(layout.schema).parquet(folder)
+    is_good = F.isnull("problem")
+    if not skip_malformed:
+        report = F.concat_ws(": ", "file_name", "problem", "record")
+        is_good = F.isnull(F.assert_true(is_good, report))
+    return _checked_records(spark, folder, layout, batch_bytes).where(is_good).select(layout.names)
+
+
+def stream_malformed(
+    spark: SparkSession, folder: str, layout: Layout, batch_bytes: int | None = None
+) -> DataFrame:
+    """``file_name``, ``record`` and ``problem`` of the CSV records that do not fit ``layout``."""
+    records = _checked_records(spark, folder, layout, batch_bytes)
+    return records.where(F.isnotnull("problem")).drop(*layout.names)
+
+
+def _checked_records(
+    spark: SparkSession, folder: str, layout: Layout, batch_bytes: int | None
+) -> DataFrame:
+    reader = _arriving_files(spark, batch_bytes).options(**STRICT)
+    texts = reader.csv(
+        folder,
+        schema=", ".join(f"{header} string" for header in [*layout.headers, "_misshapen"]),
+        header=True,
+        multiLine=layout.multi_line,
+        columnNameOfCorruptRecord="_misshapen",
+    )
+    values: list[Column] = []
+    problems = [F.when(F.isnotnull("_misshapen"), "wrong number of fields")]
+    for field in layout.fields:
+        value = F.col(field.header).try_cast(field.type)
+        is_bad = value.isNull() & (F.isnotnull(field.header) | field.required)
+        problems.append(F.when(is_bad, f"bad {field.header}"))
+        values.append(value.alias(field.name))
+    record = F.coalesce("_misshapen", F.to_csv(F.struct(*layout.headers), {"escape": QUOTE}))
+    return texts.select(
+        source_file_name().alias("file_name"),
+        record.alias("record"),
+        F.coalesce(*problems).alias("problem"),
+        *values,
+    )
 
 
 def _arriving_files(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    reader = spark.readStream.options(**ALL_FILES, maxFileAge=ANY_FILE_AGE)
     return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)

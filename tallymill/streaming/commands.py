@@ -3,29 +3,39 @@
 ``source`` is the folder that files arrive in (see ``tallymill.sources.streams``), and ``folder``
 holds the job's checkpoint and results. A batch runs at each interval ``every``. With
 ``every="once"`` the job processes what has arrived and ends, which suits a scheduler.
+Malformed records of CSV files are kept in ``folder/quarantine/records``.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import SparkSession
 
 from tallymill.jobs.recommender import read_movies
 from tallymill.jobs.survival import TO_LEARN_FROM
 from tallymill.schemas import RATINGS
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import is_parquet, read_table
 from tallymill.sources.text import read_lines
 from tallymill.streaming import transactions, words
-from tallymill.streaming.job import BATCH_INTERVAL, StreamJob
+from tallymill.streaming.job import BATCH_INTERVAL, Quarantine, StreamJob
 from tallymill.streaming.passengers import PassengerScoring
 from tallymill.streaming.ratings import ErrorMonitor, MovieSummaries
 from tallymill.streaming.sales import ProductTotals
 
 
 def _run(job: StreamJob, source: str, every: str) -> None:
+    reads_csv = job.input_layout is not None and not is_parquet(source)
+    jobs = [Quarantine(job), job] if reads_csv else [job]
     if every == "once":
-        job.catch_up(job.open(source))
-    else:
-        job.start(job.open(source), every).awaitTermination()
+        for each in jobs:
+            each.catch_up(each.open(source, skip_malformed=True))
+        return
+    job.spark.streams.resetTerminated()
+    with ExitStack() as running:
+        for each in jobs:
+            running.callback(each.start(each.open(source, skip_malformed=True), every).stop)
+        job.spark.streams.awaitAnyTermination()
 
 
 def count_words(spark: SparkSession, source: str, folder: str, every: str = BATCH_INTERVAL) -> None:

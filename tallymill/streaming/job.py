@@ -7,9 +7,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallymill.schemas import Layout
 from tallymill.session import STATE_ON_DISK, default_settings
+from tallymill.sources.folders import Folder
 from tallymill.sources.stored import SnapshotTable
-from tallymill.sources.streams import stream_lines, stream_table
+from tallymill.sources.streams import stream_lines, stream_malformed, stream_table
 from tallymill.workspace import temporary_folders
 
 BATCH_INTERVAL = "5 seconds"
@@ -22,7 +24,7 @@ class StreamJob(ABC):
     State never expires, so it is kept in RocksDB unless the session names another state store.
     """
 
-    input_schema: str | None = None
+    input_layout: Layout | None = None
     """The declared columns of the input; ``None`` for lines of text."""
 
     batch_bytes: int | None = 64 << 30
@@ -35,23 +37,22 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def open(self, source: str) -> DataFrame:
-        """Open a folder of arriving files as the kind of stream that this job takes."""
-        if self.input_schema is None:
+    def open(self, source: str, skip_malformed: bool = False) -> DataFrame:
+        """Open a folder of arriving files as the kind of stream that this job takes.
+
+        A malformed CSV record stops the stream, unless it is skipped for a ``Quarantine`` to keep.
+        """
+        if self.input_layout is None:
             return stream_lines(self.spark, source, self.batch_bytes)
-        return stream_table(self.spark, source, self.input_schema, self.batch_bytes)
+        return stream_table(self.spark, source, self.input_layout, self.batch_bytes, skip_malformed)
 
     def start(self, stream: DataFrame, every: str = BATCH_INTERVAL) -> StreamingQuery:
         """Run a batch at each interval in the background, until the query is stopped."""
         return self._started(self._writer(stream).trigger(processingTime=every))
 
-    def catch_up(self, stream: DataFrame, state_is_small: bool = False) -> None:
-        """Process all that has arrived so far, and stop.
-
-        With ``state_is_small``, a first run keeps the state in memory, in one partition per core.
-        """
-        writer = self._writer(stream).trigger(availableNow=True)
-        self._started(writer, state_is_small).awaitTermination()
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process all that has arrived so far, and stop."""
+        self._started(self._writer(stream).trigger(availableNow=True)).awaitTermination()
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -61,12 +62,31 @@ class StreamJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's query and sink."""
 
-    def _started(self, writer: DataStreamWriter, state_is_small: bool = False) -> StreamingQuery:
-        per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with default_settings(self.spark, per_core if state_is_small else STATE_ON_DISK):
+    def _started(self, writer: DataStreamWriter) -> StreamingQuery:
+        with default_settings(self.spark, STATE_ON_DISK):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
 
+class Quarantine(StreamJob):
+    """Keep the malformed records of another job's CSV input, under that job's folder."""
+
+    def __init__(self, job: StreamJob) -> None:
+        super().__init__(job.spark, f"{job.folder}/quarantine")
+        self.input_layout = job.input_layout
+        self._records = Folder(self.spark, f"{self.folder}/records")
+        self._records.create()
+
+    def open(self, source: str, skip_malformed: bool = False) -> DataFrame:
+        return stream_malformed(self.spark, source, self.input_layout, self.batch_bytes)
+
+    def result(self) -> DataFrame:
+        schema = "file_name string, record string, problem string"
+        return self.spark.read.schema(schema).parquet(self._records.path)
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.format("parquet").option("path", self._records.path)
+
+
 class TableStreamJob(StreamJob):
     """A job that publishes batch ``n`` as version ``n + 1`` of a stored table.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.models import survival
-from tallymill.models.classifier import Classifier
+from tallymill.models.classifier import Classifier, classifier_table
 from tallymill.schemas import PASSENGERS
 from tallymill.sources.folders import Folder
 from tallymill.streaming.job import StreamJob
@@ -22,18 +22,17 @@ class PassengerScoring(StreamJob):
     Spark's file sink logs the files of each finished batch, so a repeated batch is not seen twice.
     """
 
-    input_schema = PASSENGERS.schema
+    input_layout = PASSENGERS
 
     def __init__(self, spark: SparkSession, folder: str, train: DataFrame) -> None:
         """Fit the classifier on ``train``, unless an earlier run has left one in ``folder``."""
         super().__init__(spark, folder)
         self._output = Folder(spark, f"{folder}/output")
         self._output.create()
-        try:
-            self.classifier = Classifier.load(spark, f"{folder}/model")
-        except FileNotFoundError:
-            self.classifier = survival.fit(train)
-            self.classifier.save(spark, f"{folder}/model")
+        model = f"{folder}/model"
+        if classifier_table(spark, model).version() < 0:
+            survival.fit(train).save(spark, model)
+        self.classifier = Classifier.load(spark, model)
 
     def result(self) -> DataFrame:
         return self._written("scored").select(survival.KEY, survival.FORMULA.label)

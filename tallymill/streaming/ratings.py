@@ -22,7 +22,7 @@ class MovieSummaries(TableStreamJob):
     counts once. Everything else is merged into the stored summary batch by batch.
     """
 
-    input_schema = RATINGS.schema
+    input_layout = RATINGS
 
     def __init__(self, spark: SparkSession, folder: str, movies: DataFrame) -> None:
         super().__init__(spark, folder)
@@ -74,8 +74,8 @@ class ErrorMonitor(TableStreamJob):
         return good_ratings(stream)
 
     def publish(self, batch: DataFrame, version: int) -> None:
-        totals = self.model.predict(batch).groupBy("file_name").agg(*error_totals())
-        self.table.merge(totals, version)
+        scored = self.model.restricted_to(batch).predict(batch)
+        self.table.merge(scored.groupBy("file_name").agg(*error_totals()), version)
 
     def result(self) -> DataFrame:
         return with_error_rates(self.table.read()).select(

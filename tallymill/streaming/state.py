@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallymill.sources.stored import KeyedTable, newest
+from tallymill.operators.joins import key_filter
+from tallymill.sources.stored import KeyedTable, in_order, newest
 from tallymill.streaming.job import TableStreamJob
-from tallymill.workspace import cached
+from tallymill.workspace import cached, store
 
 Rule = Callable[[DataFrame, DataFrame], DataFrame]
 """(new values, old states of their keys) -> new states. A key left out loses its state."""
@@ -24,6 +26,18 @@ Update = Callable[[list[Record], Record | None], Record | None]
 """(some new values of a key, its state or ``None``) -> its new state, or ``None`` to remove it."""
 
 
+class MergeableRule(NamedTuple):
+    """A rule in two halves, which lets a batch be published without reading any state.
+
+    ``summarise`` reduces new values to one row per key: the state that they give on their own,
+    ``_restarted`` if they ended the earlier state, and ``_removed`` if they leave none. ``combine``
+    gives such a row, as a struct, for an earlier and a later one. It must be associative.
+    """
+
+    summarise: Callable[[DataFrame], DataFrame]
+    combine: Callable[[Column, Column], Column]
+
+
 class KeyedState(TableStreamJob):
     """Apply ``rule`` to each batch and publish the states. Rows with a null key are left out.
 
@@ -34,22 +48,34 @@ class KeyedState(TableStreamJob):
     batch_bytes = None
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: str, state_schema: str, rule: Rule
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: str,
+        state_schema: str,
+        rule: Rule | MergeableRule,
     ) -> None:
         super().__init__(spark, folder)
-        schema = f"{state_schema}, _removed boolean"
-        self.table = KeyedTable(spark, f"{folder}/states", schema, [key], newest, "_removed")
+        schema, fold = f"{state_schema}, _removed boolean", newest
+        if isinstance(rule, MergeableRule):
+            schema += ", _restarted boolean"
+            fold = in_order(StructType.fromDDL(schema).names, rule.combine)
+        self.table = KeyedTable(spark, f"{folder}/states", schema, [key], fold, "_removed")
         self._key = key
         self._rule = rule
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("_removed")
+        return self.table.read().drop("_removed", "_restarted")
 
     def publish(self, batch: DataFrame, version: int) -> None:
-        with cached(batch.where(F.isnotnull(self._key))) as values:
+        values = batch.where(F.isnotnull(self._key))
+        if isinstance(self._rule, MergeableRule):
+            self.table.merge(self._rule.summarise(store(values, "batch")), version)
+            return
+        with cached(values):
             touched = values.select(self._key).distinct()
-            states = self._rule(values, self.result().join(touched, self._key, "left_semi"))
-            kept = states.withColumn("_removed", F.lit(False))
+            old = self.table.read_some(key_filter(touched)).drop("_removed")
+            kept = self._rule(values, old).withColumn("_removed", F.lit(False))
             changes = touched.join(kept, self._key, "left").fillna({"_removed": True})
             self.table.merge(changes, version)
 

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.sketches import estimate_distinct
-from tallymill.operators.transactions import earliest_values, roll_balances
-from tallymill.schemas import TRANSACTIONS_SCHEMA
+from tallymill.operators.transactions import balance_changes, combine_balances, earliest_values
+from tallymill.schemas import TRANSACTIONS
 from tallymill.sources.stored import KeyedTable, greatest_row, newest
 from tallymill.streaming.job import TableStreamJob
-from tallymill.streaming.state import KeyedState, Rule
+from tallymill.streaming.state import KeyedState, MergeableRule, Rule
 
 BALANCES_SCHEMA = (
     "user_id bigint, n_transactions bigint, balance_cents bigint, open_since timestamp"
 )
+BALANCE_RULE = MergeableRule(balance_changes, combine_balances)
 
 
 class DistinctTransactions(TableStreamJob):
@@ -27,7 +28,7 @@ class DistinctTransactions(TableStreamJob):
     state is partitioned by pair, which spreads a busy user over all tasks.
     """
 
-    input_schema = TRANSACTIONS_SCHEMA
+    input_layout = TRANSACTIONS
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -44,7 +45,7 @@ class DistinctTransactions(TableStreamJob):
 class EstimatedTransactions(TableStreamJob):
     """Per user: all deliveries, and an estimate of distinct transactions from a bounded sketch."""
 
-    input_schema = TRANSACTIONS_SCHEMA
+    input_layout = TRANSACTIONS
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -69,12 +70,12 @@ class EstimatedTransactions(TableStreamJob):
 class LastTransactions(TableStreamJob):
     """Each user's latest transaction: by booking time with null lowest, then id, then arrival."""
 
-    input_schema = TRANSACTIONS_SCHEMA
+    input_layout = TRANSACTIONS
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         latest = greatest_row("txn_time", "txn_id", "received_at", "kind", "amount_cents")
-        self.table = KeyedTable(spark, f"{folder}/latest", TRANSACTIONS_SCHEMA, ["user_id"], latest)
+        self.table = KeyedTable(spark, f"{folder}/latest", TRANSACTIONS.schema, ["user_id"], latest)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return _with_user(stream)
@@ -93,9 +94,11 @@ class OpenBalances(KeyedState):
     its earliest delivery.
     """
 
-    input_schema = TRANSACTIONS_SCHEMA
+    input_layout = TRANSACTIONS
 
-    def __init__(self, spark: SparkSession, folder: str, rule: Rule = roll_balances) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, rule: Rule | MergeableRule = BALANCE_RULE
+    ) -> None:
         super().__init__(spark, folder, "user_id", BALANCES_SCHEMA, rule)
 
     def transform(self, stream: DataFrame) -> DataFrame:

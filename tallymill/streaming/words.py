@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.words import letter_words, raw_tokens
+from tallymill.operators.joins import key_filter
 from tallymill.operators.ranking import top_k
 from tallymill.operators.words import count_words, explode_words
-from tallymill.schemas import FEED_LINES_SCHEMA
+from tallymill.schemas import FEED_LINES
 from tallymill.sources.stored import KeyedTable, SnapshotTable
 from tallymill.streaming.job import BATCH_INTERVAL, TableStreamJob
+from tallymill.workspace import cached
 
 
 class RunningWordCount(TableStreamJob):
@@ -24,7 +26,7 @@ class RunningWordCount(TableStreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, n_shown: int = 10) -> None:
         super().__init__(spark, folder)
-        self.table = SnapshotTable(spark, f"{folder}/totals", "word string, n bigint")
+        self.table = SnapshotTable(spark, f"{folder}/totals", "word string, n bigint", keep=3)
         self._n_shown = n_shown
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ class BackfilledWordCount(TableStreamJob):
 class IntervalWordCounts(TableStreamJob):
     """Raw tokens per interval of ``received_at``. A late line is added to its own interval."""
 
-    input_schema = FEED_LINES_SCHEMA
+    input_layout = FEED_LINES
 
     def __init__(self, spark: SparkSession, folder: str, interval: str = BATCH_INTERVAL) -> None:
         super().__init__(spark, folder)
@@ -90,11 +92,11 @@ class IntervalWordCounts(TableStreamJob):
 class WordHistory(TableStreamJob):
     """Each raw token's running total at every interval in which it occurs.
 
-    Batches must come in the order of ``received_at``; within a batch any order will do. An
-    interval that goes on in the next batch has its rows updated.
+    An interval that goes on in the next batch has its rows updated. A batch that reaches back
+    before the latest stored interval costs more: the later rows of its words are corrected too.
     """
 
-    input_schema = FEED_LINES_SCHEMA
+    input_layout = FEED_LINES
     output_mode = "update"
     batch_bytes = None
 
@@ -113,17 +115,33 @@ class WordHistory(TableStreamJob):
 
     def publish(self, batch: DataFrame, version: int) -> None:
         # A running total is the total at the end minus the occurrences in later intervals. The
-        # window sees one row per word and interval of the batch, however common the word is.
+        # window sees one row per word and interval, however common the word is.
         is_total, n = F.isnull("interval_start"), F.col("n")
         from_the_end = Window.partitionBy("word").orderBy(F.desc_nulls_first("interval_start"))
         later = from_the_end.rowsBetween(Window.unboundedPreceding, -1)
-        history = (
-            batch.groupBy("interval_start", "word")
-            .agg(F.sum(F.when(is_total, n).otherwise(-n)).alias("step"))
-            .withColumn("running_n", F.sum("step").over(later))
-            .where(~is_total)
+        with cached(_added_up(batch)) as counts:
+            history = (
+                self._with_overtaken(counts)
+                .withColumn("running_n", F.sum(F.when(is_total, n).otherwise(-n)).over(later))
+                .where(~is_total)
+            )
+            self.table.merge(history, version)
+
+    def _with_overtaken(self, counts: DataFrame) -> DataFrame:
+        """If the batch has late lines, add the counts behind the stored rows of its words."""
+        earliest = counts.agg(F.min(F.unix_micros("interval_start"))).first()[0]
+        is_later = F.col("interval_start") > F.timestamp_micros(F.lit(earliest).cast("long"))
+        if self.table.read().where(is_later).isEmpty():
+            return counts
+        before = F.lag("running_n", 1, 0).over(Window.partitionBy("word").orderBy("interval_start"))
+        stored = self.table.read_some(key_filter(counts.select("word"))).select(
+            "interval_start", "word", (F.col("running_n") - before).alias("n")
         )
-        self.table.merge(history, version)
+        return _added_up(counts.union(stored))
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("interval_start", "word").agg(F.sum("n").alias("n"))
 
 
 def _with_interval(lines: DataFrame, interval: str) -> DataFrame:

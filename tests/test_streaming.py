@@ -13,16 +13,19 @@ from tallymill.plans.ratings import USABLE_RATINGS_SQL
 from tallymill.sources.folders import Folder
 from tallymill.sources.streams import stream_lines
 from tallymill.sources.tables import from_values, load_table
-from tallymill.streaming import transactions, words
+from tallymill.streaming import commands, transactions, words
+from tallymill.streaming.job import Quarantine
 from tallymill.streaming.passengers import PassengerScoring
 from tallymill.streaming.ratings import ErrorMonitor, MovieSummaries
 from tallymill.streaming.replay import in_any_order, in_time_order, replay
+from tallymill.streaming.sales import ProductTotals
 from tallymill.streaming.state import KeyedState, rule_per_key
 from tallymill.workspace import shared_root
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.crashes import crash_after_commit, crash_before_commit
 
 either_crash = pytest.mark.parametrize("crash", [crash_before_commit, crash_after_commit])
+TRANSACTIONS_HEADER = "txn_id,user_id,txn_time,received_at,kind,amount_cents"
 
 
 class Inbox:
@@ -80,17 +83,12 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, inbox, folder
     assert job.table.version() == 2
 
 
-@pytest.mark.parametrize("fits", [True, False])
-def test_a_replay_keeps_its_state_in_memory_only_if_it_fits(
-    spark, odd_dir, tmp_path, monkeypatch, fits
-):
-    if not fits:
-        monkeypatch.setattr("tallymill.streaming.replay.cluster_memory", lambda _: 0)
+def test_a_replay_keeps_its_state_on_disk_like_any_run(spark, odd_dir, tmp_path):
     job = words.RunningWordCount(spark, str(tmp_path))
     feed = load_table(spark, odd_dir, "stream_lines")
     totals = replay(job, feed, in_any_order("line_id", n_deliveries=2))
     assert_matches_sql(totals, streams.FEED_WORD_COUNTS_SQL, odd_dir)
-    assert any(tmp_path.rglob("*.changelog")) != fits
+    assert any(tmp_path.rglob("*.changelog"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
@@ -257,3 +255,90 @@ def test_a_restarted_monitor_keeps_its_model(spark, small_dir, inbox, folder):
     ErrorMonitor(spark, folder, ratings.limit(0))
     report = inbox.feed(ErrorMonitor(spark, folder, ratings), f"{user},{movie},3.0,1", "broken")
     assert_same_rows(report, [("0.txt", 1, 0, 0, None)])
+
+
+@pytest.mark.parametrize(
+    ("lines", "complaint"),
+    [
+        (["user_id,txn_id,txn_time,received_at,kind,amount_cents"], "header does not conform"),
+        ([f"100,7,,{at(0)},card,5"], "header does not conform"),
+        ([TRANSACTIONS_HEADER, f"oops,7,,{at(0)},card,5"], "0.txt: bad txn_id"),
+    ],
+    ids=["reordered header", "no header", "bad value"],
+)
+def test_a_csv_file_that_does_not_fit_stops_the_stream(spark, inbox, folder, lines, complaint):
+    # The broken transactions are made up for the test.
+    job = transactions.LastTransactions(spark, folder)
+    with pytest.raises(Exception) as failure:
+        inbox.feed(job, *lines, f"101,7,,{at(1)},card,5")
+    assert complaint in f"{failure.value} {failure.value._stackTrace}"
+    assert job.result().collect() == []
+
+
+def test_a_command_keeps_malformed_records_in_a_quarantine(spark, inbox, folder):
+    # The broken transactions are made up for the test.
+    malformed = {
+        f"oops,7,,{at(0)},card,5": "bad txn_id",
+        "2,7,,yesterday,card,5": "bad received_at",
+        "3,7,,,card,5": "bad received_at",
+        f"4,7,,{at(0)}": "wrong number of fields",
+        f"5,7,,{at(0)},card,5,5": "wrong number of fields",
+    }
+    inbox.add(TRANSACTIONS_HEADER, f"1,7,,{at(0)},,", *malformed)
+    commands.count_transactions(spark, str(inbox.path), folder, every="once")
+    job = transactions.DistinctTransactions(spark, folder)
+    assert_same_rows(job.result(), [(7, 1)])
+    assert_same_rows(Quarantine(job).result(), [("0.txt", *each) for each in malformed.items()])
+
+
+def test_a_late_line_corrects_the_later_history_of_its_word(spark, inbox, folder):
+    header, job = "line_id,received_at,line", words.WordHistory(spark, folder)
+    inbox.feed(job, header, f"1,{at(0)},a b", f"2,{at(10)},a b")
+    history = inbox.feed(job, header, f"3,{at(1)},a", f"4,{at(5)},a", f"5,{at(15)},a")
+    assert_same_rows(
+        history.selectExpr("word", "second(interval_start)", "running_n"),
+        [("a", 0, 2), ("a", 5, 3), ("a", 10, 4), ("a", 15, 5), ("b", 0, 1), ("b", 10, 2)],
+    )
+
+
+def summaries_of_one_movie(spark, folder):
+    return MovieSummaries(spark, folder, spark.sql("SELECT 1L AS movie_id, 'Only' AS title"))
+
+
+# Each job with a header, three deliveries of one made-up record, and what it must publish.
+BOOKINGS = [f"{txn},7,,{at(t)},card,{txn}" for t, txn in enumerate([1, 2, 1])]
+CRASHED_JOBS = {
+    "distinct": (transactions.DistinctTransactions, TRANSACTIONS_HEADER, BOOKINGS, (7, 2)),
+    "last": (transactions.LastTransactions, TRANSACTIONS_HEADER, BOOKINGS, (7, 2, None, "card", 2)),
+    "movies": (
+        summaries_of_one_movie,
+        "userId,movieId,rating,timestamp",
+        ["7,1,2.0,", "8,1,5.0,", "8,1,1.0,"],
+        (1, "Only", 3, 5.0, 1.0, 2),
+    ),
+    "products": (
+        ProductTotals,
+        "transId, productid, price",
+        ["t1, Milk, 1$", "t2, Milk, 2$", "t3, Milk, 6$"],
+        ("Milk", 3, 9, 3.0),
+    ),
+}
+
+
+@pytest.mark.parametrize("name", CRASHED_JOBS)
+def test_a_batch_counts_once_after_crashes_around_its_commit(spark, inbox, folder, name):
+    job, header, (first, crashing, last), expected = CRASHED_JOBS[name]
+    inbox.feed(job(spark, folder), header, first)
+    with crash_before_commit():
+        inbox.feed(job(spark, folder), header, crashing)
+    with crash_after_commit():
+        inbox.feed(job(spark, folder))
+    assert_same_rows(inbox.feed(job(spark, folder), header, last), [expected])
+
+
+def test_balances_are_the_same_when_each_batch_is_stored_on_its_own(spark, odd_dir, folder):
+    feed = load_table(spark, odd_dir, "bank_transactions")
+    job = transactions.OpenBalances(spark, folder)
+    job.table._due_for_rewrite = lambda parts: parts[1:] if len(parts) == 3 else []
+    result = replay(job, feed, in_time_order(feed, "received_at", n_deliveries=5))
+    assert_matches_sql(result, streams.OPEN_BALANCES_SQL, odd_dir)
