@@ -10,6 +10,7 @@ from tallymill.models.cross_validation import N_FOLDS
 from tallymill.schemas import PASSENGERS
 from tallymill.sources.csv import read_csv, write_csv
 from tallymill.sources.tables import read_table, write_table
+from tallymill.workspace import store
 
 TO_SCORE = PASSENGERS.only(survival.KEY, "age", *survival.FORMULA.terms)
 TO_LEARN_FROM = PASSENGERS.only(*TO_SCORE.names, survival.FORMULA.label)
@@ -30,11 +31,23 @@ def run(
     outcome.
     """
     folds = survival.cross_validation(read_table(spark, train_path, TO_LEARN_FROM), n_folds)
-    scored = folds.best_classifier().score(read_table(spark, test_path, TO_SCORE))
+    classifier = folds.best_classifier()
+    print(f"Strength {classifier.strength:g} has the best mean area under ROC in {n_folds} folds")
+    scored = classifier.score(read_table(spark, test_path, TO_SCORE))
     predictions = scored.select(survival.KEY, "prediction").toDF(*PREDICTIONS.headers)
     write_csv(predictions, output_path, single_file=single_file)
 
 
+def review(spark: SparkSession, train_path: str) -> DataFrame:
+    """Show the first training passengers with their gaps filled, and describe every column."""
+    passengers = read_table(spark, train_path, PASSENGERS)
+    fills = survival.learn_fills(passengers)
+    survival.filled(passengers, fills).show(20)
+    report = store(survival.describe_filled(passengers, fills), "training-report")
+    report.show()
+    return report
+
+
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """The output of ``run`` as ``passenger_id`` and ``survived``."""
     return read_csv(spark, path, schema=PREDICTIONS.schema)

@@ -3,31 +3,24 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.models.formula import (
-    Encoding,
-    Formula,
-    count_categories,
-    fetch_in_slot_order,
-    weighted_sum,
-)
+from tallymill.functions.columns import all_true, total
+from tallymill.models.formula import Encoding, Formula, count_categories, look_up, slot_order
 from tallymill.models.imputation import Fill, apply_fills
+from tallymill.models.logistic import NO_FOLD, Fits, fit_together
 from tallymill.sources.stored import SnapshotTable
-from tallymill.workspace import cut_lineage
+from tallymill.workspace import store
 
 DEFAULT_STRENGTH = 0.01
 MAX_ITERATIONS = 10
-NO_FOLD = -1
-# With a single label the best intercept is infinite. This one gives the same probabilities.
-LARGEST_INTERCEPT = 40.0
 
 
 def probability(margin: Column) -> Column:
@@ -41,52 +34,68 @@ def predicted_label() -> Column:
 
 
 def classifier_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """The stored form of a classifier: one JSON document per version."""
-    return SnapshotTable(spark, path, "document string")
+    """The stored form of a classifier: its categories, and one JSON document with all else."""
+    schema = "feature string, category string, has_slot boolean, weight double, document string"
+    return SnapshotTable(spark, path, schema)
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """All that scoring needs: fill values, categories and coefficients on the original scale."""
+    """All that scoring needs: fill values, categories and coefficients on the original scale.
 
+    ``weights`` are those of the numeric terms. ``categories`` is a table of ``feature``,
+    ``category``, ``has_slot`` and ``weight``, which is 0 without a slot.
+    """
+
+    formula: Formula
     fills: Sequence[Fill]
-    encoding: Encoding
+    strength: float
     intercept: float
     weights: Mapping[str, float]
+    categories: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
         """Read the classifier that was last saved at ``path``."""
-        row = classifier_table(spark, path).read().first()
+        rows = classifier_table(spark, path).read()
+        row = rows.where(F.isnotnull("document")).first()
         if row is None:
             raise FileNotFoundError(f"no classifier is stored at {path}")
-        saved = json.loads(row.document)
-        formula = Formula(**saved["encoding"]["formula"])
-        encoding = Encoding(formula, saved["encoding"]["categories"])
-        fills = [Fill(*fill) for fill in saved["fills"]]
-        return cls(fills, encoding, saved["intercept"], saved["weights"])
+        formula, fills, *numbers = json.loads(row.document)
+        categories = rows.where(F.isnull("document")).drop("document")
+        return cls(Formula(**formula), [Fill(*fill) for fill in fills], *numbers, categories)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the classifier as the next version at ``path``."""
-        document = F.lit(json.dumps(asdict(self))).alias("document")
-        classifier_table(spark, path).replace(spark.range(1, numPartitions=1).select(document))
+        saved = [asdict(self.formula), self.fills, self.strength, self.intercept, self.weights]
+        document = _one_row(spark, F.lit(json.dumps(saved)).alias("document"))
+        rows = self.categories.unionByName(document, allowMissingColumns=True)
+        classifier_table(spark, path).replace(rows)
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
-        """One ``coefficient`` per ``term``: the intercept and each slot."""
-        terms = _literal_map({"intercept": self.intercept, **self.weights})
-        return spark.range(1, numPartitions=1).select(F.explode(terms).alias("term", "coefficient"))
+        """One ``coefficient`` per ``term``: the intercept, each number and each slot."""
+        numbers = {"intercept": self.intercept, **self.weights}
+        listed = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
+        slots = self.categories.where("has_slot")
+        return _one_row(spark, F.explode(listed).alias("term", "coefficient")).union(
+            slots.select(F.concat_ws("=", "feature", "category"), "weight")
+        )
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Fill the gaps and add ``scorable``, ``probability`` and ``prediction``.
 
-        A row with a missing term or an unknown category is not scorable and gets nulls. Scoring
-        is a plain projection, so ``rows`` may be a stream.
+        A row with a missing term or an unknown category is not scorable and gets nulls. ``rows``
+        may be a stream.
         """
-        margin = self.intercept + weighted_sum(self.encoding.formula, _literal_map(self.weights))
+        formula = self.formula
+        shares = [F.col(f"_weight_{term}") for term in formula.categorical]
+        shares += [weight * formula.value(term) for term, weight in self.weights.items()]
+        margin = self.intercept + total(shares)
+        scorable = all_true(map(formula.is_present, formula.terms)) & margin.isNotNull()
+        chance = F.when(scorable, probability(margin))
         return (
-            apply_fills(rows, self.fills)
-            .withColumn("scorable", self.encoding.is_known())
-            .withColumn("probability", F.when(F.col("scorable"), probability(margin)))
+            look_up(apply_fills(rows, self.fills), formula, self.categories, "weight")
+            .select(*rows.columns, scorable.alias("scorable"), chance.alias("probability"))
             .withColumn("prediction", predicted_label())
         )
 
@@ -94,11 +103,12 @@ class Classifier:
 class TrainingSet:
     """Training rows, counted per distinct combination of fold, terms and label.
 
-    The table is scanned once. Every fit afterwards runs on the counted combinations, which gives
-    the same model and, with mostly categorical terms, takes a sliver of the work.
+    The table is scanned once. Every fit afterwards runs on the counted combinations, as sparse
+    vectors, which gives the same model and, with mostly categorical terms, takes a sliver of the
+    work.
 
-    With ``fold``, an expression that gives each row a number below ``n_folds``, models can also be
-    fitted without one fold. Such a model learns its categories without that fold too.
+    With ``fold``, an expression that gives each row a number from 0 on, models can also be fitted
+    without one fold. Such a model learns its categories without that fold too.
     """
 
     def __init__(
@@ -107,67 +117,68 @@ class TrainingSet:
         formula: Formula,
         fills: Sequence[Fill] = (),
         fold: Column | None = None,
-        n_folds: int = 0,
     ) -> None:
         self.formula = formula
         self.fills = list(fills)
         self.rows = formula.training_rows(apply_fills(rows, fills)).withColumn(
             "fold", F.lit(0) if fold is None else fold
         )
-        self.counted = cut_lineage(
-            self.rows.groupBy("fold", formula.label, *formula.terms).agg(
-                F.count("*").alias("_copies")
-            )
-        )
-        copies = F.col("_copies").cast("double")
-        self._fold_sizes = (
-            self.counted.groupBy("fold")
-            .agg(F.sum(copies).alias("n_rows"), F.sum(copies * copies).alias("squares"))
-            .collect()
-        )
-        self._encodings = self._learn_encodings(range(NO_FOLD, n_folds))
-
-    def fit(self, strength: float = DEFAULT_STRENGTH, without_fold: int = NO_FOLD) -> Classifier:
+        combinations = self.rows.groupBy("fold", formula.label, *formula.terms)
+        self._counted = store(combinations.agg(F.count("*").alias("_copies")), "combinations")
+        self.encoding = Encoding.learn(self._counted, formula, "_copies")
+
+    @cached_property
+    def examples(self) -> DataFrame:
+        """The combinations as ``fold``, ``label``, ``copies``, ``places`` and ``values``."""
+        label = F.col(self.formula.label).cast("int").alias("label")
+        encoded = self.encoding.with_sparse_features(self._counted)
+        columns = "fold", label, F.col("_copies").alias("copies"), "places", "values"
+        return store(encoded.select(*columns), "examples")
+
+    def fit(self, strength: float = DEFAULT_STRENGTH) -> Classifier:
         """Minimise the mean log loss plus ``strength / 2`` times the squared coefficients, each
         multiplied by the sample standard deviation of its slot. The intercept is free.
         """
-        encoding = self._encodings[without_fold]
-        sizes = [size for size in self._fold_sizes if size.fold != without_fold]
-        if not sizes:
-            return Classifier(self.fills, encoding, 0.0, dict.fromkeys(encoding.slot_names, 0.0))
-        # Spark takes weights for degrees of trust, not for copies, and divides variances by
-        # n - squares / n instead of n - 1. Scaling the strength by their ratio undoes that.
-        n_rows, squares = sum(size.n_rows for size in sizes), sum(size.squares for size in sizes)
-        correction = (n_rows - squares / n_rows) / max(n_rows - 1, 1)
-        # Spark needs one slot at least, also where only the intercept is left to fit.
-        features = encoding.features() if encoding.slot_names else F.lit([0.0])
-        examples = self.counted.where(F.col("fold") != without_fold).select(
-            F.col(self.formula.label).alias("label"),
-            array_to_vector(features).alias("features"),
-            "_copies",
+        return self.classifier(self.fit_all([strength], [NO_FOLD]), strength)
+
+    def fit_all(self, strengths: Sequence[float], left_out_folds: Sequence[int]) -> Fits:
+        """Fit as ``fit`` does, for every strength without every fold, all in the same passes."""
+        if not strengths or len(set(strengths)) < len(strengths):
+            raise ValueError(f"expected one or more distinct strengths, got {strengths}")
+        folds = list(left_out_folds)
+        has_slot = np.ones((len(folds), self.encoding.n_places), bool)
+        for fold, place in self._rarest_categories(folds).collect():
+            has_slot[folds.index(fold), place] = False
+        return fit_together(self.examples, strengths, folds, has_slot, MAX_ITERATIONS)
+
+    def classifier(self, fits: Fits, strength: float) -> Classifier:
+        """The model of ``fits`` that has the given strength and has seen all folds."""
+        model = fits.strengths.index(strength), fits.left_out_folds.index(NO_FOLD)
+        weights, has_slot = fits.weights[model], fits.has_slot[model[1]]
+        by_place = self.rows.sparkSession.createDataFrame(
+            pa.table({"place": np.arange(len(weights)), "has_slot": has_slot, "weight": weights})
         )
-        fitted = LogisticRegression(
-            family="binomial",
-            maxIter=MAX_ITERATIONS,
-            regParam=strength * max(correction, 0.0),
-            weightCol="_copies",
-        ).fit(examples)
-        intercept = fitted.intercept
-        if math.isinf(intercept):
-            intercept = math.copysign(LARGEST_INTERCEPT, intercept)
-        weights = dict(zip(encoding.slot_names, fitted.coefficients.toArray().tolist()))
-        return Classifier(self.fills, encoding, intercept, weights)
-
-    def _learn_encodings(self, left_out_folds: range) -> dict[int, Encoding]:
-        views = self.counted.withColumn("left_out", F.explode(F.lit(list(left_out_folds))))
-        kept = views.where(F.col("fold") != F.col("left_out"))
-        counts = count_categories(kept, self.formula, ["left_out"], "_copies")
-        entries = fetch_in_slot_order(counts, len(left_out_folds))
-        return {
-            fold: Encoding.from_counts(self.formula, [e for e in entries if e.left_out == fold])
-            for fold in left_out_folds
+        categories = self.encoding.placed_categories().join(by_place, "place").drop("place")
+        numeric = {
+            term: float(weights[self.encoding.first_place(term)])
+            for term in self.formula.terms
+            if term not in self.formula.categorical
         }
+        intercept = float(fits.intercepts[model])
+        return Classifier(self.formula, self.fills, strength, intercept, numeric, store(categories))
+
+    def _rarest_categories(self, left_out_folds: list[int]) -> DataFrame:
+        """For each fold that is ``left_out`` and each term, the ``place`` that loses its slot."""
+        views = self._counted.withColumn("left_out", F.explode(F.lit(left_out_folds)))
+        kept = views.where(F.col("fold") != F.col("left_out"))
+        return (
+            count_categories(kept, self.formula, ["left_out"], "_copies")
+            .groupBy("left_out", "feature")
+            .agg(F.max(slot_order())["category"].alias("category"))
+            .join(self.encoding.placed_categories(), ["feature", "category"])
+            .select("left_out", "place")
+        )
 
 
-def _literal_map(numbers: Mapping[str, float]) -> Column:
-    return F.from_json(F.lit(json.dumps(numbers)), "map<string,double>")
+def _one_row(spark: SparkSession, column: Column) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(column)

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,23 +14,14 @@ from tallymill.models.classifier import (
     predicted_label,
     probability,
 )
-from tallymill.models.formula import Formula, weighted_sum
+from tallymill.models.formula import Formula
 from tallymill.models.imputation import Fill
+from tallymill.models.logistic import NO_FOLD, Fits
 from tallymill.operators.roc import area_under_roc
-from tallymill.parallelism import map_concurrently
 
 STRENGTHS = (0.1, 0.01)
 N_FOLDS = 10
 
-_MODELS_SCHEMA = pa.schema(
-    {
-        "strength": pa.float64(),
-        "fold": pa.int32(),
-        "_intercept": pa.float64(),
-        "_weights": pa.map_(pa.string(), pa.float64()),
-    }
-)
-
 
 class CrossValidation:
     """Training rows dealt into folds by a hash of their ``key``, so that reruns agree."""
@@ -52,22 +41,45 @@ class CrossValidation:
         self._key = key
         self._n_folds = n_folds
         fold = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(n_folds)).cast("int")
-        self._training = TrainingSet(rows, formula, fills, fold, n_folds)
+        self._training = TrainingSet(rows, formula, fills, fold)
 
     def compare(self, strengths: Sequence[float] = STRENGTHS) -> DataFrame:
         """Per strength and fold: the fold's rows, and their ``auc`` under a model of the others.
 
         ``chosen`` marks the strength with the highest ``mean_auc``; ties go to the greater one.
         """
-        models = self._fold_models(strengths)
-        areas = area_under_roc(
-            self._with_margins(self._training.counted, models),
-            "_margin",
-            self._training.formula.label,
-            ["strength", "fold"],
-            "_copies",
+        return self._compared(self._training.fit_all(strengths, range(self._n_folds)))
+
+    def best_classifier(self, strengths: Sequence[float] = STRENGTHS) -> Classifier:
+        """The fit on all training rows with the strength that ``compare`` chooses.
+
+        Fitting that for every strength beside the folds' models takes no further pass.
+        """
+        fits = self._training.fit_all(strengths, range(NO_FOLD, self._n_folds))
+        chosen = self._compared(fits).where("chosen").first()
+        return self._training.classifier(fits, chosen.strength)
+
+    def out_of_fold_scores(self, strength: float = DEFAULT_STRENGTH) -> DataFrame:
+        """Each training row's ``probability`` and ``prediction`` by the other folds' model."""
+        formula = self._training.formula
+        fits = self._training.fit_all([strength], range(self._n_folds))
+        kept = [self._key, formula.label, "fold"]
+        rows = self._training.rows.select(*kept, *formula.terms)
+        return (
+            self._training.encoding.with_sparse_features(rows)
+            .select(*kept, probability(fits.held_out_margin(strength)).alias("probability"))
+            .withColumn("prediction", predicted_label())
         )
-        folds = models.join(areas, ["strength", "fold"], "left").select(
+
+    def _compared(self, fits: Fits) -> DataFrame:
+        strengths = F.lit(fits.strengths)
+        margins = F.map_from_arrays(strengths, F.array(*map(fits.held_out_margin, fits.strengths)))
+        scored = self._training.examples.select("*", F.explode(margins).alias("strength", "margin"))
+        areas = area_under_roc(scored, "margin", "label", ["strength", "fold"], "copies")
+        settings = self._spark.range(self._n_folds, numPartitions=1).select(
+            F.col("id").cast("int").alias("fold"), F.explode(strengths).alias("strength")
+        )
+        folds = settings.join(areas, ["strength", "fold"], "left").select(
             "strength",
             "fold",
             F.coalesce(F.col("n_pos") + F.col("n_neg"), F.lit(0)).alias("n_rows"),
@@ -83,34 +95,3 @@ class CrossValidation:
         return folds.withColumn("mean_auc", F.avg("auc").over(all_folds)).withColumn(
             "chosen", F.row_number().over(rivals) == 1
         )
-
-    def best_classifier(self, strengths: Sequence[float] = STRENGTHS) -> Classifier:
-        """Choose the strength by ``compare``, and fit with it on all training rows."""
-        chosen = self.compare(strengths).where("chosen").first()
-        return self._training.fit(chosen.strength)
-
-    def out_of_fold_scores(self, strength: float = DEFAULT_STRENGTH) -> DataFrame:
-        """Each training row's ``probability`` and ``prediction`` by the other folds' model."""
-        scored = self._with_margins(self._training.rows, self._fold_models([strength]))
-        return scored.select(
-            self._key,
-            self._training.formula.label,
-            "fold",
-            probability(F.col("_margin")).alias("probability"),
-        ).withColumn("prediction", predicted_label())
-
-    def _fold_models(self, strengths: Sequence[float]) -> DataFrame:
-        """One row of coefficients per strength and fold. The fits run side by side."""
-        if not strengths or len(set(strengths)) < len(strengths):
-            raise ValueError(f"expected one or more distinct strengths, got {strengths}")
-        settings = list(product(strengths, range(self._n_folds)))
-        models = map_concurrently(self._spark, lambda each: self._training.fit(*each), settings)
-        rows = [
-            dict(zip(_MODELS_SCHEMA.names, (*setting, model.intercept, model.weights)))
-            for setting, model in zip(settings, models)
-        ]
-        return self._spark.createDataFrame(pa.Table.from_pylist(rows, _MODELS_SCHEMA))
-
-    def _with_margins(self, rows: DataFrame, models: DataFrame) -> DataFrame:
-        margin = F.col("_intercept") + weighted_sum(self._training.formula, F.col("_weights"))
-        return rows.join(F.broadcast(models), "fold").withColumn("_margin", margin)

@@ -3,23 +3,22 @@
 Numbers pass through. Categories are ordered by frequency and get one 0/1 slot each, except the
 last. That is the encoding of ``pyspark.ml``'s ``RFormula``, which however cannot learn from counted
 rows, and on meeting an unknown category either fails, drops the row or changes the slots.
+
+The dictionary of categories is a table that is joined to the rows, so it may have any size.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import all_true, is_finite, total
+from tallymill.functions.columns import all_true, is_finite
 from tallymill.operators.joins import join_lookups, measured
 from tallymill.operators.running import with_running_totals
-
-# Every category widens every feature vector, so a dictionary must be small to be of use at all.
-MOST_CATEGORIES = 50_000
+from tallymill.workspace import store
 
 
 @dataclass(frozen=True)
@@ -79,10 +78,10 @@ def count_categories(
     )
 
 
-def category_index(rows: DataFrame, formula: Formula) -> DataFrame:
+def category_index(rows: DataFrame, formula: Formula, copies: str | None = None) -> DataFrame:
     """Number each feature's categories from 0 in slot order, however many there are."""
-    counts = count_categories(rows, formula).withColumn("categories", F.lit(1))
-    numbered = with_running_totals(counts, ["categories"], _slot_order(), ["feature"])
+    counts = count_categories(rows, formula, copies=copies).withColumn("categories", F.lit(1))
+    numbered = with_running_totals(counts, ["categories"], slot_order(), ["feature"])
     return numbered.select(
         "feature",
         "category",
@@ -92,43 +91,43 @@ def category_index(rows: DataFrame, formula: Formula) -> DataFrame:
     )
 
 
-def fetch_in_slot_order(counts: DataFrame, n_groups: int = 1) -> list[Row]:
-    """The rows of ``count_categories``. Fails if they are too many for a model."""
-    most = MOST_CATEGORIES * n_groups
-    entries = counts.orderBy(_slot_order()).limit(most + 1).collect()
-    if len(entries) > most:
-        raise ValueError(f"the categorical terms have over {MOST_CATEGORIES} categories together")
-    return entries
-
-
-def _slot_order() -> Column:
+def slot_order() -> Column:
     """The commonest category first, and equally common ones in the order of their text."""
     return F.struct((-F.col("n_rows")).alias("rarity"), "category")
 
 
-def scoring_problems(train: DataFrame, rows: DataFrame, formula: Formula, key: str) -> DataFrame:
-    """Per row and ``feature`` that prevents scoring: ``missing``, or ``unseen`` in ``train``."""
-    checked = rows.select(key, *(formula.value(term).alias(term) for term in formula.terms))
-    counts = measured(count_categories(train, formula))
-    known = {
-        term: counts.where(F.col("feature") == term).select(
-            F.col("category").alias(term), F.lit(True).alias(f"_knows_{term}")
+def look_up(rows: DataFrame, formula: Formula, dictionary: DataFrame, column: str) -> DataFrame:
+    """For each categorical term, add the dictionary's ``column`` as ``_<column>_<term>``.
+
+    It is null where the dictionary (``feature``, ``category``, ...) lacks the row's category.
+    """
+    keys = {f"_category_{term}": term for term in formula.categorical}
+    entries = {
+        key: dictionary.where(F.col("feature") == term).select(
+            F.col("category").alias(key), F.col(column).alias(f"_{column}_{term}")
         )
-        for term in formula.categorical
+        for key, term in keys.items()
     }
+    keyed = rows.withColumns({key: formula.value(term) for key, term in keys.items()})
+    return join_lookups(keyed, entries, "left").drop(*keys)
+
+
+def scoring_problems(train: DataFrame, rows: DataFrame, formula: Formula, key: str) -> DataFrame:
+    """Per row and ``feature`` that prevents scoring: ``missing``, or ``unseen`` in ``train``."""
     findings = []
     for term in formula.terms:
-        is_unseen = F.isnull(f"_knows_{term}") if term in known else F.lit(False)
+        is_unseen = F.isnull(f"_n_rows_{term}") if term in formula.categorical else F.lit(False)
         is_present = formula.is_present(term)
         findings.append(
             F.struct(
                 F.lit(term).alias("feature"),
                 F.when(~is_present, "missing").when(is_unseen, "unseen").alias("problem"),
-                F.when(is_present, F.col(term).cast("string")).alias("found_value"),
+                F.when(is_present, formula.value(term).cast("string")).alias("found_value"),
             )
         )
+    counts = measured(count_categories(train, formula))
     return (
-        join_lookups(checked, known, "left")
+        look_up(rows.select(key, *formula.terms), formula, counts, "n_rows")
         .select(key, F.inline(F.array(*findings)))
         .where(F.isnotnull("problem"))
     )
@@ -136,67 +135,63 @@ def scoring_problems(train: DataFrame, rows: DataFrame, formula: Formula, key: s
 
 @dataclass(frozen=True)
 class Encoding:
-    """A formula together with the categories learned for it, commonest first."""
+    """A formula, the stored ``category_index`` of its training rows, and each term's ``sizes``:
+    the number of its categories, or 1 for a number.
 
-    formula: Formula
-    categories: Mapping[str, Sequence[str]]
+    Sparse vectors have a *place* for each number and for each category, the last ones included.
+    """
 
-    @classmethod
-    def learn(cls, train: DataFrame, formula: Formula) -> Encoding:
-        return cls.from_counts(formula, fetch_in_slot_order(count_categories(train, formula)))
+    formula: Formula
+    dictionary: DataFrame
+    sizes: Mapping[str, int]
 
     @classmethod
-    def from_counts(cls, formula: Formula, in_slot_order: Iterable[Row]) -> Encoding:
-        categories: dict[str, list[str]] = {term: [] for term in formula.categorical}
-        for entry in in_slot_order:
-            categories[entry.feature].append(entry.category)
-        return cls(formula, categories)
+    def learn(cls, train: DataFrame, formula: Formula, copies: str | None = None) -> Encoding:
+        dictionary = store(category_index(train, formula, copies), "categories")
+        found = dict(dictionary.groupBy("feature").count().collect())
+        without_rows = {term: 0 if term in formula.categorical else 1 for term in formula.terms}
+        return cls(formula, dictionary, without_rows | found)
 
     @property
-    def slot_names(self) -> list[str]:
-        """The meaning of each position of ``features``, such as ``age`` or ``port=Q``."""
-        names = []
-        for term in self.formula.terms:
-            if term in self.categories:
-                names += [f"{term}={category}" for category in self.categories[term][:-1]]
-            else:
-                names.append(term)
-        return names
-
-    def features(self) -> Column:
-        """The row's feature vector as ``array<double>``. An unknown category sets no slot."""
-        slots = []
+    def n_places(self) -> int:
+        return sum(self.sizes.values())
+
+    def first_place(self, term: str) -> int:
+        earlier = self.formula.terms[: self.formula.terms.index(term)]
+        return sum(self.sizes[each] for each in earlier)
+
+    def placed_categories(self) -> DataFrame:
+        """``feature``, ``category`` and ``place``."""
+        terms = list(self.formula.terms)
+        firsts = F.map_from_arrays(F.lit(terms), F.lit(list(map(self.first_place, terms))))
+        place = firsts[F.col("feature")] + F.col("category_index")
+        return self.dictionary.select("feature", "category", place.alias("place"))
+
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``, all slots as ``array<double>``. An unknown category sets no slot."""
+        slots = [
+            _one_hot(F.col(f"_category_index_{term}"), max(self.sizes[term] - 1, 0))
+            if term in self.formula.categorical
+            else F.array(self.formula.value(term))
+            for term in self.formula.terms
+        ]
+        indexed = look_up(rows, self.formula, self.dictionary, "category_index")
+        return indexed.select(*rows.columns, F.concat(*slots).alias("features"))
+
+    def with_sparse_features(self, rows: DataFrame) -> DataFrame:
+        """Add ``places`` and ``values``, one of each per term, to training rows."""
+        places, values = [], []
         for term in self.formula.terms:
-            value, known = self.formula.value(term), self.categories.get(term)
-            slots.append(F.array(value) if known is None else _one_hot(value, known[:-1]))
-        return F.concat(*slots)
-
-    def is_known(self) -> Column:
-        """Whether all of the row's terms are present and all its categories occur in training."""
-        checks = [self.formula.is_present(term) for term in self.formula.terms]
-        for term, known in self.categories.items():
-            checks.append(F.array_contains(_literal_texts(known), self.formula.value(term)))
-        return all_true(checks)
+            is_category = term in self.formula.categorical
+            index = F.col(f"_category_index_{term}") if is_category else F.lit(0)
+            places.append(index + self.first_place(term))
+            values.append(F.lit(1.0) if is_category else self.formula.value(term))
+        return look_up(rows, self.formula, self.dictionary, "category_index").select(
+            *rows.columns, F.array(*places).alias("places"), F.array(*values).alias("values")
+        )
 
 
-def _one_hot(value: Column, categories: Sequence[str]) -> Column:
+def _one_hot(index: Column, n_slots: int) -> Column:
     """One slot per category, in an expression whose size does not depend on their number."""
-    position = F.array_position(_literal_texts(categories), value).cast("int")
-    others, zeros = (F.array_repeat(F.lit(0.0), len(categories) - n) for n in (1, 0))
-    return F.when(position > 0, F.array_insert(others, position, 1.0)).otherwise(zeros)
-
-
-def _literal_texts(texts: Sequence[str]) -> Column:
-    return F.from_json(F.lit(json.dumps(texts)), "array<string>")
-
-
-def weighted_sum(formula: Formula, weights: Column) -> Column:
-    """The row's features times ``weights``, a map from slot names to numbers."""
-    products = []
-    for term in formula.terms:
-        value = formula.value(term)
-        if term in formula.categorical:
-            products.append(F.coalesce(weights[F.concat(F.lit(f"{term}="), value)], F.lit(0.0)))
-        else:
-            products.append(weights[term] * value)
-    return total(products)
+    others, zeros = (F.array_repeat(F.lit(0.0), n_slots - n) for n in (1, 0))
+    return F.when(index < n_slots, F.array_insert(others, index + 1, 1.0)).otherwise(zeros)

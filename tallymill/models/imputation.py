@@ -27,3 +27,14 @@ def mean_fill(train: DataFrame, column: str, placeholder: float = 0) -> Fill:
 def apply_fills(rows: DataFrame, fills: Iterable[Fill]) -> DataFrame:
     """Fill the gaps of each column in place."""
     return rows.withColumns({fill.column: fill_missing(*fill) for fill in fills})
+
+
+def count_gaps(rows: DataFrame, fills: Iterable[Fill]) -> DataFrame:
+    """Per ``column_name`` of the fills: ``n_gaps``, the rows to which its fill applies."""
+    counts = rows.agg(
+        *(
+            (F.count("*") - F.count_if(F.col(column) != placeholder)).alias(column)
+            for column, placeholder, _ in fills
+        )
+    )
+    return counts.unpivot([], counts.columns, "column_name", "n_gaps")

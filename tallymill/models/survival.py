@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.models.classifier import DEFAULT_STRENGTH, Classifier, TrainingSet
 from tallymill.models.cross_validation import N_FOLDS, CrossValidation
 from tallymill.models.formula import Formula
-from tallymill.models.imputation import Fill, apply_fills, mean_fill
+from tallymill.models.imputation import Fill, apply_fills, count_gaps, mean_fill
+from tallymill.operators.profiling import describe_categories, describe_columns
 
 KEY = "passenger_id"
 FORMULA = Formula.of(
@@ -22,6 +24,32 @@ def learn_fills(train: DataFrame) -> list[Fill]:
     return [mean_fill(train, "age"), PORT_FILL]
 
 
+def filled(passengers: DataFrame, fills: list[Fill]) -> DataFrame:
+    """The passengers as the classifier sees them: gaps filled, and categories as text."""
+    categories = {term: FORMULA.value(term) for term in FORMULA.categorical}
+    return apply_fills(passengers, fills).withColumns(categories)
+
+
+def describe_filled(passengers: DataFrame, fills: list[Fill]) -> DataFrame:
+    """Per column but the id: the gaps filled and left, and its range or its categories."""
+    table = filled(passengers, fills).drop(KEY)
+    texts = table.select(*(name for name, kind in table.dtypes if kind == "string"))
+    n_categories = F.when(F.col("type") == "string", F.coalesce("n_categories", F.lit(0)))
+    return (
+        describe_columns(table)
+        .join(count_gaps(passengers, fills), "column_name", "left")
+        .join(describe_categories(texts), "column_name", "left")
+        .select(
+            "column_name",
+            F.coalesce("n_gaps", F.lit(0)).alias("n_filled"),
+            (F.col("n_nulls") + F.col("n_empty")).alias("n_missing"),
+            *(F.col(f"{each}_number").alias(f"{each}_value") for each in ("min", "max", "mean")),
+            n_categories.alias("n_categories"),
+            "top_category",
+        )
+    )
+
+
 def with_ports(passengers: DataFrame) -> DataFrame:
     """Fill missing ports, the only fill that reaches a term of the formula."""
     return apply_fills(passengers, [PORT_FILL])

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallymill.jobs import survival as survival_job
 from tallymill.models import survival
 from tallymill.models.formula import Encoding, category_index, scoring_problems
-from tallymill.models.imputation import apply_fills
 from tallymill.models.survival import FORMULA, KEY
 from tallymill.operators.calibration import calibration_table
 from tallymill.operators.cleaning import conform
@@ -72,9 +71,8 @@ def passenger_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     both = train.withColumn("dataset", F.lit("train")).unionByName(
         test.withColumn("dataset", F.lit("test"))
     )
-    return apply_fills(both, survival.learn_fills(train)).select(
-        "dataset", KEY, "age", "embarked", FORMULA.value("pclass").alias("pclass")
-    )
+    filled = survival.filled(both, survival.learn_fills(train))
+    return filled.select("dataset", KEY, "age", "embarked", "pclass")
 
 
 FILLED_PASSENGERS_SQL = """
@@ -86,6 +84,43 @@ FILLED_PASSENGERS_SQL = """
 """
 
 
+def passenger_training_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the filled training table: gaps filled and left, and range or categories."""
+    return survival_job.review(spark, table_path(data_dir, "passengers_train"))
+
+
+TRAINING_COLUMNS_SQL = """
+    WITH filled AS (
+        SELECT * REPLACE (
+                   coalesce(nullif(age, 0), (SELECT avg(age) FROM passengers_train)) AS age,
+                   coalesce(nullif(embarked, ''), 'S') AS embarked, pclass::VARCHAR AS pclass),
+               [if(age <> 0, '', 'age'), if(embarked <> '', '', 'embarked')] AS gaps
+        FROM passengers_train
+    )
+""" + " UNION ALL ".join(
+    [
+        f"""
+        SELECT '{name}' AS column_name, count(*) FILTER ('{name}' IN gaps) AS n_filled,
+               count(*) - count({name}) AS n_missing, min(number) AS min_value,
+               max(number) AS max_value, avg(number) AS mean_value, NULL::BIGINT AS n_categories,
+               NULL::VARCHAR AS top_category
+        FROM (SELECT *, if(isfinite({name}::DOUBLE), {name}::DOUBLE, NULL) AS number FROM filled)
+        """
+        for name in ("survived", "age", "sibsp", "parch", "fare")
+    ]
+    + [
+        f"""
+        SELECT '{name}', count(*) FILTER ('{name}' IN gaps), count(*) - count(nullif({name}, '')),
+               NULL, NULL, NULL, count(DISTINCT nullif({name}, '')),
+               (SELECT {name} FROM filled WHERE {name} <> ''
+                GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+        FROM filled
+        """
+        for name in ("pclass", "full_name", "sex", "ticket", "cabin", "embarked")
+    ]
+)
+
+
 def passenger_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of sex, class and port in slot order, with their training rows."""
     return category_index(survival.training_rows(_train(spark, data_dir)), FORMULA)
@@ -106,11 +141,8 @@ CATEGORY_INDEX_SQL = f"""
 def passenger_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training passenger's label and feature vector, as the classifier sees them."""
     rows = survival.training_rows(_train(spark, data_dir))
-    return rows.select(
-        KEY,
-        F.col(FORMULA.label).cast("double").alias("label"),
-        Encoding.learn(rows, FORMULA).features().alias("features"),
-    )
+    encoded = Encoding.learn(rows, FORMULA).with_features(rows)
+    return encoded.select(KEY, F.col(FORMULA.label).cast("double").alias("label"), "features")
 
 
 FEATURE_VECTORS_SQL = f"""

@@ -1,6 +1,8 @@
 """The classifier against Newton's method on all rows, and against pyspark.ml's own pipeline."""
 
 import math
+import re
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -114,10 +116,15 @@ def test_the_mean_that_fills_gaps_includes_the_zeros(spark):
     assert_same_rows(apply_fills(ages, [mean_fill(ages, "age")]), [(4.0,), (2.0,), (2.0,)])
 
 
-def test_too_many_categories_fail_instead_of_being_cut(spark, monkeypatch):
-    monkeypatch.setattr("tallymill.models.formula.MOST_CATEGORIES", 5)
-    with pytest.raises(ValueError, match="categories"):
-        Encoding.learn(spark.range(6), Formula.of("y ~ id", ["id"]))
+def test_sixty_thousand_categories_are_encoded_fitted_and_scored(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(120_000).selectExpr("id % 60000 AS kind", "int(id % 3 = 0) AS y")
+    training = TrainingSet(rows, Formula.of("y ~ kind", ["kind"]))
+    [features] = training.encoding.with_features(rows.limit(1)).select("features").first()
+    assert (len(features), sum(features)) == (59_999, 1)
+    model = training.fit()
+    assert model.coefficients(spark).count() == 60_000
+    assert model.score(rows).where("prediction = y").count() >= 119_998
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -129,10 +136,10 @@ def test_a_thousand_categories_are_numbered_and_encoded_alike(spark):
         category_index(rows, formula).select("category", "category_index", "has_slot"),
         [(category, place, place < 999) for place, category in enumerate(ranked)],
     )
-    features = Encoding.learn(rows, formula).features()
+    encoding = Encoding.learn(rows, formula)
     kinds = [int(ranked[0]), int(ranked[998]), int(ranked[999]), -1, None]
     assert_same_rows(
-        from_values(spark, kinds, "kind", "int").select("kind", features),
+        encoding.with_features(from_values(spark, kinds, "kind", "int")),
         [(kind, [float(str(kind) == slot) for slot in ranked[:-1]]) for kind in kinds],
     )
 
@@ -169,10 +176,13 @@ def test_counted_rows_give_the_model_of_an_ml_pipeline_on_all_rows(spark, small_
         RFormula(formula="survived ~ sex + pclass + sibsp + embarked"),
         LogisticRegression(maxIter=10, regParam=0.1),
     ]
-    theirs = Pipeline(stages=stages).fit(rows).stages[-1]
-    ours = survival.fit(train, strength=0.1)
+    pipeline = Pipeline(stages=stages).fit(rows)
+    theirs = pipeline.stages[-1]
+    ours = dict(survival.fit(train, strength=0.1).coefficients(spark).collect())
+    slots = pipeline.transform(rows).schema["features"].metadata["ml_attr"]["attrs"].values()
+    names = {slot["idx"]: slot["name"].replace("_", "=") for kind in slots for slot in kind}
     # Ten iterations leave each of the two fits a few millionths away from their common optimum.
-    assert [ours.intercept, *ours.weights.values()] == pytest.approx(
+    assert [ours["intercept"], *(ours[names[slot]] for slot in sorted(names))] == pytest.approx(
         [theirs.intercept, *theirs.coefficients], abs=1e-5
     )
 
@@ -222,7 +232,9 @@ def test_streamed_passengers_are_scored_like_stored_ones(spark, data_dir):
 def test_a_classifier_is_stored_whole(spark, odd_dir, tmp_path):
     classifier = survival.fit(load_table(spark, odd_dir, "passengers_train"))
     classifier.save(spark, str(tmp_path))
-    assert Classifier.load(spark, str(tmp_path)) == classifier
+    loaded = Classifier.load(spark, str(tmp_path))
+    assert replace(loaded, categories=None) == replace(classifier, categories=None)
+    assert_same_rows(loaded.categories, classifier.categories)
 
 
 @pytest.mark.parametrize(
@@ -240,7 +252,7 @@ def test_degenerate_training_sets_give_finite_models(spark, rows, chance, text):
     schema = "y int, kind string, size int"
     model = TrainingSet(spark.createDataFrame(rows, schema), Formula.of(text, ["kind"])).fit()
     assert math.isfinite(model.intercept)
-    assert set(model.weights.values()) <= {0.0}
+    assert model.coefficients(spark).where("term <> 'intercept' AND coefficient <> 0").isEmpty()
     scored = model.score(spark.createDataFrame([(None, "a", 3)], schema)).first()
     assert scored.probability == pytest.approx(chance)
 
@@ -254,19 +266,17 @@ def test_the_survival_job_keeps_a_line_for_every_odd_passenger(spark, odd_dir):
     )
 
 
-def test_the_survival_job_on_csv_files(spark, small_dir, tmp_path):
+def test_the_survival_job_on_csv_files(spark, data_dir, tmp_path, capsys):
     train, test, output = (str(tmp_path / name) for name in ("train", "test", "output"))
     for name, path in [("passengers_train", train), ("passengers_test", test)]:
-        write_csv(load_table(spark, small_dir, name).toDF(*PASSENGERS.headers), path)
+        write_csv(load_table(spark, data_dir, name).toDF(*PASSENGERS.headers), path)
     write_csv(spark.range(3), output)
     survival_job.run(spark, train, test, output)
 
     [written] = (tmp_path / "output").glob("[!.]*")
     header, *lines = written.read_text().splitlines()
     assert header == "PassengerId,Survived"
-    assert len(lines) == load_table(spark, small_dir, "passengers_test").count()
+    assert len(lines) == load_table(spark, data_dir, "passengers_test").count()
     predicted = by_passenger(survival_job.read_predictions(spark, output).toArrow()).survived
-    assert any(
-        agrees_where_clear(predicted.dropna(), exact_test_probabilities(small_dir, strength))
-        for strength in (0.1, 0.01)
-    )
+    strength = float(re.search(r"Strength (\S+) has the best", capsys.readouterr().out)[1])
+    assert agrees_where_clear(predicted.dropna(), exact_test_probabilities(data_dir, strength))
