@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from tallymill.jobs import (
     account_cleanup,
     export,
+    import_csv,
     inspection,
     latest_ratings,
     loading,
@@ -25,6 +26,7 @@ from tallymill.jobs import (
     query,
     rater_summaries,
     recommender,
+    refresh,
     survival,
     training_curve,
     word_count,
@@ -45,18 +47,22 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "report-prices": price_report.run,
     "load-ratings": loading.load_ratings,
     "load-passengers": loading.load_passengers,
+    "import-csv": import_csv.run,
     "export-csv": export.run,
     "start-latest-ratings": latest_ratings.start,
     "merge-latest-ratings": latest_ratings.merge_files,
     "summarise-raters": rater_summaries.run,
     "estimate-raters": rater_summaries.report,
+    "rating-sql": recommender.answer_sql,
     "evaluate-recommender": recommender.run,
     "train-recommender": recommender.train,
     "train-recommender-stepwise": training_curve.run,
     "add-recommender-users": recommender.add_users,
+    "refresh-recommender": refresh.run,
     "predict-ratings": recommender.score,
     "evaluate-predictions": recommender.evaluate,
     "recommend": recommender.recommend,
+    "review-passengers": survival.review,
     "predict-survival": survival.run,
     "train-survival": survival.train,
     "score-survival": survival.score,
@@ -91,7 +97,8 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     default = parameter.default
     if default is parameter.empty:
-        command.add_argument(parameter.name)
+        takes_many = parameter.kind is parameter.VAR_POSITIONAL
+        command.add_argument(parameter.name, nargs="+" if takes_many else None)
         return
     if isinstance(default, bool):
         reading = {"action": argparse.BooleanOptionalAction}
@@ -108,7 +115,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         spark = SparkSession.builder.appName(f"tallymill {name}").getOrCreate()
         with default_settings(spark, COMMAND_LINE), temporary_folders(spark):
-            COMMANDS[name](spark, **options)
+            call = inspect.signature(COMMANDS[name]).bind_partial(spark)
+            call.arguments.update(options)
+            COMMANDS[name](*call.args)
     except (PySparkException, OSError, ValueError) as error:
         print(f"{name} failed: {error}", file=sys.stderr)
         return 1

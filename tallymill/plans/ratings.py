@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import rater_summaries
-from tallymill.jobs.recommender import FEATURED_USER, HIGH_RATING
+from tallymill.jobs.recommender import FEATURED_USER, HIGH_RATING, answer_sql
 from tallymill.operators import ratings as reports
 from tallymill.sources.tables import load_table
 from tallymill.workspace import new_folder
@@ -150,3 +150,43 @@ TOP_MOVIES_PER_GENRE_SQL = f"""
     JOIN ({MOVIE_SUMMARY_SQL}) USING (movie_id)
     WHERE genre <> '' AND n_users > 0 QUALIFY place <= 10
 """
+
+
+# Ratings are reduced per user, movie and year first, so repeats never reach the join.
+GENRE_YEAR_QUESTION = """
+    WITH rated AS (
+        SELECT movie_id, user_id, year(date_from_unix_date(unix_time DIV 86400)) AS rating_year,
+               count(*) AS n, min(rating) AS lowest, max(rating) AS highest, sum(rating) AS total
+        FROM ratings
+        WHERE abs(rating) < double('inf') AND unix_time BETWEEN 0 AND 253402300799
+        GROUP BY ALL
+    ), genres AS (
+        SELECT movie_id, explode(array_remove(array_distinct(split(genres, '[|]')), '')) AS genre
+        FROM movies
+    )
+    SELECT genre, rating_year, sum(n) AS n_ratings, count(DISTINCT user_id) AS n_users,
+           count(DISTINCT movie_id) AS n_movies, min(lowest) AS min_rating,
+           max(highest) AS max_rating, sum(total) / sum(n) AS avg_rating
+    FROM rated JOIN genres USING (movie_id)
+    GROUP BY genre, rating_year
+"""
+
+
+def rating_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load ratings and movies as named tables, and ask them in SQL about each genre and year."""
+    paths = table_path(data_dir, "ratings"), table_path(data_dir, "movies")
+    [answer] = answer_sql(spark, *paths, GENRE_YEAR_QUESTION)
+    return answer
+
+
+GENRE_YEARS_SQL = """
+    SELECT genre, year(make_timestamp(unix_time * 1000000))::INT AS rating_year,
+           count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+           count(DISTINCT movie_id) AS n_movies, min(rating) AS min_rating,
+           max(rating) AS max_rating, avg(rating) AS avg_rating
+    FROM ratings
+    JOIN (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)
+        USING (movie_id)
+    WHERE genre <> '' AND isfinite(rating) AND unix_time BETWEEN 0 AND 253402300799
+    GROUP BY ALL
+"""

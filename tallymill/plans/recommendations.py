@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.jobs import recommender, training_curve
+from tallymill.jobs import recommender, refresh, training_curve
 from tallymill.models.als import FactorSettings, fit_factors, fit_new_users, search_settings
 from tallymill.models.baseline import MeanBaseline
 from tallymill.models.bias import fit_biases
@@ -163,6 +163,13 @@ def rating_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("side", "entity_id", "n_ratings", "factors")
 
 
+def recommender_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a model, refresh it with the delivered rating files, and compare old and new."""
+    model, ratings = new_folder(spark, "factor-model"), table_path(data_dir, "ratings")
+    recommender.train(spark, ratings, model, hold_out=True)
+    return refresh.run(spark, model, ratings, table_path(data_dir, "rating_csv"))
+
+
 def rating_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor model's training error and cost after each of its ten iterations."""
     return training_curve.run(spark, table_path(data_dir, "ratings"), new_folder(spark, "training"))

@@ -60,3 +60,11 @@ def test_a_stream_can_run_once_with_its_state_on_disk(spark, text_folder, tmp_pa
     totals = RunningWordCount(spark, str(folder)).result()
     assert_same_rows(totals, [("to", 2), ("be", 2), ("or", 1), ("not", 1)])
     assert list(folder.rglob("*.changelog"))
+
+
+def test_a_caller_can_ask_sql_about_all_columns(small_dir, capsys):
+    tables = [f"{small_dir}/{name}.parquet" for name in ("ratings", "movies")]
+    queries = ["SELECT max(unix_time) AS newest FROM ratings", "SELECT genres AS kinds FROM movies"]
+    assert cli.main(["rating-sql", *tables, *queries]) == 0
+    shown = capsys.readouterr().out
+    assert "newest|" in shown and "kinds|" in shown

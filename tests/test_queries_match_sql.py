@@ -8,7 +8,7 @@ from tests.comparison import assert_matches_sql
 QUERIES = [
     (words.word_count_sorted_job, words.SORTED_WORD_COUNTS_SQL),
     (words.word_count_delimited_job, words.DELIMITED_WORD_COUNTS_SQL),
-    (words.raw_word_count, words.RAW_WORD_COUNTS_SQL),
+    (streams.raw_word_count, streams.WORD_COUNT_AUDIT_SQL),
     (words.word_count_reconciliation, words.WORD_COUNT_DIFFERENCES_SQL),
     (words.unique_word_count, words.VOCABULARY_SIZE_SQL),
     (words.text_file_profile, words.FILE_PROFILES_SQL),
@@ -39,6 +39,7 @@ QUERIES = [
     (ratings.user_rating_summary, ratings.USER_SUMMARY_SQL),
     (ratings.rating_star_counts, ratings.STAR_COUNTS_SQL),
     (ratings.top_movies_per_genre, ratings.TOP_MOVIES_PER_GENRE_SQL),
+    (ratings.rating_sql_job, ratings.GENRE_YEARS_SQL),
     (recommendations.ratings_keyed_split, recommendations.KEYED_SPLIT_SQL),
     (recommendations.rating_prediction_evaluation, recommendations.BASELINE_EVALUATION_SQL),
     (recommendations.rating_false_positives, recommendations.BASELINE_FALSE_POSITIVES_SQL),
@@ -47,6 +48,7 @@ QUERIES = [
     (passengers.rename_and_cast, passengers.TRAVELLERS_SQL),
     (passengers.survival_rate_by_group, passengers.SURVIVAL_RATES_SQL),
     (passengers.passenger_imputation, passengers.FILLED_PASSENGERS_SQL),
+    (passengers.passenger_training_report, passengers.TRAINING_COLUMNS_SQL),
     (passengers.passenger_category_index, passengers.CATEGORY_INDEX_SQL),
     (passengers.passenger_feature_vectors, passengers.FEATURE_VECTORS_SQL),
     (passengers.passenger_scoring_check, passengers.SCORING_PROBLEMS_SQL),

@@ -8,7 +8,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from tallymill.functions.vectors import MOST_WRITTEN_OUT, dot
-from tallymill.jobs import recommender, training_curve
+from tallymill.jobs import recommender, refresh, training_curve
 from tallymill.models.als import (
     FactorSettings,
     fit_factors,
@@ -30,7 +30,7 @@ from tallymill.plans.ratings import USABLE_RATINGS_SQL
 from tallymill.schemas import MOVIES, RATINGS
 from tallymill.sources.csv import write_csv
 from tallymill.sources.tables import load_table, table_path
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.crashes import crash_before_commit
 
 QUICK = FactorSettings(n_factors=3, penalty=0.05, n_iterations=2)
@@ -177,7 +177,7 @@ def test_new_users_are_fitted_to_the_stored_movies(spark, odd_model, tmp_path):
     model, ratings = str(tmp_path / "model"), str(tmp_path / "new.parquet")
     spark.createDataFrame(fitting + ignored, schema).write.parquet(ratings)
     odd_model.save(model)
-    recommender.add_users(spark, model, ratings, QUICK.penalty)
+    recommender.add_users(spark, model, ratings)
 
     movies, rows = vectors_of(odd_model.movies), spark.createDataFrame(fitting, schema).collect()
     users = vectors_of(odd_model.users) | refit(rows, "user_id", "movie_id", movies, QUICK.penalty)
@@ -295,8 +295,9 @@ def test_training_goes_on_after_a_stop_and_reports_its_true_cost(
     expected = (2, len(rows), math.sqrt(error), penalty, error + penalty)
     assert tuple(second) == pytest.approx(expected)
     assert second.mean_cost < first.mean_cost
-    with pytest.raises(ValueError, match="stored model"):
-        training_curve.run(spark, table_path(odd_dir, "ratings"), str(tmp_path), n_factors=4)
+    for other in [(4, QUICK.penalty), (QUICK.n_factors, 1.0)]:
+        with pytest.raises(ValueError, match="stored model"):
+            training_curve.run(spark, table_path(odd_dir, "ratings"), str(tmp_path), *other)
 
 
 def test_the_cost_falls_in_each_of_ten_iterations(spark, small_dir):
@@ -412,6 +413,10 @@ def test_the_recommender_job_on_csv_files(spark, small_dir, tmp_path, capsys):
     [result] = recommender.run(spark, str(tmp_path / "ratings"), str(tmp_path / "movies")).collect()
 
     assert result.n_ratings == spark.table("ratings").count() == ratings.count()
+    assert [spark.table(name).columns for name in ("ratings", "movies")] == [
+        RATINGS.names,
+        MOVIES.names,
+    ]
     assert result.n_users == ratings.select("user_id").distinct().count()
     assert result.n_train + result.n_test == result.n_usable == usable(ratings).count()
     assert result.n_false_pos < 0.9 * result.n_test < result.n_scored <= result.n_test
@@ -431,3 +436,51 @@ def test_a_stored_model_scores_and_recommends_in_a_later_run(spark, odd_dir, odd
     assert quality.n_scored == quality.n_test == usable(spark.read.parquet(ratings)).count()
     best = recommender.recommend(spark, model, ratings, movies, str(tmp_path / "best"), k=1)
     assert {row.place for row in best.collect()} == {1}
+
+
+def test_the_best_searched_setting_beats_the_mean(spark, typical_dir):
+    sql = f"""
+        WITH {recommendations.BASELINE_PREDICTIONS_SQL}
+        SELECT count(*) AS n, avg(abs(rating - (SELECT avg(rating) FROM train))) AS error
+        FROM scored WHERE prediction IS NOT NULL
+    """
+    [plain] = run_sql(sql, typical_dir).to_pylist()
+    report = recommendations.rating_model_search(spark, typical_dir).toPandas().sort_values("mae")
+    assert (report.n_scored == plain["n"]).all()
+    assert report.is_best.tolist() == [True, False, False, False]
+    assert report.mae.min() < 0.75 * plain["error"]
+
+
+def test_a_refresh_takes_in_new_ratings_and_publishes_the_better_model(spark, small_dir, tmp_path):
+    ratings, files = table_path(small_dir, "ratings"), table_path(small_dir, "rating_csv")
+    sql = f"""
+        WITH pairs AS (
+            SELECT true AS is_old, user_id, movie_id FROM ({USABLE_RATINGS_SQL}) UNION ALL
+            SELECT false, user_id, movie_id FROM ({CHECKED_RATING_LINES_SQL}) WHERE status = 'ok'
+        )
+        SELECT count(*) FILTER (is_old) AS old, count(*) AS new FROM pairs
+        WHERE ('0x' || md5(user_id || ':' || movie_id)[1:8])::BIGINT % 10 < 8
+    """
+    recommender.train(spark, ratings, str(tmp_path), 3, 0.05, n_iterations=1, hold_out=True)
+    old, new = refresh.run(spark, str(tmp_path), ratings, files).collect()
+    assert [{"old": old.n_train, "new": new.n_train}] == run_sql(sql, small_dir).to_pylist()
+    assert new.n_scored > old.n_scored and new.mae < old.mae
+    assert (old.published, new.published) == (False, True)
+    published = FactorModel.load(spark, str(tmp_path))
+    assert (published.n_factors, published.penalty) == (3, 0.05)
+    assert published.users.agg(F.sum("n_ratings")).first()[0] == new.n_train
+
+
+def test_a_model_that_saw_held_out_rows_is_not_refreshed(spark, odd_dir, odd_model, tmp_path):
+    odd_model.save(str(tmp_path / "model"))
+    (tmp_path / "none.csv").touch()
+    paths = tmp_path / "model", table_path(odd_dir, "ratings"), tmp_path / "none.csv"
+    with pytest.raises(ValueError, match="held out"):
+        refresh.run(spark, *map(str, paths))
+
+
+def test_without_ratings_a_refresh_favours_the_new_model(spark, empty_dir):
+    assert_same_rows(
+        recommendations.recommender_refresh_job(spark, empty_dir),
+        [("old", 0, 0, None, False), ("new", 0, 0, None, True)],
+    )
