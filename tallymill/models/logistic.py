@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.models.optimise import minimise, sigmoid
+from tallymill.parallelism import MEBIBYTE, estimated_bytes
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -27,6 +28,7 @@ LARGEST_INTERCEPT = 40.0
 # A variance below this share of the mean square is rounding noise on a constant.
 NOISE = 1e-14
 TOLERANCE = 1e-13
+BYTES_PER_TASK = MEBIBYTE
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,8 @@ def fit_together(
     standardised features. Places without a slot, and constant ones, keep the weight 0.
     """
     n_places = has_slot.shape[1]
+    # Every task returns all gradients, so a few combinations are best left to a single task.
+    examples = examples.coalesce(1 + estimated_bytes(examples) // BYTES_PER_TASK)
     moments = _summed(examples, _moments, (left_out_folds, n_places), (len(has_slot), -1))
     if not moments.size:
         moments = np.zeros((len(has_slot), 2 * n_places + 2))
@@ -149,7 +153,7 @@ def _moments(part: _Examples, left_out_folds: list[int], n_places: int) -> np.nd
 def _losses(
     part: _Examples, left_out_folds: list[int], weights: np.ndarray, intercepts: np.ndarray
 ) -> np.ndarray:
-    """Per model: the slope of the summed log loss at each place and at the intercept, and itself."""
+    """Per model: the summed log loss, after its slopes at each place and at the intercept."""
     rows = []
     for model in np.ndindex(intercepts.shape):
         copies = part.copies * (part.fold != left_out_folds[model[1]])

@@ -43,7 +43,8 @@ def minimise(costs_at: Costs, points: np.ndarray, max_steps: int, tolerance: flo
         steps *= _ratios(-slopes, bends, otherwise=1.0)
         for _ in range(MOST_TRIALS):
             new_costs, new_gradients = costs_at(points + steps)
-            is_long = new_costs > costs + SUFFICIENT_GAIN * _dots(gradients, steps)[:, 0] + tolerance
+            promised = -_dots(gradients, steps)[:, 0]
+            is_long = costs - new_costs < SUFFICIENT_GAIN * promised - tolerance
             if not is_long.any():
                 break
             steps[is_long] /= 4

@@ -68,7 +68,16 @@ def evaluate_predictions(test: DataFrame, predictions: DataFrame) -> DataFrame:
     Copies of a test rating are counted before the join and repeated predictions of a pair are
     reduced to the highest, so repeats neither multiply nor pile up in one task.
     """
-    ratings = test.groupBy(*PAIR, "rating").count()
+    return evaluate_counted(count_ratings(test), predictions)
+
+
+def count_ratings(test: DataFrame) -> DataFrame:
+    """The ``count`` of test rows per user, movie and rating."""
+    return test.groupBy(*PAIR, "rating").count()
+
+
+def evaluate_counted(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
+    """``evaluate_predictions`` on the result of ``count_ratings``."""
     per_pair = predictions.groupBy(*PAIR).agg(F.max("prediction").alias("prediction"))
     return evaluate_scored(ratings.join(per_pair, PAIR, "left"), F.col("count"))
 

@@ -15,7 +15,7 @@ from tallymill.operators.ratings import PAIR, good_ratings, usable, with_titles
 from tallymill.operators.splits import Split, keyed_split, random_split
 from tallymill.plans.ratings import USABLE_RATINGS_SQL
 from tallymill.sources.tables import load_table, table_path
-from tallymill.workspace import new_folder
+from tallymill.workspace import new_folder, store
 
 SEARCH_GRID = tuple(
     FactorSettings(n_factors, penalty) for n_factors in (10, 20) for penalty in (0.1, 0.01)
@@ -66,10 +66,10 @@ BASELINE_PREDICTIONS_SQL = f"""
 
 def rating_prediction_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage, false positives and mean absolute error of the mean baseline on held-out pairs."""
-    split = _stored_split(spark, data_dir)
+    split = _split_by_pair(spark, data_dir)
     baseline = MeanBaseline.fit(split.train)
-    predictions = baseline.predict(split.test.select(*PAIR).distinct())
-    quality = evaluation.evaluate_predictions(split.test, predictions)
+    test = store(evaluation.count_ratings(split.test), "held-out")
+    quality = evaluation.evaluate_counted(test, baseline.predict(test.select(*PAIR)))
     return quality.select(F.lit(baseline.n_ratings).cast("bigint").alias("n_train"), "*")
 
 

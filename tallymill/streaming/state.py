@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+from itertools import pairwise
 from typing import Any, NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,7 +22,7 @@ Rule = Callable[[DataFrame, DataFrame], DataFrame]
 """(new values, old states of their keys) -> new states. A key left out loses its state."""
 
 Record = dict[str, Any]
-Update = Callable[[list[Record], Record | None], Record | None]
+Update = Callable[[pa.RecordBatch, Record | None], Record | None]
 """(some new values of a key, its state or ``None``) -> its new state, or ``None`` to remove it."""
 
 
@@ -83,10 +83,10 @@ class KeyedState(TableStreamJob):
 def rule_per_key(update: Update, key: str, order_by: Sequence[str] = ()) -> Rule:
     """Make a rule from a plain Python function of one key's new values and old state.
 
-    The values come sorted by ``order_by``. Many values come in several calls, each given the state
-    from the call before, so memory stays bounded. One task still walks through all of a key's
-    values, as any order-dependent function must; where the rule can be written as an aggregate,
-    write it on tables instead.
+    The values come as Arrow batches, sorted by ``order_by``. Many values come in several calls,
+    each given the state from the call before, so memory stays bounded. One task still walks through
+    all of a key's values, as any order-dependent function must; where the rule can be written as an
+    aggregate, write it as a ``MergeableRule`` instead.
     """
 
     def rule(values: DataFrame, states: DataFrame) -> DataFrame:
@@ -96,13 +96,13 @@ def rule_per_key(update: Update, key: str, order_by: Sequence[str] = ()) -> Rule
             current, state = None, None
             for batch in batches:
                 finished = []
-                for each, group in groupby(batch.to_pylist(), itemgetter(key)):
-                    rows = list(group)
-                    if each != current:
+                runs = pc.run_end_encode(batch[key])
+                for start, end in pairwise([0, *runs.run_ends.to_numpy()]):
+                    if (each := batch[key][start].as_py()) != current:
                         finished += [] if state is None else [{**state, key: current}]
-                        current, state = each, rows[0]["_state"]
-                    if new := [row["_value"] for row in rows if row["_value"] is not None]:
-                        state = update(new, state)
+                        current, state = each, batch["_state"][start].as_py()
+                    if len(new := batch["_value"][start:end].drop_null()):
+                        state = update(pa.RecordBatch.from_struct_array(new), state)
                 yield pa.RecordBatch.from_pylist(finished, schema)
             if state is not None:
                 yield pa.RecordBatch.from_pylist([{**state, key: current}], schema)

@@ -180,7 +180,7 @@ def test_batches_leave_nothing_in_the_workspace(spark, inbox, folder):
 @pytest.mark.usefixtures("as_if_large")
 def test_a_python_rule_gives_the_same_balances_as_the_table_rule(spark, odd_dir, folder):
     def book(values, state):
-        for value in values:
+        for value in values.to_pylist():
             if value["kind"] == "close":
                 state = None
                 continue

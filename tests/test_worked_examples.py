@@ -24,7 +24,7 @@ TABLES = {
         "user_id movie_id rating",
         [(7, 1, 5.0), (7, 1, 4.5), (7, 2, 4.0), (7, 9, 5.0), (8, 2, 0.5), (None, 1, 5.0)],
     ),
-    "account_holders": ("user_id", [(7,), (8,)]),
+    "account_holders": ("user_id account_ref", [(7, "AC7"), (8, "test-8"), (9, "TEST9")]),
     "bank_transactions": (
         "txn_id user_id txn_time received_at kind amount_cents",
         [
