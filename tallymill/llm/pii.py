@@ -71,7 +71,8 @@ class PersonalDataModel:
         A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, the same in
         UTF-8 as ``first_byte`` and ``end_byte``, and the classifier's ``probability``. It is
         reported from a probability of one half on; a span of a certain kind if it passes its check.
-        Spans of different kinds may overlap. A null or empty text has none.
+        Spans of different kinds may overlap, but none is added within one of a certain kind. A null
+        or empty text has none.
         """
         certain = [kind.name for kind in self.kinds if kind.certain]
         models = [self.classifiers[kind.name] for kind in self.kinds]
@@ -88,8 +89,19 @@ class PersonalDataModel:
             by_rule = F.when(span["kind"].isin(certain), passes_check)
             return by_rule.otherwise(span["probability"] >= 0.5)
 
+        def without_enclosed(spans: Column) -> Column:
+            ends = F.transform(spans, lambda span: F.when(span.kind.isin(certain), span.end))
+            return let(
+                running_before(ends, F.greatest),
+                lambda covered: F.filter(
+                    spans, lambda span, i: span.kind.isin(certain) | (span.end > covered[i])
+                ),
+            )
+
         candidates = _candidates(text_or_empty(text_column), self.kinds)
-        found = F.sort_array(F.filter(F.transform(candidates, judged), is_personal))
+        personal = F.filter(F.transform(candidates, judged), is_personal)
+        by_start = F.transform(personal, lambda span: F.struct(span.start, span.alias("span")))
+        found = F.sort_array(let(F.sort_array(by_start)["span"], without_enclosed))
         return F.transform(found, lambda span: span.dropFields("number", "signals"))
 
     def masked(self, text_column: str = "text") -> Column:

@@ -53,6 +53,7 @@ IMPERSONAL_CUE = (
 PERSONAL_CUE = r"\b(my|his|her|your|me|mein|meine|mon|mi)\b[^.!?\n]{0,25}$"
 MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 DIGIT = "[0-9]"
+MANY_DIGITS = "[0-9](?:[ -]?[0-9]){14}"
 
 
 class Kind(NamedTuple):
@@ -87,7 +88,7 @@ def _is_among(word: Column, gazetteer: Sequence[str]) -> Column:
     return word.rlike(f"^({'|'.join(gazetteer)})$")
 
 
-def _is_card_number(value: Column) -> Column:
+def _is_card_number(value: Column, fewest_digits: int = 16) -> Column:
     def term(digit: Column, place: Column) -> Column:
         doubled = F.translate(digit, "0123456789", "0246813579")
         return F.when(place % 2 == 1, doubled).otherwise(digit).cast("int")
@@ -95,7 +96,7 @@ def _is_card_number(value: Column) -> Column:
     def passes(digits: Column) -> Column:
         terms = F.transform(F.split(F.reverse(digits), ""), term)
         luhn = F.aggregate(terms, F.lit(0), lambda total, each: total + each) % 10 == 0
-        return F.when(F.length(digits).between(16, 19), luhn).otherwise(False)
+        return F.when(F.length(digits).between(fewest_digits, 19), luhn).otherwise(False)
 
     return let(_digits(value), passes)
 
@@ -129,7 +130,7 @@ KINDS = (
     Kind(
         "card",
         r"[0-9](?:[ -]?[0-9])++",
-        hint=r"[0-9](?:[ -]?[0-9]){15}",
+        hint=MANY_DIGITS,
         check=_is_card_number,
         cue="card|visa|mastercard|karte|carte|tarjeta",
         listed="^(4|5[1-5]|2[2-7]|35|6[025])",
@@ -145,12 +146,19 @@ KINDS = (
     ),
     Kind(
         "local_phone",
-        r"[(0-9](?<![\w+].)(?<!\+\d{1,3}[ .-].)(?:(?<=\()\d{3}\) ?|(?<=\d)\d\d[ .-])"
-        r"\d{3}[ .-]\d{4}\b",
+        r"[(0-9](?<![\w+].)(?:(?<=\()\d{3}\) ?|(?<=\d)\d\d[ .-])\d{3}[ .-]\d{4}\b",
         hint=DIGIT,
         check=_matching(r"^(\(\d{3}\)|[2-9]\d\d([.-])\d{3}\2)"),
         cue="call|phone|tel|telephone|mobile|cell|fax|reach",
     ),
+    Kind(
+        # Cards of 15 digits, and those that a neighbouring number makes too long for the check.
+        "account_number",
+        r"\d(?<!\w.)\d{3}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})\b",
+        hint=MANY_DIGITS,
+        check=lambda value: value.rlike("^[2-6]") & _is_card_number(value, fewest_digits=15),
+        cue="card|amex|account",
+    ),
     Kind(
         "ssn",
         r"\d(?<!\w.)\d\d[ -]\d\d[ -]\d{4}\b",

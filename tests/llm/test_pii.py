@@ -4,6 +4,7 @@ All names, addresses, numbers and keys here are made up for the tests.
 """
 
 import random
+import re
 from hashlib import sha256
 
 import numpy as np
@@ -24,6 +25,7 @@ MASKED = {
     "from 192.0.2.1, not 192.0.2.256": "from <IP>, not 192.0.2.256",
     "4111 1111 1111 1111 but not 4111111111111112": "<CARD> but not 4111111111111112",
     "+1 (212) 555-0142 or (212) 555-0143": "<PHONE> or <LOCAL_PHONE>",
+    "+1 (212) 555-0142 4111111111111111": "+1 <LOCAL_PHONE> <ACCOUNT_NUMBER>",
     "me@192.0.2.1.example.org!": "<EMAIL>!",
     "SSN: 219-09-9999": "SSN: <SSN>",
     "pay GB82 WEST 1234 5698 7654 32 now": "pay <IBAN> now",
@@ -93,4 +95,6 @@ def test_the_query_on_sample_documents(spark, typical_dir):
         assert digest == sha256(listed(checked).encode()).hexdigest()
         assert spans.startswith(listed(checked))
         added = [span.split(":")[0] for span in spans.split(",")[len(checked) :] if span]
-        assert added == ["secret"] * texts[doc_id].lower().count('token = "')
+        cards = [at for at in re.finditer(r"\b4\d{15}\b", texts[doc_id]) if checked_spans(at[0])]
+        beside_numbers = ["account_number" for at in cards if ("card", *at.span()) not in checked]
+        assert added == beside_numbers + ["secret"] * texts[doc_id].lower().count('token = "')
