@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallymill.llm.logistic import sigmoid
+from tallymill.models.optimise import sigmoid
 
 ABSTAIN, NO, YES = 0, 1, 2
 # A labeler is believed to abstain equally often on both classes, and to be right this often.

@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 
+from tallymill.models.optimise import minimise, sigmoid
+
 MAX_STEPS = 300
-REMEMBERED_STEPS = 10
-TOLERANCE = 1e-8
+TOLERANCE_PER_EXAMPLE = 1e-10
 # Enough to keep the intercept finite where all examples are of one class.
 INTERCEPT_PENALTY = 0.01
 
 
-def sigmoid(margins: np.ndarray) -> np.ndarray:
-    """The probabilities that belong to log odds."""
-    return np.exp(-np.logaddexp(0, -margins))
-
-
 def fit_logistic(
     patterns: Sequence[np.ndarray],
     counts: Sequence[float],
@@ -38,38 +33,15 @@ def fit_logistic(
     n, n_positive = np.asarray(counts, float), np.asarray(positives, float)
     penalties = np.append(np.full(len(scales), penalty), INTERCEPT_PENALTY)
 
-    def cost_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
+    def cost_and_gradient(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        [point] = points
         weights = prior + scales * point[:-1]
         margins = np.bincount(rows, weights[features], len(patterns)) + point[-1]
         errors = n * sigmoid(margins) - n_positive
         slopes = np.append(scales * np.bincount(features, errors[rows], len(scales)), errors.sum())
         cost = n @ np.logaddexp(0, margins) - n_positive @ margins + penalties @ point**2 / 2
-        return cost, slopes + penalties * point
+        return np.array([cost]), np.array([slopes + penalties * point])
 
-    best = _minimise(cost_and_gradient, np.zeros(len(penalties)))
+    tolerance = TOLERANCE_PER_EXAMPLE * n.sum()
+    [best] = minimise(cost_and_gradient, np.zeros((1, len(penalties))), MAX_STEPS, tolerance)
     return prior + scales * best[:-1], float(best[-1])
-
-
-def _minimise(
-    function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
-) -> np.ndarray:
-    """L-BFGS with backtracking, for a strictly convex function."""
-    cost, gradient = function(point)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=REMEMBERED_STEPS)
-    for _ in range(MAX_STEPS):
-        step, shares = -gradient, []
-        for moved, turned in reversed(history):
-            shares.append(moved @ step / (moved @ turned))
-            step = step - shares[-1] * turned
-        if history:
-            moved, turned = history[-1]
-            step = step * (moved @ turned) / (turned @ turned)
-        for (moved, turned), share in zip(history, reversed(shares)):
-            step = step + moved * (share - turned @ step / (moved @ turned))
-        if -(gradient @ step) <= TOLERANCE * max(cost, 1.0):
-            break
-        while (reached := function(point + step))[0] > cost + 1e-4 * (gradient @ step):
-            step = step / 2
-        history.append((step, reached[1] - gradient))
-        point, (cost, gradient) = point + step, reached
-    return point

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.columns import utf8
-from tallymill.llm.logistic import fit_logistic, sigmoid
+from tallymill.llm.logistic import fit_logistic
+from tallymill.models.optimise import sigmoid
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.parallelism import spread
 from tallymill.workspace import store
@@ -121,7 +122,7 @@ def _telling_ngrams(
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"].to_pylist()):
                 # An index that is repeated adds one only once, so this counts texts.
-                counts[label][np.concatenate(list(_ngram_buckets(text.as_py())))] += 1
+                counts[label][_bucket_index(text.as_py())] += 1
         used = np.flatnonzero(counts[0] | counts[1])
         yield pa.record_batch([used, *counts[:, used]], ["bucket", "clean", "toxic"])
 
@@ -144,6 +145,16 @@ def _telling_ngrams(
     )
 
 
+def _bucket_index(text: bytes) -> np.ndarray:
+    """The buckets of a text's n-grams: as a list, or as a mask where the list would be larger."""
+    if len(text) <= CHARACTERS_AT_ONCE:
+        return np.concatenate(list(_ngram_buckets(text)))
+    held = np.zeros(1 << BUCKET_BITS, bool)
+    for part in _ngram_buckets(text):
+        held[part] = True
+    return held
+
+
 def _features(texts: pa.Array, buckets: np.ndarray) -> Iterator[np.ndarray]:
     """For each text, which of ``buckets`` its n-grams fall into."""
     slots = np.zeros(1 << BUCKET_BITS, np.min_scalar_type(len(buckets)))

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from tallymill.llm import queries
-from tallymill.llm.logistic import fit_logistic, sigmoid
+from tallymill.llm.logistic import fit_logistic
 from tallymill.llm.toxicity import fit_toxicity
+from tallymill.models.optimise import sigmoid
 from tallymill.sources.tables import load_table
 
 LABELS = "doc_id long, toxic int"
