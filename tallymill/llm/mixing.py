@@ -156,8 +156,10 @@ def _round(units: DataFrame, largest_source: int, fan_in: int, seed: int) -> Dat
         level += 1
         levels.append(units.where(~can_duel))
         n_groups = F.ceil(F.col("n_units") / float(fan_in**level))
+        group = F.pmod(F.xxhash64(F.lit("group"), F.lit(seed), F.lit(level), "key"), n_groups)
+        # Long documents duel first, so that the residual tends to be a short one.
         member = F.struct(
-            F.xxhash64(F.lit("order"), F.lit(seed), F.lit(level), "key").alias("order"),
+            (-F.col("size") * F.col("n_rows")).alias("order"),
             _uniform(seed, level).alias("draw"),
             "key",
             "size",
@@ -166,7 +168,7 @@ def _round(units: DataFrame, largest_source: int, fan_in: int, seed: int) -> Dat
         )
         units = store(
             units.where(can_duel)
-            .groupBy("label", "n_units", F.pmod(member["order"], n_groups))
+            .groupBy("label", "n_units", group)
             .agg(F.sort_array(F.collect_list(member)).alias("members"))
             .select("label", "n_units", F.inline(_duels(F.col("members"))))
             .select(*columns)
