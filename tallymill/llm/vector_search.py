@@ -154,8 +154,8 @@ class BlockSearch:
         for steps, is_outwards in ((outwards, True), (outwards[::-1], False)):
             for number, annulus in steps:
                 gap = np.maximum(radii[annulus][0] - own, own - radii[annulus][-1]).clip(min=0)
-                promising = (squares - gap**2) / 2 >= self._floors[askers]
-                active = askers[promising & ((number >= first) == is_outwards)]
+                is_out = (squares - gap**2) / 2 < self._floors[askers]
+                active = askers[~is_out & ((number >= first) == is_outwards)]
                 if len(active):
                     self._score(active, ids[annulus], vectors[annulus])
 
