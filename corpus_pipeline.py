@@ -19,6 +19,7 @@ from tallymill.llm.mixing import apply_mix
 from tallymill.llm.pii import PersonalDataModel
 from tallymill.llm.simhash import drop_near_duplicates
 from tallymill.parallelism import spread
+from tallymill.sources.folders import Folder
 from tallymill.sources.tables import load_table, write_table
 from tallymill.workspace import new_folder, temporary_folders
 
@@ -45,12 +46,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, under its own id, so that sources meet their targets."""
+    """Take each document up to three times, under its own id, so that sources meet targets."""
     return apply_mix(docs, queries.standard_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, copies included, and return the pieces of the sequences with their ids."""
+    """Tokenize every row, copies included, and return the sequences' pieces with their tokens."""
     return queries.standard_packing(docs)
 
 
@@ -66,10 +67,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents`` of a data folder; return the packed pieces."""
     docs = load_table(spark, sf_dir, "documents")
+    earlier = None
     for name, stage in STAGES:
-        path = new_folder(spark, name)
+        output = Folder(spark, new_folder(spark, name))
         with temporary_folders(spark):
-            docs = write_table(stage(spark, docs, sf_dir), path)
+            docs = write_table(stage(spark, docs, sf_dir), output.path)
+        if earlier is not None:
+            earlier.remove()
+        earlier = output
     return docs
 
 

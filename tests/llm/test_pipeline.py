@@ -28,7 +28,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, data_fo
     long = prose(4000)
     texts |= {200: texts[1].replace(" ", "\n"), 201: long, 202: f"{long} end", 203: None, 204: ""}
     texts |= {205: "write to someone@example.org today", 206: f"{prose(40)} zorg quux"}
-    rows = [(n, text, ["a", "b", None][n % 3], text and len(text) or 0) for n, text in texts.items()]
+    rows = [(n, text, ["a", "b", None][n % 3], len(text or "")) for n, text in texts.items()]
     folder = data_folder([*rows, rows[2]], [(n, int(n % 4 == 0)) for n in range(200)])
 
     docs = load_table(spark, folder, "documents")
