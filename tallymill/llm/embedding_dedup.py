@@ -28,15 +28,18 @@ from tallymill.operators.joins import join_lookups
 from tallymill.workspace import store
 
 NUMBERS_AT_ONCE = 1 << 20
+# The least angle between pivots, as a multiple of the widest angle of a link.
+PIVOT_SEPARATION = 3
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
     """The shape of the index. The defaults find about 99% of the pairs at a cosine of 0.95.
 
-    The pivots are a sample of ``pivots_per_root`` times the square root of the number of distinct
-    vectors, ``max_pivots`` at most; every vector is indexed. A longer ``prefix`` of the pivot
-    order or a lower ``min_shared`` finds more pairs at more cost. ``block_rows`` only bounds tasks.
+    The pivots are chosen from a sample of ``pivots_per_root`` times the square root of the number
+    of distinct vectors, ``max_pivots`` at most; every vector is indexed. A longer ``prefix`` of the
+    pivot order or a lower ``min_shared`` finds more pairs at more cost. ``block_rows`` only bounds
+    tasks.
     """
 
     prefix: int = 8
@@ -100,7 +103,7 @@ def _search(distinct: DataFrame, min_cosine: float, index: PermutationIndex) ->
     n_rows, width = count_and_width(distinct)
     n_pivots = min(math.ceil(index.pivots_per_root * math.sqrt(n_rows)), index.max_pivots)
     sample = _directions(sample_vectors(distinct, n_pivots, width)).astype(np.float32)
-    pivots = distinct.sparkSession.sparkContext.broadcast(sample)
+    pivots = distinct.sparkSession.sparkContext.broadcast(_far_apart(sample, min_cosine))
 
     @F.arrow_udf("array<int>")
     def permutation(vectors: pa.Array) -> pa.Array:
@@ -158,6 +161,20 @@ def _candidates(tile: pa.RecordBatch, min_shared: int) -> tuple[np.ndarray, np.n
     return left[a], right[b]
 
 
+def _far_apart(sample: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The directions that keep their distance from all earlier chosen ones.
+
+    Many pivots within one crowd of near copies would tell its members apart by their noise.
+    """
+    limit = math.cos(min(PIVOT_SEPARATION * math.acos(min_cosine), math.pi / 2))
+    chosen, n_chosen = np.empty_like(sample), 0
+    for direction in sample:
+        if (chosen[:n_chosen] @ direction < limit).all():
+            chosen[n_chosen] = direction
+            n_chosen += 1
+    return chosen[:n_chosen]
+
+
 def _nearest(directions: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
     """For each direction, the numbers of its ``prefix`` nearest pivots, nearest first."""
     prefix = min(prefix, len(pivots))
