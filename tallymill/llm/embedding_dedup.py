@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,7 @@ from tallymill.operators.joins import join_lookups
 from tallymill.workspace import store
 
 NUMBERS_AT_ONCE = 1 << 20
-# The least angle between pivots, as a multiple of the widest angle of a link.
-PIVOT_SEPARATION = 3
+ROWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -37,16 +36,18 @@ class PermutationIndex:
     """The shape of the index. The defaults find about 99% of the pairs at a cosine of 0.95.
 
     The pivots are chosen from a sample of ``pivots_per_root`` times the square root of the number
-    of distinct vectors, ``max_pivots`` at most; every vector is indexed. A longer ``prefix`` of the
-    pivot order or a lower ``min_shared`` finds more pairs at more cost. ``block_rows`` only bounds
-    tasks.
+    of distinct vectors, ``max_pivots`` at most; every vector is indexed. They lie ``separation``
+    times the widest angle of a link apart. Where all vectors point in much the same direction, a
+    lower separation gives more pivots and less work, at some loss of recall. A longer ``prefix`` of
+    the pivot order or a lower ``min_shared`` finds more pairs. ``block_bytes`` only bounds tasks.
     """
 
     prefix: int = 8
     min_shared: int = 2
     pivots_per_root: float = 4.0
     max_pivots: int = 16_384
-    block_rows: int = 1024
+    separation: float = 3.0
+    block_bytes: int = 8 << 20
 
 
 def embedding_groups(
@@ -103,7 +104,8 @@ def _search(distinct: DataFrame, min_cosine: float, index: PermutationIndex) ->
     n_rows, width = count_and_width(distinct)
     n_pivots = min(math.ceil(index.pivots_per_root * math.sqrt(n_rows)), index.max_pivots)
     sample = _directions(sample_vectors(distinct, n_pivots, width)).astype(np.float32)
-    pivots = distinct.sparkSession.sparkContext.broadcast(_far_apart(sample, min_cosine))
+    least_angle = min(index.separation * math.acos(min_cosine), math.pi / 2)
+    pivots = distinct.sparkSession.sparkContext.broadcast(_far_apart(sample, least_angle))
 
     @F.arrow_udf("array<int>")
     def permutation(vectors: pa.Array) -> pa.Array:
@@ -119,7 +121,8 @@ def _search(distinct: DataFrame, min_cosine: float, index: PermutationIndex) ->
 
     described = store(distinct.select("node", "vector", "n", permutation("vector").alias("pivots")))
     postings = described.withColumn("list", F.explode("pivots"))
-    tiles = deal_into_tiles(postings, index.block_rows, [F.col("position"), F.col("node")])
+    block_rows = max(1, index.block_bytes // (8 * (width + index.prefix)))
+    tiles = deal_into_tiles(postings, block_rows, [F.col("position"), F.col("node")])
     return tiles.mapInArrow(link, "a string, b string, n long")
 
 
@@ -127,14 +130,19 @@ def _link_tile(
     tile: pa.RecordBatch, width: int, min_cosine: float, min_shared: int
 ) -> pa.RecordBatch:
     directions = _directions(as_matrix(tile["vector"], width))
-    n_copies = tile["n"].to_numpy()
+    orders = tile["pivots"].flatten().to_numpy().reshape(len(tile), -1)
+    n_copies, pivot = tile["n"].to_numpy(), tile["list"][0].as_py()
     roots, n_partners = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-    left, right = _candidates(tile, min_shared)
-    step = max(1, NUMBERS_AT_ONCE // width)
-    for start in range(0, len(left), step):
-        a, b = left[start : start + step], right[start : start + step]
-        verified = np.einsum("ij,ij->i", directions[a], directions[b]) >= min_cosine
-        a, b = a[verified], b[verified]
+    strips = [
+        np.split(rows, range(ROWS_AT_ONCE, len(rows), ROWS_AT_ONCE)) if len(rows) else []
+        for rows in map(np.flatnonzero, sides(tile))
+    ]
+    for left, right in product(*strips):
+        if left[0] >= right[-1]:
+            continue
+        i, j = np.nonzero(_are_candidates(orders, pivot, left, right, min_shared))
+        verified = _cosines(directions[left], directions[right], i, j) >= min_cosine
+        a, b = left[i[verified]], right[j[verified]]
         np.add.at(n_partners, a, n_copies[b])
         np.add.at(n_partners, b, n_copies[a])
         merge_trees(roots, a, b)
@@ -142,34 +150,39 @@ def _link_tile(
     return found.filter(n_partners > 0)
 
 
-def _candidates(tile: pa.RecordBatch, min_shared: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row pairs that share enough pivots, and none that the left row has before the list's."""
-    orders = tile["pivots"].flatten().to_numpy().reshape(len(tile), -1)
-    left, right = map(np.flatnonzero, sides(tile))
-    own_place = (orders[left] == tile["list"][0].as_py()).argmax(axis=1)
-    pivots, orders = np.unique(orders, return_inverse=True)
-    inverted = np.zeros((len(pivots), len(right)), bool)
-    inverted[orders[right], np.arange(len(right))[:, None]] = True
+def _are_candidates(
+    orders: np.ndarray, pivot: int, left: np.ndarray, right: np.ndarray, min_shared: int
+) -> np.ndarray:
+    """Which pairs share enough pivots, and none that the left row has before the list's own."""
+    own_place = (orders[left] == pivot).argmax(axis=1)
+    used, numbers = np.unique(orders[np.r_[left, right]], return_inverse=True)
+    inverted = np.zeros((len(used), len(right)), bool)
+    inverted[numbers[len(left) :], np.arange(len(right))[:, None]] = True
 
     n_shared = np.zeros((len(left), len(right)), np.uint16)
     is_ours = left[:, None] < right
-    for place, pivot in enumerate(orders[left].T):
-        holders = inverted[pivot]
+    for place, number in enumerate(numbers[: len(left)].T):
+        holders = inverted[number]
         n_shared += holders
         is_ours &= ~(holders & (place < own_place)[:, None])
-    a, b = np.nonzero(is_ours & (n_shared >= min(min_shared, orders.shape[1])))
-    return left[a], right[b]
+    return is_ours & (n_shared >= min(min_shared, orders.shape[1]))
+
+
+def _cosines(left: np.ndarray, right: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The products of ``left[i]`` and ``right[j]``. For many, a matrix product is cheaper."""
+    if len(i) * left.shape[1] > NUMBERS_AT_ONCE:
+        return (left @ right.T)[i, j]
+    return np.einsum("ij,ij->i", left[i], right[j])
 
 
-def _far_apart(sample: np.ndarray, min_cosine: float) -> np.ndarray:
+def _far_apart(sample: np.ndarray, least_angle: float) -> np.ndarray:
     """The directions that keep their distance from all earlier chosen ones.
 
     Many pivots within one crowd of near copies would tell its members apart by their noise.
     """
-    limit = math.cos(min(PIVOT_SEPARATION * math.acos(min_cosine), math.pi / 2))
     chosen, n_chosen = np.empty_like(sample), 0
     for direction in sample:
-        if (chosen[:n_chosen] @ direction < limit).all():
+        if (chosen[:n_chosen] @ direction < math.cos(least_angle)).all():
             chosen[n_chosen] = direction
             n_chosen += 1
     return chosen[:n_chosen]
