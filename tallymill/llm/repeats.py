@@ -6,10 +6,10 @@ Neighbouring windows mostly share their anchor and together form a *fragment*.
 
 1. All texts are cut into fragments, of which only places and hashes are shuffled. A fragment
    whose anchor occurs once holds no repeat.
-2. Equal fragments are collapsed into one with a count, so that copies cost nothing further on.
-   All windows of a fragment with a count above one are repeats.
-3. The fragments of every anchor that has undecided windows are dealt to a shard. In the shard's
-   suffix array, equal windows are neighbours.
+2. Equal fragments are collapsed into one, so that copies cost nothing further on. All windows of
+   a fragment that has a copy are repeats.
+3. The fragments of every anchor that has undecided windows are dealt to a shard, with the anchor
+   shortened to its hash. In the shard's suffix array, equal windows are neighbours.
 4. An anchor with too many fragments for a shard, as at the edge of boilerplate, is split: its
    fragments go through the same steps with longer anchors, and at last with whole windows.
 """
@@ -17,7 +17,7 @@ Neighbouring windows mostly share their anchor and together form a *fragment*.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +37,11 @@ SEED_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Each splitting of crowded anchors divides the number of places where an anchor may start by this.
 REACH_DIVISOR = 16
 WINDOWS_AT_ONCE = 1 << 17
-# Anchors are independent, and small suffix arrays are built fastest.
-SHARD_BYTES = 1 << 15
+# Anchors are independent, and a shard that fits the processor's cache is sorted three times faster.
+SHARD_BYTES = 1 << 11
 FRAGMENT = ("anchor", "digest")
-PLACE = ("start", "size", *FRAGMENT)
+PLACE = (*FRAGMENT, "size", "lead", "start", "stretch")
+HASH_BYTES = 8
 
 
 def remove_repeats(
@@ -64,7 +65,7 @@ def remove_repeats(
     texts = spread(docs.select(id_column, text_column)).select(
         row_key(id_column, text_column).alias("key"), utf8(text_column).alias("data")
     )
-    reach = max(1, (min_bytes - SEED_BYTES) * 2 // 3)
+    reach = max(1, (min_bytes - SEED_BYTES) // 3)
     spans = (
         _repeated_spans(texts, min_bytes, reach, max_anchor_bytes)
         .groupBy("key")
@@ -86,20 +87,21 @@ def _repeated_spans(texts: DataFrame, window: int, reach: int, max_anchor_bytes:
     """``key``, ``start`` and ``end`` of spans that together cover the repeated windows."""
     places = store(_places_of_shared_anchors(texts, window, reach))
     fragments = store(
-        places.groupBy(*FRAGMENT, "size").agg(
-            F.count("*").alias("n_copies"), F.min(F.struct("key", "start")).alias("place")
+        places.groupBy(*FRAGMENT, "size", "lead").agg(
+            _occurs_twice().alias("has_copy"),
+            F.min(F.struct("key", "start")).alias("place"),
         )
     )
     undecided = (
         fragments.groupBy("anchor")
-        .agg(F.min("n_copies").alias("fewest"), F.sum("size").alias("n_bytes"))
-        .where(F.col("fewest") == 1)
+        .agg(F.every("has_copy").alias("decided"), F.sum("size").alias("n_bytes"))
+        .where(~F.col("decided"))
         .select("anchor", ((F.col("n_bytes") > max_anchor_bytes) & (reach > 1)).alias("crowded"))
     )
     filled = store(_with_data(fragments.join(undecided, "anchor"), texts))
 
-    in_copies = fragments.where(F.col("n_copies") > 1).select(*FRAGMENT, F.lit(0), "size")
-    found = _sort_in_shards(filled.where(~F.col("crowded")), window).union(in_copies)
+    in_copies = fragments.where("has_copy").select(*FRAGMENT, F.lit(0), "size")
+    found = _sort_in_shards(filled.where(~F.col("crowded")), window, reach).union(in_copies)
     crowded = filled.where("crowded").select(F.struct(*FRAGMENT).alias("key"), "data")
     if not crowded.isEmpty():
         finer = _repeated_spans(crowded, window, max(1, reach // REACH_DIVISOR), max_anchor_bytes)
@@ -107,7 +109,7 @@ def _repeated_spans(texts: DataFrame, window: int, reach: int, max_anchor_bytes:
     return places.join(found, list(FRAGMENT)).select(
         "key",
         (F.col("start") + F.col("first")).alias("start"),
-        (F.col("start") + F.col("stop")).alias("end"),
+        (F.col("start") + F.col("stop") + F.col("stretch")).alias("end"),
     )
 
 
@@ -120,28 +122,39 @@ def _places_of_shared_anchors(texts: DataFrame, window: int, reach: int) -> Data
 
     schema = texts.select("key", *(F.lit(0).cast("long").alias(name) for name in PLACE)).schema
     places = store(texts.mapInArrow(cut, schema))
-    shared = places.groupBy("anchor").count().where(F.col("count") > 1)
+    shared = places.groupBy("anchor").agg(_occurs_twice().alias("is_shared")).where("is_shared")
     return places.join(shared, "anchor", "left_semi")
 
 
+def _occurs_twice() -> Column:
+    """Whether a group of places stands for more than one occurrence."""
+    return (F.count("*") > 1) | (F.max("stretch") > 0)
+
+
 def _with_data(fragments: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch each fragment's bytes from one of the texts that hold it."""
     data = F.substring("data", (F.col("place.start") + 1).cast("int"), F.col("size").cast("int"))
     return texts.join(fragments.withColumn("key", F.col("place.key")), "key").select(
-        *FRAGMENT, "n_copies", "crowded", data.alias("data")
+        *FRAGMENT, "lead", "has_copy", "crowded", data.alias("data")
     )
 
 
-def _sort_in_shards(fragments: DataFrame, window: int) -> DataFrame:
+def _sort_in_shards(fragments: DataFrame, window: int, reach: int) -> DataFrame:
     """The spans ``first`` to ``stop`` of repeated windows within each fragment without a copy."""
+    anchor_bytes = window - reach + 1
+    saved = anchor_bytes - HASH_BYTES
+
+    def shortened(data: bytes, lead: int, anchor: np.int64) -> bytes:
+        return data[:lead] + anchor.tobytes() + data[lead + anchor_bytes :]
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, borders in whole_groups(batches, ["anchor"]):
-            pieces = rows["data"].to_pylist()
+            column = {name: rows[name].to_numpy(zero_copy_only=False) for name in rows.column_names}
+            pieces = list(map(shortened, column["data"], column["lead"].tolist(), column["anchor"]))
             offsets = np.cumsum([0, *map(len, pieces)])
             _, firsts = np.unique(offsets[borders[:-1]] // SHARD_BYTES, return_index=True)
             runs = [
-                _repeated_runs(pieces[low:high], window) + offsets[low]
+                _repeated_runs(pieces[low:high], window - saved) + offsets[low]
                 for low, high in pairwise([*borders[firsts], len(rows)])
             ]
             first, stop = np.vstack(runs).T
@@ -150,12 +163,15 @@ def _sort_in_shards(fragments: DataFrame, window: int) -> DataFrame:
                 rows.select(FRAGMENT)
                 .take(owner)
                 .append_column("first", pa.array(first - offsets[owner]))
-                .append_column("stop", pa.array(stop - offsets[owner]))
+                .append_column("stop", pa.array(stop - offsets[owner] + saved))
             )
-            yield spans.filter(rows["n_copies"].to_numpy()[owner] == 1)
+            yield spans.filter(~column["has_copy"][owner])
 
+    # Sorting costs much per byte, so Spark must not merge these partitions for being small.
+    n_tasks = int(fragments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        fragments.repartition("anchor")
+        fragments.repartition(n_tasks, "anchor")
+        .distinct()
         .sortWithinPartitions("anchor")
         .mapInArrow(search, "anchor long, digest long, first long, stop long")
     )
@@ -176,22 +192,27 @@ def _repeated_runs(pieces: list[bytes], window: int) -> np.ndarray:
 
 
 def _fragments(data: bytes, window: int, reach: int) -> np.ndarray:
-    """The fragments of one text, as the rows start, size, anchor hash and content hash."""
+    """The fragments of one text, with one row for each name in ``PLACE``.
+
+    An anchor starts at one of the first ``reach`` bytes of its window and has ``lead`` bytes of the
+    fragment before it. In periodic text, equal fragments follow each other; such a run is reported
+    once, with the ``stretch`` from its first start to its last.
+    """
     n_windows = len(data) - window + 1
-    parts = [np.empty((4, 0), np.int64)]
+    parts = [np.empty((len(PLACE), 0), np.int64)]
     for offset in range(0, n_windows, WINDOWS_AT_ONCE):
         count = min(WINDOWS_AT_ONCE, n_windows - offset)
         anchor_at = _least_seeds(data, offset, count, reach)
-        firsts = np.flatnonzero(_changes(anchor_at))
-        anchor_at = anchor_at[firsts].astype(np.int64) + offset
+        borders = _run_borders(anchor_at)
+        anchor_at = anchor_at[borders[:-1]].astype(np.int64) + offset
+        starts, ends = borders[:-1] + offset, borders[1:] + (offset + window - 1)
         anchors = _hashes(data, anchor_at, anchor_at + (window - reach + 1))
-        # In periodic text the anchor moves on at every period, but reads the same. Such a run is
-        # merged from its second member on, so that the anchor still counts as shared.
-        differs = _changes(anchors)
-        new = differs | _changes(differs) | _changes(firsts // window)
-        starts = firsts[new] + offset
-        ends = np.append(starts[1:], offset + count) + (window - 1)
-        parts.append(np.array([starts, ends - starts, anchors[new], _hashes(data, starts, ends)]))
+        digests = _hashes(data, starts, ends)
+        runs = _run_borders(digests)
+        part = np.array([anchors, digests, ends - starts, anchor_at - starts, starts, -starts])
+        part = part[:, runs[:-1]]
+        part[-1] += starts[runs[1:] - 1]
+        parts.append(part)
     return np.concatenate(parts, axis=1)
 
 
@@ -208,8 +229,11 @@ def _least_seeds(data: bytes, offset: int, count: int, reach: int) -> np.ndarray
     return least.astype(np.uint32)
 
 
-def _changes(values: np.ndarray) -> np.ndarray:
-    return np.concatenate(([True], values[1:] != values[:-1]))
+def _run_borders(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends."""
+    is_border = np.ones(len(values) + 1, bool)
+    is_border[1:-1] = values[1:] != values[:-1]
+    return is_border.nonzero()[0]
 
 
 def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -219,9 +243,10 @@ def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def _cut_out(texts: pa.Array, sorted_spans: pa.Array) -> pa.Array:
     all_runs, kept = [], []
-    for text, spans in zip(texts, sorted_spans):
+    spans = iter(sorted_spans.flatten().flatten().to_numpy().reshape(-1, 2))
+    for text, n_spans in zip(texts, sorted_spans.value_lengths().fill_null(0).to_numpy()):
         data, runs = text.as_py(), []
-        for start, end in spans.as_py() or ():
+        for start, end in map(np.ndarray.tolist, islice(spans, n_spans)):
             if runs and start <= runs[-1][1]:
                 runs[-1] = (runs[-1][0], max(end, runs[-1][1]))
             else:

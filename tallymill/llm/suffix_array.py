@@ -34,42 +34,42 @@ def _group_by_lyndon_prefix(text: bytes) -> tuple[list[int], dict[int, int], lis
     down. When a group's turn comes, its prefix is complete. It is appended to the prefixes of the
     previous smaller suffixes, which thereby move to new groups just above their old ones.
     """
-    # The extra last element stands for the position before the text.
-    group_of = [*text, NONE]
+    # The extra last element stands for the position before the text. Its group is never reached.
+    group_of = [*text, N_BYTES]
     settled = [False] * len(group_of)
     previous_smaller = [NONE] * len(text)
-    members: list[list[int]] = [[] for _ in range(N_BYTES + 1)]
+    members: list[list[int]] = [[] for _ in range(N_BYTES + 2)]
     for position, byte in enumerate(text):
         members[byte].append(position)
-    below, above = list(range(NONE, N_BYTES)), list(range(1, N_BYTES + 2))
+    n_groups = len(members)
+    below, above = list(range(NONE, n_groups - 1)), list(range(1, n_groups + 1))
     first_slot: dict[int, int] = {}
 
     group, slot = N_BYTES - 1, len(text) + 1
     while group != NONE:
-        n_appended: dict[int, int] = {}
+        first_new = n_groups
         for position in members[group]:
-            if group_of[position] == group:
-                parent = position - 1
-                while settled[parent]:
-                    parent = previous_smaller[parent]
-                previous_smaller[position] = parent
-                settled[position] = True
-                n_appended[parent] = n_appended.get(parent, 0) + 1
-                slot -= 1
-        first_slot[group] = slot
-        n_appended.pop(NONE, None)
+            if group_of[position] != group:
+                continue
+            parent = position - 1
+            while settled[parent]:
+                parent = previous_smaller[parent]
+            previous_smaller[position] = parent
+            settled[position] = True
+            slot -= 1
 
-        leaving: dict[tuple[int, int], list[int]] = {}
-        for parent, count in n_appended.items():
-            leaving.setdefault((count, group_of[parent]), []).append(parent)
-        for (_, old), parents in sorted(leaving.items(), reverse=True):
-            new = len(members)
-            members.append(parents)
-            below.append(old)
-            above.append(above[old])
-            below[above[old]] = new
-            above[old] = new
-            for parent in parents:
-                group_of[parent] = new
+            old = group_of[parent]
+            higher = above[old]
+            if higher >= first_new:
+                members[higher].append(parent)
+                group_of[parent] = higher
+            else:
+                members.append([parent])
+                below.append(old)
+                above.append(higher)
+                group_of[parent] = above[old] = below[higher] = n_groups
+                n_groups += 1
+        first_slot[group] = slot
         group = below[group]
+    group_of[NONE] = NONE
     return group_of, first_slot, previous_smaller
