@@ -21,11 +21,11 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallymill.llm.columns import row_key, utf8
+from tallymill.llm.columns import let, row_key, utf8
 from tallymill.llm.suffix_array import suffix_array
 from tallymill.llm.tiles import whole_groups
 from tallymill.parallelism import spread
@@ -66,25 +66,18 @@ def remove_repeats(
         row_key(id_column, text_column).alias("key"), utf8(text_column).alias("data")
     )
     reach = max(1, (min_bytes - SEED_BYTES) // 3)
-    spans = (
-        _repeated_spans(texts, min_bytes, reach, max_anchor_bytes)
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
-    )
-    cut = F.arrow_udf(_cut_out, "spans array<struct<start:long,end:long>>, kept binary")
-    return (
-        texts.join(spans, "key", "left")
-        .withColumn("cut", cut("data", "spans"))
-        .select(
-            F.col("key.id").alias(id_column),
-            F.length("data").cast("long").alias("n_bytes"),
-            "cut.*",
-        )
+    found = _repeated_spans(texts, min_bytes, reach, max_anchor_bytes)
+    spans = F.coalesce("spans", F.array())
+    return texts.join(found, "key", "left").select(
+        F.col("key.id").alias(id_column),
+        F.length("data").cast("long").alias("n_bytes"),
+        spans.alias("spans"),
+        F.arrow_udf(_cut_out, "binary")("data", spans).alias("kept"),
     )
 
 
 def _repeated_spans(texts: DataFrame, window: int, reach: int, max_anchor_bytes: int) -> DataFrame:
-    """``key``, ``start`` and ``end`` of spans that together cover the repeated windows."""
+    """Per ``key`` of a text with repeated windows, the maximal ``spans`` that they cover."""
     places = store(_places_of_shared_anchors(texts, window, reach))
     fragments = store(
         places.groupBy(*FRAGMENT, "size", "lead").agg(
@@ -102,15 +95,28 @@ def _repeated_spans(texts: DataFrame, window: int, reach: int, max_anchor_bytes:
 
     in_copies = fragments.where("has_copy").select(*FRAGMENT, F.lit(0), "size")
     found = _sort_in_shards(filled.where(~F.col("crowded")), window, reach).union(in_copies)
-    crowded = filled.where("crowded").select(F.struct(*FRAGMENT).alias("key"), "data")
+    crowded = filled.where("crowded").select(F.struct(*FRAGMENT, "has_copy").alias("key"), "data")
     if not crowded.isEmpty():
         finer = _repeated_spans(crowded, window, max(1, reach // REACH_DIVISOR), max_anchor_bytes)
-        found = found.union(finer.select("key.*", "start", "end"))
-    return places.join(found, list(FRAGMENT)).select(
-        "key",
+        single = finer.where(~F.col("key.has_copy"))
+        found = found.union(single.select("key.anchor", "key.digest", F.inline("spans")))
+    span = F.struct(
         (F.col("start") + F.col("first")).alias("start"),
         (F.col("start") + F.col("stop") + F.col("stretch")).alias("end"),
     )
+    return (
+        places.join(found, list(FRAGMENT))
+        .groupBy("key")
+        .agg(let(F.sort_array(F.collect_set(span)), _merged).alias("spans"))
+    )
+
+
+def _merged(spans: Column) -> Column:
+    """Join the spans that touch. Both their starts and their ends must be in rising order."""
+    starts = F.filter(spans, lambda span, i: (i == 0) | (span.start > F.get(spans, i - 1).end))
+    last = F.size(spans) - 1
+    ends = F.filter(spans, lambda span, i: (i == last) | (span.end < F.get(spans, i + 1).start))
+    return F.zip_with(starts, ends, lambda first, final: first.withField("end", final.end))
 
 
 def _places_of_shared_anchors(texts: DataFrame, window: int, reach: int) -> DataFrame:
@@ -241,19 +247,11 @@ def _hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.array(hashes, np.uint64).view(np.int64)
 
 
-def _cut_out(texts: pa.Array, sorted_spans: pa.Array) -> pa.Array:
-    all_runs, kept = [], []
-    spans = iter(sorted_spans.flatten().flatten().to_numpy().reshape(-1, 2))
-    for text, n_spans in zip(texts, sorted_spans.value_lengths().fill_null(0).to_numpy()):
-        data, runs = text.as_py(), []
-        for start, end in map(np.ndarray.tolist, islice(spans, n_spans)):
-            if runs and start <= runs[-1][1]:
-                runs[-1] = (runs[-1][0], max(end, runs[-1][1]))
-            else:
-                runs.append((start, end))
-        gaps = pairwise([(0, 0), *runs, (len(data), len(data))])
-        kept.append(b"".join(data[before[1] : after[0]] for before, after in gaps))
-        all_runs.append(runs)
-    run_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    columns = [pa.array(all_runs, run_type), pa.array(kept, pa.binary())]
-    return pa.StructArray.from_arrays(columns, ["spans", "kept"])
+def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    borders = iter(np.column_stack(spans.flatten().flatten()).ravel().tolist())
+    kept = []
+    for text, n_spans in zip(texts, spans.value_lengths().to_numpy()):
+        data = text.as_py()
+        cuts = [0, *islice(borders, 2 * n_spans), len(data)]
+        kept.append(b"".join(data[start:end] for start, end in zip(cuts[::2], cuts[1::2])))
+    return pa.array(kept, pa.binary())
