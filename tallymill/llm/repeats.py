@@ -85,9 +85,9 @@ def _repeated_spans(texts: DataFrame, window: int, reach: int, max_anchor_bytes:
             F.min(F.struct("key", "start")).alias("place"),
         )
     )
+    n_bytes = F.sum(F.col("size") - _bytes_saved(window, reach)).alias("n_bytes")
     undecided = (
-        fragments.groupBy("anchor")
-        .agg(F.every("has_copy").alias("decided"), F.sum("size").alias("n_bytes"))
+        _per_anchor(fragments, F.every("has_copy").alias("decided"), n_bytes)
         .where(~F.col("decided"))
         .select("anchor", ((F.col("n_bytes") > max_anchor_bytes) & (reach > 1)).alias("crowded"))
     )
@@ -128,10 +128,25 @@ def _places_of_shared_anchors(texts: DataFrame, window: int, reach: int) -> Data
 
     schema = texts.select("key", *(F.lit(0).cast("long").alias(name) for name in PLACE)).schema
     places = store(texts.mapInArrow(cut, schema))
-    shared = places.groupBy("anchor").agg(_occurs_twice().alias("is_shared")).where("is_shared")
+    shared = _per_anchor(places, _occurs_twice().alias("is_shared")).where("is_shared")
     return places.join(shared, "anchor", "left_semi")
 
 
+def _per_anchor(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Figures per anchor, for joining back to ``rows``.
+
+    Spark splits a hot key of a join only if it shuffles both sides for that join. Grouping by the
+    complement keeps it from reusing this partitioning instead.
+    """
+    grouped = rows.groupBy(F.bitwise_not("anchor").alias("complement")).agg(*aggregates)
+    return grouped.withColumn("anchor", F.bitwise_not("complement"))
+
+
+def _bytes_saved(window: int, reach: int) -> int:
+    """By how much a fragment shrinks when its anchor is replaced by the anchor's hash."""
+    return window - reach + 1 - HASH_BYTES
+
+
 def _occurs_twice() -> Column:
     """Whether a group of places stands for more than one occurrence."""
     return (F.count("*") > 1) | (F.max("stretch") > 0)
@@ -147,11 +162,10 @@ def _with_data(fragments: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _sort_in_shards(fragments: DataFrame, window: int, reach: int) -> DataFrame:
     """The spans ``first`` to ``stop`` of repeated windows within each fragment without a copy."""
-    anchor_bytes = window - reach + 1
-    saved = anchor_bytes - HASH_BYTES
+    saved = _bytes_saved(window, reach)
 
     def shortened(data: bytes, lead: int, anchor: np.int64) -> bytes:
-        return data[:lead] + anchor.tobytes() + data[lead + anchor_bytes :]
+        return data[:lead] + anchor.tobytes() + data[lead + HASH_BYTES + saved :]
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, borders in whole_groups(batches, ["anchor"]):

@@ -63,9 +63,9 @@ def test_odd_rows(table, prose):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_crowded_anchors_are_split_without_losing_a_repeat(table, prose):
-    boilerplate, almost = prose(20), prose(8)[:40]
-    rows = [(n, f"{prose(3)}{boilerplate}{prose(4)}{almost}{prose(3)}") for n in range(250)]
-    assert_removes_like_brute_force(table, rows, 60, max_anchor_bytes=600)
+    boilerplate, almost = prose(100), prose(100)[:340]
+    rows = [(n, f"{prose(20)}{boilerplate}{prose(9)}{almost}{prose(20)}") for n in range(120)]
+    assert_removes_like_brute_force(table, [*rows, *rows[:3]], 400, max_anchor_bytes=400)
 
 
 def test_no_documents(table):
