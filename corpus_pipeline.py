@@ -4,7 +4,10 @@
 
 A stage takes the session, all documents that its predecessor kept and the data folder. Its result
 is written as Parquet and read again, so a lost executor never costs more than the running stage.
-All stages but the last return the columns that they were given. Null texts count as empty.
+All stages but the last return the columns that they were given, whatever those are called.
+
+Null texts count as empty, and a null source is a source. Of repeated rows one survives the second
+stage, whether their id is null or not. Long texts are never cut short. No documents give no pieces.
 """
 
 from __future__ import annotations

@@ -1,6 +1,7 @@
 """Operators that turn a raw corpus into training data: filters, deduplication, mixing, packing.
 
 Every operator reads only the columns that it is told to, so other columns may have any name.
+Texts are processed whole however long they are, and an empty table gives an empty result.
 """
 
 import sys

@@ -64,7 +64,8 @@ def embedding_groups(
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing.
     Equal vectors always link, repeated rows too. A shorter vector counts as filled with zeros. A
-    row with a null id links like any other, but names no component and is not kept.
+    row with a null id links like any other, but names no component and is not kept. An empty table
+    gives no rows.
     """
     vector = F.col("vector")
     rows = embeddings.select(

@@ -57,7 +57,10 @@ def scan_licenses(
 
     A match holds all key phrases of its template and ``min_coverage`` of its words, weighted by
     IDF. Its score is that coverage times the template's relevance. Templates that are a single key
-    phrase are found at every place, whatever the corpus. A null text has no words and no matches.
+    phrase are found at every place, whatever the corpus. Matches may overlap.
+
+    A null or empty text has no words and no matches. Ids may be null or repeated, and an empty
+    table gives no rows.
     """
     texts = spread(docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text")))
     vocabulary = frozenset(word for each in templates for word in split_words(each.text.encode()))

@@ -58,7 +58,8 @@ def plan_mix(
 
     Null is a source like any other, and a source without a positive weight gets nothing. A null or
     wordless text has size 0 and is taken as often as other texts of its source. Rows that are
-    equal in id, text and source share one decision, so they count as one long document.
+    equal in id, text and source share one decision, so they count as one long document. An empty
+    table gives no rows.
     """
     if fan_in < 2:
         raise ValueError(f"the reduction tree needs a fan-in of 2 or more, not {fan_in}")

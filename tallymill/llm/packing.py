@@ -43,7 +43,8 @@ def pack_documents(
     follow each other in the order of the input, and each ends in ``end_id``.
 
     A null or empty text is that one token. Every row is packed, whether its id is null or
-    repeated. ``tokenizer_file`` is read where the job is started and sent to the executors.
+    repeated, and a long one fills as many sequences as it needs. An empty table gives no rows.
+    ``tokenizer_file`` is read where the job is started and sent to the executors.
     """
     if sequence_length < 1:
         raise ValueError(f"a sequence must hold at least one token, not {sequence_length}")

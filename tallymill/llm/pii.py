@@ -52,7 +52,10 @@ class PersonalDataModel:
     def fit(
         cls, docs: DataFrame, kinds: Sequence[Kind] = KINDS, text_column: str = "text"
     ) -> PersonalDataModel:
-        """Learn from all candidates of all texts. A kind without any keeps the prior beliefs."""
+        """Learn from all candidates of all whole texts, repeated rows included.
+
+        A kind without candidates, as in an empty table, keeps the prior beliefs.
+        """
         # For a plain ``inline``, Spark would search each text once more to filter out empty lists.
         candidates = spread(docs.select(text_column)).select(
             F.inline_outer(_candidates(text_or_empty(text_column), kinds))

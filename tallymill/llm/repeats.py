@@ -59,6 +59,7 @@ def remove_repeats(
     every occurrence is removed. ``max_anchor_bytes`` bounds a task's memory, not the result.
 
     A null text is empty. Ids may be null or repeated; a repeated row is a copy like any other.
+    A text may have any length, and an empty table gives no rows.
     """
     if min_bytes < SEED_BYTES or max_anchor_bytes < min_bytes:
         raise ValueError(f"min_bytes must lie between {SEED_BYTES} and max_anchor_bytes")
@@ -187,6 +188,7 @@ def _sort_in_shards(fragments: DataFrame, window: int, reach: int) -> DataFrame:
             )
             yield spans.filter(~column["has_copy"][owner])
 
+    # Repeated input rows have delivered their fragments more than once.
     # Sorting costs much per byte, so Spark must not merge these partitions for being small.
     n_tasks = int(fragments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (

@@ -59,7 +59,8 @@ def judge_urls(
     differ only in scheme, fragment or tracking parameters are the same address.
 
     A null URL, or one without ``://``, has an empty host and path, no aliases, and is allowed.
-    Null HTML has no links. Rules with a null or an unknown action are ignored.
+    Null HTML has no links. Rules with a null or an unknown action are ignored. Ids may be null or
+    repeated, and an empty table gives no rows.
     """
     links = _declared_targets(text_or_empty(html_column))
     pages = store(

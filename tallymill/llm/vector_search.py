@@ -85,7 +85,7 @@ class PivotIndex:
 
         A row with the query's own id is no candidate, and ties go to the smaller id. Scores are
         doubles, which for integer components are exact up to 2**53. About ``block_rows`` queries
-        are broadcast at a time.
+        are broadcast at a time. Fewer than ``k`` candidates are all returned; none give no rows.
         """
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
