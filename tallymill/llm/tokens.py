@@ -1,12 +1,14 @@
 """Token ids for batches of texts, with each distinct word tokenized once per task.
 
-A byte-level BPE tokenizer with the usual split pattern starts a new token at every space that
-stands before a visible character. Cutting there therefore changes no id, and it turns a corpus
-into a stream of words of which few are new. Any other tokenizer is given whole texts.
+A byte-level BPE tokenizer with the usual split pattern always starts a new token at a space or line
+break before a visible character, after such a line break, and where punctuation follows a letter.
+Cutting there therefore changes no id, and it turns a corpus into a stream of words of which few are
+new. Any other tokenizer is given whole texts.
 """
 
 from __future__ import annotations
 
+import string
 from itertools import batched
 
 import numpy as np
@@ -19,9 +21,10 @@ IDS = pa.list_(pa.uint32())
 CACHE_BYTES = 32 << 20
 WORDS_AT_ONCE = 2048
 
-# The first bytes of UTF-8 characters that are never white space.
-STARTS_VISIBLE = np.zeros(256, bool)
-STARTS_VISIBLE[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
+# Tests on bytes. The first is for those with which no white space starts in UTF-8.
+STARTS_VISIBLE = np.isin(range(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+IS_LETTER = np.isin(range(256), list(string.ascii_letters.encode()))
+IS_PUNCTUATION = np.isin(range(256), list(string.punctuation.encode()))
 
 
 class Encoder:
@@ -46,8 +49,7 @@ class Encoder:
         content = np.frombuffer(data, np.uint8)[borders[0] : borders[-1]]
         is_cut = np.zeros(len(content) + 1, bool)
         if self._splits_at_spaces:
-            spaces = np.flatnonzero(content[:-1] == ord(" "))
-            is_cut[spaces] = STARTS_VISIBLE[content[spaces + 1]]
+            is_cut[_token_starts(content)] = True
         # What follows a text's last byte belongs to the next text and says nothing about it.
         is_cut[borders - borders[0] - 1] = False
         is_cut[borders - borders[0]] = True
@@ -61,11 +63,16 @@ class Encoder:
     def _look_up(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Hashing the batch and probing with the cache is cheaper than the other way round.
+        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(wanted_at >= 0)
+        places = np.full(len(words), -1)
+        places[wanted_at[known]] = known
         is_new = places < 0
         places[is_new] = len(self._words) + np.arange(is_new.sum())
         new = words.filter(is_new)
-        decoded = (word.decode(errors="replace") for word in new.cast("large_binary").to_pylist())
+        encoded = new.cast("large_binary").to_numpy(zero_copy_only=False)
+        decoded = (word.decode(errors="replace") for word in encoded)
         parts = [self._tokenize(list(part)) for part in batched(decoded, WORDS_AT_ONCE)]
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, *parts])
@@ -79,6 +86,16 @@ class Encoder:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], IDS)
 
 
+def _token_starts(content: np.ndarray) -> np.ndarray:
+    """Positions at which a token starts whatever stands further away."""
+    marks = np.flatnonzero(content[1:-1] < ord("A")) + 1
+    before, mark, after = content[marks - 1], content[marks], content[marks + 1]
+    is_break = (mark == ord("\n")) & STARTS_VISIBLE[after]
+    is_space = (mark == ord(" ")) & STARTS_VISIBLE[after]
+    ends_word = IS_PUNCTUATION[mark] & IS_LETTER[before]
+    return np.concatenate([marks[is_break | is_space | ends_word], marks[is_break] + 1])
+
+
 def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     return (
