@@ -63,7 +63,11 @@ class StreamJob(ABC):
         """The job's query and sink."""
 
     def _started(self, writer: DataStreamWriter) -> StreamingQuery:
-        with default_settings(self.spark, STATE_ON_DISK):
+        context, settings = self.spark.sparkContext, dict(STATE_ON_DISK)
+        if context.master.startswith("local["):
+            # Spark's default of 200 partitions would open 200 state stores on one machine.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with default_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
 

@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 from itertools import count
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallymill.plans import streams
 from tallymill.plans.files import CHECKED_RATING_LINES_SQL
@@ -291,6 +292,13 @@ def test_a_command_keeps_malformed_records_in_a_quarantine(spark, inbox, folder)
     assert_same_rows(Quarantine(job).result(), [("0.txt", *each) for each in malformed.items()])
 
 
+def test_a_command_and_its_quarantine_stop_together(spark, inbox, folder):
+    inbox.add("no,such,header,in,any,table", f"1,7,,{at(0)},,")
+    with pytest.raises(StreamingQueryException):
+        commands.keep_last_transactions(spark, str(inbox.path), folder, every="200 milliseconds")
+    assert spark.streams.active == []
+
+
 def test_a_late_line_corrects_the_later_history_of_its_word(spark, inbox, folder):
     header, job = "line_id,received_at,line", words.WordHistory(spark, folder)
     inbox.feed(job, header, f"1,{at(0)},a b", f"2,{at(10)},a b")
