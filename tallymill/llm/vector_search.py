@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -104,12 +105,15 @@ class PivotIndex:
             return store(top_k_per_group(hits, ["query_id"], [F.desc("score"), F.col("vec_id")], k))
 
         no_floor = F.lit(-math.inf)
-        near = best(self._scan(queries.withColumn("floor", no_floor), k, at_home=True))
+        with self._scanned(queries.withColumn("floor", no_floor), k, at_home=True) as hits:
+            near = best(hits)
         floors = near.where(F.col("place") == k).select(F.col("query_id").alias("id"), "score")
         bounded = queries.join(floors, "id", "left").withColumn("floor", F.nvl("score", no_floor))
-        return best(self._scan(bounded, k, at_home=False).union(near.drop("place")))
+        with self._scanned(bounded, k, at_home=False) as hits:
+            return best(hits.union(near.drop("place")))
 
-    def _scan(self, queries: DataFrame, k: int, at_home: bool) -> DataFrame:
+    @contextmanager
+    def _scanned(self, queries: DataFrame, k: int, at_home: bool) -> Iterator[DataFrame]:
         """Each task's best rows per query, in the query's own cell or in all the others."""
         block = queries.select("id", "vector", "floor").toArrow()
         matrix = as_matrix(block["vector"].combine_chunks(), self.pivots.shape[1])
@@ -127,7 +131,10 @@ class PivotIndex:
                     search.expand(askers, pivots[cell], batch[low:high])
             yield search.hits()
 
-        return self.rows.sortWithinPartitions("pivot", "distance").mapInArrow(scan, HITS)
+        try:
+            yield self.rows.sortWithinPartitions("pivot", "distance").mapInArrow(scan, HITS)
+        finally:
+            shared.destroy()
 
 
 class BlockSearch:

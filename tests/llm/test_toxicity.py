@@ -1,5 +1,6 @@
 """The toxicity classifier on held-out texts, and its regression against the optimum's condition."""
 
+import os
 import zlib
 
 import numpy as np
@@ -48,8 +49,8 @@ def test_with_nothing_to_learn_from_no_text_is_toxic(table, labels):
     assert fit_toxicity(docs, table(labels, LABELS)).drop_toxic(docs).count() == 4
 
 
-def test_held_out_sample_documents(spark, small_dir):
-    data_dir = small_dir.replace("sf0.001", "sf0.1")
+def test_held_out_sample_documents(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scores = queries.toxicity_scores(spark, data_dir).toPandas()
     assert len(scores) == load_table(spark, data_dir, "documents").count()
     assert (scores.held_out == [zlib.crc32(b"%d" % n) % 5 == 0 for n in scores.doc_id]).all()
