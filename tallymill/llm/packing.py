@@ -16,10 +16,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.columns import text_or_empty
+from tallymill.llm.columns import let, text_or_empty
 from tallymill.llm.tokens import ID_BYTES, Encoder
 from tallymill.operators.running import with_running_totals
 from tallymill.parallelism import spread
@@ -59,24 +59,28 @@ def pack_documents(
     doc_end = doc_begin + F.col("doc_tokens")
     first = F.call_function("div", doc_begin, F.lit(sequence_length))
     last = F.call_function("div", doc_end - 1, F.lit(sequence_length))
-    sequence_begin = F.col("sequence_id") * sequence_length
-    begin = F.greatest(doc_begin, sequence_begin)
-    start, length = begin - doc_begin, F.least(doc_end, sequence_begin + sequence_length) - begin
-    byte_range = (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int")
-    # The bases are one row per task of the first pass.
-    return (
-        tokenized.join(F.broadcast(bases), "part")
-        .withColumn("sequence_id", F.explode(F.sequence(first, last)))
-        .select(
-            F.col("id").alias(id_column),
+
+    def piece(token_ids: Column, sequence_id: Column) -> Column:
+        sequence_begin = sequence_id * sequence_length
+        begin = F.greatest(doc_begin, sequence_begin)
+        start = begin - doc_begin
+        length = F.least(doc_end, sequence_begin + sequence_length) - begin
+        byte_range = (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int")
+        return F.struct(
             start.alias("start"),
             length.alias("length"),
-            F.substring("token_ids", *byte_range).alias("token_ids"),
+            F.substring(token_ids, *byte_range).alias("token_ids"),
             "doc_tokens",
-            "sequence_id",
+            sequence_id.alias("sequence_id"),
             (begin - sequence_begin).alias("offset"),
         )
-    )
+
+    # Reading a binary column copies it, so a long document is read once for all its pieces.
+    sequences = F.sequence(first, last)
+    pieces = let(F.col("token_ids"), lambda ids: F.transform(sequences, lambda n: piece(ids, n)))
+    # The bases are one row per task of the first pass.
+    placed = tokenized.join(F.broadcast(bases), "part")
+    return placed.select(F.col("id").alias(id_column), F.inline_outer(pieces))
 
 
 def assemble_sequences(

@@ -154,11 +154,13 @@ def _occurs_twice() -> Column:
 
 
 def _with_data(fragments: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch each fragment's bytes from one of the texts that hold it."""
+    """Fetch each fragment's bytes from one of the texts that hold it.
+
+    A merge join reads a text once for all its fragments; a hash join would copy it for each.
+    """
     data = F.substring("data", (F.col("place.start") + 1).cast("int"), F.col("size").cast("int"))
-    return texts.join(fragments.withColumn("key", F.col("place.key")), "key").select(
-        *FRAGMENT, "lead", "has_copy", "crowded", data.alias("data")
-    )
+    holders = texts.hint("merge").join(fragments.withColumn("key", F.col("place.key")), "key")
+    return holders.select(*FRAGMENT, "lead", "has_copy", "crowded", data.alias("data"))
 
 
 def _sort_in_shards(fragments: DataFrame, window: int, reach: int) -> DataFrame:
