@@ -4,15 +4,16 @@ Each distinct fingerprint gets a row of Hamming distances to fixed reference fin
 triangle inequality, two fingerprints within ``d`` bits differ by at most ``d`` in every coordinate.
 Pairs that fail this test are discarded, and the survivors are verified bit by bit.
 
-The table also says which rows have to meet in a task. The references form ``d + 1`` families, and
+The table also says which rows have to meet in a task. The references form ``d + 2`` families, and
 those of one family differ from each other only in that family's share of the 64 bits. A linked
-pair agrees on some share, so its coordinates in that family are equal up to a common offset.
+pair agrees on two shares at least, so its coordinates in each of these families are equal up to a
+common offset. For ``d = 2`` that gives six lists of 2**32 cells, so cells stay small in any corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import batched, islice, repeat
+from itertools import batched, chain, combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ from tallymill.workspace import store
 
 HASH_SEED = 42
 N_BITS = 64
-REFERENCES_PER_FAMILY = 16
+AGREEING_FAMILIES = 2
+REFERENCES_PER_FAMILY = 12
 SHINGLES_AT_ONCE = 50_000
 
 
@@ -97,7 +99,7 @@ def drop_near_duplicates(
     return single.join(keepers, "id", "left_semi").select("row.*")
 
 
-def first_of_groups(prints: DataFrame, max_distance: int, block_rows: int = 1024) -> DataFrame:
+def first_of_groups(prints: DataFrame, max_distance: int, block_rows: int = 4096) -> DataFrame:
     """From rows of ``id`` and ``fingerprint``: per fingerprint, the ``first`` id of its group."""
     distinct = store(
         prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("id").alias("value"))
@@ -109,10 +111,10 @@ def first_of_groups(prints: DataFrame, max_distance: int, block_rows: int = 1024
 
 
 def reference_families(max_distance: int) -> list[list[int]]:
-    """Reference fingerprints. Those of family ``f`` vary in every ``max_distance + 1``-th bit."""
-    if not 0 <= max_distance < N_BITS:
-        raise ValueError(f"max_distance must be from 0 to {N_BITS - 1}, not {max_distance}")
-    n_families = max_distance + 1
+    """Reference fingerprints. The bits are dealt to the families in turn, to vary within them."""
+    n_families = max_distance + AGREEING_FAMILIES
+    if max_distance < 0 or n_families > N_BITS:
+        raise ValueError(f"max_distance must be from 0 to {N_BITS - AGREEING_FAMILIES}")
     shape = (n_families, REFERENCES_PER_FAMILY + 1)
     draws = np.random.default_rng(HASH_SEED).integers(0, 1 << N_BITS, shape, np.uint64)
     shares = [sum(1 << bit for bit in range(f, N_BITS, n_families)) for f in range(n_families)]
@@ -124,11 +126,14 @@ def _links(fingerprints: DataFrame, max_distance: int, block_rows: int) -> DataF
     """Edges that connect the distinct fingerprints ``node`` just as all their links would."""
     families = reference_families(max_distance)
     distances = [f"tinyint(bit_count(node ^ {each}L))" for family in families for each in family]
-    cells = []
-    for start in range(0, len(distances), REFERENCES_PER_FAMILY):
-        others = range(start + 1, start + REFERENCES_PER_FAMILY)
-        offsets = (F.expr(f"distances[{other}] - distances[{start}]") for other in others)
-        cells.append(F.xxhash64(F.lit(start), *offsets))
+    offsets = [
+        [F.expr(f"distances[{other}] - distances[{first}]") for other in others]
+        for first, *others in batched(range(len(distances)), REFERENCES_PER_FAMILY)
+    ]
+    cells = [
+        F.xxhash64(F.lit(number), *chain(*agreeing))
+        for number, agreeing in enumerate(combinations(offsets, AGREEING_FAMILIES))
+    ]
     table = fingerprints.select("node", F.array(*map(F.expr, distances)).alias("distances"))
     postings = table.withColumn("list", F.explode(F.array(*cells)))
 
