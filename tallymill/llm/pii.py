@@ -26,6 +26,7 @@ from tallymill.parallelism import spread
 
 # Matches are fenced with one control character, which another stands in for where a text has it.
 FENCE, STAND_IN = "\x01", "\x02"
+# A signal abstains, says no or says yes.
 N_VALUES = 3
 # The believed share of personal data among candidates. Below one half, so a tied vote says no.
 PREVALENCE = 0.4
@@ -61,7 +62,7 @@ class PersonalDataModel:
             F.inline_outer(_candidates(text_or_empty(text_column), kinds))
         )
         counts = candidates.groupBy("kind", "signals").count().collect()
-        n_labelers, n_shapes = len(votes(F.col("each"), ())), len(shapes(F.col("each")))
+        n_labelers, n_shapes = len(_labeler_names()), len(shapes(F.col("candidate")))
         classifiers = {}
         for kind in kinds:
             seen = sorted([*signals, n] for name, signals, n in counts if name == kind.name)
@@ -79,6 +80,7 @@ class PersonalDataModel:
         or empty text has none.
         """
         certain = [kind.name for kind in self.kinds if kind.certain]
+        format_vote = _labeler_names().index("regex_format")
         models = [self.classifiers[kind.name] for kind in self.kinds]
         table = _constant([[*model.weights.ravel(), model.intercept] for model in models])
 
@@ -89,7 +91,7 @@ class PersonalDataModel:
             return candidate.withField("probability", 1 / (1 + F.exp(-odds)))
 
         def is_personal(span: Column) -> Column:
-            passes_check = span["signals"][0] == YES
+            passes_check = span["signals"][format_vote] == YES
             by_rule = F.when(span["kind"].isin(certain), passes_check)
             return by_rule.otherwise(span["probability"] >= 0.5)
 
@@ -138,6 +140,10 @@ class PersonalDataModel:
         return let(F.sort_array(F.transform(self.spans(text_column), in_text_order)), with_spans)
 
 
+def _labeler_names() -> list[str]:
+    return list(votes(F.col("candidate"), kinds=()))
+
+
 def _fit_kind(signals: np.ndarray, counts: np.ndarray, n_labelers: int) -> SpanClassifier:
     """The regression starts from the label model, which so decides what the corpus leaves open."""
     cast = signals[:, :n_labelers]
