@@ -5,6 +5,8 @@ The workspace is the folder that the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -22,7 +24,8 @@ _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 def shared_root(spark: SparkSession) -> str:
     """Return the workspace folder, and make sure that ``checkpoint()`` can be used.
 
-    A local session without the setting gets a temporary folder. A cluster must name one.
+    A local session without the setting gets a temporary folder for as long as the program runs.
+    A cluster must name one.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -30,6 +33,7 @@ def shared_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tallymill-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
