@@ -1,4 +1,4 @@
-"""Logistic regression on a bounded table of counted patterns of binary features."""
+"""Logistic regression on a bounded table of counted patterns of sparse features."""
 
 from __future__ import annotations
 
@@ -24,9 +24,9 @@ def fit_logistic(
 ) -> tuple[np.ndarray, float]:
     """Return the log odds that each feature adds where it is present, and the intercept.
 
-    A pattern lists its present features. It stands for ``counts`` examples, of which ``positives``
-    (possibly a fraction) are positive. A present feature has its value in ``scales``, and the L2
-    ``penalty`` draws the log odds towards ``prior``.
+    A pattern lists its present features, each as often as it counts. It stands for ``counts``
+    examples, of which ``positives`` (possibly a fraction) are positive. A present feature has its
+    value in ``scales``, and the L2 ``penalty`` draws the log odds towards ``prior``.
     """
     rows = np.repeat(np.arange(len(patterns)), [len(pattern) for pattern in patterns])
     features = np.concatenate([np.empty(0, np.int64), *patterns])

@@ -1,8 +1,11 @@
 """A toxicity classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
-A feature is the presence of an n-gram, times the logarithm of how much more often toxic texts hold
-it than clean ones (Wang and Manning, 2012). A logistic regression on these features keeps what
-naive Bayes knows about rare n-grams without counting overlapping n-grams many times over.
+A feature is the count of an n-gram, times the logarithm of how much more often toxic texts use it
+than clean ones (Wang and Manning, 2012). A logistic regression on these features keeps what naive
+Bayes knows about rare n-grams without counting overlapping n-grams many times over.
+
+Counts saturate after a few occurrences. That tells a text that keeps insulting from one that holds
+an n-gram by chance, and still lets no single text outweigh the others.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from tallymill.parallelism import spread
 from tallymill.workspace import store
 
 NGRAM_LENGTHS = (3, 4, 5, 6)
+SATURATION = 4
+MIN_LOG_RATIO = 1.0
+SMOOTHING = 2.0
 BUCKET_BITS = 22
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 CHARACTERS_AT_ONCE = 1 << 18
@@ -45,7 +51,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                sums = [weights[held].sum() for held in _features(texts, buckets)]
+                sums = [weights @ counts for counts in _features(texts, buckets)]
                 yield pa.array(sigmoid(np.array(sums) + intercept))
 
         return toxicity(utf8(text_column))
@@ -62,7 +68,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 30_000,
     max_features: int = 4096,
-    min_chi_square: float = 25.0,
+    min_evidence: float = 25.0,
     penalty: float = 3.0,
     toxic_weight: float = 2.0,
     id_column: str = "doc_id",
@@ -71,10 +77,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit the classifier on the texts of up to ``max_examples`` labelled ids, chosen by hash.
 
-    Spark counts the n-grams of these texts. The features are the ``max_features`` n-grams that
-    depend most clearly on the label, if their chi-square statistic reaches ``min_chi_square``.
-    The regression then needs one bit per example and feature. It has an L2 ``penalty``, and a
-    toxic example, of which there are usually few, counts ``toxic_weight`` times.
+    Spark counts the n-grams of these texts, copies once. The features are the ``max_features``
+    n-grams that toxic texts most clearly use more, if their G statistic (Dunning, 1993) reaches
+    ``min_evidence``. The regression has an L2 ``penalty``, and a toxic example, of which there are
+    usually few, counts ``toxic_weight`` times.
 
     Labels other than 0 and 1 and null ids are ignored. An id counts once, with its highest label
     and one of its texts. Without examples of both classes every text gets the same score, which
@@ -96,75 +102,79 @@ def fit_toxicity(
         odds = (n_toxic + 1) / (n_all - n_toxic + 2)
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log(odds)))
 
-    telling = _telling_ngrams(examples, n_all, n_toxic, min_chi_square).limit(max_features)
+    telling = _telling_ngrams(examples, min_evidence).limit(max_features)
     buckets, ratios = (column.to_numpy() for column in telling.toArrow().columns)
 
-    @F.arrow_udf("binary")
-    def feature_bits(texts: pa.Array) -> pa.Array:
-        bits = [np.packbits(held).tobytes() for held in _features(texts, buckets)]
-        return pa.array(bits, pa.binary())
+    @F.arrow_udf("array<int>")
+    def listed(texts: pa.Array) -> pa.Array:
+        slots = np.arange(len(buckets), dtype=np.int32)
+        lists = [slots.repeat(counts) for counts in _features(texts, buckets)]
+        return pa.array(lists, pa.list_(pa.int32()))
 
     toxic = F.sum("label") * toxic_weight
-    patterns = examples.groupBy(feature_bits("text")).agg(F.sum(1 - F.col("label")) + toxic, toxic)
-    bits, counts, toxic_counts = zip(*sorted(patterns.collect()))
-    held = [np.flatnonzero(np.unpackbits(np.frombuffer(row, np.uint8))) for row in bits]
+    patterns = examples.groupBy(listed("text").alias("features")).agg(
+        F.sum(1 - F.col("label")) + toxic, toxic
+    )
+    features, counts, toxic_counts = patterns.orderBy("features").toArrow().columns
+    held = [pattern.values.to_numpy() for pattern in features]
     weights, intercept = fit_logistic(held, counts, toxic_counts, ratios, penalty)
     return ToxicityModel(buckets, weights, intercept)
 
 
-def _telling_ngrams(
-    examples: DataFrame, n_all: int, n_toxic: int, min_chi_square: float
-) -> DataFrame:
-    """``bucket`` and log-count ``ratio`` of the n-grams that depend on the label, best first."""
+def _telling_ngrams(examples: DataFrame, min_evidence: float) -> DataFrame:
+    """``bucket`` and log-count ``ratio`` of the n-grams that point to toxic texts, best first."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+        totals = np.zeros((2, 1 << BUCKET_BITS), np.int32)
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"].to_pylist()):
-                # An index that is repeated adds one only once, so this counts texts.
-                counts[label][_bucket_index(text.as_py())] += 1
-        used = np.flatnonzero(counts[0] | counts[1])
-        yield pa.record_batch([used, *counts[:, used]], ["bucket", "clean", "toxic"])
-
-    clean, toxic, n_clean = F.col("clean"), F.col("toxic"), n_all - n_toxic
-    chi_square = F.try_divide(
-        n_all * (toxic * n_clean - clean * n_toxic) ** 2,
-        (toxic + clean) * (n_all - toxic - clean) * float(n_toxic * n_clean),
-    )
-    # Both rates are smoothed alike, so an n-gram that nobody has seen would have the ratio 0.
-    smoothing = 2 / n_all
-    ratio = F.log((toxic / n_toxic + smoothing) / (clean / n_clean + smoothing))
-    return (
+                buckets, counts = _bucket_counts(text.as_py())
+                totals[label][buckets] += np.minimum(counts, SATURATION)
+        used = np.flatnonzero(totals[0] | totals[1])
+        yield pa.record_batch([used, *totals[:, used]], ["bucket", "clean", "toxic"])
+
+    classes = ("clean", "toxic")
+    counts = store(
         examples.select("text", "label")
+        .distinct()
         .mapInArrow(count, "bucket long, clean int, toxic int")
         .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where(chi_square >= min_chi_square)
-        .orderBy(chi_square.desc(), "bucket")
+        .agg(*(F.sum(name).alias(name) for name in classes))
+    )
+    # A class whose texts are all empty still gets a share above zero.
+    masses = [(mass or 0) + 1 for mass in counts.agg(*map(F.sum, classes)).first()]
+    # What an n-gram's count would be if all text were of this class.
+    scaled = {name: F.col(name) * (sum(masses) / mass) for name, mass in zip(classes, masses)}
+    both = F.col("clean") + F.col("toxic")
+    evidence = 2 * sum(F.zeroifnull(F.col(name) * F.log(scaled[name] / both)) for name in classes)
+    ratio = F.log((scaled["toxic"] + SMOOTHING) / (scaled["clean"] + SMOOTHING))
+    return (
+        counts.where((evidence >= min_evidence) & (ratio >= MIN_LOG_RATIO))
+        .orderBy(evidence.desc(), "bucket")
         .select("bucket", ratio.alias("ratio"))
     )
 
 
-def _bucket_index(text: bytes) -> np.ndarray:
-    """The buckets of a text's n-grams: as a list, or as a mask where the list would be larger."""
+def _bucket_counts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that a text's n-grams fall into, and how many fall into each."""
     if len(text) <= CHARACTERS_AT_ONCE:
-        return np.concatenate(list(_ngram_buckets(text)))
-    held = np.zeros(1 << BUCKET_BITS, bool)
+        return np.unique(np.concatenate(list(_ngram_buckets(text))), return_counts=True)
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
     for part in _ngram_buckets(text):
-        held[part] = True
-    return held
+        np.add.at(counts, part, 1)
+    return np.flatnonzero(counts), counts[counts > 0]
 
 
 def _features(texts: pa.Array, buckets: np.ndarray) -> Iterator[np.ndarray]:
-    """For each text, which of ``buckets`` its n-grams fall into."""
+    """For each text, the saturated counts of its n-grams in ``buckets``."""
     slots = np.zeros(1 << BUCKET_BITS, np.min_scalar_type(len(buckets)))
     slots[buckets] = np.arange(1, len(buckets) + 1)
     for text in texts:
-        held = np.zeros(len(buckets) + 1, bool)
+        counts = np.zeros(len(buckets) + 1, np.int64)
         for part in _ngram_buckets(text.as_py()):
             found = slots.take(part)
-            held[found[found > 0]] = True
-        yield held[1:]
+            np.add.at(counts, found[found > 0], 1)
+        yield np.minimum(counts[1:], SATURATION)
 
 
 def _ngram_buckets(text: bytes) -> Iterator[np.ndarray]:
@@ -178,4 +188,4 @@ def _ngram_buckets(text: bytes) -> Iterator[np.ndarray]:
         for length in range(2, longest + 1):
             hashes = (hashes[:-1] ^ characters[length - 1 :]) * HASH_MULTIPLIER
             if length in NGRAM_LENGTHS:
-                yield hashes >> (32 - BUCKET_BITS)
+                yield hashes[:CHARACTERS_AT_ONCE] >> (32 - BUCKET_BITS)

@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tallymill.llm import queries
+from tallymill.llm import queries, toxicity
 from tallymill.llm.logistic import fit_logistic
 from tallymill.llm.toxicity import fit_toxicity
 from tallymill.models.optimise import sigmoid
@@ -43,6 +43,27 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_very_long_text(table, prose):
     assert (kept.columns, kept.count()) == (docs.columns, 4)
 
 
+def test_a_word_that_clean_texts_use_once_is_toxic_when_it_keeps_coming(table, prose):
+    uses = [3, 1, 0, 0, 0] * 60
+    rows = [(n, " zorg ".join(prose(12) for _ in range(used + 1))) for n, used in enumerate(uses)]
+    labels = [(n, int(used == 3)) for n, used in enumerate(uses[:250])]
+    kept = fit_toxicity(table(rows), table(labels, LABELS)).drop_toxic(table(rows[250:]))
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(250, 300) if n % 5]
+
+
+def test_a_text_that_is_read_in_parts_has_each_ngram_counted_once(monkeypatch, prose):
+    text = prose(200).encode()
+    whole = toxicity._bucket_counts(text)
+    monkeypatch.setattr(toxicity, "CHARACTERS_AT_ONCE", 50)
+    assert np.array_equal(toxicity._bucket_counts(text), whole)
+
+
+def test_labelled_texts_that_are_all_empty(table):
+    docs = table([(1, None), (2, ""), (3, ""), (4, None)])
+    labels = table([(1, 1), (2, 0), (3, 0), (4, 0)], LABELS)
+    assert fit_toxicity(docs, labels).drop_toxic(docs).count() == 4
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(1, 0), (2, 0), (3, 0), (4, 1)]])
 def test_with_nothing_to_learn_from_no_text_is_toxic(table, labels):
     docs = table([(n, "the same text") for n in range(1, 5)])
