@@ -75,7 +75,8 @@ def judge_urls(
 
     urls = pages.select("url").union(moves.select(F.explode(F.array("url", "location"))))
     ruled = store(_with_rule(urls.distinct(), rules))
-    verdicts = ruled.join(_blocked_aliases(ruled, moves), "node", "left").select(
+    aliases = store(_blocked_aliases(ruled, moves))
+    verdicts = join_lookups(ruled, {"node": aliases}, "left").select(
         "url",
         "rule",
         F.coalesce("action", F.nvl2("blocked", F.lit(BLOCK), F.lit(ALLOW))).alias("verdict"),
@@ -117,14 +118,11 @@ def _with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _blocked_aliases(ruled: DataFrame, moves: DataFrame) -> DataFrame:
     """Per address ``node`` that a block reaches: the first ``blocked`` address of its component."""
-    decided = ruled.dropna().groupBy("node").agg(F.min("action").alias("action"))
+    decided = store(ruled.dropna().groupBy("node").agg(F.min("action").alias("action")))
     allowed = decided.where(F.col("action") == ALLOW).select("node")
     blocked = decided.where(F.col("action") == BLOCK).select("node", F.col("node").alias("value"))
-    edges = (
-        moves.select(_address(F.col("url")).alias("a"), _address(F.col("location")).alias("b"))
-        .join(allowed.toDF("a"), "a", "left_anti")
-        .join(allowed.toDF("b"), "b", "left_anti")
-    )
+    links = moves.select(_address(F.col("url")).alias("a"), _address(F.col("location")).alias("b"))
+    edges = join_lookups(links, {end: allowed.toDF(end) for end in links.columns}, "left_anti")
     reached = blocked.union(smallest_reachable(blocked, edges))
     return reached.groupBy("node").agg(F.min("value").alias("blocked"))
 
