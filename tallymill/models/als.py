@@ -19,17 +19,18 @@ from pyspark.sql import functions as F
 
 from tallymill.models.factors import DEFAULT_PENALTY, FactorModel
 from tallymill.models.kernels import (
+    FITTED_OR_MOMENTS_SCHEMA,
     FITTED_SCHEMA,
     MOMENTS_SCHEMA,
+    fit_block,
     fit_from_moments,
     fit_users,
     movie_moments_after_fitting_users,
-    partial_moments,
     sorted_vectors,
 )
 from tallymill.models.matrix import RatingMatrix
 from tallymill.operators.evaluation import evaluate_scored
-from tallymill.operators.joins import SALT, join_lookups
+from tallymill.operators.joins import join_lookups
 from tallymill.operators.ranking import top_k
 from tallymill.operators.ratings import usable
 from tallymill.parallelism import map_concurrently
@@ -110,11 +111,13 @@ def fit_new_users(model: FactorModel, ratings: DataFrame) -> DataFrame:
     Each is the best fit to the user's ratings of the movies that the model knows. The result has
     the columns of ``model.users``.
     """
-    known = model.users.select(F.col("entity_id").alias("user_id"))
-    newcomers = store(join_lookups(usable(ratings), {"user_id": known}, "left_anti"), "new-users")
+    users = model.users.select(F.col("entity_id").alias("user_id"))
+    movies = model.movies.select(F.col("entity_id").alias("movie_id"))
+    newcomers = join_lookups(usable(ratings), {"user_id": users}, "left_anti")
+    fitting = store(join_lookups(newcomers, {"movie_id": movies}, "left_semi"), "new-users")
     settings = FactorSettings(model.n_factors, model.penalty)
-    with RatingMatrix(newcomers) as matrix:
-        return _refit_with_join(matrix, "user_id", "movie_id", model.movies, settings)
+    with RatingMatrix(fitting) as matrix:
+        return _refit_in_blocks(matrix, "user_id", model.movies, settings)
 
 
 def starting_movies(matrix: RatingMatrix, settings: FactorSettings) -> DataFrame:
@@ -136,8 +139,8 @@ def iterate(matrix: RatingMatrix, movies: DataFrame, settings: FactorSettings) -
     moment_bytes = 8 * (settings.n_factors + 2) * (settings.n_factors + 3) // 2
     if matrix.movies_fit(moment_bytes):
         return _iterate_with_broadcast(matrix, movies, settings)
-    users = _refit_with_join(matrix, "user_id", "movie_id", movies, settings)
-    movies = _refit_with_join(matrix, "movie_id", "user_id", users, settings)
+    users = _refit_in_blocks(matrix, "user_id", movies, settings)
+    movies = _refit_in_blocks(matrix, "movie_id", users, settings)
     return FactorModel(users, movies, settings.n_factors, settings.penalty)
 
 
@@ -180,21 +183,20 @@ def _iterate_with_broadcast(
     return FactorModel(users, _fit_from_moments(moments, settings), settings.n_factors, penalty)
 
 
-def _refit_with_join(
-    matrix: RatingMatrix, key: str, partner_key: str, partners: DataFrame, settings: FactorSettings
+def _refit_in_blocks(
+    matrix: RatingMatrix, key: str, partners: DataFrame, settings: FactorSettings
 ) -> DataFrame:
-    """Refit one side when neither fits in memory. Hot keys are salted in the join and the sums."""
-    vectors = partners.select(F.col("entity_id").alias(partner_key), "factors")
-    pairs = matrix.hot_keys(partner_key).join(matrix.pairs(), vectors)
-    moments = (
-        matrix.hot_keys(key)
-        .salt(pairs, by=[partner_key])
-        .repartition(matrix.n_tasks, key, SALT)
-        .select(F.col(key).alias("entity_id"), "n", "rating", "factors")
-        .sortWithinPartitions("entity_id")
-        .mapInArrow(partial(partial_moments, n_factors=settings.n_factors), MOMENTS_SCHEMA)
+    """Refit one side when neither fits in memory. Only vectors and hot keys' sums are shuffled."""
+    n_factors, penalty = settings.n_factors, settings.penalty
+    results = matrix.blocks(key, bytes_per_vector=8 * n_factors).with_vectors(
+        partners,
+        lambda pieces, vectors: fit_block(pieces, vectors, n_factors, penalty),
+        FITTED_OR_MOMENTS_SCHEMA,
     )
-    return store(_fit_from_moments(moments, settings), "factors")
+    results = store(results, "factors")
+    hot = results.select("entity_id", "moments").dropna()
+    fitted = results.where(F.isnull("moments")).drop("moments")
+    return fitted.union(store(_fit_from_moments(hot, settings), "factors"))
 
 
 def _fit_from_moments(moments: DataFrame, settings: FactorSettings) -> DataFrame:

@@ -26,15 +26,18 @@ FITTED_SCHEMA = (
     "entity_id bigint, n_ratings bigint, factors array<double>, "
     "explained_squares double, squared_lengths double"
 )
+FITTED_OR_MOMENTS_SCHEMA = f"{FITTED_SCHEMA}, moments binary"
 MATCHES_SCHEMA = "query_id bigint, place int, item_id bigint, score double"
 
 ROWS_PER_OUTPUT_BATCH = 512
 # So many are worked on at a time, which keeps the numbers in the processor's cache.
 PAIRS_AT_ONCE = 4096
+HISTORIES_AT_ONCE = 8192
 QUERIES_AT_ONCE = 64
 ITEMS_AT_ONCE = 4096
 # From 0 upwards, each a tenth above the last, so that padding a stack wastes little.
 STACK_HEIGHTS = np.unique((1.1 ** np.arange(-1, 250)).astype(np.int64))
+_NO_MOMENTS = pa.record_batch({"moments": pa.array([], pa.binary())})
 
 # Ascending ids, and their vectors as the rows of a matrix. A plain tuple, as it is broadcast.
 Vectors = tuple[np.ndarray, np.ndarray]
@@ -65,7 +68,7 @@ def fit_users(
         n_ratings = np.bincount(ratings.owners, ratings.copies)
         factors = _user_vectors(ratings, movie_factors, penalty)
         unknown = pa.nulls(len(batch), pa.float64())
-        yield _fitted_batch(batch["user_id"].to_numpy(), n_ratings, factors, unknown, unknown)
+        yield _fitted_batch(batch["entity_id"].to_numpy(), n_ratings, factors, unknown, unknown)
 
 
 def movie_moments_after_fitting_users(
@@ -82,16 +85,18 @@ def movie_moments_after_fitting_users(
     yield from _moment_batches(movie_ids, totals)
 
 
-def partial_moments(pairs: Iterable[pa.RecordBatch], n_factors: int) -> Iterator[pa.RecordBatch]:
-    """Sum up, per batch and ``entity_id``, rated pairs that carry their partner's ``factors``."""
-    upper, _ = _triangle(n_factors)
-    for batch in pairs:
-        ids, owners = np.unique(batch["entity_id"].to_numpy(), return_inverse=True)
-        copies, values = batch["n"].to_numpy(), batch["rating"].to_numpy()
-        ratings = _Ratings(owners, np.arange(len(batch)), copies, values)
-        totals = np.zeros((len(ids), len(upper)))
-        _add_moments(totals, ratings, _matrix(batch["factors"], n_factors))
-        yield from _moment_batches(ids, totals)
+def fit_block(pieces: pa.Table, partners: pa.Table, n_factors: int, penalty: float) -> pa.Table:
+    """Fit the entities whose history ``is_whole``; give the ``moments`` of all other pieces."""
+    partner_ids, factors = sorted_vectors(partners["entity_id"], partners["factors"], n_factors)
+    upper, mirrored = _triangle(n_factors)
+    results = []
+    for batch in pieces.to_batches(HISTORIES_AT_ONCE):
+        ids, whole = batch["entity_id"].to_numpy(), np.asarray(batch["is_whole"])
+        totals = np.zeros((len(batch), len(upper)))
+        _add_moments(totals, _history_ratings(batch, partner_ids), factors)
+        results.append(_fitted_with_cost(ids[whole], totals[whole].take(mirrored, axis=1), penalty))
+        results.extend(_moment_batches(ids[~whole], totals[~whole]))
+    return pa.concat_tables(map(pa.table, [*results, _NO_MOMENTS]), promote_options="default")
 
 
 def fit_from_moments(
@@ -171,13 +176,14 @@ def _take_highest(cells: np.ndarray, k: int, above: np.ndarray) -> tuple[np.ndar
     return positions, values
 
 
-def _history_ratings(batch: pa.RecordBatch, movie_ids: np.ndarray) -> _Ratings:
-    rated = batch["movie_id"].flatten().dictionary_encode()
-    if not np.isin(rated.dictionary, movie_ids, assume_unique=True).all():
-        raise ValueError("the ratings hold a movie that the fit has no vector for")
+def _history_ratings(batch: pa.RecordBatch, partner_ids: np.ndarray) -> _Ratings:
+    rated = batch["partner_id"].flatten().dictionary_encode()
+    rows = np.searchsorted(partner_ids, rated.dictionary.to_numpy())
+    if (rows == len(partner_ids)).any() or (partner_ids[rows] != rated.dictionary).any():
+        raise ValueError("the ratings hold a user or a movie that the fit has no vector for")
     return _Ratings(
-        np.repeat(np.arange(len(batch)), batch["movie_id"].value_lengths()),
-        np.searchsorted(movie_ids, rated.dictionary.to_numpy())[rated.indices.to_numpy()],
+        np.repeat(np.arange(len(batch)), batch["partner_id"].value_lengths()),
+        rows[rated.indices.to_numpy()],
         batch["n"].flatten().to_numpy(),
         batch["rating"].flatten().to_numpy(),
     )

@@ -4,33 +4,65 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from threading import RLock
 from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import HotKeys
+from tallymill.operators.joins import HotKeys, join_lookups
 from tallymill.operators.ratings import PAIR, usable
 from tallymill.parallelism import MEBIBYTE
-from tallymill.workspace import cut_lineage
+from tallymill.workspace import cut_lineage, store
 
 Layout = TypeVar("Layout")
 
 # What a task may hold in memory about all movies together.
 MOVIE_MEMORY = 256 * MEBIBYTE
+# What the vectors for one block would take if no two of its pairs shared one.
+BLOCK_MEMORY = 128 * MEBIBYTE
+PAIRS_PER_PIECE = 20_000
 FEWEST_RATINGS_PER_TASK = 50_000
 MOST_RATINGS_PER_TASK = 10_000_000
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """Histories in ``pieces`` of bounded length, partitioned by ``block``, and the ``routes`` that
+    list for each partner the blocks that need its vector. A piece that ``is_whole`` is all of its
+    entity's history.
+    """
+
+    pieces: DataFrame
+    routes: DataFrame
+    n_blocks: int
+
+    def with_vectors(
+        self, partners: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Apply ``work`` to each block's pieces and the rows of ``partners`` that they name.
+
+        The pieces stay where they are, and a vector is sent to a block once for all its pairs.
+        """
+        sent = (
+            self.routes.join(partners, "entity_id")
+            .select("entity_id", "factors", F.explode("blocks").alias("destination"))
+            .repartitionById(self.n_blocks, "destination")
+        )
+        together = self.pieces.groupBy("block").cogroup(sent.groupBy("destination"))
+        return together.applyInArrow(work, schema)
+
+
 class RatingMatrix:
     """The usable ratings, with the copies of each (user, movie) pair reduced to one weighted row.
 
     Least squares gives the same fit on ``n`` ratings of a pair as on their mean with weight ``n``.
     After that reduction no user has more rows than there are movies. If the movies are few enough
     to be broadcast, the pairs can therefore be partitioned by user without any skew. Otherwise
-    both sides are joined by a shuffle in which hot keys are salted.
+    each side is dealt into blocks of bounded size, with its hot keys cut into pieces.
 
     Use it as a context manager: the layouts that a fit asks for are cached until it exits. They
     keep their short lineage, so Spark rebuilds what a lost executor held.
@@ -101,10 +133,24 @@ class RatingMatrix:
         )
 
     def histories(self) -> DataFrame:
-        """Per user, the other columns of their ``pairs`` as arrays. Only for use once
-        ``movies_fit`` has passed, which bounds the arrays: they have at most one entry per movie.
+        """Per user ``entity_id``, arrays of each pair's ``partner_id``, ``n`` and ``rating``. Only
+        for use once ``movies_fit`` has passed, which bounds them: one entry per movie at most.
         """
-        return self._cached("histories", self._histories)
+        return self._cached(
+            "histories", lambda: _histories(_seen_from(self._pairs_by_user(), "user_id"))
+        )
+
+    def blocks(self, key: str, bytes_per_vector: int) -> Blocks:
+        """The histories of the users or the movies, however many there are of both."""
+        n_blocks = max(self.n_tasks, math.ceil(self.n_ratings * bytes_per_vector / BLOCK_MEMORY))
+        name = f"{n_blocks} blocks by {key}"
+        pieces = self._cached(name, lambda: self._pieces(key, n_blocks))
+        needs = pieces.select("block", F.explode("partner_id").alias("entity_id"))
+        routes = self._cached(
+            f"routes to {name}",
+            lambda: needs.groupBy("entity_id").agg(F.collect_set("block").alias("blocks")),
+        )
+        return Blocks(pieces, routes, n_blocks)
 
     def hot_keys(self, key: str) -> HotKeys:
         """The users or movies that have too many ``pairs`` for one task."""
@@ -118,10 +164,18 @@ class RatingMatrix:
     def _pairs_by_user(self) -> DataFrame:
         return self._pairs().repartition(self.n_tasks, "user_id")
 
-    def _histories(self) -> DataFrame:
-        history = F.collect_list(F.struct("movie_id", "n", "rating")).alias("history")
-        per_user = self._pairs_by_user().groupBy("user_id").agg(history)
-        return per_user.select("user_id", "history.movie_id", "history.n", "history.rating")
+    def _pieces(self, key: str, n_blocks: int) -> DataFrame:
+        pairs = _seen_from(self.pairs(), key)
+        n_pieces = F.ceil(F.count("*") / PAIRS_PER_PIECE).alias("n_pieces")
+        hot = store(pairs.groupBy("entity_id").agg(n_pieces).where("n_pieces > 1"), "hot-keys")
+        piece = F.zeroifnull(F.pmod(F.xxhash64("partner_id"), "n_pieces"))
+        dealt = (
+            join_lookups(pairs, {"entity_id": hot}, "left")
+            .withColumns({"piece": piece, "is_whole": F.isnull("n_pieces")})
+            .withColumn("block", F.pmod(F.xxhash64("entity_id", "piece"), n_blocks).cast("int"))
+            .repartitionById(n_blocks, "block")
+        )
+        return _histories(dealt, "block", "piece", "is_whole").sortWithinPartitions("block")
 
     def _cached(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         def filled_cache() -> DataFrame:
@@ -136,3 +190,14 @@ class RatingMatrix:
             if name not in self._layouts:
                 self._layouts[name] = build()
             return self._layouts[name]
+
+
+def _seen_from(pairs: DataFrame, key: str) -> DataFrame:
+    names = {name: "entity_id" if name == key else "partner_id" for name in PAIR}
+    return pairs.withColumnsRenamed(names)
+
+
+def _histories(pairs: DataFrame, *keys: str) -> DataFrame:
+    history = F.collect_list(F.struct("partner_id", "n", "rating")).alias("history")
+    gathered = pairs.groupBy(*keys, "entity_id").agg(history)
+    return gathered.select(*keys, "entity_id", "history.partner_id", "history.n", "history.rating")

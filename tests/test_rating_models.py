@@ -136,9 +136,10 @@ def test_biases_are_the_same_when_movies_are_too_many_to_broadcast(odd_dir, odd_
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("movie_memory", [MOVIE_MEMORY, 0], ids=["broadcast", "salted join"])
+@pytest.mark.parametrize("movie_memory", [MOVIE_MEMORY, 0], ids=["broadcast", "blocks"])
 def test_the_fit_equals_plain_alternating_ridge_regressions(odd_ratings, monkeypatch, movie_memory):
     monkeypatch.setattr("tallymill.models.matrix.MOST_RATINGS_PER_TASK", 300)
+    monkeypatch.setattr("tallymill.models.matrix.PAIRS_PER_PIECE", 12)
     with RatingMatrix(odd_ratings, movie_memory) as matrix:
         movies = vectors_of(starting_movies(matrix, QUICK))
         model = fit_matrix(matrix, QUICK)

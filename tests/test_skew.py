@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.models.factors import FactorModel
+from tallymill.models.matrix import RatingMatrix
 from tallymill.operators.joins import SALT, SALTABLE_JOINS, HotKeys, join_lookups
 from tallymill.operators.ranking import top_k, with_place_by_count
 from tallymill.operators.roc import area_under_roc
@@ -59,6 +60,22 @@ def test_a_movie_recommended_to_everyone_gets_its_title_in_many_tasks(spark):
     assert largest_task(best) < 1400
 
 
+def test_a_hot_movie_is_cut_over_blocks_and_each_gets_a_vector_once(spark, monkeypatch):
+    monkeypatch.setattr("tallymill.models.matrix.MOST_RATINGS_PER_TASK", 1000)
+    monkeypatch.setattr("tallymill.models.matrix.PAIRS_PER_PIECE", 50)
+    ratings = spark.range(6000).selectExpr(
+        "id div 3 AS user_id", "if(id % 3 = 0, -1, id % 200) AS movie_id", "3D AS rating"
+    )
+    movies = spark.range(-1, 200).selectExpr("id AS entity_id", "array(1D) AS factors")
+    with RatingMatrix(ratings) as matrix:
+        pairs = matrix.blocks("movie_id", 8).pieces.select(F.explode("partner_id"))
+        assert pairs.count() == 6000 and largest_task(pairs) < 1500
+        received = matrix.blocks("user_id", 8).with_vectors(
+            movies, lambda _, vectors: vectors.select(["entity_id"]), "entity_id bigint"
+        )
+        assert 201 <= received.count() <= 6 * 201
+
+
 def test_only_hot_keys_are_salted(skewed):
     salted = HotKeys.find(skewed, "key").salt(skewed, ["value"]).dropna()
     assert_same_rows(salted.where(F.col(SALT) != 0).select("key").distinct(), [(7,)])
