@@ -12,16 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from tallymill.llm.columns import utf8
 from tallymill.llm.logistic import fit_logistic
 from tallymill.models.optimise import sigmoid
-from tallymill.operators.ranking import top_k_per_group
 from tallymill.parallelism import spread
 from tallymill.workspace import store
 
@@ -29,6 +30,7 @@ NGRAM_LENGTHS = (3, 4, 5, 6)
 SATURATION = 4
 MIN_LOG_RATIO = 1.0
 SMOOTHING = 2.0
+SKETCH_HASHES, SKETCH_WORDS = 2, 5
 BUCKET_BITS = 22
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 CHARACTERS_AT_ONCE = 1 << 18
@@ -77,14 +79,17 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit the classifier on the texts of up to ``max_examples`` labelled ids, chosen by hash.
 
-    Spark counts the n-grams of these texts, copies once. The features are the ``max_features``
-    n-grams that toxic texts most clearly use more, if their G statistic (Dunning, 1993) reaches
+    Spark counts the n-grams of these texts. The features are the ``max_features`` n-grams that
+    toxic texts most clearly use more, if their G statistic (Dunning, 1993) reaches
     ``min_evidence``. The regression has an L2 ``penalty``, and a toxic example, of which there are
     usually few, counts ``toxic_weight`` times.
 
-    Labels other than 0 and 1 and null ids are ignored. An id counts once, with its highest label
-    and one of its texts. Without examples of both classes every text gets the same score, which
-    is below one half unless toxic examples are in the majority.
+    A text, its copies and most of its near copies are one example with their mean label. So a much
+    repeated text neither crowds out the other features nor shifts all scores.
+
+    Labels other than 0 and 1 and null ids are ignored, and an id has its highest label. Without
+    examples of both classes every text gets the same score, which is below one half unless toxic
+    examples are in the majority.
     """
     label = F.col(label_column).try_cast("double")
     chosen = (
@@ -95,9 +100,12 @@ def fit_toxicity(
         .limit(max_examples)
     )
     texts = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
-    labelled = texts.join(F.broadcast(chosen), "id")
-    examples = store(top_k_per_group(labelled, ["id"], [F.xxhash64("text")], 1))
-    n_all, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    examples = store(
+        texts.join(F.broadcast(chosen), "id")
+        .groupBy(F.arrow_udf(_sketches, "binary")("text").alias("sketch"))
+        .agg(F.min("text").alias("text"), F.avg("label").alias("label"))
+    )
+    n_all, n_toxic = examples.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
     if n_toxic in (0, n_all):
         odds = (n_toxic + 1) / (n_all - n_toxic + 2)
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log(odds)))
@@ -121,6 +129,18 @@ def fit_toxicity(
     return ToxicityModel(buckets, weights, intercept)
 
 
+def _sketches(texts: pa.Array) -> pa.Array:
+    """The least hashes of each text's word shingles, which its near copies mostly share."""
+
+    def sketch(text: bytes) -> bytes:
+        words = text.split()
+        starts = range(max(1, len(words) - SKETCH_WORDS + 1))
+        hashes = {xxh3_64_digest(b" ".join(words[at : at + SKETCH_WORDS])) for at in starts}
+        return b"".join(nsmallest(SKETCH_HASHES, hashes))
+
+    return pa.array([sketch(text.as_py()) for text in texts], pa.binary())
+
+
 def _telling_ngrams(examples: DataFrame, min_evidence: float) -> DataFrame:
     """``bucket`` and log-count ``ratio`` of the n-grams that point to toxic texts, best first."""
 
@@ -129,14 +149,13 @@ def _telling_ngrams(examples: DataFrame, min_evidence: float) -> DataFrame:
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"].to_pylist()):
                 buckets, counts = _bucket_counts(text.as_py())
-                totals[label][buckets] += np.minimum(counts, SATURATION)
+                totals[round(label)][buckets] += np.minimum(counts, SATURATION)
         used = np.flatnonzero(totals[0] | totals[1])
         yield pa.record_batch([used, *totals[:, used]], ["bucket", "clean", "toxic"])
 
     classes = ("clean", "toxic")
     counts = store(
         examples.select("text", "label")
-        .distinct()
         .mapInArrow(count, "bucket long, clean int, toxic int")
         .groupBy("bucket")
         .agg(*(F.sum(name).alias(name) for name in classes))

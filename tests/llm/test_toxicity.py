@@ -51,6 +51,16 @@ def test_a_word_that_clean_texts_use_once_is_toxic_when_it_keeps_coming(table, p
     assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(250, 300) if n % 5]
 
 
+def test_near_copies_of_one_toxic_text_do_not_crowd_out_other_insults(table, prose):
+    rows = [(n, f"{prose(20)} {'zorg quux' * (n % 5 == 0)} {prose(20)}") for n in range(400)]
+    spam = prose(300)
+    copies = [(n, f"{spam} {n}") for n in range(1000, 1150)]
+    labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(n, 1) for n, _ in copies]
+    model = fit_toxicity(table(rows + copies), table(labels, LABELS), max_features=200)
+    kept = model.drop_toxic(table(rows[300:]))
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(300, 400) if n % 5]
+
+
 def test_a_text_that_is_read_in_parts_has_each_ngram_counted_once(monkeypatch, prose):
     text = prose(200).encode()
     whole = toxicity._bucket_counts(text)
