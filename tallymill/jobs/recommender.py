@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+from operator import call
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.models.als import FactorSettings, fit_factors, fit_new_users
@@ -12,6 +15,7 @@ from tallymill.models.factors import FactorModel
 from tallymill.operators import ratings as reports
 from tallymill.operators.evaluation import evaluate_predictions, evaluate_scored, with_errors
 from tallymill.operators.splits import keyed_split, random_split
+from tallymill.parallelism import map_concurrently
 from tallymill.schemas import MOVIES, RATINGS, Layout
 from tallymill.sources.tables import is_parquet, read_table, register_views, write_table
 from tallymill.workspace import cut_lineage, store
@@ -70,21 +74,9 @@ def run(
     the printed figures as one row.
     """
     ratings, movies = load_views(spark, ratings_path, movies_path)
-    _show("Ratings", ratings)
-    _show("Movies", movies)
-    profile = reports.profile(ratings).first()
-    print(f"{profile.n_ratings} ratings of {profile.n_movies} movies by {profile.n_users} users")
-    summary = reports.movie_summary(ratings, movies)
-    _show("Movies with the most raters", summary.orderBy(F.desc("n_users"), "movie_id"))
-    _show("Most active users", reports.most_active_users(ratings))
-    favourites = reports.high_ratings(ratings, movies, user_id, HIGH_RATING)
-    _show(f"Rated above {HIGH_RATING:g} by user {user_id}", favourites)
-
-    split = random_split(reports.usable(ratings).select(RATED_PAIRS.names), seed=seed)
-    n_train, n_test = split.sizes().first()
+    steps = [partial(_report, ratings, movies, user_id), partial(_score_held_out, ratings, seed)]
+    profile, (n_train, n_test, scored) = map_concurrently(spark, call, steps)
     print(f"{n_train} ratings to train on, {n_test} held out")
-    model = fit_factors(split.train, FactorSettings(seed=seed))
-    scored = store(model.predict(split.test), "predictions")
     _show("Some predictions", with_errors(scored), n_rows=10)
     quality = cut_lineage(evaluate_scored(scored))
     _show("False positives among all held-out ratings, and mean absolute error", quality)
@@ -153,6 +145,27 @@ def recommend(
     return write_table(best, output_path)
 
 
+def _report(ratings: DataFrame, movies: DataFrame, user_id: int) -> Row:
+    """Print the first rows of both tables and the reports on them; return the ratings' profile."""
+    _show("Ratings", ratings)
+    _show("Movies", movies)
+    profile = reports.profile(ratings).first()
+    print(f"{profile.n_ratings} ratings of {profile.n_movies} movies by {profile.n_users} users")
+    summary = reports.movie_summary(ratings, movies)
+    _show("Movies with the most raters", summary.orderBy(F.desc("n_users"), "movie_id"))
+    _show("Most active users", reports.most_active_users(ratings))
+    favourites = reports.high_ratings(ratings, movies, user_id, HIGH_RATING)
+    _show(f"Rated above {HIGH_RATING:g} by user {user_id}", favourites)
+    return profile
+
+
+def _score_held_out(ratings: DataFrame, seed: int) -> tuple[int, int, DataFrame]:
+    """Split and fit; return the sizes of both sides and the held-out rows with predictions."""
+    split = random_split(reports.usable(ratings).select(RATED_PAIRS.names), seed=seed)
+    model = fit_factors(split.train, FactorSettings(seed=seed))
+    return *split.sizes().first(), store(model.predict(split.test), "predictions")
+
+
 def _show(title: str, rows: DataFrame, n_rows: int = 20) -> None:
     print(title)
     rows.show(n_rows, truncate=60)
