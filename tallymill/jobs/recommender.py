@@ -15,8 +15,9 @@ from tallymill.models.factors import FactorModel
 from tallymill.operators import ratings as reports
 from tallymill.operators.evaluation import evaluate_predictions, evaluate_scored, with_errors
 from tallymill.operators.splits import keyed_split, random_split
-from tallymill.parallelism import map_concurrently
+from tallymill.parallelism import bounded_tasks, estimated_bytes, map_concurrently
 from tallymill.schemas import MOVIES, RATINGS, Layout
+from tallymill.session import default_settings
 from tallymill.sources.tables import is_parquet, read_table, register_views, write_table
 from tallymill.workspace import cut_lineage, store
 
@@ -53,9 +54,11 @@ def answer_sql(
     """Answer SQL over the tables ``ratings`` and ``movies``, and show each answer's first rows.
 
     Their columns are user_id, movie_id, rating and unix_time, and movie_id, title and genres.
+    Each answer is computed once, into the workspace, by as many tasks as the tables call for.
     """
-    load_views(spark, ratings_path, movies_path)
-    answers = [spark.sql(query) for query in queries]
+    tables = load_views(spark, ratings_path, movies_path)
+    with default_settings(spark, bounded_tasks(spark, sum(map(estimated_bytes, tables)))):
+        answers = [cut_lineage(spark.sql(query)) for query in queries]
     for query, answer in zip(queries, answers):
         _show(query.strip(), answer)
     return answers

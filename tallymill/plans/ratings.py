@@ -152,23 +152,37 @@ TOP_MOVIES_PER_GENRE_SQL = f"""
 """
 
 
-# Ratings are reduced per user, movie and year first, so repeats never reach the join.
+# Only the count of users needs a row per user; all else follows from sums per movie and year.
+# Dealing the ratings out first bounds a task's distinct users, however large the row groups are.
 GENRE_YEAR_QUESTION = """
     WITH rated AS (
-        SELECT movie_id, user_id, year(date_from_unix_date(unix_time DIV 86400)) AS rating_year,
-               count(*) AS n, min(rating) AS lowest, max(rating) AS highest, sum(rating) AS total
+        SELECT movie_id, user_id, rating,
+               year(date_from_unix_date(unix_time DIV 86400)) AS rating_year
         FROM ratings
         WHERE abs(rating) < double('inf') AND unix_time BETWEEN 0 AND 253402300799
-        GROUP BY ALL
     ), genres AS (
         SELECT movie_id, explode(array_remove(array_distinct(split(genres, '[|]')), '')) AS genre
         FROM movies
+    ), per_movie AS (
+        SELECT movie_id, rating_year, count(*) AS n, min(rating) AS lowest,
+               max(rating) AS highest, sum(rating) AS total
+        FROM rated
+        GROUP BY movie_id, rating_year
+    ), totals AS (
+        SELECT genre, rating_year, sum(n) AS n_ratings, count(DISTINCT movie_id) AS n_movies,
+               min(lowest) AS min_rating, max(highest) AS max_rating,
+               sum(total) / sum(n) AS avg_rating
+        FROM per_movie JOIN genres USING (movie_id)
+        GROUP BY genre, rating_year
+    ), dealt AS (
+        SELECT /*+ REBALANCE(user_id, rating_year) */ user_id, rating_year, movie_id FROM rated
+    ), raters AS (
+        SELECT genre, rating_year, count(DISTINCT user_id) AS n_users
+        FROM dealt JOIN genres USING (movie_id)
+        GROUP BY genre, rating_year
     )
-    SELECT genre, rating_year, sum(n) AS n_ratings, count(DISTINCT user_id) AS n_users,
-           count(DISTINCT movie_id) AS n_movies, min(lowest) AS min_rating,
-           max(highest) AS max_rating, sum(total) / sum(n) AS avg_rating
-    FROM rated JOIN genres USING (movie_id)
-    GROUP BY genre, rating_year
+    SELECT genre, rating_year, n_ratings, n_users, n_movies, min_rating, max_rating, avg_rating
+    FROM totals JOIN raters USING (genre, rating_year)
 """
 
 
