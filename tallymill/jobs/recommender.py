@@ -109,7 +109,7 @@ def train(
     """
     ratings = read_ratings(spark, ratings_path)
     if hold_out:
-        ratings = keyed_split(ratings, reports.PAIR).train
+        ratings = store(keyed_split(ratings, reports.PAIR).train, "train")
     return fit_factors(ratings, FactorSettings(n_factors, penalty, n_iterations), model_path)
 
 

@@ -12,6 +12,7 @@ from tallymill.models.matrix import RatingMatrix
 from tallymill.operators.ratings import PAIR, good_ratings, usable
 from tallymill.operators.splits import keyed_split
 from tallymill.sources.text import read_lines
+from tallymill.workspace import store
 
 REPORT_SCHEMA = "model_name string, n_train bigint, n_scored bigint, mae double, published boolean"
 
@@ -32,7 +33,8 @@ def run(spark: SparkSession, model_path: str, ratings_path: str, new_files_path:
         settings = FactorSettings(old.n_factors, old.penalty) if n_old else FactorSettings()
         new = fit_matrix(matrix, settings, start=old)
 
-    by_old = old.predict(split.test).withColumnRenamed("prediction", "old")
+    # Scoring passes over its rows several times, which must not repeat the old model's joins.
+    by_old = store(old.predict(split.test).withColumnRenamed("prediction", "old"), "predictions")
     scored = new.predict(by_old).withColumnRenamed("prediction", "new")
     common = F.when(F.isnotnull("old") & F.isnotnull("new"), F.col("rating"))
     old_scored, new_scored, old_error, new_error = scored.agg(

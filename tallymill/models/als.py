@@ -172,10 +172,10 @@ def _iterate_with_broadcast(
     shared = matrix.broadcast(
         sorted_vectors(table["entity_id"], table["factors"], settings.n_factors)
     )
-    users = matrix.histories().mapInArrow(
+    users = matrix.bundles().mapInArrow(
         lambda batches: fit_users(batches, shared.value, penalty), FITTED_SCHEMA
     )
-    shares = matrix.histories().coalesce(TASKS_PER_CORE * matrix.parallelism)
+    shares = matrix.bundles().coalesce(TASKS_PER_CORE * matrix.parallelism)
     moments = shares.mapInArrow(
         lambda batches: movie_moments_after_fitting_users(batches, shared.value, penalty),
         MOMENTS_SCHEMA,

@@ -4,10 +4,14 @@ A factor vector is a ridge regression of one user's (or movie's) ratings on the
 side. All it needs are the *moments* of those ratings: the sum of ``z z'`` over them, where ``z`` is
 the partner's vector followed by the rating and a 1. Moments add up, so the ratings of a popular
 movie can stay spread over any number of tasks.
+
+Sorting and padding the ratings for these sums costs more than the sums, and does not depend on the
+vectors. So it is done once, for a *bundle* of whole users at a time, and serves all iterations.
 """
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -27,9 +31,13 @@ FITTED_SCHEMA = (
     "explained_squares double, squared_lengths double"
 )
 FITTED_OR_MOMENTS_SCHEMA = f"{FITTED_SCHEMA}, moments binary"
+BUNDLES_SCHEMA = "bundle binary"
 MATCHES_SCHEMA = "query_id bigint, place int, item_id bigint, score double"
 
 ROWS_PER_OUTPUT_BATCH = 512
+# A bundle is closed once it has so many pairs or users.
+PAIRS_PER_BUNDLE = 1_000_000
+USERS_PER_BUNDLE = 50_000
 # So many are worked on at a time, which keeps the numbers in the processor's cache.
 PAIRS_AT_ONCE = 4096
 HISTORIES_AT_ONCE = 8192
@@ -41,6 +49,8 @@ _NO_MOMENTS = pa.record_batch({"moments": pa.array([], pa.binary())})
 
 # Ascending ids, and their vectors as the rows of a matrix. A plain tuple, as it is broadcast.
 Vectors = tuple[np.ndarray, np.ndarray]
+# What ``_arranged`` gives: each owner's number of ratings, the distinct ratings, and the stacks.
+_Arranged = tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, ...]]]
 
 
 class _Ratings(NamedTuple):
@@ -58,30 +68,45 @@ def sorted_vectors(ids: pa.ChunkedArray, vectors: pa.ChunkedArray, length: int)
     return ids.to_numpy()[order], _matrix(vectors.combine_chunks(), length)[order]
 
 
+def bundle_users(pairs: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut pairs that arrive sorted by user into bundles, one per row, without splitting a user."""
+    held, n_pairs, n_users = [], 0, 0
+    for batch in filter(len, pairs):
+        ids = batch["user_id"].to_numpy()
+        last = held[-1]["user_id"][-1].as_py() if held else ids[0]
+        starts = np.flatnonzero(ids != np.append(last, ids[:-1]))
+        if len(starts) and (n_pairs >= PAIRS_PER_BUNDLE or n_users >= USERS_PER_BUNDLE):
+            yield _bundle(pa.concat_batches([*held, batch[: starts[0]]]))
+            batch, held, n_pairs, n_users = batch[starts[0] :], [], 0, 0
+        held.append(batch)
+        n_pairs, n_users = n_pairs + len(batch), n_users + len(starts)
+    if held:
+        yield _bundle(pa.concat_batches(held))
+
+
 def fit_users(
-    histories: Iterable[pa.RecordBatch], movies: Vectors, penalty: float
+    bundles: Iterable[pa.RecordBatch], movies: Vectors, penalty: float
 ) -> Iterator[pa.RecordBatch]:
-    """Fit each user, given as one row with their ratings, against the ``movies``."""
+    """Fit each user of the ``bundles`` against the ``movies``."""
     movie_ids, movie_factors = movies
-    for batch in histories:
-        ratings = _history_ratings(batch, movie_ids)
-        n_ratings = np.bincount(ratings.owners, ratings.copies)
-        factors = _user_vectors(ratings, movie_factors, penalty)
-        unknown = pa.nulls(len(batch), pa.float64())
-        yield _fitted_batch(batch["entity_id"].to_numpy(), n_ratings, factors, unknown, unknown)
+    for user_ids, rated_ids, by_user, _ in _opened(bundles):
+        factors = _user_vectors(by_user, movie_factors[_rows_of(rated_ids, movie_ids)], penalty)
+        n_ratings, unknown = by_user[0], pa.nulls(len(user_ids), pa.float64())
+        yield _fitted_batch(user_ids, n_ratings, factors, unknown, unknown)
 
 
 def movie_moments_after_fitting_users(
-    histories: Iterable[pa.RecordBatch], movies: Vectors, penalty: float
+    bundles: Iterable[pa.RecordBatch], movies: Vectors, penalty: float
 ) -> Iterator[pa.RecordBatch]:
     """Fit the task's users, and give only what they add to the moments of each movie."""
     movie_ids, movie_factors = movies
     upper, _ = _triangle(movie_factors.shape[1])
     totals = np.zeros((len(movie_ids), len(upper)))
-    for batch in histories:
-        by_user = _history_ratings(batch, movie_ids)
-        by_movie = by_user._replace(owners=by_user.partners, partners=by_user.owners)
-        _add_moments(totals, by_movie, _user_vectors(by_user, movie_factors, penalty))
+    for _, rated_ids, by_user, by_movie in _opened(bundles):
+        rows = _rows_of(rated_ids, movie_ids)
+        users = _user_vectors(by_user, movie_factors[rows], penalty)
+        for owners, moments in _moments(by_movie, users):
+            totals[rows[owners]] += moments
     yield from _moment_batches(movie_ids, totals)
 
 
@@ -93,7 +118,8 @@ def fit_block(pieces: pa.Table, partners: pa.Table, n_factors: int, penalty: flo
     for batch in pieces.to_batches(HISTORIES_AT_ONCE):
         ids, whole = batch["entity_id"].to_numpy(), np.asarray(batch["is_whole"])
         totals = np.zeros((len(batch), len(upper)))
-        _add_moments(totals, _history_ratings(batch, partner_ids), factors)
+        for owners, moments in _moments(_arranged(_history_ratings(batch, partner_ids)), factors):
+            totals[owners] = moments
         results.append(_fitted_with_cost(ids[whole], totals[whole].take(mirrored, axis=1), penalty))
         results.extend(_moment_batches(ids[~whole], totals[~whole]))
     return pa.concat_tables(map(pa.table, [*results, _NO_MOMENTS]), promote_options="default")
@@ -176,56 +202,107 @@ def _take_highest(cells: np.ndarray, k: int, above: np.ndarray) -> tuple[np.ndar
     return positions, values
 
 
-def _history_ratings(batch: pa.RecordBatch, partner_ids: np.ndarray) -> _Ratings:
-    rated = batch["partner_id"].flatten().dictionary_encode()
-    rows = np.searchsorted(partner_ids, rated.dictionary.to_numpy())
-    if (rows == len(partner_ids)).any() or (partner_ids[rows] != rated.dictionary).any():
+def _bundle(pairs: pa.RecordBatch) -> pa.RecordBatch:
+    """The ids of the users and of their movies, and the pairs arranged by user and by movie.
+
+    The rows of a pair are reduced to one.
+    """
+    user_ids, users = _encoded(pairs["user_id"])
+    movie_ids, movies = _encoded(pairs["movie_id"])
+    cells, cell = np.unique(users.astype(np.int64) * len(movie_ids) + movies, return_inverse=True)
+    users, movies = np.divmod(cells, len(movie_ids))
+    n = pairs["n"].to_numpy()
+    copies = np.bincount(cell, n)
+    values = np.bincount(cell, n * pairs["rating"].to_numpy()) / copies
+    by_user = _arranged(_Ratings(users, movies, copies, values))
+    by_movie = _arranged(_Ratings(movies, users, copies, values))
+    bundle = pickle.dumps((user_ids, movie_ids, by_user, by_movie))
+    return pa.record_batch({"bundle": pa.array([bundle], pa.binary())})
+
+
+def _opened(
+    bundles: Iterable[pa.RecordBatch],
+) -> Iterator[tuple[np.ndarray, np.ndarray, _Arranged, _Arranged]]:
+    return (pickle.loads(bundle.as_buffer()) for batch in bundles for bundle in batch["bundle"])
+
+
+def _encoded(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and each row's place among them."""
+    encoded = column.dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
+def _rows_of(wanted: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    rows = np.searchsorted(ids, wanted)
+    if (rows == len(ids)).any() or (ids[rows] != wanted).any():
         raise ValueError("the ratings hold a user or a movie that the fit has no vector for")
+    return rows
+
+
+def _history_ratings(batch: pa.RecordBatch, partner_ids: np.ndarray) -> _Ratings:
+    rated_ids, rated = _encoded(batch["partner_id"].flatten())
     return _Ratings(
         np.repeat(np.arange(len(batch)), batch["partner_id"].value_lengths()),
-        rows[rated.indices.to_numpy()],
+        _rows_of(rated_ids, partner_ids)[rated],
         batch["n"].flatten().to_numpy(),
         batch["rating"].flatten().to_numpy(),
     )
 
 
-def _stacks(ratings: _Ratings, partners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Some owners at a time, and their ``z[owner, pair]`` times the root of the pair's copies.
+def _arranged(ratings: _Ratings) -> _Arranged:
+    """Pad owners with about equally many pairs to one height, so that a whole stack of them can be
+    multiplied or solved in one call.
 
-    Owners with about equally many pairs are padded with zeros to one height, so that a whole stack
-    of them is multiplied or solved in one call.
+    A stack holds its owners; per owner and pair, the partner's row from 1 on and the rating's place
+    among the distinct ones; and the places of the pairs with copies, with the roots of their
+    numbers. Padding has partner 0 and rating 0.
     """
-    order = np.argsort(ratings.owners)
-    rows, values = ratings.partners[order], ratings.values[order]
-    roots = np.sqrt(ratings.copies[order])
+    order = np.argsort(_narrow(ratings.owners), kind="stable")
+    levels, codes = _encoded(pa.array(np.append(0.0, ratings.values[order])))
+    rows, codes = _narrow(np.append(0, ratings.partners[order] + 1)), _narrow(codes)
+    copies = np.append(1, ratings.copies[order])
     sizes = np.bincount(ratings.owners)
-    starts = np.cumsum(sizes) - sizes
+    starts = np.cumsum(sizes) - sizes + 1
     heights = STACK_HEIGHTS[np.searchsorted(STACK_HEIGHTS, sizes)]
-    extended = np.column_stack([partners, np.ones((len(partners), 2))])
+    stacks = []
     for height in np.unique(heights[sizes > 0]):
         alike, slots = np.flatnonzero(heights == height), np.arange(height)
         step = max(1, PAIRS_AT_ONCE // height)
         for start in range(0, len(alike), step):
             owners = alike[start : start + step]
-            is_pair = slots < sizes[owners, None]
-            pairs = starts[owners, None] + slots * is_pair
-            z = extended.take(rows[pairs], axis=0)
-            z[..., -2] = values[pairs]
-            weights = roots[pairs] * is_pair
-            weighted = np.nonzero(weights != 1)
-            z[weighted] *= weights[weighted][:, None]
-            yield owners, z
+            pairs = (starts[owners, None] + slots) * (slots < sizes[owners, None])
+            weights = copies[pairs.ravel()]
+            copied = np.flatnonzero(weights != 1)
+            stacks.append((owners, rows[pairs], codes[pairs], copied, np.sqrt(weights[copied])))
+    return np.bincount(ratings.owners, ratings.copies), levels, stacks
+
+
+def _narrow(places: np.ndarray) -> np.ndarray:
+    return places.astype(np.min_scalar_type(places.max(initial=0)))
+
+
+def _stacks(ratings: _Arranged, partners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some owners at a time, and their ``z[owner, pair]`` times the root of the pair's copies."""
+    _, levels, stacks = ratings
+    extended = np.ones((len(partners) + 1, partners.shape[1] + 2))
+    extended[0], extended[1:, :-2] = 0, partners
+    for owners, rows, codes, copied, roots in stacks:
+        z = extended.take(rows, axis=0)
+        z[..., -2] = levels.take(codes)
+        z.reshape(rows.size, -1)[copied] *= roots[:, None]
+        yield owners, z
 
 
-def _add_moments(totals: np.ndarray, ratings: _Ratings, partners: np.ndarray) -> None:
+def _moments(ratings: _Arranged, partners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     upper, _ = _triangle(partners.shape[1])
     for owners, z in _stacks(ratings, partners):
-        totals[owners] += (_transposed(z) @ z).reshape(len(z), -1).take(upper, axis=1)
+        yield owners, (_transposed(z) @ z).reshape(len(z), -1).take(upper, axis=1)
 
 
-def _user_vectors(ratings: _Ratings, movies: np.ndarray, penalty: float) -> np.ndarray:
+def _user_vectors(ratings: _Arranged, movies: np.ndarray, penalty: float) -> np.ndarray:
     """With fewer pairs than factors, the regression is solved in its smaller, dual form."""
-    ridges = penalty * np.bincount(ratings.owners, ratings.copies)
+    n_ratings, _, _ = ratings
+    ridges = penalty * n_ratings
     vectors = np.empty((len(ridges), movies.shape[1], 1))
     for owners, z in _stacks(ratings, movies):
         x, y = z[..., :-2], z[..., -2:-1]
@@ -238,7 +315,9 @@ def _user_vectors(ratings: _Ratings, movies: np.ndarray, penalty: float) -> np.n
 
 
 def _solve(grams: np.ndarray, targets: np.ndarray, ridges: np.ndarray) -> np.ndarray:
-    return np.linalg.solve(grams + ridges[:, None, None] * np.eye(grams.shape[1]), targets)
+    grams = grams.copy()
+    np.einsum("nii->ni", grams)[...] += ridges[:, None]
+    return np.linalg.solve(grams, targets)
 
 
 def _fitted_with_cost(ids: np.ndarray, moments: np.ndarray, penalty: float) -> pa.RecordBatch:

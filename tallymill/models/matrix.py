@@ -13,9 +13,11 @@ from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.models.kernels import BUNDLES_SCHEMA, bundle_users
 from tallymill.operators.joins import HotKeys, join_lookups
 from tallymill.operators.ratings import PAIR, usable
 from tallymill.parallelism import MEBIBYTE
+from tallymill.session import ARROW_BATCHES_BY_ROWS, default_settings
 from tallymill.workspace import cut_lineage, store
 
 Layout = TypeVar("Layout")
@@ -132,13 +134,11 @@ class RatingMatrix:
             "pairs_by_user", lambda: self._pairs_by_user().sortWithinPartitions("user_id")
         )
 
-    def histories(self) -> DataFrame:
-        """Per user ``entity_id``, arrays of each pair's ``partner_id``, ``n`` and ``rating``. Only
-        for use once ``movies_fit`` has passed, which bounds them: one entry per movie at most.
+    def bundles(self) -> DataFrame:
+        """Whole users, many to a row, with their ``pairs`` arranged for the kernels. Only for use
+        once ``movies_fit`` has passed, which bounds a user's pairs: one per movie at most.
         """
-        return self._cached(
-            "histories", lambda: _histories(_seen_from(self._pairs_by_user(), "user_id"))
-        )
+        return self._once("bundles", self._bundles)
 
     def blocks(self, key: str, bytes_per_vector: int) -> Blocks:
         """The histories of the users or the movies, however many there are of both."""
@@ -157,13 +157,26 @@ class RatingMatrix:
         return self._once(f"hot {key}", lambda: HotKeys.find(self.pairs(), key))
 
     def _pairs(self) -> DataFrame:
-        return self._rows.groupBy(*PAIR).agg(
-            F.count("*").alias("n"), F.avg("rating").alias("rating")
-        )
+        return _per_pair(self._rows)
 
     def _pairs_by_user(self) -> DataFrame:
         return self._pairs().repartition(self.n_tasks, "user_id")
 
+    def _bundles(self) -> DataFrame:
+        """Only a hot user's copies have to be reduced before they meet in a task, so the ratings
+        of all others are shuffled just once.
+        """
+        rows = self._rows.withColumn("n", F.lit(1).cast("bigint"))
+        if self.n_tasks > 1:
+            counts = self._rows.groupBy("user_id").count()
+            hot_ids = counts.where(F.col("count") > PAIRS_PER_PIECE).select("user_id")
+            hot = {"user_id": store(hot_ids, "hot-keys")}
+            reduced = _per_pair(join_lookups(self._rows, hot, "left_semi"))
+            rows = join_lookups(rows, hot, "left_anti").unionByName(reduced)
+        by_user = rows.repartition(self.n_tasks, "user_id").sortWithinPartitions("user_id")
+        with default_settings(self.spark, ARROW_BATCHES_BY_ROWS):
+            return _filled_cache(by_user.mapInArrow(bundle_users, BUNDLES_SCHEMA))
+
     def _pieces(self, key: str, n_blocks: int) -> DataFrame:
         pairs = _seen_from(self.pairs(), key)
         n_pieces = F.ceil(F.count("*") / PAIRS_PER_PIECE).alias("n_pieces")
@@ -178,12 +191,7 @@ class RatingMatrix:
         return _histories(dealt, "block", "piece", "is_whole").sortWithinPartitions("block")
 
     def _cached(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        def filled_cache() -> DataFrame:
-            layout = build().persist(StorageLevel.MEMORY_AND_DISK_DESER)
-            layout.count()
-            return layout
-
-        return self._once(name, filled_cache)
+        return self._once(name, lambda: _filled_cache(build()))
 
     def _once(self, name: str, build: Callable[[], Layout]) -> Layout:
         with self._lock:
@@ -192,6 +200,15 @@ class RatingMatrix:
             return self._layouts[name]
 
 
+def _filled_cache(layout: DataFrame) -> DataFrame:
+    layout.persist(StorageLevel.MEMORY_AND_DISK_DESER).count()
+    return layout
+
+
+def _per_pair(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PAIR).agg(F.count("*").alias("n"), F.avg("rating").alias("rating"))
+
+
 def _seen_from(pairs: DataFrame, key: str) -> DataFrame:
     names = {name: "entity_id" if name == key else "partner_id" for name in PAIR}
     return pairs.withColumnsRenamed(names)

@@ -154,6 +154,34 @@ def test_the_fit_equals_plain_alternating_ridge_regressions(odd_ratings, monkeyp
         assert_same_rows(side.select("entity_id", "n_ratings"), counts)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("limit", ["PAIRS_PER_BUNDLE", "USERS_PER_BUNDLE"])
+def test_ratings_are_arranged_once_in_bounded_bundles(odd_ratings, odd_model, monkeypatch, limit):
+    monkeypatch.setattr(f"tallymill.models.kernels.{limit}", 3)
+    with RatingMatrix(odd_ratings) as matrix:
+        assert matrix.bundles().count() > 3 * matrix.n_tasks
+        monkeypatch.setattr("tallymill.models.kernels._arranged", None)
+        model = fit_matrix(matrix, QUICK)
+    assert_same_vectors(model.users, vectors_of(odd_model.users))
+    assert_same_vectors(model.movies, vectors_of(odd_model.movies))
+
+
+def test_a_hot_user_and_many_distinct_ratings_are_fitted_exactly(spark, monkeypatch):
+    monkeypatch.setattr("tallymill.models.matrix.MOST_RATINGS_PER_TASK", 1000)
+    monkeypatch.setattr("tallymill.models.matrix.PAIRS_PER_PIECE", 100)
+    ratings = spark.range(2000).selectExpr(
+        "if(id < 1000, 7, xxhash64(id % 600)) AS user_id",
+        "id % 256 AS movie_id",
+        "id / 400D AS rating",
+    )
+    with RatingMatrix(ratings) as matrix:
+        start = starting_movies(matrix, QUICK)
+        model, rows = iterate(matrix, start, QUICK), ratings.collect()
+        users = refit(rows, "user_id", "movie_id", vectors_of(start), QUICK.penalty)
+        assert_same_vectors(model.users, users)
+        assert_same_vectors(model.movies, refit(rows, "movie_id", "user_id", users, QUICK.penalty))
+
+
 def test_the_fit_is_the_same_if_its_cached_blocks_are_lost(spark, odd_ratings, odd_model):
     with RatingMatrix(odd_ratings) as matrix:
         model = iterate(matrix, starting_movies(matrix, QUICK), QUICK)
@@ -472,6 +500,25 @@ def test_a_refresh_takes_in_new_ratings_and_publishes_the_better_model(spark, sm
     assert published.users.agg(F.sum("n_ratings")).first()[0] == new.n_train
 
 
+def test_the_passes_of_a_refresh_repeat_no_hashes_or_joins(spark, odd_dir, tmp_path, monkeypatch):
+    plans = []
+
+    def noting_its_input(method):
+        def noted(self, rows):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            return method(self, rows)
+
+        return noted
+
+    monkeypatch.setattr(RatingMatrix, "__init__", noting_its_input(RatingMatrix.__init__))
+    monkeypatch.setattr(FactorModel, "predict", noting_its_input(FactorModel.predict))
+    ratings, files = table_path(odd_dir, "ratings"), table_path(odd_dir, "rating_csv")
+    recommender.train(spark, ratings, str(tmp_path), 3, 0.05, n_iterations=1, hold_out=True)
+    refresh.run(spark, str(tmp_path), ratings, files)
+    assert len(plans) == 4
+    assert not [plan for plan in plans if "md5(" in plan or "Join " in plan]
+
+
 def test_a_model_that_saw_held_out_rows_is_not_refreshed(spark, odd_dir, odd_model, tmp_path):
     odd_model.save(str(tmp_path / "model"))
     (tmp_path / "none.csv").touch()
