@@ -23,6 +23,10 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        # Some tests read their stages' metrics, which Spark starts to drop after 1,000 stages.
+        .config("spark.ui.retainedStages", "100000")
+        .config("spark.ui.dagGraph.retainedRootRDDs", "1")
+        .config("spark.driver.memory", "3g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
